@@ -1,5 +1,6 @@
 """Paths on whichever file system the session uses: local, HDFS or an object store."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -27,6 +28,10 @@ class Location:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toString()
 
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which take brackets and stars for a pattern."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -25,9 +25,14 @@ def near_names(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
 
     Both inputs hold distinct texts. A pair comes once for each offered piece that it shares.
     """
-    pairs = _stretches(names, edits).join(_offered_pieces(targets, edits), _PIECE)
-    distance = F.when(F.expr(f"abs(size - target_size) <= {edits}"), F.levenshtein("name", "target", edits))
-    return pairs.select(*_NAME, "target", distance.alias("distance")).where("distance >= 0")
+    distance = F.levenshtein("name", "target", edits).alias("distance")
+    return candidate_pairs(names, targets, edits).select(*_NAME, "target", distance).where("distance >= 0")
+
+
+def candidate_pairs(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    """The pairs of about the same length in which the name contains a piece that the target offers."""
+    sharing = _stretches(names, edits).join(_offered_pieces(targets, edits), _PIECE)
+    return sharing.where(f"abs(size - target_size) <= {edits}")
 
 
 def _width(size: str, edits: int) -> str:

@@ -3,3 +3,34 @@
 They use the default years, thresholds and list lengths; call the operators and plans for other ones. The folder is
 only read. A query that runs a job lets it write to a scratch warehouse and returns what it wrote.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "files",
+    "reports",
+    "staging",
+    "facts",
+    "revenue",
+    "kpis",
+    "dashboard",
+    "quality",
+    "snapshots",
+    "analysis",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -21,6 +21,7 @@ SETTINGS = {
     # A join on a hot municipality is split even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams never expire their state, so it has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

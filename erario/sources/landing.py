@@ -30,9 +30,9 @@ def read_folder_tree(spark: SparkSession, root: str, municipality: int | None =
     folders. A file keeps its `file_id` for as long as its path, size and modification time stay the same.
     As everywhere in Spark, files of no bytes and names that start with `_` or `.` are not listed.
     """
-    uri = Location(spark, root).uri()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
-    files = files.withColumn("path", F.substr("path", F.lit(len(uri) + 2)))
+    tree = Location(spark, root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tree.pattern())
+    files = files.withColumn("path", F.substr("path", F.lit(len(tree.uri()) + 2)))
     if municipality is None:
         parts = F.split("path", "/", 3)
         owner = {"municipio_id": F.get(parts, 0).try_cast("long"), "side": F.get(parts, 1), "path": F.get(parts, 2)}

@@ -19,7 +19,7 @@ from erario.operators import exports
 from erario.session import cached, run_together, spread
 from erario.sinks.keyed import KeyedTable
 from erario.sources.csv_files import data_rows
-from erario.streaming.runner import start
+from erario.streaming.runner import mirror, start
 from erario.warehouse import Warehouse
 
 DISTINCT_ROWS = "stg_linhas_distintas"
@@ -113,12 +113,7 @@ def stream_reconcile_alerts(
         "raw.total AS raw_total",
         "portal.total AS portal_total",
     ).withColumn("diff_abs", F.abs(difference("raw_total", "portal_total")))
-
-    def store(batch: DataFrame) -> None:
-        with cached(batch) as updated:
-            table.merge(updated.where(F.col("diff_abs") >= F.lit(threshold)), changed=updated)
-
-    return start(compared, store, target, OPEN_ALERTS, every, "update")
+    return mirror(compared, table, every, keep=F.col("diff_abs") >= F.lit(threshold))
 
 
 def stream_download_health(files: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -132,9 +127,5 @@ def stream_download_health(files: DataFrame, target: Warehouse, every: str | Non
         F.count_if(byte_count("content") == 0).alias("vazios"),
         F.sum(byte_count("content")).alias("total_bytes"),
     )
-
-    def store(batch: DataFrame) -> None:
-        with cached(batch) as updated:
-            table.merge(updated.selectExpr("*", "(paginas_html + vazios) / arquivos AS taxa_falha", "year(dia) AS ano"))
-
-    return start(days, store, target, DOWNLOAD_HEALTH, every, "update")
+    rates = days.selectExpr("*", "(paginas_html + vazios) / arquivos AS taxa_falha", "year(dia) AS ano")
+    return mirror(rates, table, every)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions.roles import STAGING_LAYOUTS
 from erario.model import EXPENSE_LABELS, EXPENSE_STAGING, LANDED_FILES
+from erario.session import cached
+from erario.sinks.keyed import KeyedTable
 from erario.sources.landing import LANDED_SCHEMA
 from erario.warehouse import Warehouse
 
@@ -52,3 +54,16 @@ def start(
         .foreachBatch(lambda batch, _: store_batch(batch))
         .start()
     )
+
+
+def mirror(aggregate: DataFrame, table: KeyedTable, every: str | None, keep: Column | None = None) -> StreamingQuery:
+    """Keep a stored table equal to a streaming aggregate, or to those of its rows that satisfy `keep`."""
+    partitions = int(aggregate.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(batch: DataFrame) -> None:
+        # Caching keeps the state from being updated once per reading. Spark cannot cache a batch that still claims
+        # the sort order of its aggregation, which `coalesce` drops without moving a row.
+        with cached(batch.coalesce(partitions)) as updated:
+            table.merge(updated if keep is None else updated.where(keep), changed=updated)
+
+    return start(aggregate, store, table.warehouse, table.name, every, "update")

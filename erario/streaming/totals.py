@@ -9,9 +9,8 @@ from erario.model import EXPENSE_MEASURES, FISCAL_YEAR, STAGE_MEASURES
 from erario.operators.facts import expense_lines
 from erario.operators.quality import stages_out_of_order
 from erario.operators.staged import Tables
-from erario.session import cached
 from erario.sinks.keyed import KeyedTable
-from erario.streaming.runner import start
+from erario.streaming.runner import mirror
 from erario.warehouse import Warehouse
 
 EXECUTION_TOTALS = "execucao_atual"
@@ -28,12 +27,7 @@ def stream_execution_totals(staging: Tables, target: Warehouse, every: str | Non
     lines = expense_lines({name: _with_digest(rows) for name, rows in staging.items()}, ["entidade", "digest"])
     sums = (total_or_zero(source).alias(name) for source, name in zip(EXPENSE_MEASURES, STAGE_MEASURES))
     totals = lines.dropDuplicates(["digest"]).groupBy(*keys).agg(*sums)
-
-    def store(batch: DataFrame) -> None:
-        with cached(batch) as updated:
-            table.merge(updated.withColumn("alerta", stages_out_of_order(*STAGE_MEASURES)))
-
-    return start(totals, store, target, EXECUTION_TOTALS, every, "update")
+    return mirror(totals.withColumn("alerta", stages_out_of_order(*STAGE_MEASURES)), table, every)
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

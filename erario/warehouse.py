@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from erario.filesystem import Location
 from erario.functions.columns import quoted
@@ -41,6 +42,10 @@ class Warehouse:
     def location(self, name: str) -> Location:
         return Location(self.spark, self.path(name))
 
+    def tables(self) -> list[str]:
+        entries = Location(self.spark, self.root).entries()
+        return sorted(entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet"))
+
     def exists(self, name: str) -> bool:
         entry = self.location(name).first_entry()
         return bool(self.loads(name)) if _folder_column(entry) == LOAD else entry is not None
@@ -100,14 +105,18 @@ class Warehouse:
 
     def register(self, name: str) -> str:
         """Make a table known to the catalog, or bring its entry up to date, and return its name in SQL."""
-        table, uri = self.sql_name(name), self.location(name).uri()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :root", {"root": self.root})
+        sql, table, uri = self.spark.sql, self.sql_name(name), self.location(name).uri()
+        schema, folder = self.read(name).schema, _folder_column(self.location(name).first_entry())
+        sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :root", {"root": self.root})
         if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, path=uri, source="parquet")
+            partitions = f"PARTITIONED BY ({folder}{', ano' if folder == LOAD else ''})" if folder else ""
+            sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION :uri", {"uri": uri})
         elif self._registered_location(table) != uri:
             raise ValueError(f"The catalog already has a table {table} that is stored elsewhere")
-        if _folder_column(self.location(name).first_entry()):
-            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+        elif unseen := set(schema.names) - set(self.spark.table(table).columns):
+            sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType([schema[name] for name in sorted(unseen)]).toDDL()})")
+        if folder:
+            sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(table)
         return table
 
