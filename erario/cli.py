@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import model
 from erario.functions.years import parse_years
-from erario.operators.cleaning import union_all
+from erario.operators.combine import union_all
 from erario.operators.facts import COMMITTED_BASES
 from erario.plans import end_to_end, facts, kpis, landing, loading, quality, reconcile, revenue
 from erario.queries import all_queries
 from erario.session import build_session
 from erario.sources.landing import file_manifest, read_folder_tree
 from erario.streaming import files as file_streams
-from erario.streaming.runner import read_stream
+from erario.streaming.runner import read_file_stream, read_stream
 from erario.streaming.totals import stream_execution_totals
 from erario.warehouse import Warehouse
 
@@ -50,6 +50,7 @@ OPTIONS = {
     "--brazilian": {"action": "store_true", "help": "write semicolons, decimal commas and a byte order mark"},
     "--years": {"type": parse_years, "help": "2024, 2018,2020 or 2018-2025"},
     "--append": {"action": "store_true", "help": "add to the typed table instead of recreating it"},
+    "--from-reports": {"action": "store_true", "help": "take the lines from report_pages instead of CSV files"},
     "--committed-basis": {"choices": list(COMMITTED_BASES), "default": "net"},
     "--since": {"type": moment, "help": "load time to start from (default: where the last refresh ended)"},
     "--difference-threshold": {"type": Decimal, "default": model.DIFFERENCE_THRESHOLD},
@@ -148,6 +149,12 @@ def load_verbatim(run: Run) -> None:
     loading.evolve_staging_schema(run.files, run.target)
 
 
+@job(*FILES)
+def decode_reports(run: Run) -> None:
+    """Write the page texts of all PDFs to the table report_pages. Needs the package pypdf."""
+    revenue.decode_report_pdfs(run.files, run.target)
+
+
 @job(*FILES, "--layout", "--brazilian")
 def extract_reports(run: Run) -> None:
     """Turn the pages of revenue reports into CSV lines."""
@@ -155,10 +162,14 @@ def extract_reports(run: Run) -> None:
     revenue.extract_revenue_reports(pages, run.files, run.args.output, by_year, run.args.brazilian)
 
 
-@job(*FILES, "--append", required=["--years"])
+@job(*FILES, "--append", "--from-reports", required=["--years"])
 def revenue_model(run: Run) -> None:
     """Load revenue files into a typed table and publish its views."""
-    revenue.build_revenue_model(run.files, run.target, run.args.years, recreate=not run.args.append)
+    years, recreate = run.args.years, not run.args.append
+    if run.args.from_reports:
+        revenue.build_model_from_reports(run.source.read(model.REPORT_PAGES), run.files, run.target, years, recreate)
+    else:
+        revenue.build_revenue_model(run.files, run.target, years, recreate)
 
 
 @job("--committed-basis", required=["--years"])
@@ -215,7 +226,7 @@ def run_all(run: Run) -> None:
 def stream(run: Run) -> None:
     """Run a streaming job from where it last stopped."""
     if start := FILE_STREAMS.get(run.args.stream):
-        start(read_stream(run.source, model.LANDED_FILES), run.target, run.args.every).awaitTermination()
+        start(read_file_stream(run.source), run.target, run.args.every).awaitTermination()
     else:
         staging = {name: read_stream(run.source, name) for name in model.EXPENSE_STAGING.values()}
         stream_execution_totals(staging, run.target, run.args.every).awaitTermination()

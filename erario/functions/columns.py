@@ -4,7 +4,8 @@ import json
 from collections.abc import Callable
 from functools import lru_cache, wraps
 
-from pyspark.sql import Column
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,18 +20,31 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def constant(value: list | tuple, data_type: str) -> Column:
+def constant(value: list | tuple | dict, data_type: str) -> Column:
     """A nested literal, handed to the JVM in one piece."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep Spark from copying the costly expressions behind `names` into every later filter on them.
+
+    The columns pass through a generator of one row, below which a filter on them cannot be pushed, and come last.
+    """
+    others = (quoted(name) for name in rows.columns if name not in names)
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, names))})))")
+
+
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
     """Build an expression once per set of column names: each of its nodes costs a call into the JVM."""
-    remembered = lru_cache(maxsize=256)(build)
+
+    @lru_cache(maxsize=256)
+    def remembered(_context: SparkContext | None, *args, **kwargs) -> Column:
+        return build(*args, **kwargs)
 
     @wraps(build)
     def expression(*args, **kwargs) -> Column:
-        by_name = not any(isinstance(value, Column) for value in (*args, *kwargs.values()))
-        return (remembered if by_name else build)(*args, **kwargs)
+        if any(isinstance(value, Column) for value in (*args, *kwargs.values())):
+            return build(*args, **kwargs)
+        return remembered(SparkContext._active_spark_context, *args, **kwargs)
 
     return expression

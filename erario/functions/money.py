@@ -51,7 +51,8 @@ def money(text: ColumnOrName) -> Column:
     text = column(text)
     dotted = F.when(text.contains(","), _comma_to_dot(text)).otherwise(text)
     negated = -_number(dotted, r"^\(|\)\z|[^0-9.()-]")
-    return F.when(text.like("(%)"), negated).otherwise(_number(dotted, "[^0-9.()-]"))
+    # A failed cast costs an exception, so the usual ways of writing "nothing" are told apart first.
+    return F.when(text.like("(%)"), negated).when(~text.isin("", "-"), _number(dotted, "[^0-9.()-]"))
 
 
 @reusable

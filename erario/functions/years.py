@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, constant, reusable
 
+YEAR_DIGITS = "[0-9]{4}"
+
 
 def _year_in(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_substr(text, F.lit(pattern)).cast("int")
@@ -16,7 +18,7 @@ def _year_in(text: ColumnOrName, pattern: str) -> Column:
 @reusable
 def first_year(text: ColumnOrName) -> Column:
     """The first four consecutive digits, so `12/2023` and `2023.0` both give 2023."""
-    return _year_in(text, "[0-9]{4}")
+    return _year_in(text, YEAR_DIGITS)
 
 
 @reusable

@@ -11,26 +11,36 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import folded, or_empty
 from erario.model import FISCAL_YEAR
+from erario.operators.combine import look_up
+from erario.session import scattered
 
 NAMES = ("entidade", "orgao", "unidade")
+_STEMS = tuple(f"{name}_stem" for name in NAMES)
 
 # The normal quantile behind the 95% Wilson bound, which keeps rare clues from outranking well-founded ones.
 _Z = 1.96
 
 
-def _with_clues(lines: DataFrame) -> DataFrame:
-    """One row per line and clue. Every line has the empty clue, which stands for the commonest function."""
-    stems = {f"{name}_stem": F.trim(F.regexp_replace(folded(or_empty(name)), r"\P{L}+", " ")) for name in NAMES}
-    words = ", ".join(f"transform(split({name}_stem, ' '), word -> concat('{name} has ', word))" for name in NAMES)
+def _with_stems(lines: DataFrame) -> DataFrame:
+    """Add the names without their numbers. Units differ mostly by number, so far fewer stems than names remain."""
+    stems = (F.regexp_replace(or_empty(name), "[0-9]+", "") for name in NAMES)
+    return lines.withColumns(dict(zip(_STEMS, stems)))
+
+
+def _with_clues(stems: DataFrame) -> DataFrame:
+    """One row per clue in each row's stems. All have the empty clue, which stands for the commonest function."""
+    texts = {name: F.trim(F.regexp_replace(folded(stem), r"\P{L}+", " ")) for name, stem in zip(NAMES, _STEMS)}
+    words = ", ".join(f"transform(split({name}, ' '), word -> concat('{name} has ', word))" for name in NAMES)
     clues = f"""concat({words}, array(
         '',
-        concat('entidade is ', entidade_stem),
-        concat('orgao is ', orgao_stem),
-        concat('unidade is ', unidade_stem),
-        concat_ws(' / ', orgao_stem, unidade_stem),
-        concat_ws(' / ', entidade_stem, orgao_stem, unidade_stem)
+        concat('entidade is ', entidade),
+        concat('orgao is ', orgao),
+        concat('unidade is ', unidade),
+        concat_ws(' / ', orgao, unidade),
+        concat_ws(' / ', entidade, orgao, unidade)
     ))"""
-    return lines.withColumns(stems).selectExpr(*lines.columns, f"explode(array_distinct({clues})) AS clue")
+    folded_stems = scattered(stems, *_STEMS).withColumns(texts)
+    return folded_stems.selectExpr(*stems.columns, f"explode(array_distinct({clues})) AS clue")
 
 
 def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
@@ -40,7 +50,7 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
 
 def learn_function_rules(labelled: DataFrame) -> DataFrame:
     """Per clue, the function it points to and `confianca`, a cautious estimate of how often that is right."""
-    examples = labelled.where("funcao IS NOT NULL").groupBy(*NAMES, "funcao").count()
+    examples = _with_stems(labelled.where("funcao IS NOT NULL")).groupBy(*_STEMS, "funcao").count()
     votes = _with_clues(examples).groupBy("clue", "funcao").agg(F.sum("count").alias("hits"))
     rules = votes.groupBy("clue").agg(F.max(F.struct("hits", "funcao")).alias("best"), F.sum("hits").alias("trials"))
     reliability = _wilson_lower_bound(F.col("best.hits"), F.col("trials"))
@@ -49,11 +59,10 @@ def learn_function_rules(labelled: DataFrame) -> DataFrame:
 
 def predict_functions(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `funcao_prevista` and `confianca`, which are null only if there are no rules at all."""
-    matches = _with_clues(lines.select(*NAMES).distinct()).join(rules, "clue")
-    verdicts = matches.groupBy(F.struct(*NAMES).alias("names")).agg(
-        F.max(F.struct("confianca", "funcao_prevista")).alias("verdict")
-    )
-    predicted = lines.withColumn("names", F.struct(*NAMES)).join(verdicts, "names", "left")
+    stemmed = _with_stems(lines)
+    matches = look_up(_with_clues(stemmed.select(*_STEMS).distinct()), rules, ["clue"])
+    verdicts = matches.groupBy(*_STEMS).agg(F.max(F.struct("confianca", "funcao_prevista")).alias("verdict"))
+    predicted = look_up(stemmed, verdicts, _STEMS, "left")
     return predicted.select(*lines.columns, "verdict.funcao_prevista", "verdict.confianca")
 
 

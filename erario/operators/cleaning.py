@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +20,16 @@ class MissingColumnError(LookupError):
     """A table has no column for a role that a job cannot do without."""
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
 def filter_years(table: DataFrame, years: Iterable[int] | None, year: str = "exercicio") -> DataFrame:
     """The rows of the given years, or all rows if `years` is None."""
     return table if years is None else table.where(F.col(year).isin(list(years)))
 
 
+def distinct_years(table: DataFrame, year: str = "exercicio") -> list[int]:
+    """The years that occur in a table, ascending."""
+    return sorted(value for (value,) in table.select(year).distinct().collect())
+
+
 def normalize_headers(table: DataFrame) -> DataFrame:
     """Rename columns from headers like `Pago - Orçamento` to names like `pago_orçamento`."""
     names = [normalize_name(header) for header in table.columns]

@@ -88,7 +88,11 @@ def _assign(profiles: DataFrame, centres: list[list[float]], earlier: list[list[
         profiles.withColumns({"grupo": _nearest(centres), "before": _nearest(earlier)})
         .selectExpr("grupo", "grupo != before AS moved", "posexplode_outer(profile) AS (axis, part)")
         .groupBy("grupo", "axis")
-        .agg(F.expr("sum(CAST(part AS decimal(11,10))) AS parts"), F.expr("count(*) AS size"), F.expr("count_if(moved) AS moved"))
+        .agg(
+            F.expr("sum(CAST(part AS decimal(11,10))) AS parts"),
+            F.expr("count(*) AS size"),
+            F.expr("count_if(moved) AS moved"),
+        )
         .collect()
     )
     means: dict[int, list[float]] = {}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import difference, display_text, or_zero, scale_named, scaled
 from erario.model import FISCAL_YEAR, REPORT_YEAR, STAGE_MEASURES
-from erario.operators.cleaning import union_all
+from erario.operators.combine import union_all
 from erario.operators.kpis import REVENUE_TOTALS, expense_totals, largest_first, on_spine, revenue_totals
 from erario.operators.ordered import top_rows
 from erario.operators.revenue import revenue_by_category

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import folded, is_blank
 from erario.model import STAGES
-from erario.operators.cleaning import union_all
+from erario.operators.combine import look_up, union_all
 from erario.operators.similar_names import linked_groups, near_names
 from erario.operators.staged import Tables, expense_details
 from erario.session import checkpoint
@@ -21,11 +21,15 @@ def _spellings(rows: DataFrame) -> DataFrame:
 
 def match_entity_register(staging: Tables, register: DataFrame, edits: int = 3) -> DataFrame:
     """Each entity name in staging with the nearest body in its municipality's register, if one is within `edits`."""
-    spellings = _spellings(union_all(expense_details(staging, stage).select("municipio_id", "entidade") for stage in STAGES))
+    rows = union_all(expense_details(staging, stage).select("municipio_id", "entidade") for stage in STAGES)
+    spellings = _spellings(rows)
     bodies = register.groupBy("municipio_id", folded("nome").alias("target")).agg(
         F.min(F.struct("entidade_id", "tipo")).alias("body")
     )
-    pairs = near_names(spellings.select(*_NAME).distinct(), bodies, edits).join(bodies, ["municipio_id", "target"])
+    # Most names are in the register as they are, and nothing can be nearer than that.
+    names, listed = spellings.select(*_NAME).distinct(), bodies.selectExpr("municipio_id", "target AS name")
+    near = near_names(names.join(listed, _NAME, "left_anti"), bodies, edits)
+    pairs = near.union(listed.selectExpr(*_NAME, "name", "0")).join(bodies, ["municipio_id", "target"])
     nearest = pairs.groupBy(*_NAME).agg(F.min(F.struct("distance", "body.entidade_id", "body.tipo")).alias("match"))
     return spellings.join(nearest, _NAME, "left").selectExpr(
         "municipio_id", "entidade", "linhas", "match.entidade_id", "match.tipo", "match.distance AS distancia"
@@ -41,6 +45,5 @@ def entity_alias_clusters(expenses: DataFrame, edits: int = 2) -> DataFrame:
     clusters = clustered.groupBy("municipio_id", "root").agg(
         F.expr("min_by(entidade, struct(-linhas, entidade)) AS canonica"), F.count("*").alias("grafias")
     )
-    return clustered.join(clusters, ["municipio_id", "root"]).select(
-        "municipio_id", "entidade", "canonica", "linhas", "grafias"
-    )
+    named = look_up(clustered, clusters, ["municipio_id", "root"])
+    return named.select("municipio_id", "entidade", "canonica", "linhas", "grafias")

@@ -139,7 +139,7 @@ def total_row_removals(files: DataFrame) -> DataFrame:
         return F.struct(F.lit(mode).alias("mode"), numbers.alias("removed_rows"))
 
     exports = parse_exports(files.where(is_csv("path"))).where("sound")
-    rules = exports.select("file_id", F.size("rows").alias("count"), F.array(*map(removed_by, TOTAL_ROW_MODES)).alias("rules"))
+    rules = exports.withColumns({"count": F.size("rows"), "rules": F.array(*map(removed_by, TOTAL_ROW_MODES))})
     removals = rules.select("file_id", "count", F.inline_outer("rules"))
     return removals.selectExpr("file_id", "mode", "removed_rows", "CAST(count - size(removed_rows) AS long) AS kept")
 
@@ -210,4 +210,5 @@ def check_file_footing(files: DataFrame) -> DataFrame:
         sum_of_texts("nets").alias("soma"),
         F.when(F.col("declared").isNotNull(), amount("declared")).cast(TOTAL).alias("declarado"),
     )
-    return sums.withColumn("diferenca", difference("declarado", "soma")).withColumn("status", footing_status("diferenca"))
+    gaps = sums.withColumn("diferenca", difference("declarado", "soma"))
+    return gaps.withColumn("status", footing_status("diferenca"))

@@ -1,6 +1,6 @@
 """The expense and revenue facts, built from text staging."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from erario.model import (
     STAGE_MEASURES,
     STAGES,
 )
-from erario.operators.cleaning import union_all
+from erario.operators.combine import restrict_to, union_all
 from erario.operators.staged import STAGE_AMOUNTS, Tables, expense_details, revenue_details
 
 GROSS_COMMITTED = "valor_empenhado_bruto"
@@ -33,7 +33,7 @@ def staged_labels(staging: Tables) -> list[str]:
 
 
 def expense_lines(
-    staging: Tables, labels: Sequence[str], years: Iterable[int] | None = None, committed_basis: str = "net"
+    staging: Tables, labels: Sequence[str], years: Sequence[int] | None = None, committed_basis: str = "net"
 ) -> DataFrame:
     """The detail rows of all three stages in one table, each with the measure of its own stage filled in."""
     if committed_basis not in COMMITTED_BASES:
@@ -50,26 +50,30 @@ def expense_lines(
 def expense_fact(
     staging: Tables,
     labels: Sequence[str] = ("entidade",),
-    years: Iterable[int] | None = None,
+    years: Sequence[int] | None = None,
     committed_basis: str = "net",
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """What was committed, verified and paid per municipality, year and labels. A missing stage is zero.
 
-    Stacking the stages and summing once equals a three-way full join, in one shuffle instead of four.
+    Stacking the stages and summing once equals a three-way full join, in one shuffle instead of four. `only`
+    restricts the fact to the municipality-years that it lists.
     """
     measures = (EXPENSE_MEASURES[0], GROSS_COMMITTED, *EXPENSE_MEASURES[1:])
     lines = expense_lines(staging, labels, years, committed_basis)
+    if only is not None:
+        lines = restrict_to(lines, only.select(*FISCAL_YEAR))
     return lines.groupBy(*FISCAL_YEAR, *labels).agg(*totals_or_zero(*measures))
 
 
 def revenue_fact(
-    revenue: DataFrame, labels: Sequence[str] = REVENUE_LABELS, years: Iterable[int] | None = None
+    revenue: DataFrame, labels: Sequence[str] = REVENUE_LABELS, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Forecast and collected revenue per municipality, year and labels."""
     return revenue_details(revenue, years).groupBy(*FISCAL_YEAR, *labels).agg(*totals_or_zero(*REVENUE_MEASURES))
 
 
-def staged_amounts(staging: Tables, years: Iterable[int] | None = None) -> DataFrame:
+def staged_amounts(staging: Tables, years: Sequence[int] | None = None) -> DataFrame:
     """The detail rows of all four tables as five measures, each null exactly on the rows of other tables."""
     expenses = expense_lines(staging, (), years).drop(GROSS_COMMITTED)
     revenue = revenue_details(staging[REVENUE_STAGING], years)
@@ -81,7 +85,7 @@ def staged_amounts(staging: Tables, years: Iterable[int] | None = None) -> DataF
     )
 
 
-def staging_totals(staging: Tables, years: Iterable[int] | None = None) -> DataFrame:
+def staging_totals(staging: Tables, years: Sequence[int] | None = None) -> DataFrame:
     """Each staging table's total per municipality and year. Null means that nothing was loaded, unlike zero."""
     return staged_amounts(staging, years).groupBy(*FISCAL_YEAR).agg(*totals(*STAGE_MEASURES, *REVENUE_MEASURES))
 

@@ -135,5 +135,5 @@ def sidecars(kpi: DataFrame, sample_size: int = SIDECAR_ROWS) -> DataFrame:
     if "posicao" not in kpi.columns:
         return kpi.select(*REPORT_YEAR, F.lit(1).cast("long").alias("rows"), names, F.array(row).alias("sample"))
     first_rows = F.collect_list(F.when(F.col("posicao") <= sample_size, F.struct("posicao", row)))
-    previews = kpi.groupBy(*REPORT_YEAR).agg(F.count("*").alias("rows"), F.sort_array(first_rows)["row"].alias("sample"))
-    return previews.select(*REPORT_YEAR, "rows", names, "sample")
+    sample = F.sort_array(first_rows)["row"].alias("sample")
+    return kpi.groupBy(*REPORT_YEAR).agg(F.count("*").alias("rows"), names, sample)

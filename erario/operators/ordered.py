@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName
-from erario.session import checkpoint, is_small
+from erario.session import checkpoint, is_small, shuffle_partitions
 
 _GROUP, _SLICE, _SEQUENCE = "_group", "_slice", "_sequence"
 
@@ -130,8 +130,7 @@ def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
         whole_group = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumns({name: scan.over(whole_group) for name, scan in scans.items()})
 
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(count, *group, *order).sortWithinPartitions(*group, *order)
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), *group, *order).sortWithinPartitions(*group, *order)
     marks = {_GROUP: F.struct(*group), _SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     # Spark samples the cut points anew for every use, so the slices are fixed before they are read twice.
     sliced = checkpoint(ranged.withColumns(marks))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import difference, or_zero, ratio
 from erario.model import MONEY, REPORT_YEAR, TOTAL
+from erario.operators.combine import look_up
 from erario.operators.kpis import expense_totals
 from erario.operators.ordered import group_size, medians, position, scan_groups
 
@@ -38,11 +39,9 @@ def peer_benchmark(expenses: DataFrame, municipalities: DataFrame) -> DataFrame:
     rates = _payments_by_function(expenses).join(comparable, "municipio_id").select("municipio_id", *peers, per_capita)
     ranked = _by_value(rates, peers, "per_capita")
     shared_places = ranked.groupBy(*peers, "per_capita").agg(F.min("place").cast("int").alias("posicao"))
-    return (
-        ranked.join(shared_places, [*peers, "per_capita"])
-        .join(medians(ranked, peers, "per_capita", "mediana"), peers)
-        .selectExpr(*REPORT_YEAR, "funcao", "regiao", "per_capita", "size AS pares", "mediana", "posicao")
-    )
+    placed = look_up(ranked, shared_places, [*peers, "per_capita"])
+    compared = look_up(placed, medians(ranked, peers, "per_capita", "mediana"), peers)
+    return compared.selectExpr(*REPORT_YEAR, "funcao", "regiao", "per_capita", "size AS pares", "mediana", "posicao")
 
 
 def peer_growth_outliers(expenses: DataFrame, limit: float = SCORE_LIMIT) -> DataFrame:
@@ -56,10 +55,10 @@ def peer_growth_outliers(expenses: DataFrame, limit: float = SCORE_LIMIT) -> Dat
         .select("municipio_id", *peers, ratio(difference("pago", "before"), "before").alias("crescimento"))
     )
     ranked = _by_value(growth, peers, "crescimento").where(F.col("size") >= LEAST_PEERS)
-    centred = ranked.drop("place", "size").join(medians(ranked, peers, "crescimento", "mediana"), peers)
+    centred = look_up(ranked.drop("place", "size"), medians(ranked, peers, "crescimento", "mediana"), peers)
     deviations = _by_value(centred.withColumn("deviation", F.expr("abs(crescimento - mediana)")), peers, "deviation")
     score = F.try_divide(F.expr("crescimento - mediana") * SCORE_FACTOR, "spread")
-    scored = deviations.join(medians(deviations, peers, "deviation", "spread"), peers).withColumn("escore", score)
+    scored = look_up(deviations, medians(deviations, peers, "deviation", "spread"), peers).withColumn("escore", score)
     return scored.where(F.abs("escore") > limit).select(*REPORT_YEAR, "funcao", "crescimento", "mediana", "escore")
 
 
@@ -71,14 +70,14 @@ def approx_payment_quantiles(expenses: DataFrame, accuracy: int = 10_000) -> Dat
         payments.groupBy("ano", "funcao")
         .agg(F.count("*").alias("n"), sketch.alias("estimates"))
         .selectExpr("ano", "funcao", "n", "posexplode_outer(estimates) AS (quantile, estimate)")
-        .selectExpr("*", "struct(ano, funcao, estimate) AS key")
     )
     # The sketch works in doubles. The rare amounts that a double blurs are looked up again, by a pushed-down filter.
     blurred = (
         payments.where(f"valor_pago >= {_EXACT_AS_DOUBLE} OR valor_pago <= -{_EXACT_AS_DOUBLE}")
-        .groupBy(F.expr("struct(ano, funcao, CAST(valor_pago AS double) AS estimate) AS key"))
+        .groupBy("ano", "funcao", F.expr("CAST(valor_pago AS double) AS estimate"))
         .agg(F.min("valor_pago").alias("exact"))
     )
-    amounts = estimates.join(blurred, "key", "left").withColumn("amount", F.coalesce("exact", F.col("estimate").try_cast(MONEY)))
+    amount = F.coalesce("exact", F.col("estimate").try_cast(MONEY))
+    amounts = look_up(estimates, blurred, ["ano", "funcao", "estimate"], "left").withColumn("amount", amount)
     columns = (F.expr(f"max(amount) FILTER (WHERE quantile = {n}) AS {name}") for n, name in enumerate(QUANTILES))
     return amounts.groupBy("ano", "funcao", "n").agg(*columns)

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.columns import quoted
 from erario.functions.money import lenient_money, report_money, strict_money
-from erario.functions.text import trimmed
-from erario.operators.cleaning import fold_text_columns, union_all
+from erario.functions.text import WHITE_SPACE
+from erario.operators.cleaning import fold_text_columns
+from erario.operators.combine import union_all
 from erario.operators.staged import Tables
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -16,30 +17,33 @@ _SKETCH_BITS = 14
 
 
 def approx_staging_profile(tables: Tables) -> DataFrame:
-    """Per text column: exact counts of rows, nulls and blanks, the greatest length, and about how many values differ."""
-
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        texts = [quoted(column) for column, data_type in table.dtypes if data_type == "string"]
-        return table.unpivot([F.lit(name).alias("tabela")], texts, "coluna", "value")
-
-    # Values are hashed first because the sketch would skip empty text.
-    sketch = F.hll_sketch_agg(F.when(F.isnotnull("value"), F.xxhash64("value")), _SKETCH_BITS)
-    return (
-        union_all(cells(name, table) for name, table in tables.items())
-        .groupBy("tabela", "coluna")
-        .agg(
-            F.count("*").alias("linhas"),
-            F.count_if(F.isnull("value")).alias("nulos"),
-            F.count_if(trimmed("value") == "").alias("brancos"),
-            F.max(F.length("value")).alias("max_chars"),
-            F.hll_sketch_estimate(sketch).alias("distintos"),
-        )
-    )
+    """Per text column: rows, nulls, blanks and the greatest length exactly, and distinct values approximately."""
+
+    def profile(column: str) -> Column:
+        value = quoted(column)
+        # Values are hashed first because the sketch would skip empty text.
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS})"
+        figures = f"""struct(
+            count(*) AS linhas,
+            count(*) - count({value}) AS nulos,
+            count_if(btrim({value}, '{WHITE_SPACE}') = '') AS brancos,
+            max(length({value})) AS max_chars,
+            hll_sketch_estimate({sketch}) AS distintos
+        )"""
+        return F.struct(F.lit(column).alias("coluna"), F.expr(figures).alias("figures"))
+
+    def profiles(name: str, table: DataFrame) -> DataFrame:
+        texts = (profile(column) for column, data_type in table.dtypes if data_type == "string")
+        columns = table.agg(F.array(*texts).alias("columns")).select(F.inline_outer("columns"))
+        return columns.select(F.lit(name).alias("tabela"), "coluna", "figures.*")
+
+    return union_all(profiles(name, table) for name, table in tables.items())
 
 
 def money_readings(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Each distinct text of the given columns, how often it occurs, and its value under the three readings."""
-    texts = table.unpivot([], list(columns), "coluna", "texto").groupBy("coluna", "texto").agg(F.count("*").alias("qtd"))
+    cells = table.unpivot([], list(columns), "coluna", "texto")
+    texts = cells.groupBy("coluna", "texto").agg(F.count("*").alias("qtd"))
     readings = {"valor_sql": strict_money, "valor_lenient": lenient_money, "valor_report": report_money}
     return texts.withColumns({name: read("texto") for name, read in readings.items()})
 

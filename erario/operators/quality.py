@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import computed_once
 from erario.functions.money import difference, moved_by, or_zero, ratio, totals
 from erario.functions.roles import FACT_LABELS, FACT_REVENUE_MEASURES
 from erario.functions.text import folded, is_blank, or_empty
@@ -27,7 +28,8 @@ from erario.model import (
     TOTAL,
     VERIFIED,
 )
-from erario.operators.cleaning import ROW_HASH, bind_roles, filter_years, fingerprint_rows, union_all
+from erario.operators.cleaning import ROW_HASH, bind_roles, filter_years, fingerprint_rows
+from erario.operators.combine import union_all
 from erario.operators.facts import staged_amounts
 from erario.operators.kpis import year_spine
 from erario.operators.staged import Tables, expense_details, revenue_details
@@ -150,8 +152,8 @@ def check_year_coverage(
     facts = {EXPENSE_FACT: expenses, REVENUE_FACT: revenue}
     columns = ["municipio_id", "tabela", "ano_ausente"]
     wanted = year_spine(municipalities, years, "ano_ausente").withColumn("tabela", F.explode(F.lit(list(facts))))
-    present = union_all(fact.select("municipio_id", F.lit(name), "exercicio").toDF(*columns) for name, fact in facts.items())
-    return wanted.join(present.distinct(), columns, "left_anti")
+    present = (fact.select("municipio_id", F.lit(name), "exercicio").toDF(*columns) for name, fact in facts.items())
+    return wanted.join(union_all(present).distinct(), columns, "left_anti")
 
 
 def check_yoy(expenses: DataFrame, revenue: DataFrame, threshold: Decimal = CHANGE_THRESHOLD) -> DataFrame:
@@ -191,14 +193,16 @@ def check_net_identity(staging: Tables) -> DataFrame:
         )
         for stage, identity in NET_IDENTITIES.items()
     )
-    return rows.withColumn("diferenca", difference("liquido", "esperado")).where("diferenca != 0")
+    amounts = computed_once(rows, "liquido", "esperado")
+    return amounts.withColumn("diferenca", difference("liquido", "esperado")).where("diferenca != 0")
 
 
 def check_revenue_variances(revenue_staging: DataFrame) -> DataFrame:
     """Revenue lines whose variances do not follow from their amounts. For a deduction, less is a gain."""
     lines = revenue_details(revenue_staging).withColumns({name: or_zero(name) for name in REVENUE_AMOUNTS})
     surplus = difference("arrecadacao", "previsao")
-    gains = lines.withColumn("gain", F.when(is_blank("subitem"), surplus).otherwise(-surplus))
+    gain = F.when(is_blank("subitem"), surplus).otherwise(-surplus)
+    gains = computed_once(lines, *REVENUE_AMOUNTS).withColumn("gain", gain)
     variances = gains.selectExpr(
         *FISCAL_YEAR,
         *REVENUE_LABELS,

@@ -7,13 +7,14 @@ merging a document's pages brings rows together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, reusable
+from erario.functions.columns import ColumnOrName, computed_once, reusable
 from erario.functions.money import difference, or_zero, report_money, total_or_zero
 from erario.functions.paths import file_name
 from erario.functions.text import WORD_CHARACTER, or_empty, or_null, trimmed
 from erario.functions.total_rows import is_revenue_total
 from erario.functions.years import report_year
 from erario.model import REVENUE_AMOUNTS, REVENUE_LABELS, TOTAL
+from erario.operators.combine import look_up
 from erario.operators.exports import footing_status
 
 # Phrases of the report's page headings and footers, accents optional. A line with one of them ends the table.
@@ -24,25 +25,26 @@ _PAGE_FURNITURE = (
     "conjunto de informa[cç][oõ]es",
     "entidades consolidadas",
 )
-_END_OF_TABLE = f"(?iU){'|'.join(_PAGE_FURNITURE)}"
-_HEADER_LINE = "(?dimu)^(?=.*c[oó]digo)(?=.*especifica).*"
+_INITIALS = "".join(phrase[0] + phrase[0].upper() for phrase in _PAGE_FURNITURE)
+_FROM_END_OF_TABLE = f"(?=[{_INITIALS}])(?isU)(?:{'|'.join(_PAGE_FURNITURE)}).*"
+_AFTER_HEADER_LINE = "(?dimu)^(?=.*c[oó]digo)(?=.*especifica).*((?s).*)"
 
 _NUMBER = r"(?:[0-9]{1,3}+(?:\.[0-9]{3})++|[0-9]++),[0-9]{2}"
 _AMOUNT = rf"(?:-?{_NUMBER}|-?\({_NUMBER}\)|\(-{_NUMBER}\))"
 
 # From the end of the last record, the shortest run of whole lines that is a description and then four amounts.
 _RECORD = rf"(?sU)\G.+?(?<=\S)(?:\s++{_AMOUNT}){{4}}+\n"
-_BEFORE_AN_AMOUNT = r"(?U)\s(?<!\s\s)\s*+(?=(?:\S++\s++){0,3}\S++\z)"
+_DESCRIPTION_OR_AMOUNT = r"(?sU)\A.*\S(?=(?:\s++\S++){4}\z)|\S+"
 _CODE = rf"^(?i)(?:total|[0-9]{{1,2}})(?!{WORD_CHARACTER})"
 
 
 def report_body_lines(pages: DataFrame) -> DataFrame:
     """Replace each page's `text` with `has_header` and `body`: the trimmed lines between header and footer."""
-    tables = pages.withColumn("text", F.get(F.split(or_empty("text"), _HEADER_LINE, 2), 1))
+    tables = pages.withColumn("text", F.regexp_extract(F.concat(or_empty("text"), F.lit("\n")), _AFTER_HEADER_LINE, 1))
     # The last piece is either the start of the line that ends the table, or the nothing after the last line.
-    lines = F.split(F.get(F.split(F.concat(or_empty("text"), F.lit("\n")), _END_OF_TABLE, 2), 0), "\n")
+    lines = F.split(F.regexp_replace("text", _FROM_END_OF_TABLE, ""), "\n")
     body = F.array_remove(F.transform(F.expr("slice(lines, 1, size(lines) - 1)"), trimmed), "")
-    found = {"has_header": F.col("text").isNotNull(), "body": body}
+    found = {"has_header": F.col("text") != "", "body": body}
     return tables.withColumn("lines", lines).withColumns(found).drop("text", "lines")
 
 
@@ -93,7 +95,7 @@ def fill_hierarchy(assembled: DataFrame) -> DataFrame:
     records = (
         blocks.withColumn("codigo", _code(F.expr("block[0]")))
         .selectExpr("*", "posexplode(block) AS (depth, record)")
-        .withColumn("parts", F.split("record", _BEFORE_AN_AMOUNT))
+        .withColumn("parts", F.regexp_extract_all("record", F.lit(_DESCRIPTION_OR_AMOUNT), 0))
         .selectExpr(
             "file_id",
             "page_no",
@@ -125,14 +127,16 @@ def report_documents(pages: DataFrame, files: DataFrame) -> DataFrame:
 
 def document_lines(records: DataFrame) -> DataFrame:
     """The distinct lines of each document without its totals. A line that the next page repeats counts once."""
-    lines = records.select("file_id", *REVENUE_LABELS, *REVENUE_AMOUNTS)
-    return lines.where(~is_revenue_total("codigo", "especificacao")).distinct()
+    lines = computed_once(records, *REVENUE_LABELS, *REVENUE_AMOUNTS)
+    details = lines.where(~is_revenue_total("codigo", "especificacao"))
+    return details.select("file_id", *REVENUE_LABELS, *REVENUE_AMOUNTS).distinct()
 
 
 def merge_report_pages(records: DataFrame, documents: DataFrame) -> DataFrame:
     """The revenue lines of every document that has a year, with its municipality and that year."""
     dated = documents.select("file_id", "municipio_id", "ano").where("ano IS NOT NULL")
-    return dated.join(document_lines(records), "file_id")
+    lines = look_up(document_lines(records), dated, ["file_id"])
+    return lines.select(*dated.columns, *REVENUE_LABELS, *REVENUE_AMOUNTS)
 
 
 def report_page_audit(pages: DataFrame) -> DataFrame:

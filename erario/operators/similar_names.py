@@ -9,8 +9,9 @@ municipality. Only names that contain an offered piece are compared, and no matc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.operators.combine import look_up
 from erario.operators.ordered import top_rows
-from erario.session import checkpoint
+from erario.session import checkpoint, scattered
 
 _PIECE = ["municipio_id", "place", "piece"]
 _NAME = ["municipio_id", "name"]
@@ -19,6 +20,10 @@ _NAME = ["municipio_id", "name"]
 _PIECE_WIDTH = 3
 _PIECES_OF_A_LONG_NAME = 24
 
+# Names that differ only in a short number have to offer a common piece. Its comparisons are dealt out to many tasks.
+_COMMON_PIECE = 200
+_SALTS = 64
+
 
 def near_names(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
     """Each `name` with every `target` of its municipality within `edits` edits, and their `distance`.
@@ -31,7 +36,7 @@ def near_names(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
 
 def candidate_pairs(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
     """The pairs of about the same length in which the name contains a piece that the target offers."""
-    sharing = _stretches(names, edits).join(_offered_pieces(targets, edits), _PIECE)
+    sharing = _stretches(names, edits).join(_offered_pieces(targets, edits), [*_PIECE, "salt"])
     return sharing.where(f"abs(size - target_size) <= {edits}")
 
 
@@ -44,26 +49,31 @@ def _width(size: str, edits: int) -> str:
 def _offered_pieces(targets: DataFrame, edits: int) -> DataFrame:
     """The rarest pieces of each target, at every place to which edits could have shifted them."""
     pieces = (
-        targets.selectExpr("municipio_id", "target", "length(target) AS target_size")
+        scattered(targets, "municipio_id", "target")
+        .selectExpr("municipio_id", "target", "length(target) AS target_size")
         .selectExpr("*", f"{_width('target_size', edits)} AS width")
         .selectExpr("*", "explode(if(width = 0, array(0), sequence(0, target_size - width, width))) AS place")
         .selectExpr("* EXCEPT (width)", "substr(target, place + 1, width) AS piece")
     )
-    counted = pieces.join(pieces.groupBy(*_PIECE).count(), _PIECE)
+    counted = look_up(pieces, pieces.groupBy(*_PIECE).count(), _PIECE)
     rarest = top_rows(counted, ["municipio_id", "target"], ["count", "place"], edits + 1)
     shifted = f"explode(sequence(greatest(place - {edits}, 0), place + {edits})) AS place"
-    return rarest.selectExpr("municipio_id", "target", "target_size", "piece", shifted)
+    salted = rarest.withColumn("salt", F.expr(f"explode(if(count > {_COMMON_PIECE}, sequence(1, {_SALTS}), array(0)))"))
+    return salted.selectExpr("municipio_id", "target", "target_size", "piece", "salt", shifted)
 
 
 def _stretches(names: DataFrame, edits: int) -> DataFrame:
     """Every stretch of each name that could be a shifted piece of a near target."""
     widths = f"sequence({_width(f'size - {edits}', edits)}, {_width(f'size + {edits}', edits)})"
+    cuts = f"if(width = 0, array(0), sequence(0, size + {edits}, width))"
+    places = f"array_distinct(flatten(transform({cuts}, cut -> sequence(cut - {edits}, cut + {edits}))))"
     return (
-        names.selectExpr(*_NAME, "length(name) AS size")
+        scattered(names, *_NAME)
+        .selectExpr(*_NAME, "length(name) AS size", f"pmod(hash(name), {_SALTS}) + 1 AS own_salt")
         .selectExpr("*", f"explode({widths}) AS width")
-        .selectExpr("*", "explode(sequence(0, if(width = 0, 0, greatest(size - width, 0)))) AS place")
-        .where(f"(place + {edits}) % greatest(width, 1) <= {2 * edits}")
-        .selectExpr("* EXCEPT (width)", "substr(name, place + 1, width) AS piece")
+        .selectExpr("*", f"explode({places}) AS place")
+        .where("place BETWEEN 0 AND size - width")
+        .selectExpr("*", "substr(name, place + 1, width) AS piece", "explode(array(0, own_salt)) AS salt")
     )
 
 
@@ -78,8 +88,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     links = _distinct_links(links)
     while roots is None or not links.isEmpty():
         step += 1
-        least = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("key"), F.col(end).alias("root")) for end in ("name", "target")))
-        ends = links.select("municipio_id", F.explode(F.array("name", "target")).alias("name"), least.alias("least"))
+        hashed = ", ".join(f"struct(xxhash64({step}, {end}) AS hash, {end} AS root)" for end in ("name", "target"))
+        ends = links.selectExpr("municipio_id", f"least({hashed}) AS least", "array(name, target) AS ends")
+        ends = ends.withColumn("name", F.explode("ends"))
         merges = checkpoint(ends.groupBy(*_NAME).agg(F.min("least")["root"].alias("root")))
         roots = merges if roots is None else _renamed(roots, "root", merges)
         links = _distinct_links(_renamed(_renamed(links, "name", merges), "target", merges))
@@ -94,5 +105,5 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the names in `column` by those they were merged into."""
     merged = merges.toDF("municipio_id", column, "merged")
-    joined = rows.join(merged, ["municipio_id", column], "left")
+    joined = look_up(rows, merged, ["municipio_id", column], "left")
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

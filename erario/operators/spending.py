@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import difference, moved_by, ratio, share, total_or_zero, totals_or_zero
 from erario.functions.text import folded, or_empty
-from erario.model import CHANGE_THRESHOLD, COMMITTED, EXPENSE_LABELS, FISCAL_YEAR, PAID, REPORT_YEAR, STAGE_MEASURES, TOTAL
-from erario.operators.cleaning import union_all
+from erario.model import CHANGE_THRESHOLD, COMMITTED, EXPENSE_LABELS, FISCAL_YEAR, PAID, REPORT_YEAR, STAGE_MEASURES
+from erario.operators.combine import union_all
 from erario.operators.kpis import expense_totals
 from erario.operators.ordered import GroupSum, RunningSum, scan_groups, top_rows
 from erario.operators.staged import Tables, expense_details

@@ -1,6 +1,6 @@
 """Detail rows of the text staging tables, with a numeric year and readable amounts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from erario.functions.money import amount, money, or_zero
 from erario.functions.roles import STAGING_LAYOUTS
 from erario.functions.total_rows import is_expense_total, is_revenue_total
-from erario.functions.years import first_year
+from erario.functions.years import YEAR_DIGITS
 from erario.model import (
     COMMITTED,
     EXPENSE_LABELS,
@@ -37,7 +37,7 @@ def amount_columns(stage: str) -> list[str]:
     return [name for name in STAGING_LAYOUTS[EXPENSE_STAGING[stage]] if name not in ("exercicio", "entidade")]
 
 
-def expense_details(staging: Tables, stage: str, years: Iterable[int] | None = None) -> DataFrame:
+def expense_details(staging: Tables, stage: str, years: Sequence[int] | None = None) -> DataFrame:
     """One stage's rows that have a year and are no totals, under standard names. Unreadable amounts are zero."""
     name = EXPENSE_STAGING[stage]
     layout = STAGING_LAYOUTS[name]
@@ -53,7 +53,7 @@ def expense_details(staging: Tables, stage: str, years: Iterable[int] | None = N
     return _details(table, is_expense_total("exercicio", "entidade"), amounts, years)
 
 
-def revenue_details(table: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+def revenue_details(table: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """Revenue rows that have a year and are no totals, from text or typed staging. Unreadable amounts are null."""
     layout = STAGING_LAYOUTS[REVENUE_STAGING]
     table = bind_roles(table, layout, required=("exercicio", "especificacao", *REVENUE_MEASURES))
@@ -66,10 +66,10 @@ def revenue_details(table: DataFrame, years: Iterable[int] | None = None) -> Dat
     return _details(table, is_revenue_total("codigo", "especificacao"), amounts, years)
 
 
-def _details(table: DataFrame, is_total: Column, amounts: dict[str, Column], years: Iterable[int] | None) -> DataFrame:
-    years = None if years is None else list(years)
+def _details(table: DataFrame, is_total: Column, amounts: dict[str, Column], years: Sequence[int] | None) -> DataFrame:
     if {"file_id", "ano"} <= set(table.columns):
         # The loaders partition their tables by `ano`, so other years need not be read at all.
         table = filter_years(table, years, "ano")
-    typed = table.where(~is_total).withColumns({"exercicio": first_year("exercicio"), **amounts})
-    return typed.where("exercicio IS NOT NULL") if years is None else filter_years(typed, years)
+    digits = F.regexp_extract("exercicio", YEAR_DIGITS, 0)
+    dated = digits != "" if years is None else digits.isin([f"{year:04}" for year in years])
+    return table.where(dated & ~is_total).withColumns({"exercicio": digits.try_cast("int"), **amounts})

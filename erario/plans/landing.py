@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.payloads import byte_count, payload
+from erario.functions.payloads import byte_count
 from erario.model import LANDED_FILES
 from erario.operators.downloads import ACCEPTED_KINDS, transcode_files, triage_payloads
 from erario.session import run_together
@@ -22,11 +22,13 @@ def land_downloads(downloads: DataFrame, store: Warehouse) -> DataFrame:
     """
     files = transcode_files(triage_payloads(downloads))
     accepted = F.col("kind").isin(*ACCEPTED_KINDS)
-    add = partial(store.append_new, keys=["file_id"], order=["municipio_id", "side", "path"])
-    run_together(
-        store.spark, [partial(add, LANDED_FILES, files.where(accepted)), partial(add, REJECTED_FILES, files.where(~accepted))]
-    )
-    stored, rejected = store.read_all(LANDED_FILES, REJECTED_FILES).values()
+    parts = {LANDED_FILES: files.where(accepted), REJECTED_FILES: files.where(~accepted)}
+    order = ["municipio_id", "side", "path"]
+    run_together(store.spark, [partial(store.append_new_files, name, rows, order) for name, rows in parts.items()])
+
+    stored, rejected = store.read_all(*parts).values()
     verdict = ["file_id", "kind", "encoding"]
-    described = stored.select(*verdict, byte_count("content").alias("stored_bytes"), F.md5(payload("content")).alias("stored_md5"))
+    described = stored.select(
+        *verdict, byte_count("content").alias("stored_bytes"), F.md5("content").alias("stored_md5")
+    )
     return described.unionByName(rejected.select(*verdict), allowMissingColumns=True)

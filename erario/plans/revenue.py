@@ -1,20 +1,25 @@
 """From printed revenue reports to CSV lines, and from those lines to a typed table with views."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.text import padded_code
 from erario.functions.total_rows import JUST_TOTAL
-from erario.model import FISCAL_YEAR
+from erario.model import FISCAL_YEAR, REPORT_PAGES, REPORT_YEAR
 from erario.operators import revenue
+from erario.operators.cleaning import filter_years
 from erario.operators.kpis import year_spine
+from erario.operators.reconcile import last_by_path
 from erario.operators.report_pages import merge_report_pages, page_records, report_documents
 from erario.session import cached, checkpoint, run_together
 from erario.sinks.reports import write_report_csv
+from erario.sources.pdf_files import read_pdf_pages
 from erario.warehouse import Warehouse
 
+UNDECODABLE_PDFS = "pdfs_ilegiveis"
 TYPED_REVENUE = "stg_receitas_tipadas"
 REVENUE_FILE_REPORT = "log_receitas"
 DETAIL_VIEW = "vw_receita_linhas"
@@ -25,6 +30,15 @@ VIEWS = {
 }
 
 
+def decode_report_pdfs(
+    files: DataFrame, target: Warehouse, page_texts: Callable[[bytes], list[str]] | None = None
+) -> None:
+    """Rebuild the table `report_pages` from all PDFs, and list those that cannot be decoded in `pdfs_ilegiveis`."""
+    with cached(read_pdf_pages(files, page_texts)) as decoded:
+        target.write(REPORT_PAGES, decoded.where("page_no IS NOT NULL").drop("error"))
+        target.write(UNDECODABLE_PDFS, decoded.where("page_no IS NULL").select("file_id", "error"))
+
+
 def extract_revenue_reports(
     pages: DataFrame, files: DataFrame, output: str, by_year: bool = True, brazilian: bool = False
 ) -> DataFrame:
@@ -59,6 +73,16 @@ def build_revenue_model(files: DataFrame, target: Warehouse, years: Sequence[int
     return typed
 
 
+def build_model_from_reports(
+    pages: DataFrame, files: DataFrame, target: Warehouse, years: Sequence[int], recreate: bool = True
+) -> DataFrame:
+    """Like `build_revenue_model`, but straight from each municipality's last report of a year, by path."""
+    documents = filter_years(report_documents(pages, files), years, "ano")
+    latest = documents.groupBy(*REPORT_YEAR).agg(last_by_path()["file_id"].alias("file_id"))
+    lines = merge_report_pages(page_records(pages), latest).drop("file_id")
+    return publish_revenue_model(lines.withColumn("codigo", padded_code("codigo")), target, recreate)
+
+
 def publish_revenue_model(lines: DataFrame, target: Warehouse, recreate: bool = True) -> DataFrame:
     """Recreate the typed staging table from `lines`, or append them, and create or replace the views over it."""
     spark = target.spark

@@ -16,7 +16,8 @@ HEALTH_OR_EDUCATION = "saúde|ensino"
 def dashboard_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals of every reporting year, also as display text in millions."""
     municipalities, fact, staged = tables(spark, data_dir, MUNICIPALITIES, EXPENSE_FACT, REVENUE_STAGING)
-    return dashboard.with_display_texts(dashboard.year_summary(year_spine(municipalities, REPORTING_YEARS), fact, staged))
+    summary = dashboard.year_summary(year_spine(municipalities, REPORTING_YEARS), fact, staged)
+    return dashboard.with_display_texts(summary)
 
 
 def format_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from erario.model import (
     REVENUE_STAGING,
 )
 from erario.operators import facts
-from erario.operators.cleaning import union_all
+from erario.operators.combine import union_all
 from erario.plans import facts as fact_plans
 from erario.queries.inputs import expense_staging, expenses, table
 from erario.session import run_together

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from erario.model import LANDED_FILES
 from erario.operators import downloads, exports
-from erario.plans import landing as landing_plan
 from erario.plans import loading
+from erario.plans import landing as landing_plan
 from erario.queries.inputs import files_to_parse, table
 from erario.sinks.staging import header_names
 from erario.sources import csv_files, landing
@@ -18,7 +18,8 @@ MANIFEST_INPUTS = ("empenhadas", "pagas", "*/*liquidadas*", "pagas/*")
 
 def triage_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each download really is, beside the type it was served as."""
-    return downloads.triage_payloads(table(spark, data_dir, LANDED_FILES)).select("file_id", "path", "content_type", "kind")
+    files = downloads.triage_payloads(table(spark, data_dir, LANDED_FILES))
+    return files.select("file_id", "path", "content_type", "kind")
 
 
 def transcode_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header of the sound expense exports, the column it becomes, and how many files of a stage use it."""
     files = exports.sound_expense_exports(files_to_parse(spark, data_dir))
     pairs = F.arrays_zip(F.col("headers").alias("header"), header_names("headers").alias("coluna"))
-    return files.select("stage", F.inline(pairs)).groupBy("stage", "header", "coluna").agg(F.count("*").alias("arquivos"))
+    headers = files.select("stage", F.inline(pairs))
+    return headers.groupBy("stage", "header", "coluna").agg(F.count("*").alias("arquivos"))
 
 
 def bind_roles(spark: SparkSession, data_dir: str) -> DataFrame:

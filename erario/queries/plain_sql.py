@@ -5,6 +5,7 @@
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
 
@@ -14,15 +15,15 @@ def available() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 
-def statement(query: str) -> str:
-    """A query's SQL, preceded by the shared relations and other queries that it reads from."""
-    return _expanded((_FOLDER / f"{query}.sql").read_text(encoding="utf-8"))
+def statement(name: str) -> str:
+    """The SQL of a query, preceded by the shared relations and other queries that it reads from."""
+    text = _file(name).read_text(encoding="utf-8")
+    mentioned = dict.fromkeys(re.findall(r"\b(?:FROM|JOIN) (\w+)", text))
+    sources = [source for source in mentioned if _file(source).is_file()]
+    relations = ",\n".join(f"{source} AS (\n{statement(source)})" for source in sources)
+    return f"WITH {relations}\nSELECT * FROM (\n{text})\n" if sources else text
 
 
-def _expanded(text: str) -> str:
-    names = dict.fromkeys(re.findall(r"\b(?:FROM|JOIN) (\w+)", text))
-    sources = {name: file for name in names for file in (_FOLDER / f"{name}.sql", _FOLDER / "shared" / f"{name}.sql") if file.is_file()}
-    if not sources:
-        return text
-    relations = ",\n".join(f"{name} AS (\n{_expanded(file.read_text(encoding='utf-8'))})" for name, file in sources.items())
-    return f"WITH {relations}\nSELECT * FROM (\n{text})\n"
+def _file(name: str) -> Traversable:
+    shared = _FOLDER / "shared" / f"{name}.sql"
+    return shared if shared.is_file() else _FOLDER / f"{name}.sql"

@@ -26,7 +26,8 @@ def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_vs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting years whose fact totals no longer agree with staging."""
-    return quality.check_fact_vs_staging(*tables(spark, data_dir, *FACTS), all_staging(spark, data_dir), REPORTING_YEARS)
+    facts, staging = tables(spark, data_dir, *FACTS), all_staging(spark, data_dir)
+    return quality.check_fact_vs_staging(*facts, staging, REPORTING_YEARS)
 
 
 def check_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

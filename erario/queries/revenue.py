@@ -40,7 +40,8 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged revenue lines for Brazilian spreadsheets; the text that the files then hold."""
     texts = (*REVENUE_LABELS, *REVENUE_AMOUNTS)
-    lines = revenue_details(table(spark, data_dir, REVENUE_STAGING)).selectExpr("municipio_id", "exercicio AS ano", *texts)
+    details = revenue_details(table(spark, data_dir, REVENUE_STAGING))
+    lines = details.selectExpr("municipio_id", "exercicio AS ano", *texts)
     path = f"{Warehouse.scratch(spark).root}/receitas"
     reports.write_report_csv(lines, path, by_year=True, brazilian=True)
     schema = ", ".join(["municipio_id long", "ano int", *(f"{name} string" for name in texts)])

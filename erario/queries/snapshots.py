@@ -27,7 +27,8 @@ def reconcile_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and columns behind each of those comparisons."""
-    return reconcile.reconcile_lineage(reconcile.current_control_totals(files_to_parse(spark, data_dir), REPORTING_YEARS))
+    controls = reconcile.current_control_totals(files_to_parse(spark, data_dir), REPORTING_YEARS)
+    return reconcile.reconcile_lineage(controls)
 
 
 def reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

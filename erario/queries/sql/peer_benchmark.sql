@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT municipio_id, exercicio AS ano, funcao, regiao, populacao, (coalesce(sum(valor_pago), 0) * 100)::HUGEINT AS cents
+    SELECT municipio_id, exercicio AS ano, funcao, regiao, populacao,
+           (coalesce(sum(valor_pago), 0) * 100)::HUGEINT AS cents
     FROM fato_despesa JOIN municipios USING (municipio_id)
     WHERE funcao IS NOT NULL AND regiao IS NOT NULL AND populacao > 0
     GROUP BY ALL

@@ -1,6 +1,8 @@
 -- Expense detail rows, unreadable amounts as zero. A stage's measure is null on the rows of the other stages.
 SELECT *,
-       strip_accents(lower(regexp_replace(coalesce(entidade, ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))) AS dobrada,
+       strip_accents(lower(
+           regexp_replace(coalesce(entidade, ''), '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+       )) AS dobrada,
        CASE WHEN tabela = 'stg_despesas_empenhadas' THEN a5 END AS empenhado,
        CASE WHEN tabela = 'stg_despesas_empenhadas' THEN a1 END AS bruto,
        CASE WHEN tabela = 'stg_despesas_liquidadas' THEN a1 + a3 END AS liquidado,

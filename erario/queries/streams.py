@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from erario.model import EXPENSE_STAGING, FISCAL_YEAR, LANDED_FILES, STAGE_MEASURES
+from erario.model import EXPENSE_STAGING, FISCAL_YEAR, STAGE_MEASURES
 from erario.streaming import files, totals
-from erario.streaming.runner import read_stream
+from erario.streaming.runner import read_file_stream, read_stream
 from erario.warehouse import Warehouse
 
 
@@ -15,7 +15,7 @@ def _caught_up(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Warehouse], StreamingQuery], table: str
 ) -> DataFrame:
     target = Warehouse.scratch(spark)
-    job(read_stream(Warehouse(spark, data_dir), LANDED_FILES), target).awaitTermination()
+    job(read_file_stream(Warehouse(spark, data_dir)), target).awaitTermination()
     return target.read(table)
 
 

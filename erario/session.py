@@ -78,11 +78,20 @@ def is_small(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input that is costly to parse. A large one splits by itself."""
-    if rows.isStreaming or not is_small(rows):
+    if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def scattered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use all partitions for rows that are about to multiply, which Spark would size by their present bytes."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.filesystem import Location
+from erario.operators.cleaning import distinct_years, filter_years
+from erario.operators.combine import look_up
 from erario.session import cached
 from erario.sinks.folders import PARQUET
 from erario.warehouse import Warehouse
 
 _APPLIED_MARKER = "_APPLIED"
+_WHOLE_YEAR = "_whole_year"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table partitioned by a year that is part of its key, written by one job at a time.
 
-    A merge rewrites only the years it touches. Their new content is saved aside in full before the table is
-    changed, so a merge that is stopped while it swaps folders can be finished later and loses no kept row.
+    A merge rewrites only the years in which it replaces a row, and appends to the others. The new content is saved
+    aside before the table is changed, so a merge that is stopped while it swaps folders loses no kept row.
     """
 
     warehouse: Warehouse
@@ -28,15 +31,20 @@ class KeyedTable:
     year: str = "exercicio"
 
     def current(self) -> DataFrame | None:
-        """The stored rows, once any stopped merge is finished; None if there is no table yet."""
+        """The stored rows, once the years of any stopped merge are restored; None if there is no table yet."""
         pending = self._pending()
         for folder in [pending / entry for entry in pending.entries()]:
             if folder.is_complete() and not (folder / _APPLIED_MARKER).exists():
-                saved = self.warehouse.spark.read.parquet(str(folder))
-                self.warehouse.replace_years(self.name, saved, self._years(saved), self.year)
+                saved = self.warehouse.spark.read.parquet(str(folder)).where(_WHOLE_YEAR).drop(_WHOLE_YEAR)
+                self.warehouse.replace_years(self.name, saved, distinct_years(saved, self.year), self.year)
                 (folder / _APPLIED_MARKER).touch()
         return self.warehouse.read(self.name) if self.warehouse.exists(self.name) else None
 
+    def years_of(self, rows: DataFrame) -> DataFrame | None:
+        """Like `current`, but only the years that occur in `rows`."""
+        stored = self.current()
+        return None if stored is None else filter_years(stored, distinct_years(rows, self.year), self.year)
+
     def merge(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows with a changed key. Merging the same again changes nothing.
 
@@ -47,20 +55,22 @@ class KeyedTable:
             self.warehouse.write(self.name, rows, self.year)
             return
         with cached((rows if changed is None else changed).select(*self.keys).distinct()) as keys:
-            years = self._years(keys)
-            if not years:
+            touched = distinct_years(keys, self.year)
+            if not touched:
                 return
-            # Keys are compared as one struct, in which null equals null.
-            replaced = keys.select(F.struct(*self.keys).alias("changed_key"))
-            touched = stored.where(F.col(self.year).isin(years))
-            kept = touched.join(replaced, F.struct(*self.keys) == F.col("changed_key"), "left_anti")
+            outdated = look_up(filter_years(stored, touched, self.year), keys, self.keys, "left_semi")
+            rewritten = distinct_years(outdated, self.year)
+            kept = look_up(filter_years(stored, rewritten, self.year), keys, self.keys, "left_anti")
+            merged = kept.unionByName(rows.to(stored.schema))
             with self._pending().work_folder("merge") as folder:
-                PARQUET.write(kept.unionByName(rows.to(stored.schema)), str(folder))
-                saved = self.warehouse.spark.read.schema(stored.schema).parquet(str(folder))
-                self.warehouse.replace_years(self.name, saved, years, self.year)
+                PARQUET.write(merged.withColumn(_WHOLE_YEAR, F.col(self.year).isin(rewritten)), str(folder))
+                saved = self.warehouse.spark.read.parquet(str(folder))
+                if rewritten:
+                    self.warehouse.replace_years(self.name, saved.drop(_WHOLE_YEAR), rewritten, self.year)
+                if touched != rewritten:
+                    self.warehouse.write(
+                        self.name, saved.where(~F.col(_WHOLE_YEAR)).drop(_WHOLE_YEAR), self.year, "append"
+                    )
 
     def _pending(self) -> Location:
         return Location(self.warehouse.spark, f"{self.warehouse.root}/_merges/{self.name}")
-
-    def _years(self, rows: DataFrame) -> list[int]:
-        return [year for (year,) in rows.select(self.year).distinct().collect()]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions import payloads
-from erario.functions.columns import reusable
+from erario.functions.columns import computed_once, reusable
 from erario.functions.paths import is_csv
 from erario.functions.text import folded
 
@@ -27,6 +27,8 @@ _CUT_CHARACTER = (
     r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]?)\z"
 )
 
+_PARSED = ("sep", "headers", "folded", "error", "lines")
+
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
     """Replace each file's `content` with its table.
@@ -42,11 +44,10 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         .withColumn("headers", _headers())
         .withColumn("folded", _folded_headers())
         .withColumn("error", _error())
+        .withColumn("lines", F.expr("slice(lines, 2, if(error IS NULL, size(lines), 0))"))
+        .select(*files.drop("content").columns, *_PARSED)
     )
-    # Handing the results on through a generator keeps Spark from copying the parse into every later filter.
-    kept = [name for name in files.columns if name != "content"]
-    results = "sep, headers, folded, error, slice(lines, 2, if(error IS NULL, size(lines), 0)) AS lines"
-    parsed = split.selectExpr(*kept, f"inline(array(struct({results})))")
+    parsed = computed_once(split, *_PARSED)
     return parsed.withColumns({"sound": F.expr("size(lines) > 0"), "rows": _rows()}).drop("lines")
 
 
@@ -116,8 +117,12 @@ def _folded_headers() -> Column:
 @reusable
 def _rows() -> Column:
     width = F.size("headers")
-    padding = F.array_repeat(F.lit(""), width)
-    return F.transform("lines", lambda line: F.slice(F.concat(_cells(line), padding), 1, width))
+
+    def padded(cells: Column) -> Column:
+        missing = width - F.size(cells)
+        return F.when(missing == 0, cells).otherwise(F.concat(cells, F.array_repeat(F.lit(""), missing)))
+
+    return F.transform(F.transform("lines", _cells), padded)
 
 
 @reusable

@@ -16,7 +16,7 @@ from erario.functions.payloads import byte_count, is_html
 from erario.functions.text import fingerprint
 from erario.model import DIFFERENCE_THRESHOLD, PORTAL, RAW
 from erario.operators import exports
-from erario.session import cached, run_together, spread
+from erario.session import cached, run_together
 from erario.sinks.keyed import KeyedTable
 from erario.sources.csv_files import data_rows
 from erario.streaming.runner import mirror, start
@@ -50,19 +50,19 @@ def stream_file_ingest(files: DataFrame, target: Warehouse, every: str | None =
             .agg(F.expr("min(struct(fetched_at AS first_seen, file_id, headers, cells)) AS first"))
             .select(*identity, "first.*")
         )
-        if (stored := table.current()) is not None:
-            seen = stored.select(*identity, F.struct("first_seen", "file_id").alias("seen"))
-            earlier = "seen IS NULL OR struct(first_seen, file_id) < seen"
-            rows = rows.join(seen, identity, "left").where(earlier).drop("seen")
-        table.merge(rows)
+        with cached(rows) as news:
+            if (stored := table.years_of(rows)) is not None:
+                seen = stored.select(*identity, F.struct("first_seen", "file_id").alias("seen"))
+                earlier = "seen IS NULL OR struct(first_seen, file_id) < seen"
+                news = rows.join(seen, identity, "left").where(earlier).drop("seen")
+            table.merge(news)
 
     def store(batch: DataFrame) -> None:
-        stored_files = exports.expense_files(spread(batch, "file_id").where(F.col("side") == RAW))
-        with cached(exports.parse_exports(stored_files)) as parsed:
+        with cached(exports.parse_exports(batch)) as parsed:
             broken = parsed.where("error IS NOT NULL").select("file_id", "municipio_id", "path", "fetched_at", "error")
-            run_together(target.spark, [partial(stage, parsed), partial(target.append_new, QUARANTINE, broken, ["file_id"])])
+            run_together(target.spark, [partial(stage, parsed), partial(target.append_new_files, QUARANTINE, broken)])
 
-    return start(files, store, target, DISTINCT_ROWS, every)
+    return start(exports.expense_files(files.where(F.col("side") == RAW)), store, target, DISTINCT_ROWS, every)
 
 
 def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -73,10 +73,10 @@ def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | Non
     table = KeyedTable(target, CURRENT_AMOUNTS, _SNAPSHOT)
 
     def store(batch: DataFrame) -> None:
-        details = exports.net_details(exports.sound_expense_exports(spread(batch, "file_id"), "year_at", "entity_at", "net_at"))
+        details = exports.net_details(exports.sound_expense_exports(batch, "year_at", "entity_at", "net_at"))
         with cached(details.groupBy(*_SNAPSHOT, "entidade", *_VERSION).agg(*totals("liquido"))) as amounts:
             versions = amounts.select(*_SNAPSHOT, *_VERSION)
-            if (stored := table.current()) is not None:
+            if (stored := table.years_of(amounts)) is not None:
                 versions = versions.union(stored.select(*versions.columns))
             newest = versions.groupBy(*_SNAPSHOT).agg(F.max(F.struct(*_VERSION)).alias("newest"))
             table.merge(amounts.join(newest.select(*_SNAPSHOT, "newest.*"), [*_SNAPSHOT, *_VERSION], "left_semi"))
@@ -103,9 +103,9 @@ def stream_reconcile_alerts(
         .withColumn("texts", F.expr("filter(nets, line -> line.year = exercicio).net"))
         .withColumn("total", sum_of_texts("texts"))
     )
-    newest = file_totals.groupBy(*_SNAPSHOT).agg(
-        *(F.max(F.when(F.col("side") == side, F.struct(*_VERSION, "total"))).alias(side.lower()) for side in (RAW, PORTAL))
-    )
+    version = F.struct(*_VERSION, "total")
+    sides = (F.max(F.when(F.col("side") == side, version)).alias(side.lower()) for side in (RAW, PORTAL))
+    newest = file_totals.groupBy(*_SNAPSHOT).agg(*sides)
     compared = newest.selectExpr(
         *_SNAPSHOT,
         "raw.file_id AS raw_file_id",

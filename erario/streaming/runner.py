@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions.roles import STAGING_LAYOUTS
 from erario.model import EXPENSE_LABELS, EXPENSE_STAGING, LANDED_FILES
-from erario.session import cached
+from erario.session import cached, is_small, shuffle_partitions
 from erario.sinks.keyed import KeyedTable
 from erario.sources.landing import LANDED_SCHEMA
 from erario.warehouse import Warehouse
@@ -34,6 +34,13 @@ def read_stream(source: Warehouse, table: str, files_per_batch: int | None = Non
     return source.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(path)
 
 
+def read_file_stream(source: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """The landed files as a stream. A table too small to split by itself is shared out among all cores for parsing."""
+    files = read_stream(source, LANDED_FILES, files_per_batch)
+    small = source.exists(LANDED_FILES) and is_small(source.read(LANDED_FILES))
+    return files.repartition(source.spark.sparkContext.defaultParallelism, "file_id") if small else files
+
+
 def start(
     stream: DataFrame,
     store_batch: Callable[[DataFrame], None],
@@ -58,12 +65,11 @@ def start(
 
 def mirror(aggregate: DataFrame, table: KeyedTable, every: str | None, keep: Column | None = None) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregate, or to those of its rows that satisfy `keep`."""
-    partitions = int(aggregate.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def store(batch: DataFrame) -> None:
         # Caching keeps the state from being updated once per reading. Spark cannot cache a batch that still claims
         # the sort order of its aggregation, which `coalesce` drops without moving a row.
-        with cached(batch.coalesce(partitions)) as updated:
+        with cached(batch.coalesce(shuffle_partitions(batch))) as updated:
             table.merge(updated if keep is None else updated.where(keep), changed=updated)
 
     return start(aggregate, store, table.warehouse, table.name, every, "update")

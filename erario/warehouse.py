@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from erario.filesystem import Location
 from erario.functions.columns import quoted
+from erario.operators.combine import unseen
 from erario.session import run_together, shared_folder
 from erario.sinks.folders import PARQUET
 
@@ -80,10 +81,10 @@ class Warehouse:
             raise ValueError(f"Table {name} is not partitioned by {year}, so its years cannot be replaced")
         PARQUET.replace_years(rows, self.path(name), year, years)
 
-    def append_new(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
-        """Append the rows whose key the table lacks, so that doing it again adds nothing."""
+    def append_new_files(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Append to a table with one row per file the files that it lacks, so that doing it again adds nothing."""
         if self.exists(name):
-            rows = rows.join(self.read(name), list(keys), "left_anti").select(*map(quoted, rows.columns))
+            rows = unseen(rows, self.read(name), "file_id")
         PARQUET.write(rows, self.path(name), order, mode="append")
 
     def loads(self, name: str) -> list[int]:

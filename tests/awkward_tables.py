@@ -41,18 +41,23 @@ YEAR_CELLS = [
 ]
 ENTITIES = [
     *("Fundo de Saúde", "FUNDO DE SAÚDE", "Fundo de Saude ", unicodedata.normalize("NFD", "Fundo de Saúde")),
-    *("Fundo da Saúde", "Fundos da Saúdes", "Fndo de Ensino", "Órgão - Sul", 'Água; "Luz", 1º', "a\nb", "AB", "A", "xyz"),
+    *("Fundo da Saúde", "Fundos da Saúdes", "Fndo de Ensino", "Órgão - Sul", 'Água; "Luz", 1º'),
+    *("a\nb", "AB", "A", "xyz"),
     *("Total", f"\ttotal{NBSP}", "Total Geral", "total_2", "étotal", "NA", "#1", "c\\", "", " ", None, "Longo " * 90),
 ]
-LABELS = ["Impostos", " Impostos ", f"Impostos{NBSP}", "Renúncia", " RESTITUIÇÕES\t", 'a;"b"\r\nc\r', "TOTAL", "", " ", None]
+LABELS = [
+    "Impostos", " Impostos ", f"Impostos{NBSP}", "Renúncia", " RESTITUIÇÕES\t", 'a;"b"\r\nc\r', "TOTAL", "", " ", None
+]
 CODES = ["11", "11", "7", "07", " 7 ", " ", "123", "total", " Total ", "", None]
 AMOUNTS = [None, *map(Decimal, ("0", "0", "1.10", "1.43", "0.04", "100", "130", "-0.01", "-70", "9999999999999999.99"))]
 
 FOLDERS = [
-    *("empenhadas", "liquidadas", "pagas", "pagas", "Despesas_Pagas", "pagas/2020", "pagas/BACKUP", "outros", "Receitas"),
-    *("empenhadas/receitas", "pagas/_html_debug", "pagas2"),
+    *("empenhadas", "liquidadas", "pagas", "pagas", "Despesas_Pagas", "pagas/2020", "pagas/BACKUP"),
+    *("outros", "Receitas", "empenhadas/receitas", "pagas/_html_debug", "pagas2"),
+]
+NAMES = [
+    "a_2024", "B_2024_v10", "a_2023_2024", "liquidadas_2022", "PAGAS_empenhado", "2023-02-30_1850", "1999_2021-03-04"
 ]
-NAMES = ["a_2024", "B_2024_v10", "a_2023_2024", "liquidadas_2022", "PAGAS_empenhado", "2023-02-30_1850", "1999_2021-03-04"]
 YEAR_HEADERS = [["Exercício"], ["Exercício"], ["ANO"], ["Ano base", "exercicio x"], ["Fim do exercício"], []]
 ENTITY_HEADERS = [["Entidade"], ["Entidade"], ["Unidade", "Órgão"], [f" Unidade Orçamentária{NBSP}"], []]
 OTHER_HEADERS = [
@@ -65,7 +70,9 @@ DAMAGED = [
     *(BOM + b"a;b\n\xe7;2\n", b"a;b\n1\r2;3\r", b"x" * 4095 + "é\n1".encode(), b"x" * 4095 + b"\xff\n1", b"a\n\xc3"),
     *(b" " * 2046 + b"<html>", b"a,b\n" + b"1,2\n" * 1100 + b"3;;;;;;;;,4\n" * 200, b"a;b\n\x00;" + b'"' * 20002),
 ]
-CONTENT_TYPES = [None, "text/csv", "TEXT/CSV; charset=Latin-1", "application/octet-stream", "application/pdf", "text/plain"]
+CONTENT_TYPES = [
+    None, "text/csv", "TEXT/CSV; charset=Latin-1", "application/octet-stream", "application/pdf", "text/plain"
+]
 PAGE_LINES = [
     *("11 IMPOSTOS 1.000,00 1.100,00 100,00 0,00", "Renúncia (50,00) (60,00) 0,00 10,00", "7 SERVIÇOS,", "TAXAS"),
     *("7 3,00 -2,00", " 0,00\t100,00\r", "1,00 2,00 3,00 4,00", "total 9,00 1.040,00 0,00 0,00", "", NBSP, "12"),
@@ -79,7 +86,9 @@ def write(source: Path, folder: Path) -> None:
     rows = _awkward_rows(random.Random(7))
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
-        added = pa.Table.from_pylist([dict(zip(table.column_names, row, strict=True)) for row in rows[name]], table.schema)
+        added = pa.Table.from_pylist(
+            [dict(zip(table.column_names, row, strict=True)) for row in rows[name]], table.schema
+        )
         pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
 
 
@@ -113,7 +122,9 @@ def _awkward_rows(dice: random.Random) -> dict[str, list[tuple]]:
     reports = [row[0] for row in landed if row[3].endswith(".pdf")] + [-1]
     return {
         "municipios": MUNICIPALITIES,
-        "entidades": [(10**6 - n, dice.choice(PLACES), dice.choice(ENTITIES) or "", dice.choice(units[1])) for n in range(30)],
+        "entidades": [
+            (10**6 - n, dice.choice(PLACES), dice.choice(ENTITIES) or "", dice.choice(units[1])) for n in range(30)
+        ],
         "landed_files": landed,
         "report_pages": [(file, page, _page(dice)) for file in reports for page in range(dice.randrange(5))],
         "stg_despesas_empenhadas": expenses(4),
@@ -135,7 +146,9 @@ def _render(dice: random.Random, rows: list[list], separators: str) -> bytes:
 
 
 def _expense_export(dice: random.Random) -> bytes:
-    amounts = dice.sample(OTHER_HEADERS, dice.randrange(1, 6)) + dice.choice([["Líquido"]] * 4 + [["VALOR LIQUIDO"], []])
+    amounts = dice.sample(OTHER_HEADERS, dice.randrange(1, 6)) + dice.choice(
+        [["Líquido"]] * 4 + [["VALOR LIQUIDO"], []]
+    )
     texts = dice.choice([MONEY_TEXTS, MONEY_TEXTS + ["10,00"] * 50, ["10,00"]])
     columns = [
         *((name, YEAR_CELLS) for name in dice.choice(YEAR_HEADERS)),

@@ -71,7 +71,9 @@ class Export:
         return next((n for test, name in tests for n, header in enumerate(self.folded) if test(header, name)), None)
 
     def containing(self, *alternatives: str) -> int | None:
-        fits = (n for terms in alternatives for n, name in enumerate(self.folded) if all(t in name for t in terms.split()))
+        fits = (
+            n for terms in alternatives for n, name in enumerate(self.folded) if all(t in name for t in terms.split())
+        )
         return next(fits, None)
 
     def amount_columns(self) -> list[int | None]:

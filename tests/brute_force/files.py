@@ -89,7 +89,9 @@ def normalize_headers(folder):
 
 def bind_roles(folder):
     for file in sound_expenses(folder):
-        year, entity, value, carry = (cell(file.headers, n) or None for n in (file.year, file.entity, *file.amount_columns()))
+        year, entity, value, carry = (
+            cell(file.headers, n) or None for n in (file.year, file.entity, *file.amount_columns())
+        )
         yield file.id, file.stage, year, entity, value, carry, bool(year and entity and (value or carry))
 
 
@@ -101,7 +103,9 @@ def conform_staging(folder):
             if file.net is None:
                 yield file.id, number, file.stage, None, None, None, [text or None for text in row]
             else:
-                yield file.id, number, file.stage, *(cell(row, n) or None for n in (file.year, file.entity, file.net)), None
+                yield file.id, number, file.stage, *(
+                    cell(row, n) or None for n in (file.year, file.entity, file.net)
+                ), None
 
 
 def drop_total_rows(folder):

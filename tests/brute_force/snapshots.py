@@ -53,7 +53,9 @@ def reconcile_expenses(folder):
         stored = current.get((place, "RAW", stage, year))
         files = stored, stored and current.get((place, "PORTAL", stage, year))
         totals = [file and _control(file)[2] for file in files]
-        yield place, year, stage, *(file and file.path for file in files), *totals, gap(*totals), _status(*files, gap(*totals))
+        yield place, year, stage, *(file and file.path for file in files), *totals, gap(*totals), _status(
+            *files, gap(*totals)
+        )
 
 
 def reconcile_lineage(folder):
@@ -96,7 +98,10 @@ def raw_files_to_kpis(folder):
             file, rows, columns = current.get((place, "RAW", stage, year)), [], [None, None]
             if file:
                 rows = file.rows_by_year().get(year, [])
-                columns = file.amount_columns() if stage else [file.containing("previsao"), file.containing("arrecadacao")]
+                columns = file.amount_columns() if stage else [
+                    file.containing("previsao"),
+                    file.containing("arrecadacao"),
+                ]
             sums = [add_money(cell(row, column) for row in rows) for column in columns]
             values += [sum(sums)] if stage else sums
             sources += bool(rows) and columns != [None, None]
@@ -138,4 +143,6 @@ def header_drift(folder):
         old, new = before.folded, file.folded
         if old != new:
             reordered = [name for name in old if name in new] != [name for name in new if name in old]
-            yield file.id, before.id, file.place, file.stage, sorted({*new} - {*old}), sorted({*old} - {*new}), reordered
+            yield file.id, before.id, file.place, file.stage, sorted(
+                {*new} - {*old}
+            ), sorted({*old} - {*new}), reordered

@@ -50,7 +50,9 @@ def stream_execution_totals(folder):
     for number, stage in enumerate(STAGES):
         distinct = {tuple(row.values())[:-1] for row in records(folder, f"stg_despesas_{stage}")}
         for place, year_cell, entity, _, _, _, *amounts in distinct:
-            if find_year(year_cell) is not None and "total" not in year_cell.lower() and trim(entity).lower() != "total":
+            if find_year(
+                year_cell
+            ) is not None and "total" not in year_cell.lower() and trim(entity).lower() != "total":
                 counted = amounts[-1:] if stage == "empenhadas" else (amounts[0], amounts[2])
                 totals[place, find_year(year_cell), entity][number] += add_money(counted)
     return [(*key, *sums, sums != sorted(sums, reverse=True)) for key, sums in totals.items()]

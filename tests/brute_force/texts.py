@@ -20,7 +20,9 @@ def parse_money_columns(folder):
         dotted = text.replace(".", "").replace(",", ".")
         lenient = number(only(dotted if text.count(",") == 1 else text, ".-")) or ZERO
         enclosed = trim(text).startswith("(") and trim(text).endswith(")")
-        yield column, cell, count, money(text) if text else 0, -lenient if enclosed else lenient, number(only(dotted, ".-"))
+        yield column, cell, count, money(text) if text else 0, -lenient if enclosed else lenient, number(
+            only(dotted, ".-")
+        )
 
 
 def match_entity_register(folder):

@@ -25,7 +25,9 @@ def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def landed(spark: SparkSession, files: dict[str, str | bytes | None], side: str = "RAW", first_id: int = 1) -> DataFrame:
+def landed(
+    spark: SparkSession, files: dict[str, str | bytes | None], side: str = "RAW", first_id: int = 1
+) -> DataFrame:
     """Files of municipality 1 by path, downloaded on successive days."""
     rows = (
         (number, 1, side, path, None, NEW_YEAR + timedelta(number), text.encode() if isinstance(text, str) else text)

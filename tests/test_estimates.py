@@ -48,7 +48,9 @@ def test_quantiles_are_actual_amounts_of_about_the_right_rank(spark, folder):
 
 def test_a_quantile_keeps_cents_that_a_double_would_lose(spark):
     amount = Decimal("-1234567890123456.78")
-    assert rows_of(peers.approx_payment_quantiles(payments(spark, (1, 2024, None, amount)))) == [(2024, None, 1, *[amount] * 3)]
+    assert rows_of(
+        peers.approx_payment_quantiles(payments(spark, (1, 2024, None, amount)))
+    ) == [(2024, None, 1, *[amount] * 3)]
 
 
 def test_the_profile_is_exact_but_for_its_distinct_counts(spark, folder):
@@ -62,8 +64,13 @@ def test_the_profile_is_exact_but_for_its_distinct_counts(spark, folder):
 
 
 def test_the_forecast_beats_the_official_one_on_a_held_out_year(spark, sample_dir):
-    rows = [row for row in analysis.forecast_revenue(spark, sample_dir).collect() if min(row.previsao, row.arrecadacao) > 0]
-    errors = [median(abs(float(row[name]) / float(row.arrecadacao) - 1) for row in rows) for name in ("estimativa", "previsao")]
+    rows = [
+        row for row in analysis.forecast_revenue(spark, sample_dir).collect() if min(row.previsao, row.arrecadacao) > 0
+    ]
+    errors = [
+        median(abs(float(row[name]) / float(row.arrecadacao) - 1) for row in rows)
+        for name in ("estimativa", "previsao")
+    ]
     assert len(rows) >= 200 and errors[0] <= 0.8 * errors[1]
 
 
@@ -101,7 +108,9 @@ def test_every_line_gets_a_prediction_that_held_out_labels_do_not_affect(spark,
 
 
 def test_unseen_names_get_the_commonest_function_and_no_training_gives_none(spark):
-    known = [(1, 2024, "P", "S", f"Escola {n}", "Ensino") for n in range(5)] + [(1, 2024, "P", "S", "Posto", "Saúde")] * 4
+    known = [
+        (1, 2024, "P", "S", f"Escola {n}", "Ensino") for n in range(5)
+    ] + [(1, 2024, "P", "S", "Posto", "Saúde")] * 4
     asked = [(1, 2024, "P", "S", "POSTO 7", None), (2, 2024, "q", "r", "s", None)]
     predicted = classification.classify_missing_function(frame(spark, LINES, *known, *asked), 2025)
     assert [row[6] for row in rows_of(predicted)] == ["Saúde", "Ensino"]
@@ -133,7 +142,9 @@ def test_fewer_distinct_profiles_give_fewer_groups(spark):
     equal = [(1, 2024, "a", 1), (1, 2024, "b", 2), (2, 2024, "a", 7), (2, 2024, "b", 14)]
     ignored = [(4, 2024, None, 5), (4, 2024, "a", -5), (4, 2024, "a", None)]
     result = rows_of(clustering.cluster_spending_profiles(payments(spark, *equal, (3, 2024, "b", 1), *ignored)))
-    assert result[0][3] == result[1][3] != result[2][3] and [row[4] for row in result] == pytest.approx([0] * 3, abs=1e-9)
+    assert result[0][3] == result[1][3] != result[2][3] and [row[4] for row in result] == pytest.approx(
+        [0] * 3, abs=1e-9
+    )
     assert rows_of(clustering.cluster_spending_profiles(payments(spark, *ignored))) == []
 
 

@@ -120,7 +120,9 @@ def test_a_malformed_selector_is_refused(selector):
 
 def test_inputs_are_files_folders_or_patterns(spark):
     expected = {"a/b/c.csv": True, "ab/c.csv": False, "x (1).csv": True, "p/q1.csv": True, "p/r/q1.csv": False}
-    assert evaluate(spark, expected, paths.matches_inputs("value", ["a/", "x (1).csv", "*/q?.csv"])) == [*expected.values()]
+    assert evaluate(
+        spark, expected, paths.matches_inputs("value", ["a/", "x (1).csv", "*/q?.csv"])
+    ) == [*expected.values()]
 
 
 @pytest.mark.parametrize(

@@ -24,7 +24,9 @@ def test_landing_stores_utf8_sets_errors_aside_and_can_be_repeated(spark, wareho
     downloads = {"a.csv": "ç;b\n".encode("latin-1"), "b.pdf": b"%PDF\xff", "c.csv": example.ERROR_PAGE, "d": b"?"}
     for _ in range(2):
         landing.land_downloads(landed(spark, downloads), warehouse)
-        stored, rejected = (warehouse.read(name).select("path", "content") for name in ("landed_files", "rejected_files"))
+        stored, rejected = (
+            warehouse.read(name).select("path", "content") for name in ("landed_files", "rejected_files")
+        )
         assert rows_of(stored) == [("a.csv", "ç;b\n".encode()), ("b.pdf", b"%PDF\xff")]
         assert rows_of(rejected) == [("c.csv", example.ERROR_PAGE.encode()), ("d", b"?")]
 
@@ -54,7 +56,11 @@ def test_a_unified_load_that_was_stopped_is_invisible_and_is_redone(spark, wareh
 
 
 def test_routed_staging_takes_mixed_layouts_and_logs_what_it_quarantines(spark, warehouse):
-    others = {"receitas/r_2022.csv": "Codigo,Previsao\n7,1.5\nTotal,1.5\n", "x.csv": "a\n1", "pagas/bad.csv": "a;b\n1;2;3"}
+    others = {
+        "receitas/r_2022.csv": "Codigo,Previsao\n7,1.5\nTotal,1.5\n",
+        "x.csv": "a\n1",
+        "pagas/bad.csv": "a;b\n1;2;3",
+    }
     log = loading.load_routed_staging(landed(spark, FIRST | LATER | others), warehouse)
     paid = warehouse.read("stg_despesas_pagas").select("ano", "exercicio", "entidade", "pago_orcamento", "`obs.`")
     assert rows_of(paid) == [
@@ -96,7 +102,7 @@ def test_a_later_load_adds_columns_and_earlier_rows_stay_readable(spark, warehou
     later = {"pagas/2.csv": "C;a\n3;4\n5;\n", "pagas/clash.csv": "x y;x-y\n1;2\n"}
     report = loading.evolve_staging_schema(landed(spark, later, first_id=2), warehouse)
     assert rows_of(report) == [("pagas", "a", 2, 2, 1), ("pagas", "ano", 1, 0, 3), ("pagas", "c", 1, 2, 1)]
-    assert rows_of(warehouse.read("stg_despesas_pagas").select("a", "c")) == [(None, "5"), ("1", None), ("4", "3")]
+    assert rows_of(warehouse.read("stg_original_pagas").select("a", "c")) == [(None, "5"), ("1", None), ("4", "3")]
 
 
 def test_cells_beyond_the_column_limit_are_kept_in_a_map(spark, warehouse):

@@ -29,7 +29,9 @@ def document(folder: Path) -> dict:
 
 
 def run_all(raw: str, output: Path) -> int:
-    return main(["run-all", "--raw-folder", raw, "--municipality", "1", "--years", "2023-2024", "--output", str(output)])
+    return main(
+        ["run-all", "--raw-folder", raw, "--municipality", "1", "--years", "2023-2024", "--output", str(output)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +64,10 @@ def test_the_published_indicators(output):
     ]
     assert published(kpi_plans.REVENUE_GAP) == ["1350.00,1360.00,-10.00"]
     assert published(kpi_plans.SURPLUS_DEFICIT) == ["825.25,1360.00,1350.00,534.75,10.00,-10.00"]
-    assert published(kpi_plans.REVENUE_BY_CODE) == ["11,IMPOSTOS, TAXAS,1050.00,1160.00,1", "7,SERVIÇOS,300.00,200.00,2"]
+    assert published(kpi_plans.REVENUE_BY_CODE) == [
+        "11,IMPOSTOS, TAXAS,1050.00,1160.00,1",
+        "7,SERVIÇOS,300.00,200.00,2",
+    ]
     assert not list((output / "kpis").glob("*funcao*")) and not list((output / "kpis").glob("*orgao*"))
 
 
@@ -126,9 +131,13 @@ def test_stored_files_are_compared_with_fresh_downloads(spark, warehouse, tmp_pa
         "2024-12-31.pdf": b"%PDF",
     }
     example.write_tree(tmp_path / "files/1/PORTAL", fresh)
-    main(["land", "--raw-folder", str(tmp_path / "files"), "--output", warehouse.root, "--database", warehouse.database])
+    main(
+        ["land", "--raw-folder", str(tmp_path / "files"), "--output", warehouse.root, "--database", warehouse.database]
+    )
     report = spark.table(warehouse.sql_name("landed_files")).where("kind = 'pdf'").first().file_id
-    warehouse.write("report_pages", frame(spark, "file_id long, page_no int, text string", (report, 1, example.REPORT_PAGE)))
+    warehouse.write(
+        "report_pages", frame(spark, "file_id long, page_no int, text string", (report, 1, example.REPORT_PAGE))
+    )
 
     main(["compare", "--tables", warehouse.root, "--years", "2024", "--include-revenue", "--output", str(tmp_path)])
     assert sorted(row[2:3] + row[5:] for row in lines(tmp_path / "D_despesas_reconcile")) == [
@@ -136,28 +145,42 @@ def test_stored_files_are_compared_with_fresh_downloads(spark, warehouse, tmp_pa
         ["liquidadas", "1500.50", "", "", "PORTAL_NAO_ENCONTRADO"],
         ["pagas", "825.25", "826.25", "1.00", "OK"],
     ]
-    assert ["1", "2024", "empenhadas", "PORTAL", "empenhadas/2024.csv", "Empenhado", "1"] in lines(tmp_path / "D_columns_used")
-    assert lines(tmp_path / "R_receita_reconcile")[0][4:] == ["1350.00", "1350.00", "0.00", "1360.00", "1360.00", "0.00", "OK"]
+    assert [
+        "1", "2024", "empenhadas", "PORTAL", "empenhadas/2024.csv", "Empenhado", "1"
+    ] in lines(tmp_path / "D_columns_used")
+    assert lines(tmp_path / "R_receita_reconcile")[0][4:] == [
+        "1350.00", "1350.00", "0.00", "1360.00", "1360.00", "0.00", "OK"
+    ]
     assert lines(tmp_path / "SUMMARY") == [["1", "2024", "1", "0", "0", "1.00"]]
 
 
 def test_facts_from_elsewhere_may_name_their_columns_differently(spark, stored):
-    revenue = stored.read("fato_receita").withColumnsRenamed({"previsao": "valor_previsto", "arrecadacao": "valor_arrecadado"})
+    revenue = stored.read("fato_receita").withColumnsRenamed(
+        {"previsao": "valor_previsto", "arrecadacao": "valor_arrecadado"}
+    )
     spine = kpis.year_spine(frame(spark, "municipio_id long", (1,)), [2024])
     assert rows_of(kpis.revenue_gap(kpis.on_spine(spine, kpis.revenue_totals(revenue)))) == [(1, 2024, 1350, 1360, -10)]
-    assert kpis.execution_by_entity(stored.read("fato_despesa").withColumnRenamed("entidade", "nome_entidade")).count() == 3
+    assert kpis.execution_by_entity(
+        stored.read("fato_despesa").withColumnRenamed("entidade", "nome_entidade")
+    ).count() == 3
 
 
 def test_rankings_take_a_measure_a_length_and_a_pattern(stored):
     expenses = stored.read("fato_despesa")
-    assert [row[3] for row in rows_of(dashboard.top_entities(expenses, "liquidado", 2))] == ["Fundação Alfa", "Órgão Beta"]
+    assert [
+        row[3] for row in rows_of(dashboard.top_entities(expenses, "liquidado", 2))
+    ] == ["Fundação Alfa", "Órgão Beta"]
     assert rows_of(dashboard.top_entities(expenses, pattern="^fundo")) == [(1, 2024, 1, "Fundo Gama", Decimal("25.25"))]
-    assert rows_of(dashboard.search_entities(expenses, "órgÃo|gama", "empenhado", 1)) == [(2024, 1, 1, "Órgão Beta", 500)]
+    assert rows_of(
+        dashboard.search_entities(expenses, "órgÃo|gama", "empenhado", 1)
+    ) == [(2024, 1, 1, "Órgão Beta", 500)]
     with pytest.raises(ValueError, match="Unknown measure"):
         dashboard.top_entities(expenses, "gasto")
 
 
 def test_a_missing_side_is_a_finding_only_on_request(stored):
-    inputs = stored.read("fato_despesa"), stored.read("fato_receita").limit(0), stored.read_all(*end_to_end.STAGING_TABLES)
+    inputs = stored.read("fato_despesa"), stored.read("fato_receita").limit(0), stored.read_all(
+        *end_to_end.STAGING_TABLES
+    )
     assert quality.check_fact_vs_staging(*inputs).count() == 0
     assert quality.check_fact_vs_staging(*inputs, flag_missing=True).count() == 1

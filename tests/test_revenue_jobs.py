@@ -44,6 +44,14 @@ def test_the_model_has_views_and_is_not_doubled_by_a_rerun(spark, warehouse):
     assert revenue.build_revenue_model(files, warehouse, [2024], recreate=False).count() == 8
 
 
+def test_the_model_is_the_same_from_a_report_as_from_its_csv_file(spark, warehouse):
+    files = landed(spark, {"2024.pdf": b"%PDF", "2024_v2.pdf": b"%PDF", example.REVENUE_PATH: example.REVENUE})
+    texts = [(1, 1, example.REPORT_PAGE.replace("300", "999")), (2, 1, example.REPORT_PAGE)]
+    pages = frame(spark, "file_id long, page_no int, text string", *texts)
+    from_report = rows_of(revenue.build_model_from_reports(pages, files, warehouse, [2024]))
+    assert from_report == rows_of(revenue.build_revenue_model(files, warehouse, [2024]))
+
+
 def test_missing_and_rejected_files_are_reported(spark, warehouse):
     # Deliberately corrupted revenue files, made up for this test.
     faults = {
@@ -56,4 +64,16 @@ def test_missing_and_rejected_files_are_reported(spark, warehouse):
     files = {example.REVENUE_PATH.replace("2024", str(year)): text for year, text in enumerate(faults.values(), 2019)}
     assert revenue.build_revenue_model(landed(spark, files), warehouse, range(2018, 2024)).count() == 0
     report = warehouse.read(revenue.REVENUE_FILE_REPORT).select("exercicio", "status", "error")
-    assert rows_of(report) == [(2018, "missing", None), *((year, "rejected", why) for year, why in enumerate(faults, 2019))]
+    assert rows_of(report) == [
+        (2018, "missing", None),
+        *((year, "rejected", why) for year, why in enumerate(faults, 2019)),
+    ]
+
+
+def test_pdfs_become_pages_and_one_that_cannot_be_decoded_stops_no_other(spark, warehouse):
+    # Stand-ins for PDFs, made up for this test: text after the magic bytes, with form feeds between pages.
+    files = landed(spark, {"a.pdf": b"%PDFone\ftwo", "cut.pdf": b"%PDF\xff", "error.pdf": example.ERROR_PAGE})
+    revenue.decode_report_pdfs(files, warehouse, lambda content: content[4:].decode().split("\f"))
+    assert rows_of(warehouse.read("report_pages")) == [(1, 1, "one"), (1, 2, "two")]
+    ((file_id, error),) = rows_of(warehouse.read(revenue.UNDECODABLE_PDFS))
+    assert file_id == 2 and "UnicodeDecodeError" in error

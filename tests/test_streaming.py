@@ -20,9 +20,18 @@ SNAPSHOT = "municipio_id stage exercicio"
 STREAMS = {
     files.stream_file_ingest: (files.DISTINCT_ROWS, "municipio_id stage ano row_hash first_seen"),
     files.stream_snapshot_upsert: (files.CURRENT_AMOUNTS, f"{SNAPSHOT} entidade liquido file_id fetched_at"),
-    files.stream_reconcile_alerts: (files.OPEN_ALERTS, f"{SNAPSHOT} raw_file_id portal_file_id raw_total portal_total diff_abs"),
-    files.stream_download_health: (files.DOWNLOAD_HEALTH, "side dia arquivos paginas_html vazios total_bytes taxa_falha"),
-    totals.stream_execution_totals: (totals.EXECUTION_TOTALS, "municipio_id exercicio entidade empenhado liquidado pago alerta"),
+    files.stream_reconcile_alerts: (
+        files.OPEN_ALERTS,
+        f"{SNAPSHOT} raw_file_id portal_file_id raw_total portal_total diff_abs",
+    ),
+    files.stream_download_health: (
+        files.DOWNLOAD_HEALTH,
+        "side dia arquivos paginas_html vazios total_bytes taxa_falha",
+    ),
+    totals.stream_execution_totals: (
+        totals.EXECUTION_TOTALS,
+        "municipio_id exercicio entidade empenhado liquidado pago alerta",
+    ),
 }
 
 
@@ -62,4 +71,6 @@ def test_shuffled_batches_with_a_stop_and_restarts(spark, awkward_dir, warehouse
     if job is files.stream_file_ingest:
         broken = [(file.id,) for file in exports(awkward_dir) if file.stage and file.side == "RAW" and file.broken]
         assert_same_rows(warehouse.read(files.QUARANTINE).select("file_id"), broken)
-        assert warehouse.read(table).where("md5(array_join(cells, '||')) != row_hash OR size(cells) != size(headers)").isEmpty()
+        assert warehouse.read(table).where(
+            "md5(array_join(cells, '||')) != row_hash OR size(cells) != size(headers)"
+        ).isEmpty()
