@@ -16,6 +16,7 @@ from erario.operators.facts import COMMITTED_BASES
 from erario.plans import end_to_end, facts, kpis, landing, loading, quality, reconcile, revenue
 from erario.queries import all_queries
 from erario.session import build_session
+from erario.sources.csv_files import SEPARATORS
 from erario.sources.landing import file_manifest, read_folder_tree
 from erario.streaming import files as file_streams
 from erario.streaming.runner import read_file_stream, read_stream
@@ -45,6 +46,7 @@ OPTIONS = {
     "--inputs": {"nargs": "+", "default": ["."], "help": "files, folders or patterns within each raw folder"},
     "--exclude": {"nargs": "*", "default": loading.UNIFIED_EXCLUDED_FOLDERS, "help": "folder names to leave out"},
     "--table": {"default": loading.UNIFIED_STAGING, "help": "name of the staging table"},
+    "--sep": {"choices": SEPARATORS, "help": "separator of all files (default: found per file)"},
     "--dot-decimal": {"action": "store_true", "help": "rewrite 1.234,56 as 1234.56"},
     "--layout": {"choices": ["by-year", "concatenated"], "default": "by-year"},
     "--brazilian": {"action": "store_true", "help": "write semicolons, decimal commas and a byte order mark"},
@@ -131,10 +133,10 @@ def manifest(run: Run) -> None:
     run.target.write("manifest", file_manifest(run.files, run.args.inputs, run.args.exclude))
 
 
-@job(*FILES, "--inputs", "--exclude", "--table")
+@job(*FILES, "--inputs", "--exclude", "--table", "--sep")
 def load_unified(run: Run) -> None:
     """Load exports into one staging table, skipping rows that it already has."""
-    loading.load_unified_staging(run.files, run.target, run.args.table, run.args.inputs, run.args.exclude)
+    loading.load_unified_staging(run.files, run.target, run.args.table, run.args.inputs, run.args.exclude, run.args.sep)
 
 
 @job(*FILES, "--dot-decimal")

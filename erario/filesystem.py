@@ -42,6 +42,14 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / SUCCESS_MARKER).exists()
 
+    def holds_only_output(self) -> bool:
+        """Whether nothing is here but the part files and partition folders that Spark writes."""
+
+        def count(names: str) -> int:
+            return len(self._system.globStatus(Location(self._spark, f"{self.pattern()}/{names}")._path) or ())
+
+        return not self.exists() or (not self.is_file() and count("[^_.]*") == count("{part-*,[^_.]*=*}"))
+
     def entries(self) -> Iterator[str]:
         """Names that Spark would read here, listed lazily. A missing folder has none."""
         if not self.exists():

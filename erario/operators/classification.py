@@ -62,7 +62,7 @@ def predict_functions(lines: DataFrame, rules: DataFrame) -> DataFrame:
     stemmed = _with_stems(lines)
     matches = look_up(_with_clues(stemmed.select(*_STEMS).distinct()), rules, ["clue"])
     verdicts = matches.groupBy(*_STEMS).agg(F.max(F.struct("confianca", "funcao_prevista")).alias("verdict"))
-    predicted = look_up(stemmed, verdicts, _STEMS, "left")
+    predicted = look_up(stemmed, verdicts, _STEMS)
     return predicted.select(*lines.columns, "verdict.funcao_prevista", "verdict.confianca")
 
 

@@ -5,8 +5,6 @@ so its groups change with the layout of the input. Here the start depends on the
 in decimals, so the same data always gives the same groups.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +15,8 @@ from erario.model import REPORT_YEAR
 from erario.operators.kpis import expense_totals
 from erario.session import checkpoint
 
+Centres = list[list[float]]
+
 # A chart of government functions has a few dozen entries. This bounds the size of a profile and of the centres.
 MAX_FUNCTIONS = 10_000
 
@@ -26,28 +26,14 @@ _START_DRAWS = 20
 _START_PASSES = 10
 
 
-class _Pass(NamedTuple):
-    means: dict[int, list[float]]
-    moved_share: float
-
-
 def cluster_spending_profiles(expenses: DataFrame, groups: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Each municipality-year's `grupo` and its `distancia` from that group's mean profile.
 
     The passes end once at most the share `tolerance` of the profiles is nearer to another group's mean.
     """
     profiles = checkpoint(spending_profiles(expenses))
-    centres = means = _starting_centres(profiles, groups)
-    settled = not centres
-    earlier = None
-    while not settled:
-        result = _assign(profiles, centres, earlier or centres)
-        if earlier is not None and result.moved_share <= tolerance:
-            centres, means, settled = earlier, centres, True
-        elif len(result.means) < len(centres):
-            centres, earlier = _refilled(profiles, list(result.means.values()), len(centres)), None
-        else:
-            centres, earlier = list(result.means.values()), centres
+    start = _starting_centres(profiles, groups)
+    centres, means = _settled(profiles, start, tolerance) if start else ([], [])
     distance = F.sqrt(_squared_distance(F.get(_matrix(means), "grupo")))
     grouped = profiles.withColumn("grupo", _nearest(centres))
     return grouped.select(*REPORT_YEAR, "pago", "grupo", distance.alias("distancia"))
@@ -68,7 +54,7 @@ def spending_profiles(expenses: DataFrame) -> DataFrame:
     return amounts.select(*REPORT_YEAR, "pago", shares.alias("profile"))
 
 
-def _matrix(centres: list[list[float]]) -> Column:
+def _matrix(centres: Centres) -> Column:
     return constant(centres, "array<array<double>>")
 
 
@@ -77,12 +63,25 @@ def _squared_distance(centre: Column) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Centres) -> Column:
     options = F.transform(_matrix(centres), lambda centre, n: F.struct(_squared_distance(centre), n.alias("grupo")))
     return F.array_min(options)["grupo"]
 
 
-def _assign(profiles: DataFrame, centres: list[list[float]], earlier: list[list[float]]) -> _Pass:
+def _settled(profiles: DataFrame, centres: Centres, tolerance: float) -> tuple[Centres, Centres]:
+    """Move the centres until their groups barely change. Returns them and the means of their groups."""
+    earlier = None
+    while True:
+        means, moved_share = _assign(profiles, centres, earlier or centres)
+        if earlier is not None and moved_share <= tolerance:
+            return earlier, centres
+        if len(means) == len(centres):
+            earlier, centres = centres, means
+        else:
+            earlier, centres = None, _refilled(profiles, means, len(centres))
+
+
+def _assign(profiles: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
     """The mean of each centre's profiles, and the share of profiles that `earlier` centres had grouped otherwise."""
     sums = (
         profiles.withColumns({"grupo": _nearest(centres), "before": _nearest(earlier)})
@@ -98,10 +97,10 @@ def _assign(profiles: DataFrame, centres: list[list[float]], earlier: list[list[
     means: dict[int, list[float]] = {}
     for row in sorted(sums):
         means.setdefault(row.grupo, []).append(float(row.parts) / row.size)
-    return _Pass(means, sum(row.moved for row in sums) / sum(row.size for row in sums))
+    return list(means.values()), sum(row.moved for row in sums) / sum(row.size for row in sums)
 
 
-def _refilled(profiles: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+def _refilled(profiles: DataFrame, centres: Centres, count: int) -> Centres:
     """Replace centres that lost all their profiles by the profiles that lie farthest from the remaining ones."""
     while len(centres) < count:
         remoteness = F.array_min(F.transform(_matrix(centres), _squared_distance))
@@ -109,7 +108,7 @@ def _refilled(profiles: DataFrame, centres: list[list[float]], count: int) -> li
     return centres
 
 
-def _starting_centres(profiles: DataFrame, groups: int) -> list[list[float]]:
+def _starting_centres(profiles: DataFrame, groups: int) -> Centres:
     drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile").take(_START_PROFILES)
     points = np.array([row.profile for row in drawn])
     if len(points) <= groups:

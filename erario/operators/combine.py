@@ -19,7 +19,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, of which any number may share a key, to a table with one row per key. Null equals null.
 
     Spark splits a hot key over many tasks only if both sides come straight from a shuffle, which an aggregate by the

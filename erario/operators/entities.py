@@ -23,13 +23,12 @@ def match_entity_register(staging: Tables, register: DataFrame, edits: int = 3)
     """Each entity name in staging with the nearest body in its municipality's register, if one is within `edits`."""
     rows = union_all(expense_details(staging, stage).select("municipio_id", "entidade") for stage in STAGES)
     spellings = _spellings(rows)
-    bodies = register.groupBy("municipio_id", folded("nome").alias("target")).agg(
-        F.min(F.struct("entidade_id", "tipo")).alias("body")
-    )
+    namesakes = register.groupBy("municipio_id", folded("nome").alias("target"))
+    bodies = checkpoint(namesakes.agg(F.min(F.struct("entidade_id", "tipo")).alias("body")))
     # Most names are in the register as they are, and nothing can be nearer than that.
-    names, listed = spellings.select(*_NAME).distinct(), bodies.selectExpr("municipio_id", "target AS name")
-    near = near_names(names.join(listed, _NAME, "left_anti"), bodies, edits)
-    pairs = near.union(listed.selectExpr(*_NAME, "name", "0")).join(bodies, ["municipio_id", "target"])
+    exact = bodies.selectExpr("*", "target AS name", "0 AS distance")
+    others = spellings.join(exact, _NAME, "left_anti").select(*_NAME).distinct()
+    pairs = exact.unionByName(near_names(others, bodies, edits))
     nearest = pairs.groupBy(*_NAME).agg(F.min(F.struct("distance", "body.entidade_id", "body.tipo")).alias("match"))
     return spellings.join(nearest, _NAME, "left").selectExpr(
         "municipio_id", "entidade", "linhas", "match.entidade_id", "match.tipo", "match.distance AS distancia"

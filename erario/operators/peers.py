@@ -78,6 +78,6 @@ def approx_payment_quantiles(expenses: DataFrame, accuracy: int = 10_000) -> Dat
         .agg(F.min("valor_pago").alias("exact"))
     )
     amount = F.coalesce("exact", F.col("estimate").try_cast(MONEY))
-    amounts = look_up(estimates, blurred, ["ano", "funcao", "estimate"], "left").withColumn("amount", amount)
+    amounts = look_up(estimates, blurred, ["ano", "funcao", "estimate"]).withColumn("amount", amount)
     columns = (F.expr(f"max(amount) FILTER (WHERE quantile = {n}) AS {name}") for n, name in enumerate(QUANTILES))
     return amounts.groupBy("ano", "funcao", "n").agg(*columns)

@@ -135,7 +135,7 @@ def document_lines(records: DataFrame) -> DataFrame:
 def merge_report_pages(records: DataFrame, documents: DataFrame) -> DataFrame:
     """The revenue lines of every document that has a year, with its municipality and that year."""
     dated = documents.select("file_id", "municipio_id", "ano").where("ano IS NOT NULL")
-    lines = look_up(document_lines(records), dated, ["file_id"])
+    lines = look_up(document_lines(records), dated, ["file_id"], "inner")
     return lines.select(*dated.columns, *REVENUE_LABELS, *REVENUE_AMOUNTS)
 
 

@@ -1,79 +1,79 @@
 """Finding names that are a few edits apart, and the groups they form, without comparing all pairs.
 
-Cut a name into pieces that do not overlap. `k` edits spoil at most `k` of them, so of any `k + 1` pieces one
-occurs unchanged in every name within `k` edits, at most `k` places from where it stood. Names of public bodies
-share long stretches ("Fundo de ... de <city>"), so each name offers the `k + 1` pieces that are rarest in its
-municipality. Only names that contain an offered piece are compared, and no match is missed.
+Look at two names through the same short window. Each edit can change, or push out of sight, only one of the window's
+characters, so if the names are within `k` edits, leaving out `k` characters on each side makes the two views equal.
+Names are therefore joined on these shortened views, which misses no match. Any window would do, but names of public
+bodies share long stretches ("Escola Municipal ... de <city>"), so each is looked at where it is most distinctive.
 """
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.functions.columns import constant
 from erario.operators.combine import look_up
-from erario.operators.ordered import top_rows
 from erario.session import checkpoint, scattered
 
-_PIECE = ["municipio_id", "place", "piece"]
 _NAME = ["municipio_id", "name"]
+_TARGET = ["municipio_id", "target"]
 
-# Pieces have three characters: fewer where a name is too short for that, more where it is very long.
-_PIECE_WIDTH = 3
-_PIECES_OF_A_LONG_NAME = 24
-
-# Names that differ only in a short number have to offer a common piece. Its comparisons are dealt out to many tasks.
-_COMMON_PIECE = 200
-_SALTS = 64
+# Windows start at every third character and span three such pieces.
+_PIECE = 3
+_WINDOW = 9
 
 
 def near_names(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
-    """Each `name` with every `target` of its municipality within `edits` edits, and their `distance`.
-
-    Both inputs hold distinct texts. A pair comes once for each offered piece that it shares.
-    """
-    distance = F.levenshtein("name", "target", edits).alias("distance")
-    return candidate_pairs(names, targets, edits).select(*_NAME, "target", distance).where("distance >= 0")
+    """Each distinct `name` with every row of `targets` in its municipality within `edits` edits, by `distance`."""
+    carried = targets.drop("municipio_id").columns
+    # Equal text before and after the window does not change the distance, and is costly to compare.
+    same_frame = "startswith(name, before) AND endswith(name, after) AND size >= place + length(after)"
+    within = f"levenshtein(substr(name, place + 1, size - place - length(after)), shown, {edits})"
+    distance = f"if({same_frame}, {within}, levenshtein(name, target, {edits})) AS distance"
+    return candidate_pairs(names, targets, edits).selectExpr(*_NAME, *carried, distance).where("distance >= 0")
 
 
 def candidate_pairs(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
-    """The pairs of about the same length in which the name contains a piece that the target offers."""
-    sharing = _stretches(names, edits).join(_offered_pieces(targets, edits), [*_PIECE, "salt"])
-    return sharing.where(f"abs(size - target_size) <= {edits}")
-
-
-def _width(size: str, edits: int) -> str:
-    """The width of the pieces of a name of that size. A name of `edits` characters or fewer has one empty piece."""
-    fitting = f"least({_PIECE_WIDTH}, ({size}) div {edits + 1})"
-    return f"CAST(greatest(0, {fitting}, ({size}) div {_PIECES_OF_A_LONG_NAME}) AS int)"
+    """The pairs of about the same length that look alike through the target's window."""
+    windows = checkpoint(_distinctive_windows(targets))
+    sizes = f"explode(sequence(target_size - {edits}, target_size + {edits})) AS size"
+    in_use = windows.selectExpr("municipio_id", "place", sizes).distinct()
+    placed = names.selectExpr(*_NAME, "length(name) AS size").join(in_use, ["municipio_id", "size"])
+    # Spark knows only the size of the names, not of their many views, so it must not broadcast either side.
+    offered = _views(windows, "target", edits).hint("merge")
+    alike = _views(placed, "name", edits).join(offered, ["view", "place", "municipio_id"])
+    return alike.where(f"abs(size - target_size) <= {edits}").drop("view").distinct()
+
+
+def _distinctive_windows(targets: DataFrame) -> DataFrame:
+    """Each target split around the window whose pieces the fewest names of its municipality have in that place."""
+    pieces = targets.selectExpr("*", f"explode(sequence(0, greatest(length(target) - 1, 0), {_PIECE})) AS place")
+    pieces = pieces.withColumn("piece", F.expr(f"substr(target, place + 1, {_PIECE})"))
+    same_piece = ["municipio_id", "place", "piece"]
+    window = Window.partitionBy(*_TARGET).orderBy("place").rangeBetween(0, _WINDOW - 1)
+    return (
+        look_up(pieces, pieces.groupBy(*same_piece).count(), same_piece)
+        .withColumns({"pieces": F.count("*").over(window), "commonness": F.sum(F.log("count")).over(window)})
+        .groupBy(*targets.columns)
+        .agg(F.expr("min_by(place, struct(-pieces, commonness, place)) AS place"))
+        .selectExpr(
+            "*",
+            "length(target) AS target_size",
+            "left(target, place) AS before",
+            f"substr(target, place + 1, {_WINDOW}) AS shown",
+            f"substr(target, place + {_WINDOW} + 1) AS after",
+        )
+    )
 
 
-def _offered_pieces(targets: DataFrame, edits: int) -> DataFrame:
-    """The rarest pieces of each target, at every place to which edits could have shifted them."""
-    pieces = (
-        scattered(targets, "municipio_id", "target")
-        .selectExpr("municipio_id", "target", "length(target) AS target_size")
-        .selectExpr("*", f"{_width('target_size', edits)} AS width")
-        .selectExpr("*", "explode(if(width = 0, array(0), sequence(0, target_size - width, width))) AS place")
-        .selectExpr("* EXCEPT (width)", "substr(target, place + 1, width) AS piece")
-    )
-    counted = look_up(pieces, pieces.groupBy(*_PIECE).count(), _PIECE)
-    rarest = top_rows(counted, ["municipio_id", "target"], ["count", "place"], edits + 1)
-    shifted = f"explode(sequence(greatest(place - {edits}, 0), place + {edits})) AS place"
-    salted = rarest.withColumn("salt", F.expr(f"explode(if(count > {_COMMON_PIECE}, sequence(1, {_SALTS}), array(0)))"))
-    return salted.selectExpr("municipio_id", "target", "target_size", "piece", "salt", shifted)
-
-
-def _stretches(names: DataFrame, edits: int) -> DataFrame:
-    """Every stretch of each name that could be a shifted piece of a near target."""
-    widths = f"sequence({_width(f'size - {edits}', edits)}, {_width(f'size + {edits}', edits)})"
-    cuts = f"if(width = 0, array(0), sequence(0, size + {edits}, width))"
-    places = f"array_distinct(flatten(transform({cuts}, cut -> sequence(cut - {edits}, cut + {edits}))))"
-    return (
-        scattered(names, *_NAME)
-        .selectExpr(*_NAME, "length(name) AS size", f"pmod(hash(name), {_SALTS}) + 1 AS own_salt")
-        .selectExpr("*", f"explode({widths}) AS width")
-        .selectExpr("*", f"explode({places}) AS place")
-        .where("place BETWEEN 0 AND size - width")
-        .selectExpr("*", "substr(name, place + 1, width) AS piece", "explode(array(0, own_salt)) AS salt")
+def _views(rows: DataFrame, text: str, edits: int) -> DataFrame:
+    """One row per distinct `view` of the window at `place` with `edits` characters left out."""
+    choices = constant(list(combinations(range(_WINDOW), max(_WINDOW - edits, 0))), "array<array<int>>")
+    view = ", ".join(f"letters[kept[{number}]]" for number in range(_WINDOW - edits))
+    letters = F.expr(f"split(rpad(substr({text}, place + 1, {_WINDOW}), {_WINDOW}), '')")
+    spelled = scattered(rows, "municipio_id", text).withColumns({"letters": letters, "choices": choices})
+    return spelled.selectExpr(
+        *rows.columns, f"explode(array_distinct(transform(choices, kept -> concat({view})))) AS view"
     )
 
 
@@ -105,5 +105,5 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the names in `column` by those they were merged into."""
     merged = merges.toDF("municipio_id", column, "merged")
-    joined = look_up(rows, merged, ["municipio_id", column], "left")
+    joined = look_up(rows, merged, ["municipio_id", column])
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.payloads import byte_count
 from erario.model import LANDED_FILES
+from erario.operators.combine import union_all
 from erario.operators.downloads import ACCEPTED_KINDS, transcode_files, triage_payloads
 from erario.session import run_together
 from erario.warehouse import Warehouse
@@ -28,7 +29,5 @@ def land_downloads(downloads: DataFrame, store: Warehouse) -> DataFrame:
 
     stored, rejected = store.read_all(*parts).values()
     verdict = ["file_id", "kind", "encoding"]
-    described = stored.select(
-        *verdict, byte_count("content").alias("stored_bytes"), F.md5("content").alias("stored_md5")
-    )
-    return described.unionByName(rejected.select(*verdict), allowMissingColumns=True)
+    size, checksum = byte_count("content").alias("stored_bytes"), F.md5("content").alias("stored_md5")
+    return union_all([stored.select(*verdict, size, checksum), rejected.select(*verdict)])

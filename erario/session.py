@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -89,7 +90,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def scattered(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all partitions for rows that are about to multiply, which Spark would size by their present bytes."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*keys))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -14,13 +14,15 @@ class FileFormat:
     """A Spark file format with its write options.
 
     Rows are rebalanced before each write: a year that holds most of the data is split over many tasks, and
-    small years don't scatter into small files.
+    small years don't scatter into small files. A write replaces earlier output only, and refuses a folder that
+    holds anything else.
     """
 
     name: str
     options: dict[str, str | bool] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, path: str, order: Sequence[str] = (), mode: str = "overwrite") -> None:
+        _require_output_folder(rows, path)
         balanced = rows.hint("rebalance")
         self._writer(balanced.sortWithinPartitions(*order) if order else balanced, mode).save(path)
 
@@ -28,6 +30,7 @@ class FileFormat:
         self, rows: DataFrame, path: str, year: str, order: Sequence[str] = (), mode: str = "overwrite"
     ) -> None:
         """Write `<path>/<year>=2024/` and so on, replacing or extending the whole data set."""
+        _require_output_folder(rows, path)
         self._year_writer(rows, year, order, mode).save(path)
         self._keep_readable(rows, path, year)
 
@@ -35,8 +38,10 @@ class FileFormat:
         self, rows: DataFrame, path: str, year: str, years: Iterable[int], order: Sequence[str] = ()
     ) -> None:
         """Replace exactly the folders of `years`. One that gets no rows ends up empty; other years stay."""
+        _require_output_folder(rows, path)
         years = list(years)
-        folders = (Location(rows.sparkSession, f"{path}/{year}={value}") for value in years)
+        table = Location(rows.sparkSession, path)
+        folders = (table / name for name in {f"{year}={value}" for value in years}.intersection(table.entries()))
         old_files = [(folder, name) for folder in folders if (name := folder.first_entry())]
         writer = self._year_writer(rows.where(F.col(year).isin(years)), year, order, "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").save(path)
@@ -64,4 +69,9 @@ class FileFormat:
             self._write_no_rows(rows.drop(year), table / f"{year}=0")
 
 
+def _require_output_folder(rows: DataFrame, path: str) -> None:
+    if not Location(rows.sparkSession, path).holds_only_output():
+        raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
+
+
 PARQUET = FileFormat("parquet")

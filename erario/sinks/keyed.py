@@ -35,7 +35,7 @@ class KeyedTable:
         pending = self._pending()
         for folder in [pending / entry for entry in pending.entries()]:
             if folder.is_complete() and not (folder / _APPLIED_MARKER).exists():
-                saved = self.warehouse.spark.read.parquet(str(folder)).where(_WHOLE_YEAR).drop(_WHOLE_YEAR)
+                saved = self._saved(folder, whole_years=True)
                 self.warehouse.replace_years(self.name, saved, distinct_years(saved, self.year), self.year)
                 (folder / _APPLIED_MARKER).touch()
         return self.warehouse.read(self.name) if self.warehouse.exists(self.name) else None
@@ -61,16 +61,18 @@ class KeyedTable:
             outdated = look_up(filter_years(stored, touched, self.year), keys, self.keys, "left_semi")
             rewritten = distinct_years(outdated, self.year)
             kept = look_up(filter_years(stored, rewritten, self.year), keys, self.keys, "left_anti")
-            merged = kept.unionByName(rows.to(stored.schema))
-            with self._pending().work_folder("merge") as folder:
-                PARQUET.write(merged.withColumn(_WHOLE_YEAR, F.col(self.year).isin(rewritten)), str(folder))
-                saved = self.warehouse.spark.read.parquet(str(folder))
-                if rewritten:
-                    self.warehouse.replace_years(self.name, saved.drop(_WHOLE_YEAR), rewritten, self.year)
-                if touched != rewritten:
-                    self.warehouse.write(
-                        self.name, saved.where(~F.col(_WHOLE_YEAR)).drop(_WHOLE_YEAR), self.year, "append"
-                    )
+            self._store(kept.unionByName(rows.to(stored.schema)), rewritten, appending=touched != rewritten)
+
+    def _store(self, rows: DataFrame, rewritten: list[int], appending: bool) -> None:
+        with self._pending().work_folder("merge") as folder:
+            PARQUET.write(rows.withColumn(_WHOLE_YEAR, F.col(self.year).isin(rewritten)), str(folder))
+            if rewritten:
+                self.warehouse.replace_years(self.name, self._saved(folder, whole_years=True), rewritten, self.year)
+            if appending:
+                self.warehouse.write(self.name, self._saved(folder, whole_years=False), self.year, mode="append")
+
+    def _saved(self, folder: Location, whole_years: bool) -> DataFrame:
+        return self.warehouse.spark.read.parquet(str(folder)).where(F.col(_WHOLE_YEAR) == whole_years).drop(_WHOLE_YEAR)
 
     def _pending(self) -> Location:
         return Location(self.warehouse.spark, f"{self.warehouse.root}/_merges/{self.name}")

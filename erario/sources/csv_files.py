@@ -14,12 +14,17 @@ from erario.functions.columns import computed_once, reusable
 from erario.functions.paths import is_csv
 from erario.functions.text import folded
 
-# The grammar of RFC 4180, with `%1$s` for the separator. Nothing in it backtracks or recurses, so matching is
-# linear in the size of the file.
-_ROW = r'(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
-_CELL = r'"?+((?<=")[^"]*(?:""[^"]*)*+|[^%1$s]*)"?+%1$s'
-_FIELD = r'(?>"[^"]*"(?:"[^"]*")*+|[^"%1$s\n]*)'
-_TABLE = rf"^(?:{_FIELD}(?:%1$s{_FIELD}){{0,%2$s}}+(?:\r?\n|\z))*+\z"
+# The grammar of RFC 4180, with `%1$s` for the separator and `%2$s` for the most separators a row may have. Nothing in
+# it backtracks or recurses, so matching is linear in the size of the file.
+_FIRST_ROW = r'(?:[^"\r\n]+|"[^"]*"|\r(?!\n))++'
+_CELL = r'"?+((?<=")[^"]*(?:""[^"]*)*+|[^%1$s]*)"?+[%1$s]'
+_FIELD = r'(?>"[^"]*"(?:"[^"]*")*+|[^"%1$s\n]*(?<!\r(?=\n)))'
+
+# Matches row after row and stops at the first malformed one. Only at the end of the text is a match empty, so a file
+# is well-formed exactly if its last match is.
+_NEXT_ROW = rf"\G(?:\r?\n)*+({_FIELD}(?:[%1$s]{_FIELD}){{0,%2$s}}+)(?=\r?\n|\z)"
+
+SEPARATORS = (";", ",", "|", "\t")
 
 # The leading bytes of a UTF-8 character whose last bytes are missing, seen as Latin-1.
 _CUT_CHARACTER = (
@@ -30,25 +35,28 @@ _CUT_CHARACTER = (
 _PARSED = ("sep", "headers", "folded", "error", "lines")
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` with its table.
+def parse_csv_files(files: DataFrame, sep: str | None = None) -> DataFrame:
+    """Replace each file's `content` with its table. The separator is `sep`, or else told from the file's first bytes.
 
     Adds `sep`, `headers` as written, `folded` headers, and `rows`: per data row one text per header, empty
     where a cell is empty or missing. `error` says why a file is broken, in which case it has no rows.
     `sound` files are unbroken and have a data row.
     """
+    if sep not in (None, *SEPARATORS):
+        raise ValueError(f"Unknown separator {sep!r}; choose one of {SEPARATORS}")
+    separator = payloads.separator("content") if sep is None else F.lit(sep)
     split = (
         files.withColumn("encoding", payloads.encoding_of("content"))
-        .withColumns({"sep": payloads.separator("content"), "html": payloads.is_html("content"), "text": _text()})
-        .withColumn("lines", F.regexp_extract_all("text", F.lit(_ROW), 0))
-        .withColumn("headers", _headers())
-        .withColumn("folded", _folded_headers())
+        .withColumns({"sep": separator, "html": payloads.is_html("content"), "text": _text()})
+        .withColumn("header_line", F.regexp_extract("text", _FIRST_ROW, 0))
+        .withColumn("headers", _headers(sep))
+        .withColumns({"folded": _folded_headers(), "lines": _lines("greatest(size(headers) - 1, 0)")})
         .withColumn("error", _error())
-        .withColumn("lines", F.expr("slice(lines, 2, if(error IS NULL, size(lines), 0))"))
+        .withColumn("lines", F.expr("slice(array_remove(lines, ''), 2, if(error IS NULL, size(lines), 0))"))
         .select(*files.drop("content").columns, *_PARSED)
     )
     parsed = computed_once(split, *_PARSED)
-    return parsed.withColumns({"sound": F.expr("size(lines) > 0"), "rows": _rows()}).drop("lines")
+    return parsed.withColumns({"sound": F.expr("size(lines) > 0"), "rows": _rows(sep)}).drop("lines")
 
 
 def data_rows(parsed: DataFrame) -> DataFrame:
@@ -58,9 +66,9 @@ def data_rows(parsed: DataFrame) -> DataFrame:
     return rows.drop("rows").withColumn("row_no", F.expr("row_no + 1"))
 
 
-def read_raw_csv(files: DataFrame) -> DataFrame:
+def read_raw_csv(files: DataFrame, sep: str | None = None) -> DataFrame:
     """Every data row of every sound CSV file beside its headers, untouched but for empty cells, which are null."""
-    rows = data_rows(parse_csv_files(files.where(is_csv("path"))))
+    rows = data_rows(parse_csv_files(files.where(is_csv("path")), sep))
     return rows.selectExpr("file_id", "row_no", "headers", "transform(cells, cell -> nullif(cell, '')) AS cells")
 
 
@@ -74,7 +82,7 @@ def read_large_csv(spark: SparkSession, paths: Sequence[str], sep: str = ";", en
 
 
 def profile_dialects(files: DataFrame) -> DataFrame:
-    """Encoding, byte order mark, separator and header line of each CSV file, judged by its first bytes."""
+    """Encoding, byte order mark, separator and header line of each CSV file, told from its first bytes."""
     start = payloads.latin1_text("head")
     full = F.octet_length("head") == payloads.DIALECT_PROBE_BYTES
     whole = F.encode(F.when(full, F.regexp_replace(start, _CUT_CHARACTER, "")).otherwise(start), "ISO-8859-1")
@@ -95,18 +103,23 @@ def _text() -> Column:
     return payloads.decoded(F.when(marked, F.substr("content", F.lit(4))).otherwise(F.col("content")), "encoding")
 
 
-def _cells(line: Column) -> Column:
-    by_semicolon, by_comma = (
-        F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(_CELL.replace("%1$s", sep)), 1) for sep in ";,"
-    )
-    cells = F.when(F.col("sep") == ";", by_semicolon).otherwise(by_comma)
+@reusable
+def _lines(most_separators: str) -> Column:
+    return F.regexp_extract_all("text", F.format_string(_NEXT_ROW, "sep", F.expr(most_separators)), 1)
+
+
+def _cells(line: Column, sep: str | None) -> Column:
+    def split_at(mark: str) -> Column:
+        return F.regexp_extract_all(F.concat(line, F.lit(mark)), F.lit(_CELL.replace("%1$s", mark)), 1)
+
+    cells = split_at(sep) if sep else F.when(F.col("sep") == ";", split_at(";")).otherwise(split_at(","))
     unescaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
     return F.when(line.contains('""'), unescaped).otherwise(cells)
 
 
 @reusable
-def _headers() -> Column:
-    return F.when(F.expr("html OR size(lines) = 0"), F.array()).otherwise(_cells(F.get("lines", 0)))
+def _headers(sep: str | None) -> Column:
+    return F.when(F.expr("html OR header_line = ''"), F.array()).otherwise(_cells(F.col("header_line"), sep))
 
 
 @reusable
@@ -115,25 +128,25 @@ def _folded_headers() -> Column:
 
 
 @reusable
-def _rows() -> Column:
+def _rows(sep: str | None) -> Column:
     width = F.size("headers")
 
     def padded(cells: Column) -> Column:
         missing = width - F.size(cells)
         return F.when(missing == 0, cells).otherwise(F.concat(cells, F.array_repeat(F.lit(""), missing)))
 
-    return F.transform(F.transform("lines", _cells), padded)
+    return F.transform(F.transform("lines", lambda line: _cells(line, sep)), padded)
 
 
 @reusable
 def _error() -> Column:
-    def fits(most_separators: Column) -> Column:
-        return F.regexp_like("text", F.format_string(_TABLE, "sep", most_separators))
+    def complete(lines: Column) -> Column:
+        return F.try_element_at(lines, F.lit(-1)).eqNullSafe("")
 
-    malformed = F.when(fits(F.lit("")), "row longer than the header").otherwise("bad quoting")
+    malformed = F.when(complete(_lines("''")), "row longer than the header").otherwise("bad quoting")
     return (
         F.when(F.col("html"), "HTML page")
-        .when(~fits(F.expr("greatest(size(headers) - 1, 0)")), malformed)
+        .when(~complete(F.col("lines")), malformed)
         .when(F.array_contains("folded", ""), "empty header")
         .when(F.expr("size(array_distinct(folded)) < size(folded)"), "repeated header")
     )

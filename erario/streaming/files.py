@@ -28,6 +28,7 @@ CURRENT_AMOUNTS = "valores_atuais"
 OPEN_ALERTS = "alertas_abertos"
 DOWNLOAD_HEALTH = "saude_dos_downloads"
 
+_ROW = ["municipio_id", "stage", "ano", "row_hash"]
 _SNAPSHOT = ["municipio_id", "stage", "exercicio"]
 _VERSION = ["fetched_at", "file_id"]
 
@@ -37,25 +38,12 @@ def stream_file_ingest(files: DataFrame, target: Warehouse, every: str | None =
 
     The table itself is the memory of what has been seen. Broken files go to a quarantine table.
     """
-    identity = ["municipio_id", "stage", "ano", "row_hash"]
-    table = KeyedTable(target, DISTINCT_ROWS, identity, year="ano")
+    table = KeyedTable(target, DISTINCT_ROWS, _ROW, year="ano")
 
     def stage(parsed: DataFrame) -> None:
-        rows = (
-            data_rows(parsed)
-            .where(~exports.is_expense_total_row("cells"))
-            .withColumns({"ano": exports.row_year("cells"), "row_hash": fingerprint("cells")})
-            .where("ano IS NOT NULL")
-            .groupBy(*identity)
-            .agg(F.expr("min(struct(fetched_at AS first_seen, file_id, headers, cells)) AS first"))
-            .select(*identity, "first.*")
-        )
-        with cached(rows) as news:
-            if (stored := table.years_of(rows)) is not None:
-                seen = stored.select(*identity, F.struct("first_seen", "file_id").alias("seen"))
-                earlier = "seen IS NULL OR struct(first_seen, file_id) < seen"
-                news = rows.join(seen, identity, "left").where(earlier).drop("seen")
-            table.merge(news)
+        with cached(_first_sightings(parsed)) as rows:
+            stored = table.years_of(rows)
+            table.merge(rows if stored is None else _not_seen_earlier(rows, stored))
 
     def store(batch: DataFrame) -> None:
         with cached(exports.parse_exports(batch)) as parsed:
@@ -65,6 +53,23 @@ def stream_file_ingest(files: DataFrame, target: Warehouse, every: str | None =
     return start(exports.expense_files(files.where(F.col("side") == RAW)), store, target, DISTINCT_ROWS, every)
 
 
+def _first_sightings(parsed: DataFrame) -> DataFrame:
+    return (
+        data_rows(parsed)
+        .where(~exports.is_expense_total_row("cells"))
+        .withColumns({"ano": exports.row_year("cells"), "row_hash": fingerprint("cells")})
+        .where("ano IS NOT NULL")
+        .groupBy(*_ROW)
+        .agg(F.expr("min(struct(fetched_at AS first_seen, file_id, headers, cells)) AS first"))
+        .select(*_ROW, "first.*")
+    )
+
+
+def _not_seen_earlier(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    seen = stored.select(*_ROW, F.struct("first_seen", "file_id").alias("seen"))
+    return rows.join(seen, _ROW, "left").where("seen IS NULL OR struct(first_seen, file_id) < seen").drop("seen")
+
+
 def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each entity's net amount per stage and year as the newest export with rows of that year has it.
 

@@ -84,6 +84,14 @@ def test_a_report_keeps_every_character_and_a_rerun_replaces_it(spark, tmp_path)
     assert rows_of(save_report(rows, str(tmp_path / "report"))) == rows_of(rows)
 
 
+def test_a_report_never_replaces_files_that_no_job_wrote(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report_csv(frame(spark, SCHEMA), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 @pytest.mark.parametrize("by_year", [True, False])
 def test_every_brazilian_file_starts_with_a_byte_order_mark_and_the_header(spark, tmp_path, by_year):
     lines = (2023, "a;b", Decimal("-1234.5")), (2024, "", None)
