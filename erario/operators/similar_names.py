@@ -16,7 +16,7 @@ from erario.operators.combine import look_up
 from erario.session import checkpoint, scattered
 
 _NAME = ["municipio_id", "name"]
-_TARGET = ["municipio_id", "target"]
+_DIGEST = ["municipio_id", "digest"]
 
 # Windows start at every third character and span three such pieces.
 _PIECE = 3
@@ -47,22 +47,24 @@ def candidate_pairs(names: DataFrame, targets: DataFrame, edits: int) -> DataFra
 
 def _distinctive_windows(targets: DataFrame) -> DataFrame:
     """Each target split around the window whose pieces the fewest names of its municipality have in that place."""
-    pieces = targets.selectExpr("*", f"explode(sequence(0, greatest(length(target) - 1, 0), {_PIECE})) AS place")
-    pieces = pieces.withColumn("piece", F.expr(f"substr(target, place + 1, {_PIECE})"))
-    same_piece = ["municipio_id", "place", "piece"]
-    window = Window.partitionBy(*_TARGET).orderBy("place").rangeBetween(0, _WINDOW - 1)
-    return (
+    # Pieces carry a digest of their name, as the name itself would make a long one cost its length squared.
+    keyed = targets.withColumn("digest", F.md5("target"))
+    cut = F.posexplode_outer(F.regexp_extract_all("target", F.lit(f"(?s).{{1,{_PIECE}}}"), 0))
+    pieces = keyed.select(*_DIGEST, cut.alias("number", "piece"))
+    same_piece = ["municipio_id", "number", "piece"]
+    window = Window.partitionBy(*_DIGEST).orderBy("number").rowsBetween(0, _WINDOW // _PIECE - 1)
+    best = (
         look_up(pieces, pieces.groupBy(*same_piece).count(), same_piece)
         .withColumns({"pieces": F.count("*").over(window), "commonness": F.sum(F.log("count")).over(window)})
-        .groupBy(*targets.columns)
-        .agg(F.expr("min_by(place, struct(-pieces, commonness, place)) AS place"))
-        .selectExpr(
-            "*",
-            "length(target) AS target_size",
-            "left(target, place) AS before",
-            f"substr(target, place + 1, {_WINDOW}) AS shown",
-            f"substr(target, place + {_WINDOW} + 1) AS after",
-        )
+        .groupBy(*_DIGEST)
+        .agg(F.expr(f"{_PIECE} * coalesce(min_by(number, struct(-pieces, commonness, number)), 0) AS place"))
+    )
+    return keyed.join(best, _DIGEST).selectExpr(
+        "* EXCEPT (digest)",
+        "length(target) AS target_size",
+        "left(target, place) AS before",
+        f"substr(target, place + 1, {_WINDOW}) AS shown",
+        f"substr(target, place + {_WINDOW} + 1) AS after",
     )
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# An input is small up to the size that Spark gives a single scan task by default.
 SMALL_INPUT_SETTING = "spark.erario.smallInputBytes"
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
+SMALL_INPUT_BYTES = 128 * 1024 * 1024
+
 CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
@@ -23,11 +25,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams never expire their state, so it has to live on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

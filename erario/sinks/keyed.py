@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.filesystem import Location
 from erario.operators.cleaning import distinct_years, filter_years
-from erario.operators.combine import look_up
+from erario.operators.combine import look_up, restrict_to
 from erario.session import cached
 from erario.sinks.folders import PARQUET
 from erario.warehouse import Warehouse
@@ -40,10 +40,12 @@ class KeyedTable:
                 (folder / _APPLIED_MARKER).touch()
         return self.warehouse.read(self.name) if self.warehouse.exists(self.name) else None
 
-    def years_of(self, rows: DataFrame) -> DataFrame | None:
-        """Like `current`, but only the years that occur in `rows`."""
-        stored = self.current()
-        return None if stored is None else filter_years(stored, distinct_years(rows, self.year), self.year)
+    def municipality_years(self, rows: DataFrame) -> DataFrame | None:
+        """Like `current`, but only the municipality-years that occur in `rows`."""
+        if (stored := self.current()) is None:
+            return None
+        wanted = rows.select("municipio_id", self.year).distinct()
+        return restrict_to(filter_years(stored, distinct_years(wanted, self.year), self.year), wanted)
 
     def merge(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows with a changed key. Merging the same again changes nothing.

@@ -42,7 +42,7 @@ def stream_file_ingest(files: DataFrame, target: Warehouse, every: str | None =
 
     def stage(parsed: DataFrame) -> None:
         with cached(_first_sightings(parsed)) as rows:
-            stored = table.years_of(rows)
+            stored = table.municipality_years(rows)
             table.merge(rows if stored is None else _not_seen_earlier(rows, stored))
 
     def store(batch: DataFrame) -> None:
@@ -81,7 +81,7 @@ def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | Non
         details = exports.net_details(exports.sound_expense_exports(batch, "year_at", "entity_at", "net_at"))
         with cached(details.groupBy(*_SNAPSHOT, "entidade", *_VERSION).agg(*totals("liquido"))) as amounts:
             versions = amounts.select(*_SNAPSHOT, *_VERSION)
-            if (stored := table.years_of(amounts)) is not None:
+            if (stored := table.municipality_years(amounts)) is not None:
                 versions = versions.union(stored.select(*versions.columns))
             newest = versions.groupBy(*_SNAPSHOT).agg(F.max(F.struct(*_VERSION)).alias("newest"))
             table.merge(amounts.join(newest.select(*_SNAPSHOT, "newest.*"), [*_SNAPSHOT, *_VERSION], "left_semi"))

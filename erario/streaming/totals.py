@@ -6,28 +6,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from erario.functions.money import total_or_zero
 from erario.model import EXPENSE_MEASURES, FISCAL_YEAR, STAGE_MEASURES
-from erario.operators.facts import expense_lines
+from erario.operators.facts import GROSS_COMMITTED, expense_lines
 from erario.operators.quality import stages_out_of_order
 from erario.operators.staged import Tables
+from erario.session import cached
 from erario.sinks.keyed import KeyedTable
-from erario.streaming.runner import mirror
+from erario.streaming.runner import start
 from erario.warehouse import Warehouse
 
 EXECUTION_TOTALS = "execucao_atual"
+LEDGER = "execucao_linhas"
 
 
 def stream_execution_totals(staging: Tables, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each entity's stage totals per year, with `alerta` set while the stages are out of order.
 
-    A row that is loaded again counts once, however much later it comes. To know it, Spark's state keeps a 32-byte
-    digest of every distinct row, which also spreads a large municipality evenly over the state's partitions.
+    A row that is loaded again counts once, however much later it comes. Remembering every row is too much for
+    streaming state, so distinct rows are appended to a ledger table, from which each batch sums its years anew.
     """
-    keys = [*FISCAL_YEAR, "entidade"]
-    table = KeyedTable(target, EXECUTION_TOTALS, keys)
-    lines = expense_lines({name: _with_digest(rows) for name, rows in staging.items()}, ["entidade", "digest"])
+    ledger = KeyedTable(target, LEDGER, ["exercicio", "digest"])
+    totals = KeyedTable(target, EXECUTION_TOTALS, FISCAL_YEAR)
+
+    def store(batch: DataFrame) -> None:
+        with cached(batch.distinct()) as lines:
+            known = ledger.municipality_years(lines)
+            unseen = lines if known is None else lines.join(known, "digest", "left_anti").select(*lines.columns)
+            target.write(LEDGER, unseen, ledger.year, mode="append")
+            touched = lines if known is None else ledger.municipality_years(lines)
+            totals.merge(_entity_totals(touched), changed=lines)
+
+    stream = expense_lines({name: _with_digest(rows) for name, rows in staging.items()}, ["entidade", "digest"])
+    return start(stream.drop(GROSS_COMMITTED), store, target, EXECUTION_TOTALS, every)
+
+
+def _entity_totals(lines: DataFrame) -> DataFrame:
     sums = (total_or_zero(source).alias(name) for source, name in zip(EXPENSE_MEASURES, STAGE_MEASURES))
-    totals = lines.dropDuplicates(["digest"]).groupBy(*keys).agg(*sums)
-    return mirror(totals.withColumn("alerta", stages_out_of_order(*STAGE_MEASURES)), table, every)
+    return lines.groupBy(*FISCAL_YEAR, "entidade").agg(*sums).withColumn("alerta", stages_out_of_order(*STAGE_MEASURES))
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:
