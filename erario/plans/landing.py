@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.payloads import byte_count
+from erario.functions.payloads import byte_count, payload
 from erario.model import LANDED_FILES
 from erario.operators.combine import union_all
 from erario.operators.downloads import ACCEPTED_KINDS, transcode_files, triage_payloads
@@ -21,7 +21,7 @@ def land_downloads(downloads: DataFrame, store: Warehouse) -> DataFrame:
     Files that the store already has are skipped, so a rerun changes nothing. Each stored batch is sorted by
     municipality, side and path, which lets a lookup by those skip most of it. Returns what the store holds.
     """
-    files = transcode_files(triage_payloads(downloads))
+    files = transcode_files(triage_payloads(downloads.withColumn("content", payload("content"))))
     accepted = F.col("kind").isin(*ACCEPTED_KINDS)
     parts = {LANDED_FILES: files.where(accepted), REJECTED_FILES: files.where(~accepted)}
     order = ["municipio_id", "side", "path"]

@@ -119,6 +119,7 @@ def _awkward_rows(dice: random.Random) -> dict[str, list[tuple]]:
         (10**12 + number, *key, dice.choice(CONTENT_TYPES), dice.choice(moments), content)
         for number, (key, content) in enumerate(files.items())
     ]
+    landed += [(-2 - n, 9001, "RAW", f"vazio{n}.pdf", kind, NEW_YEAR, None) for n, kind in enumerate(CONTENT_TYPES)]
     reports = [row[0] for row in landed if row[3].endswith(".pdf")] + [-1]
     return {
         "municipios": MUNICIPALITIES,

@@ -1,13 +1,15 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,13 @@ TABLES = (MUNICIPALITIES, ENTITY_REGISTER, LANDED_FILES, REPORT_PAGES, *STAGING_
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 
 
+def side_by_side(request: pytest.FixtureRequest, parameter: str, case: Callable) -> dict[object, Future]:
+    """Run a fixture's selected test cases together, as tiny tables leave most cores idle. Each has its own result."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(5) as pool:
+        return {value: pool.submit(case, value) for value in (item.callspec.params[parameter] for item in users)}
+
+
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -77,3 +77,9 @@ def test_pdfs_become_pages_and_one_that_cannot_be_decoded_stops_no_other(spark,
     assert rows_of(warehouse.read("report_pages")) == [(1, 1, "one"), (1, 2, "two")]
     ((file_id, error),) = rows_of(warehouse.read(revenue.UNDECODABLE_PDFS))
     assert file_id == 2 and "UnicodeDecodeError" in error
+
+
+def test_decoding_without_a_pdf_package_says_what_to_install(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("erario.sources.pdf_files.find_spec", lambda name: None)
+    with pytest.raises(ImportError, match="pypdf"):
+        revenue.decode_report_pdfs(landed(spark, {}), warehouse)

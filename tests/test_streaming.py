@@ -14,7 +14,7 @@ from erario.streaming import files, totals
 from erario.streaming.runner import read_stream
 from tests.brute_force import streams as expected
 from tests.brute_force.export import exports
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, side_by_side
 
 SNAPSHOT = "municipio_id stage exercicio"
 STREAMS = {
@@ -44,28 +44,44 @@ def deliver(source_dir: str, inbox: Path, tables: list[str], part: int) -> None:
         pq.write_table(table.take(shuffled[part::3]), inbox / f"{name}.parquet" / f"part-{part}.parquet")
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_batches_with_a_stop_and_restarts(spark, awkward_dir, warehouse, tmp_path, monkeypatch, job):
-    inbox = Warehouse(spark, str(tmp_path))
+def run_with_a_stop(spark, source_dir: str, inbox: Path, stopping: set[str], job) -> Warehouse:
+    """Feed a job three batches. It is stopped after it has stored the second but before Spark has noted that."""
+    target = Warehouse.scratch(spark)
     tables = list(EXPENSE_STAGING.values()) if job is totals.stream_execution_totals else [LANDED_FILES]
 
-    def catch_up():
-        streams = {name: read_stream(inbox, name, files_per_batch=1) for name in tables}
-        job(streams.get(LANDED_FILES, streams), warehouse).awaitTermination()
+    def catch_up(part: int) -> None:
+        deliver(source_dir, inbox, tables, part)
+        streams = {name: read_stream(Warehouse(spark, str(inbox)), name, files_per_batch=1) for name in tables}
+        job(streams.get(LANDED_FILES, streams), target).awaitTermination()
+
+    catch_up(0)
+    stopping.add(target.root)
+    with pytest.raises(StreamingQueryException, match="stopped after the merge"):
+        catch_up(1)
+    stopping.remove(target.root)
+    catch_up(2)
+    return target
+
 
-    def merge_then_stop(*args, merge=KeyedTable.merge, **kwargs):
-        merge(*args, **kwargs)
-        raise InterruptedError("stopped before the batch was marked as done")
+@pytest.fixture(scope="module")
+def restarted(spark, awkward_dir, tmp_path_factory, request):
+    stopping, inboxes = set(), {job: tmp_path_factory.mktemp("inbox") for job in STREAMS}
 
-    deliver(awkward_dir, tmp_path, tables, 0)
-    catch_up()
-    deliver(awkward_dir, tmp_path, tables, 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-        patch.setattr(KeyedTable, "merge", merge_then_stop)
-        catch_up()
-    deliver(awkward_dir, tmp_path, tables, 2)
-    catch_up()
+    def merge_and_maybe_stop(table, *args, merge=KeyedTable.merge, **kwargs):
+        merge(table, *args, **kwargs)
+        if table.warehouse.root in stopping:
+            raise InterruptedError("stopped after the merge")
 
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "merge", merge_and_maybe_stop)
+        return side_by_side(
+            request, "job", lambda job: run_with_a_stop(spark, awkward_dir, inboxes[job], stopping, job)
+        )
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_shuffled_batches_with_a_stop_and_restarts(restarted, awkward_dir, job):
+    warehouse = restarted[job].result()
     table, columns = STREAMS[job]
     assert_same_rows(warehouse.read(table).select(*columns.split()), getattr(expected, job.__name__)(awkward_dir))
     if job is files.stream_file_ingest:
