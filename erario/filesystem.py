@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
 
 
 class Location:
@@ -42,6 +43,11 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / SUCCESS_MARKER).exists()
 
+    def lists_accented_names(self) -> bool:
+        """A JVM that was started in an ASCII locale silently leaves such names out of local listings."""
+        local = self.uri().startswith("file:")
+        return not local or self._spark._jvm.System.getProperty("sun.jnu.encoding") not in _ASCII_ENCODINGS
+
     def holds_only_output(self) -> bool:
         """Whether nothing is here but the part files and partition folders that Spark writes."""
 

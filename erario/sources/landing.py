@@ -31,6 +31,8 @@ def read_folder_tree(spark: SparkSession, root: str, municipality: int | None =
     As everywhere in Spark, files of no bytes and names that start with `_` or `.` are not listed.
     """
     tree = Location(spark, root)
+    if not tree.lists_accented_names():
+        raise RuntimeError("Files with accents in their path would be missed; start Spark with LC_ALL=C.UTF-8")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tree.pattern())
     files = files.withColumn("path", F.substr("path", F.lit(len(tree.uri()) + 2)))
     if municipality is None:

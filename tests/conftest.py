@@ -14,6 +14,8 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    # The JVM takes the encoding of file names from the locale, and some test folders have accents.
+    os.environ["LC_ALL"] = "C.UTF-8"
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",

@@ -11,7 +11,7 @@ from erario import Warehouse
 from erario.model import EXPENSE_STAGING, LANDED_FILES
 from erario.sinks.keyed import KeyedTable
 from erario.streaming import files, totals
-from erario.streaming.runner import read_stream
+from erario.streaming.runner import read_file_stream, read_stream
 from tests.brute_force import streams as expected
 from tests.brute_force.export import exports
 from tests.support import assert_same_rows, side_by_side
@@ -41,7 +41,9 @@ def deliver(source_dir: str, inbox: Path, tables: list[str], part: int) -> None:
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         shuffled = random.Random(3).sample(range(len(table)), len(table))
         (inbox / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(table.take(shuffled[part::3]), inbox / f"{name}.parquet" / f"part-{part}.parquet")
+        # A running stream must never see a half-written file.
+        pq.write_table(table.take(shuffled[part::3]), inbox / "arriving")
+        (inbox / "arriving").rename(inbox / f"{name}.parquet" / f"part-{part}.parquet")
 
 
 def run_with_a_stop(spark, source_dir: str, inbox: Path, stopping: set[str], job) -> Warehouse:
@@ -90,3 +92,16 @@ def test_shuffled_batches_with_a_stop_and_restarts(restarted, awkward_dir, job):
         assert warehouse.read(table).where(
             "md5(array_join(cells, '||')) != row_hash OR size(cells) != size(headers)"
         ).isEmpty()
+
+
+def test_a_running_stream_picks_up_files_that_land_later(spark, awkward_dir, warehouse, tmp_path):
+    deliver(awkward_dir, tmp_path, [LANDED_FILES], 0)
+    running = files.stream_download_health(read_file_stream(Warehouse(spark, str(tmp_path))), warehouse, "1 second")
+    try:
+        running.processAllAvailable()
+        for part in (1, 2):
+            deliver(awkward_dir, tmp_path, [LANDED_FILES], part)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(warehouse.read(files.DOWNLOAD_HEALTH).drop("ano"), expected.stream_download_health(awkward_dir))
