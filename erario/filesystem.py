@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -72,6 +72,11 @@ class Location:
     def touch(self) -> None:
         self._system.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file that does not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(bytearray(content))
+
     def session_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder here that goes away when the application ends."""
         folder = self._new_folder(prefix)

@@ -3,15 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.columns import quoted
+from erario.session import shuffle_partitions
 
 # Up to this many keys are sent to every task; more are joined through a shuffle.
 BROADCAST_KEYS = 1_000_000
 
-_KEY = "_key"
+_KEY, _SALT = "_key", "_salt"
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,11 +30,26 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn(_KEY, key).join(per_key.withColumn(_KEY, key).drop(*keys), _KEY, how).drop(_KEY)
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], having: str = "true", **values: Column) -> DataFrame:
+    """Add aggregates of its group to each row, and keep the groups for which `having` holds. Keys must not be null.
+
+    This is a window for groups of any size: the rows of a group are salted over all partitions, and the group's
+    values are sent to each salt that occurs.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows))))
+    aggregates = (value.alias(name) for name, value in values.items())
+    groups = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT), *aggregates).where(having)
+    return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).select(*rows.columns, *values)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a table of numeric keys and, if they are few, have a join send them to its other side."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose numeric key is listed in `keys`. The keys are counted: if they are few, no row has to move."""
-    few = keys.count() <= BROADCAST_KEYS
-    kept = rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
-    return kept.select(*map(quoted, rows.columns))
+    """The rows whose numeric key is listed in `keys`. If the keys are few, no row has to move."""
+    return rows.join(broadcast_if_few(keys), keys.columns, "left_semi").select(*map(quoted, rows.columns))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

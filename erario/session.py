@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.filesystem import Location
+
 T = TypeVar("T")
 
 # An input is small up to the size that Spark gives a single scan task by default.
@@ -57,6 +59,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for many rows: as Parquet they are compressed, and later steps read only their columns."""
+    spark = rows.sparkSession
+    table = Location(spark, shared_folder(spark)).session_folder("step") / "rows"
+    rows.write.parquet(str(table))
+    return spark.read.schema(rows.schema).parquet(table.pattern())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of one block. Lineage stays, so lost partitions are computed again."""
