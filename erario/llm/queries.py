@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import chat, exact_dedup, language, line_dedup, packing, sentence_pieces
+from erario.llm import chat, exact_dedup, jaccard_join, language, line_dedup, packing, pii, sentence_pieces
+from erario.llm.substring_dedup import remove_repeated_substrings
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,22 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of those linked by a Jaccard similarity of 0.9 between sets of word triples."""
+    return jaccard_join.similar_groups(read_documents(spark, data_dir), words=3, threshold=0.9)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes that occur twice, and the digest of the rest."""
+    return remove_repeated_substrings(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before."""
     return line_dedup.remove_repeated_lines(read_documents(spark, data_dir))
@@ -39,6 +56,18 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the number and digest of the spans that the patterns find, and all spans as text."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    counts = (f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii.BASE_KINDS)
+    return pii.find_pii(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
     return packing_layout(read_documents(spark, data_dir))
