@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,9 @@ SMALL_INPUT_BYTES = 128 * 1024 * 1024
 
 CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -60,13 +65,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, for many rows: as Parquet they are compressed, and later steps read only their columns."""
+    """Like `checkpoint`, for many rows: as Parquet they are compressed, and later steps read only their columns.
+
+    The shuffle files that led to them are released at once instead of at some later garbage collection.
+    """
     spark = rows.sparkSession
-    table = Location(spark, shared_folder(spark)).session_folder("step") / "rows"
-    rows.write.parquet(str(table))
+    table = Location(spark, _STEP_FOLDER.get() or shared_folder(spark)).session_folder("step") / "rows"
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        rows.write.parquet(str(table))
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(table.pattern())
 
 
+def self_contained(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator's result stored, and the steps that it stored on the way removed."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with Location(rows.sparkSession, shared_folder(rows.sparkSession)).work_folder("steps") as folder:
+            scope = copy_context()
+            scope.run(_STEP_FOLDER.set, str(folder))
+            return stored(scope.run(operator, rows, *args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions of one block. Lineage stays, so lost partitions are computed again."""
