@@ -14,13 +14,16 @@ from erario.functions.money import difference, or_zero, ratio, total, total_or_z
 from erario.functions.roles import FACT_LABELS, FACT_REVENUE_MEASURES
 from erario.functions.text import trimmed
 from erario.functions.years import year_array
-from erario.model import EXPENSE_MEASURES, REPORT_YEAR, REVENUE_MEASURES, STAGE_MEASURES
+from erario.model import EXPENSE_FACT, EXPENSE_MEASURES, REPORT_YEAR, REVENUE_FACT, REVENUE_MEASURES, STAGE_MEASURES
 from erario.operators.cleaning import bind_roles
+from erario.operators.combine import union_all
 from erario.operators.ordered import GroupSum, number_rows, position, scan_groups
 
 REVENUE_TOTALS = ("previsto", "arrecadado")
 SIDECAR_ROWS = 5
 
+_NAMED_CODE = "codigo != '' AND especificacao != ''"
+
 
 def year_spine(municipalities: DataFrame, years: Iterable[int], name: str = "ano") -> DataFrame:
     """One row per municipality and requested year."""
@@ -34,8 +37,11 @@ def has_labels(expenses: DataFrame, *labels: str) -> bool:
 def expense_totals(expenses: DataFrame, *labels: str) -> DataFrame:
     """The three stage totals per municipality, year and any further labels. A sum of only nulls is null."""
     fact = bind_roles(expenses, {label: FACT_LABELS[label] for label in labels}, required=labels)
-    sums = (total(source).alias(name) for source, name in zip(EXPENSE_MEASURES, STAGE_MEASURES))
-    return fact.groupBy("municipio_id", F.expr("exercicio AS ano"), *labels).agg(*sums)
+    return fact.groupBy("municipio_id", F.expr("exercicio AS ano"), *labels).agg(*_stage_totals())
+
+
+def _stage_totals() -> list[Column]:
+    return [total(source).alias(name) for source, name in zip(EXPENSE_MEASURES, STAGE_MEASURES)]
 
 
 def revenue_totals(revenue: DataFrame) -> DataFrame:
@@ -111,23 +117,69 @@ def execution_by_agency_unit(expenses: DataFrame) -> DataFrame:
 
 def execution_by_function(expenses: DataFrame) -> DataFrame:
     """The stage totals of each government function, and its share of a year's payments if those are positive."""
-    sums, order = expense_totals(expenses, "funcao"), largest_first("pago", "funcao")
-    ranked = scan_groups(sums, REPORT_YEAR, order, posicao=position(), pago_ano=GroupSum("pago"))
+    return _ranked_with_share(expense_totals(expenses, "funcao"), REPORT_YEAR, largest_first("pago", "funcao"))
+
+
+def _ranked_with_share(sums: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    ranked = scan_groups(sums, group, order, posicao=position(), pago_ano=GroupSum("pago"))
     paid_share = F.when(F.col("pago_ano") > 0, ratio("pago", "pago_ano")).otherwise(0.0)
     return ranked.select(*sums.columns, paid_share.alias("pago_share"), F.col("posicao").cast("int"))
 
 
 def revenue_by_code(revenue: DataFrame) -> DataFrame:
     """Forecast and collected revenue per code, sub-items included, under the code's greatest label."""
-    fact = bind_roles(revenue, FACT_REVENUE_MEASURES, required=REVENUE_MEASURES)
-    codes = (
-        fact.groupBy("municipio_id", F.expr("exercicio AS ano"), trimmed("codigo").alias("codigo"))
-        .agg(F.max(trimmed("especificacao")).alias("especificacao"), *totals(*REVENUE_MEASURES))
-        .where("codigo != '' AND especificacao != ''")
-    )
+    codes = _coded(revenue).groupBy(*REPORT_YEAR, "codigo").agg(*_code_totals()).where(_NAMED_CODE)
     return number_rows(codes, REPORT_YEAR, largest_first("arrecadacao", "codigo"))
 
 
+def _coded(revenue: DataFrame) -> DataFrame:
+    fact = bind_roles(revenue, FACT_REVENUE_MEASURES, required=REVENUE_MEASURES)
+    return fact.withColumns({"ano": F.col("exercicio"), "codigo": trimmed("codigo")})
+
+
+def _code_totals() -> list[Column]:
+    return [F.max(trimmed("especificacao")).alias("especificacao"), *totals(*REVENUE_MEASURES)]
+
+
+class Breakdowns:
+    """All yearly totals and rankings at once: each fact is summed in one pass, and all sums are ranked in one sort.
+
+    `by` names the combinations of labels by which spending is wanted. `rows` is worth caching while it is read.
+    """
+
+    def __init__(self, expenses: DataFrame, revenue: DataFrame, by: Sequence[Sequence[str]]):
+        labels = [label for combination in by for label in combination]
+        spending = bind_roles(expenses, {label: FACT_LABELS[label] for label in labels}, required=labels)
+        sums = [
+            self._summed(EXPENSE_FACT, spending.withColumn("ano", F.col("exercicio")), by, _stage_totals()),
+            self._summed(REVENUE_FACT, _coded(revenue), [["codigo"]], _code_totals()),
+        ]
+        wanted = union_all(sums).where(f"level != '{REVENUE_FACT} codigo' OR {_NAMED_CODE}")
+        order = [F.desc_nulls_last("arrecadacao"), *largest_first("pago", *labels, "codigo")]
+        self.rows = _ranked_with_share(wanted, ["level", *REPORT_YEAR], order)
+
+    def yearly(self, spine: DataFrame) -> DataFrame:
+        revenue = (or_zero(source).alias(name) for source, name in zip(REVENUE_MEASURES, REVENUE_TOTALS))
+        return on_spine(spine, self._level([EXPENSE_FACT], *STAGE_MEASURES), self._level([REVENUE_FACT], *revenue))
+
+    def spending(self, *labels: str) -> DataFrame:
+        share = ["pago_share"] if labels == ("funcao",) else []
+        return self._level([EXPENSE_FACT, *labels], *labels, *STAGE_MEASURES, *share, "posicao")
+
+    def revenue_by_code(self) -> DataFrame:
+        return self._level([REVENUE_FACT, "codigo"], "codigo", "especificacao", *REVENUE_MEASURES, "posicao")
+
+    def _level(self, name: Sequence[str], *columns: Column | str) -> DataFrame:
+        return self.rows.where(F.col("level") == " ".join(name)).select(*REPORT_YEAR, *columns)
+
+    @staticmethod
+    def _summed(name: str, fact: DataFrame, by: Sequence[Sequence[str]], sums: Sequence[Column]) -> DataFrame:
+        labels = [label for combination in by for label in combination]
+        level = F.concat_ws(" ", F.lit(name), *(F.when(F.grouping(label) == 0, label) for label in labels))
+        sets = [[*REPORT_YEAR, *combination] for combination in ((), *by)]
+        return fact.groupingSets(sets, *REPORT_YEAR, *labels).agg(level.alias("level"), *sums)
+
+
 def sidecars(kpi: DataFrame, sample_size: int = SIDECAR_ROWS) -> DataFrame:
     """A preview of an indicator per municipality and year: `rows` counted, `cols` named and a `sample` of the first."""
     columns = [name for name in kpi.columns if name not in ("municipio_id", "posicao")]

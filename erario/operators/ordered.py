@@ -1,9 +1,9 @@
 """Row numbers, running sums and neighbours within groups of any size.
 
-A window sorts each of its groups in a single task, and one municipality can hold a third of all rows. Unless
-the input is known to be small, rows are therefore cut into equal slices of consecutive sort keys, wherever the
-groups begin and end. Each slice is handled alone, and one summary row per slice and group carries counts, sums
-and edge values over to the other slices. The result is exactly that of the window.
+A window sorts each of its groups in a single task, and one municipality can hold a third of all rows. Rows are
+therefore cut into equal slices of consecutive sort keys, wherever the groups begin and end. Each slice is handled
+alone, and one summary row per slice and group carries counts, sums and edge values over to the other slices. The
+result is exactly that of the window. Groups that are small by nature, such as one entity's years, need none of this.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName
-from erario.session import checkpoint, is_small, shuffle_partitions
+from erario.session import checkpoint, shuffle_partitions
 
 _GROUP, _SLICE, _SEQUENCE = "_group", "_slice", "_sequence"
 
@@ -22,10 +22,6 @@ _GROUP, _SLICE, _SEQUENCE = "_group", "_slice", "_sequence"
 class Scan(ABC):
     """A value that depends on a row's place in its ordered group."""
 
-    @abstractmethod
-    def over(self, rows: WindowSpec) -> Column:
-        """The value, given the whole group."""
-
     @abstractmethod
     def summary(self) -> Column:
         """The aggregate that one slice has to tell the others."""
@@ -45,9 +41,6 @@ class RunningSum(Scan):
 
     value: ColumnOrName
 
-    def over(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
     def summary(self) -> Column:
         return F.sum(self.value)
 
@@ -55,7 +48,8 @@ class RunningSum(Scan):
         return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
     def resume(self, rows: WindowSpec, carried: Column) -> Column:
-        return self.over(rows) + F.zeroifnull(carried)
+        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(self.value).over(so_far) + F.zeroifnull(carried)
 
 
 @dataclass(eq=False)
@@ -64,14 +58,11 @@ class GroupSum(Scan):
 
     value: ColumnOrName
 
-    def over(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
     def summary(self) -> Column:
         return F.sum(self.value)
 
     def carry(self, summary: str, slices: WindowSpec) -> Column:
-        return GroupSum(summary).over(slices)
+        return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def resume(self, rows: WindowSpec, carried: Column) -> Column:
         return carried
@@ -83,9 +74,6 @@ class Previous(Scan):
 
     value: ColumnOrName
 
-    def over(self, rows: WindowSpec) -> Column:
-        return F.lag(self.value).over(rows)
-
     def summary(self) -> Column:
         return F.max_by(self.value, _SEQUENCE)
 
@@ -93,7 +81,7 @@ class Previous(Scan):
         return F.lag(summary).over(slices)
 
     def resume(self, rows: WindowSpec, carried: Column) -> Column:
-        return F.when(F.lag(_SEQUENCE).over(rows).isNull(), carried).otherwise(self.over(rows))
+        return F.when(F.lag(_SEQUENCE).over(rows).isNull(), carried).otherwise(F.lag(self.value).over(rows))
 
 
 @dataclass(eq=False)
@@ -102,9 +90,6 @@ class Next(Scan):
 
     value: ColumnOrName
 
-    def over(self, rows: WindowSpec) -> Column:
-        return F.lead(self.value).over(rows)
-
     def summary(self) -> Column:
         return F.min_by(self.value, _SEQUENCE)
 
@@ -112,7 +97,7 @@ class Next(Scan):
         return F.lead(summary).over(slices)
 
     def resume(self, rows: WindowSpec, carried: Column) -> Column:
-        return F.when(F.lead(_SEQUENCE).over(rows).isNull(), carried).otherwise(self.over(rows))
+        return F.when(F.lead(_SEQUENCE).over(rows).isNull(), carried).otherwise(F.lead(self.value).over(rows))
 
 
 def position() -> Scan:
@@ -126,10 +111,6 @@ def group_size() -> Scan:
 
 def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **scans: Scan) -> DataFrame:
     """Add one column per scan. `order` should have no ties within a group, as equal keys share a slice."""
-    if is_small(rows):
-        whole_group = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumns({name: scan.over(whole_group) for name, scan in scans.items()})
-
     ranged = rows.repartitionByRange(shuffle_partitions(rows), *group, *order).sortWithinPartitions(*group, *order)
     marks = {_GROUP: F.struct(*group), _SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     # Spark samples the cut points anew for every use, so the slices are fixed before they are read twice.

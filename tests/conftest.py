@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from erario import Warehouse, build_session
-from erario.session import SMALL_INPUT_SETTING
 from tests import awkward_tables
 
 
@@ -31,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,11 +51,3 @@ def awkward_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> st
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
-
-
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make every input take the route meant for data that no single task could hold."""
-    spark.conf.set(SMALL_INPUT_SETTING, "0")
-    yield
-    spark.conf.unset(SMALL_INPUT_SETTING)

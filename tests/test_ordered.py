@@ -18,10 +18,7 @@ def skewed():
     return [(group, key, dice.randrange(-5, 9), dice.choice(["a", None])) for key, group in enumerate(groups)]
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_scans_equal_a_loop_over_each_group(spark, skewed, large, request):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_scans_equal_a_loop_over_each_group(spark, skewed):
     scanned = ordered.scan_groups(
         frame(spark, "g string, key int, value int, note string", *skewed),
         ["g"],
@@ -41,7 +38,6 @@ def test_scans_equal_a_loop_over_each_group(spark, skewed, large, request):
     assert_same_rows(scanned, expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_a_hot_group_is_cut_into_even_slices(spark, skewed, monkeypatch):
     fixed, checkpoint = [], ordered.checkpoint
     monkeypatch.setattr(ordered, "checkpoint", lambda rows: fixed.append(checkpoint(rows)) or fixed[0])
@@ -49,7 +45,6 @@ def test_a_hot_group_is_cut_into_even_slices(spark, skewed, monkeypatch):
     assert fixed[0].groupBy("_slice").count().agg(F.max("count")).first()[0] < len(skewed) / 5
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_no_rows_give_no_rows(spark):
     assert ordered.number_rows(frame(spark, "g int, key int"), ["g"], ["key"]).count() == 0
 
