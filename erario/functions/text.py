@@ -1,13 +1,14 @@
 """Trimming, accent folding, match keys and fingerprints."""
 
 import re
+import sys
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, column, reusable
+from erario.functions.columns import ColumnOrName, column, constant, reusable
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -19,8 +20,11 @@ WORD_CHARACTER = r"[\p{L}0-9_]"
 # Space, hyphen, en dash, em dash, slash and underscore separate the words of a header.
 _HEADER_SEPARATORS = r"[ \-–—/_]+"
 
-# Accented letters of all alphabets lie below this code point; Hangul and ideographs above it stay whole.
-_ALPHABETS_END = 0x3100
+# Unicode numbers the Hangul syllables by their leading consonant, vowel and optional trailing consonant.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_LEADS = [chr(code) for code in range(0x1100, 0x1113)]
+_VOWELS = [chr(code) for code in range(0x1161, 0x1176)]
+_TAILS = ["", *(chr(code) for code in range(0x11A8, 0x11C3))]
 
 
 @reusable
@@ -51,17 +55,33 @@ def fold_name(name: str) -> str:
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    """Lower-case letters that carry accents, and the same letters without them."""
-    lower_case = (letter for letter in map(chr, range(_ALPHABETS_END)) if letter == letter.lower())
-    pairs = {letter: base for letter in lower_case if len(base := fold_name(letter)) == 1 and base != letter}
-    return "".join(pairs), "".join(pairs.values())
+def _decompositions() -> dict[str, str]:
+    """The lower-case characters that folding changes, other than Hangul syllables, and what it leaves of them."""
+    composed = filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1)))
+    lower_case = (letter for letter in composed if letter == letter.lower() and ord(letter) not in _SYLLABLES)
+    return {letter: base for letter in lower_case if (base := fold_name(f".{letter}.")[1:-1]) not in ("", letter)}
+
+
+def _in_parts(letter: Column, parts: dict[str, str]) -> Column:
+    """What one character decomposes into, if that is several letters. A Hangul syllable is two or three."""
+    number = F.ascii(letter) - _SYLLABLES[0]
+    lead = F.floor(number / (len(_VOWELS) * len(_TAILS)))
+    places = ((_LEADS, lead), (_VOWELS, F.floor(number / len(_TAILS)) % len(_VOWELS)), (_TAILS, number % len(_TAILS)))
+    syllable = F.concat(*(F.get(constant(letters, "array<string>"), place.cast("int")) for letters, place in places))
+    return F.coalesce(syllable, F.try_element_at(constant(parts, "map<string, string>"), letter), letter)
 
 
 @reusable
 def folded(text: ColumnOrName) -> Column:
-    """Trimmed, lower-cased and without accents, whether they are composed or separate marks."""
-    return F.regexp_replace(F.translate(F.lower(trimmed(text)), *_base_letters()), r"\p{Mn}", "")
+    """Trimmed, lower-cased, canonically decomposed and without accents, whether they are composed or separate marks."""
+    single = {letter: base for letter, base in _decompositions().items() if len(base) == 1}
+    several = {letter: parts for letter, parts in _decompositions().items() if len(parts) > 1}
+    # Few texts need to be taken apart character by character.
+    spelled = F.array_join(F.transform(F.split(text, ""), lambda letter: _in_parts(letter, several)), "")
+    needs_it = column(text).rlike(f"[{_SYLLABLES[0]:c}-{_SYLLABLES[-1]:c}]|(?=[^\\x00-\\xFF])[{''.join(several)}]")
+    parted = F.when(needs_it, spelled).otherwise(column(text))
+    bases = F.translate(F.lower(trimmed(parted)), "".join(single), "".join(single.values()))
+    return F.regexp_replace(bases, r"\p{Mn}", "")
 
 
 def match_key(folded_text: ColumnOrName) -> Column:

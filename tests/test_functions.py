@@ -81,6 +81,12 @@ def test_folding_covers_latin_greek_and_cyrillic_in_both_unicode_forms(spark):
     assert list(map(text.fold_name, words)) == list(map(values.fold, words))
 
 
+def test_folding_decomposes_hangul_and_ideographs(spark):
+    codes = (*range(0xAC00, 0xD7A4), *range(0xF900, 0xFA6E), *range(0x2F800, 0x2F810), 0x09CB, 0x2000, 0x304C)
+    words = ["".join(f"É{chr(code)}😀" for code in codes[start::50]) for start in range(50)]
+    assert evaluate(spark, words, text.folded("value")) == list(map(values.fold, words))
+
+
 def test_trimming_removes_all_unicode_white_space(spark):
     assert evaluate(spark, [f"{values.SPACES}a b{values.SPACES}", None], text.trimmed("value")) == ["a b", None]
 
