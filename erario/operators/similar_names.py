@@ -4,6 +4,9 @@ Look at two names through the same short window. Each edit can change, or push o
 characters, so if the names are within `k` edits, leaving out `k` characters on each side makes the two views equal.
 Names are therefore joined on these shortened views, which misses no match. Any window would do, but names of public
 bodies share long stretches ("Escola Municipal ... de <city>"), so each is looked at where it is most distinctive.
+
+Targets that show the same there are of one `kind`. A crowded kind, such as the many schools of one district, becomes a
+`bucket` of its own, in which the search is repeated through the window that tells its members apart.
 """
 
 from itertools import combinations
@@ -12,16 +15,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import constant
-from erario.operators.combine import look_up
+from erario.operators.combine import look_up, union_all
+from erario.operators.components import connected_components
 from erario.session import checkpoint, scattered
 
 _NAME = ["municipio_id", "name"]
-_DIGEST = ["municipio_id", "digest"]
+_DIGEST = ["bucket", "digest"]
 
 # Windows start at every third character and span three such pieces.
 _PIECE = 3
 _WINDOW = 9
 
+# More targets of one kind than this are told apart by a further window.
+_CROWD = 8
+
 
 def near_names(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
     """Each distinct `name` with every row of `targets` in its municipality within `edits` edits, by `distance`."""
@@ -34,24 +41,43 @@ def near_names(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
 
 
 def candidate_pairs(names: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
-    """The pairs of about the same length that look alike through the target's window."""
-    windows = checkpoint(_distinctive_windows(targets))
+    """The pairs of about the same length that look alike through all of the target's windows, each pair once."""
+    names = names.selectExpr("name", "length(name) AS size", "xxhash64(municipio_id) AS bucket")
+    targets = targets.selectExpr("*", "xxhash64(municipio_id) AS bucket", "CAST(NULL AS long) AS bucket_size")
+    pairs = []
+    while not pairs or not targets.isEmpty():
+        windows = checkpoint(_distinctive_windows(targets))
+        kinds = checkpoint(windows.groupBy("kind", "bucket", "place", "shown", "target_size").count())
+        placed = _alike_kinds(names, kinds, edits)
+        counted = look_up(windows, kinds.select("kind", "count"), ["kind"])
+        crowded = (F.col("count") > _CROWD) & ~F.col("count").eqNullSafe(F.col("bucket_size"))
+        pairs.append(placed.join(counted.where(~crowded), "kind"))
+        names = placed.withColumnRenamed("kind", "bucket")
+        narrowed = {"bucket": F.col("kind"), "bucket_size": F.col("count")}
+        targets = checkpoint(counted.where(crowded).withColumns(narrowed).select(*targets.columns))
+    return union_all(pairs)
+
+
+def _alike_kinds(names: DataFrame, kinds: DataFrame, edits: int) -> DataFrame:
+    """Each name with the kinds in its bucket whose window looks like its own. Equal windows are compared once."""
     sizes = f"explode(sequence(target_size - {edits}, target_size + {edits})) AS size"
-    in_use = windows.selectExpr("municipio_id", "place", sizes).distinct()
-    placed = names.selectExpr(*_NAME, "length(name) AS size").join(in_use, ["municipio_id", "size"])
-    # Spark knows only the size of the names, not of their many views, so it must not broadcast either side.
-    offered = _views(windows, "target", edits).hint("merge")
-    alike = _views(placed, "name", edits).join(offered, ["view", "place", "municipio_id"])
-    return alike.where(f"abs(size - target_size) <= {edits}").drop("view").distinct()
+    in_use = kinds.selectExpr("bucket", "place", sizes).distinct()
+    placed = names.join(in_use, ["bucket", "size"]).withColumn("seen", F.expr(f"substr(name, place + 1, {_WINDOW})"))
+    window = ["bucket", "place", "size", "seen"]
+    # Spark knows only the size of the windows, not of their many views, so it must not broadcast either side.
+    offered = _views(kinds, "shown", edits).hint("merge")
+    met = _views(placed.select(*window).distinct(), "seen", edits).join(offered, ["view", "place", "bucket"])
+    alike = met.where(f"abs(size - target_size) <= {edits}").select(*window, "kind").distinct()
+    return checkpoint(look_up(placed, alike, window, "inner").select("name", "size", "kind"))
 
 
 def _distinctive_windows(targets: DataFrame) -> DataFrame:
-    """Each target split around the window whose pieces the fewest names of its municipality have in that place."""
+    """Each target split around the window whose pieces the fewest names of its bucket have in that place."""
     # Pieces carry a digest of their name, as the name itself would make a long one cost its length squared.
     keyed = targets.withColumn("digest", F.md5("target"))
     cut = F.posexplode_outer(F.regexp_extract_all("target", F.lit(f"(?s).{{1,{_PIECE}}}"), 0))
     pieces = keyed.select(*_DIGEST, cut.alias("number", "piece"))
-    same_piece = ["municipio_id", "number", "piece"]
+    same_piece = ["bucket", "number", "piece"]
     window = Window.partitionBy(*_DIGEST).orderBy("number").rowsBetween(0, _WINDOW // _PIECE - 1)
     best = (
         look_up(pieces, pieces.groupBy(*same_piece).count(), same_piece)
@@ -59,53 +85,29 @@ def _distinctive_windows(targets: DataFrame) -> DataFrame:
         .groupBy(*_DIGEST)
         .agg(F.expr(f"{_PIECE} * coalesce(min_by(number, struct(-pieces, commonness, number)), 0) AS place"))
     )
-    return keyed.join(best, _DIGEST).selectExpr(
+    split = keyed.join(best, _DIGEST).selectExpr(
         "* EXCEPT (digest)",
         "length(target) AS target_size",
         "left(target, place) AS before",
         f"substr(target, place + 1, {_WINDOW}) AS shown",
         f"substr(target, place + {_WINDOW} + 1) AS after",
     )
+    return split.withColumn("kind", F.xxhash64("bucket", "place", "shown", "target_size"))
 
 
-def _views(rows: DataFrame, text: str, edits: int) -> DataFrame:
-    """One row per distinct `view` of the window at `place` with `edits` characters left out."""
+def _views(rows: DataFrame, window: str, edits: int) -> DataFrame:
+    """One row per distinct `view` of a window with `edits` characters left out."""
     choices = constant(list(combinations(range(_WINDOW), max(_WINDOW - edits, 0))), "array<array<int>>")
     view = ", ".join(f"letters[kept[{number}]]" for number in range(_WINDOW - edits))
-    letters = F.expr(f"split(rpad(substr({text}, place + 1, {_WINDOW}), {_WINDOW}), '')")
-    spelled = scattered(rows, "municipio_id", text).withColumns({"letters": letters, "choices": choices})
+    letters = F.expr(f"split(rpad({window}, {_WINDOW}), '')")
+    spelled = scattered(rows, "bucket", window).withColumns({"letters": letters, "choices": choices})
     return spelled.selectExpr(
         *rows.columns, f"explode(array_distinct(transform(choices, kept -> concat({view})))) AS view"
     )
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """For each `name` that is linked to a `target`, or the other way, a `root` shared by all that chains connect.
-
-    Every step merges each name into the neighbour with the least hash and links the merged names anew. The hash
-    changes from step to step, so even a long chain shrinks by a steady fraction (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). No group is ever gathered in one task.
-    """
-    roots, step = None, 0
-    links = _distinct_links(links)
-    while roots is None or not links.isEmpty():
-        step += 1
-        hashed = ", ".join(f"struct(xxhash64({step}, {end}) AS hash, {end} AS root)" for end in ("name", "target"))
-        ends = links.selectExpr("municipio_id", f"least({hashed}) AS least", "array(name, target) AS ends")
-        ends = ends.withColumn("name", F.explode("ends"))
-        merges = checkpoint(ends.groupBy(*_NAME).agg(F.min("least")["root"].alias("root")))
-        roots = merges if roots is None else _renamed(roots, "root", merges)
-        links = _distinct_links(_renamed(_renamed(links, "name", merges), "target", merges))
-    return roots
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.selectExpr("municipio_id", "least(name, target) AS name", "greatest(name, target) AS target")
-    return checkpoint(ordered.where("name != target").distinct())
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the names in `column` by those they were merged into."""
-    merged = merges.toDF("municipio_id", column, "merged")
-    joined = look_up(rows, merged, ["municipio_id", column])
-    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    """For each `name` that is linked to a `target`, or the other way, a `root` shared by all that chains connect."""
+    ends = (f"struct(municipio_id, {end} AS name) AS {end}" for end in ("name", "target"))
+    roots = connected_components(links.where("name != target").selectExpr(*ends))
+    return roots.selectExpr("node.*", "root.name AS root")
