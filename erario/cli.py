@@ -47,6 +47,8 @@ OPTIONS = {
     "--exclude": {"nargs": "*", "default": loading.UNIFIED_EXCLUDED_FOLDERS, "help": "folder names to leave out"},
     "--table": {"default": loading.UNIFIED_STAGING, "help": "name of the staging table"},
     "--sep": {"choices": SEPARATORS, "help": "separator of all files (default: found per file)"},
+    "--file": {"help": "path of the export within the raw folder"},
+    "--encoding": {"choices": ["UTF-8", "ISO-8859-1"], "default": "UTF-8"},
     "--dot-decimal": {"action": "store_true", "help": "rewrite 1.234,56 as 1234.56"},
     "--layout": {"choices": ["by-year", "concatenated"], "default": "by-year"},
     "--brazilian": {"action": "store_true", "help": "write semicolons, decimal commas and a byte order mark"},
@@ -145,6 +147,13 @@ def load_routed(run: Run) -> None:
     loading.load_routed_staging(run.files, run.target, run.args.dot_decimal)
 
 
+@job("--encoding", required=[*FILES, "--file", "--sep"])
+def load_large(run: Run) -> None:
+    """Load one export that is too large for a single task into the staging table of its folder."""
+    args = run.args
+    loading.load_large_export(run.target, args.raw_folder, args.file, args.municipality, args.sep, args.encoding)
+
+
 @job(*FILES)
 def load_verbatim(run: Run) -> None:
     """Load expense exports with all their rows and one column per header."""

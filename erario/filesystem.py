@@ -8,7 +8,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-_ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
 
 
 class Location:
@@ -43,11 +42,6 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / SUCCESS_MARKER).exists()
 
-    def lists_accented_names(self) -> bool:
-        """A JVM that was started in an ASCII locale silently leaves such names out of local listings."""
-        local = self.uri().startswith("file:")
-        return not local or self._spark._jvm.System.getProperty("sun.jnu.encoding") not in _ASCII_ENCODINGS
-
     def holds_only_output(self) -> bool:
         """Whether nothing is here but the part files and partition folders that Spark writes."""
 
@@ -77,6 +71,12 @@ class Location:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(bytearray(content))
 
+    def hand_over(self, folder: "Location") -> None:
+        """Move the part files of a finished write from here into another folder of the same file system."""
+        for name in list(self.entries()):
+            if not self._system.rename((self / name)._path, (folder / name)._path):
+                raise OSError(f"{self / name} could not be moved to {folder}")
+
     def session_folder(self, prefix: str) -> "Location":
         """Make a uniquely named folder here that goes away when the application ends."""
         folder = self._new_folder(prefix)

@@ -103,3 +103,6 @@ FACT_REVENUE_MEASURES = {
     "previsao": named("previsao", "valor_previsto"),
     "arrecadacao": named("arrecadacao", "valor_arrecadado"),
 }
+
+# The labels that only some expense exports have, among the columns other than the entity's.
+OPTIONAL_LABELS = {label: FACT_LABELS[label] | named_or_prefixed(label) for label in EXPENSE_LABELS[1:]}

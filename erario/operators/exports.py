@@ -26,9 +26,16 @@ _PLACES = {
 }
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(files: DataFrame, sep: str | None = None) -> DataFrame:
     """Parse CSV files and locate their year, entity, net, code and label columns."""
-    return parse_csv_files(files).withColumns({name: role.position() for name, role in _PLACES.items()})
+    return parse_csv_files(files, sep).withColumns({name: role.position() for name, role in _PLACES.items()})
+
+
+def locate_labels(exports: DataFrame) -> DataFrame:
+    """Add `labels_at`: the places of an export's function, agency and unit, none of which is the entity's."""
+    others = exports.withColumn("others", F.expr("transform(folded, (name, at) -> if(at = entity_at, '', name))"))
+    places = F.array(*(role.position("others") for role in roles.OPTIONAL_LABELS.values()))
+    return others.withColumn("labels_at", places).drop("others")
 
 
 def expense_files(files: DataFrame) -> DataFrame:

@@ -5,29 +5,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.filesystem import Location
 from erario.functions.payloads import byte_count, payload
 from erario.model import LANDED_FILES
-from erario.operators.combine import union_all
+from erario.operators.combine import union_all, unseen
 from erario.operators.downloads import ACCEPTED_KINDS, transcode_files, triage_payloads
 from erario.session import run_together
+from erario.sources.landing import FILE_KEY, with_file_key
 from erario.warehouse import Warehouse
 
 REJECTED_FILES = "rejected_files"
 
+_TABLES = (LANDED_FILES, REJECTED_FILES)
+
 
 def land_downloads(downloads: DataFrame, store: Warehouse) -> DataFrame:
     """Store CSVs as UTF-8 and PDFs as they are, and set error pages and unknown payloads aside with their bytes.
 
-    Files that the store already has are skipped, so a rerun changes nothing. Each stored batch is sorted by
-    municipality, side and path, which lets a lookup by those skip most of it. Returns what the store holds.
+    Files that the store already has are skipped, so a rerun changes nothing and completes a stopped one. Payloads are
+    read and written once and never shuffled. Each task sorts its share by municipality, side and path, which lets a
+    lookup by those skip most of it. Returns what the store holds.
     """
-    files = transcode_files(triage_payloads(downloads.withColumn("content", payload("content"))))
-    accepted = F.col("kind").isin(*ACCEPTED_KINDS)
-    parts = {LANDED_FILES: files.where(accepted), REJECTED_FILES: files.where(~accepted)}
-    order = ["municipio_id", "side", "path"]
-    run_together(store.spark, [partial(store.append_new_files, name, rows, order) for name, rows in parts.items()])
-
-    stored, rejected = store.read_all(*parts).values()
+    new = with_file_key(downloads).drop("size_bytes")
+    if known := [store.read(name).select(FILE_KEY) for name in _TABLES if store.exists(name)]:
+        new = unseen(new, union_all(known), FILE_KEY)
+    files = transcode_files(triage_payloads(new.withColumn("content", payload("content"))))
+    absent = (name for name in _TABLES if not store.exists(name))
+    run_together(store.spark, (partial(store.write, name, files.limit(0)) for name in absent))
+
+    table = F.when(F.col("kind").isin(*ACCEPTED_KINDS), LANDED_FILES).otherwise(REJECTED_FILES)
+    ordered = files.withColumn("tabela", table).sortWithinPartitions("tabela", "municipio_id", "side", "path")
+    with Location(store.spark, store.root).work_folder("_landing") as folder:
+        ordered.write.partitionBy("tabela").parquet(str(folder / "files"))
+        for name in _TABLES:
+            (folder / f"files/tabela={name}").hand_over(store.location(name))
+
+    stored, rejected = store.read_all(*_TABLES).values()
     verdict = ["file_id", "kind", "encoding"]
     size, checksum = byte_count("content").alias("stored_bytes"), F.md5("content").alias("stored_md5")
     return union_all([stored.select(*verdict, size, checksum), rejected.select(*verdict)])

@@ -30,7 +30,7 @@ def transcode_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a raw store from the downloads; per file its kind, encoding, and stored size and checksum."""
-    return landing_plan.land_downloads(files_to_parse(spark, data_dir), Warehouse.scratch(spark))
+    return landing_plan.land_downloads(table(spark, data_dir, LANDED_FILES), Warehouse.scratch(spark))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.filesystem import Location
 from erario.functions.paths import matches_inputs, passes_through
 from erario.functions.payloads import byte_count
 from erario.model import RAW
 from erario.operators.ordered import number_rows
+from erario.sources.trees import list_tree
 
 LANDED_SCHEMA = (
     "file_id long, municipio_id long, side string, path string, content_type string, fetched_at timestamp, "
     "content binary"
 )
 
+# What tells a job that it has had a file before: its id or, in a folder tree, its owner, path and content.
+FILE_KEY = "file_key"
+
 # Folders that hold old copies and saved error pages.
 IGNORED_FOLDERS = ("backup", "_html_debug")
 
@@ -27,14 +30,10 @@ def read_folder_tree(spark: SparkSession, root: str, municipality: int | None =
     """The files below `root`, at any depth.
 
     With a `municipality`, `root` is its folder for one side. Without, `root` holds `<municipio_id>/<side>/`
-    folders. A file keeps its `file_id` for as long as its path, size and modification time stay the same.
-    As everywhere in Spark, files of no bytes and names that start with `_` or `.` are not listed.
+    folders. Empty files and names that start with `_` or `.` are listed like any others. `size_bytes` comes from the
+    listing, and a file is opened only if a job uses its content.
     """
-    tree = Location(spark, root)
-    if not tree.lists_accented_names():
-        raise RuntimeError("Files with accents in their path would be missed; start Spark with LC_ALL=C.UTF-8")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tree.pattern())
-    files = files.withColumn("path", F.substr("path", F.lit(len(tree.uri()) + 2)))
+    files = list_tree(spark, root)
     if municipality is None:
         parts = F.split("path", "/", 3)
         owner = {"municipio_id": F.get(parts, 0).try_cast("long"), "side": F.get(parts, 1), "path": F.get(parts, 2)}
@@ -42,16 +41,27 @@ def read_folder_tree(spark: SparkSession, root: str, municipality: int | None =
     else:
         files = files.withColumns({"municipio_id": F.lit(municipality).cast("long"), "side": F.lit(side)})
     return files.selectExpr(
-        "xxhash64(municipio_id, side, path, length, modificationTime) AS file_id",
+        "xxhash64(municipio_id, side, path, size_bytes, modified) AS file_id",
         "municipio_id",
         "side",
         "path",
         "CAST(NULL AS string) AS content_type",
-        "modificationTime AS fetched_at",
+        "modified AS fetched_at",
         "content",
+        "size_bytes",
+        f"xxhash64(municipio_id, side, path, content) AS {FILE_KEY}",
     )
 
 
+def with_file_key(files: DataFrame) -> DataFrame:
+    return files if FILE_KEY in files.columns else files.withColumn(FILE_KEY, F.col("file_id"))
+
+
+def with_sizes(files: DataFrame) -> DataFrame:
+    """Add `size_bytes`, unless a listing has already given it."""
+    return files if "size_bytes" in files.columns else files.withColumn("size_bytes", byte_count("content"))
+
+
 def select_files(
     files: DataFrame, inputs: Iterable[str] = (".",), exclude: Iterable[str] = (), suffix: str = ".csv"
 ) -> DataFrame:
@@ -68,7 +78,7 @@ def file_manifest(
     first: int | None = None,
 ) -> DataFrame:
     """What a load would read, numbered by path within each municipality; with `first`, only so many of each."""
-    sizes = select_files(files, inputs, exclude, suffix).withColumn("size_bytes", byte_count("content"))
+    sizes = with_sizes(select_files(files, inputs, exclude, suffix))
     listed = sizes.select("file_id", "municipio_id", "path", "size_bytes")
     manifest = number_rows(listed, ["municipio_id"], ["path", "file_id"], "ordem")
     if first is not None:

@@ -1,6 +1,6 @@
 """A folder of Parquet tables, which is what jobs read from and write to."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,10 +11,12 @@ from erario.filesystem import Location
 from erario.functions.columns import quoted
 from erario.operators.combine import unseen
 from erario.session import run_together, shared_folder
-from erario.sinks.folders import PARQUET
+from erario.sinks.folders import BUCKET, PARQUET
 
 LOAD = "carga"
 
+_WIDENED_MARKER = "_WIDENED"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that does not exist."""
@@ -53,9 +55,16 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. Of a table that grows by loads, only finished loads are read."""
-        entry = self.location(name).first_entry()
+        rows = self.read_as_stored(name)
+        return rows.drop(BUCKET) if BUCKET in rows.columns else rows
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """Like `read`, but with the bucket column if the table has one, so that a filter on it skips folders."""
+        table = self.location(name)
+        entry = table.first_entry()
         if entry is not None and _folder_column(entry) != LOAD:
-            return self.spark.read.parquet(self.path(name))
+            widened = _folder_column(entry) is not None and (table / _WIDENED_MARKER).exists()
+            return self.spark.read.parquet(self.path(name), mergeSchema=widened)
         loads = [self._load_path(name, load) for load in self.loads(name)]
         if not loads:
             raise MissingTableError(f"Table {name} does not exist in {self.root}")
@@ -81,11 +90,19 @@ class Warehouse:
             raise ValueError(f"Table {name} is not partitioned by {year}, so its years cannot be replaced")
         PARQUET.replace_years(rows, self.path(name), year, years)
 
-    def append_new_files(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def replace_folders(self, name: str, rows: DataFrame, folders: Iterable[str], year: str) -> None:
+        """Replace exactly these year or bucket folders of a table, to which all `rows` must belong."""
+        PARQUET.replace_folders(rows, self.path(name), year, folders)
+
+    def allow_new_columns(self, name: str) -> None:
+        """Have readers of a table by year take its columns from all of its files from now on."""
+        (self.location(name) / _WIDENED_MARKER).touch()
+
+    def append_new_files(self, name: str, rows: DataFrame, key: str = "file_id") -> None:
         """Append to a table with one row per file the files that it lacks, so that doing it again adds nothing."""
         if self.exists(name):
-            rows = unseen(rows, self.read(name), "file_id")
-        PARQUET.write(rows, self.path(name), order, mode="append")
+            rows = unseen(rows, self.read(name), key)
+        PARQUET.write(rows, self.path(name), mode="append")
 
     def loads(self, name: str) -> list[int]:
         """The numbers of a table's finished loads, ascending."""
@@ -107,10 +124,11 @@ class Warehouse:
     def register(self, name: str) -> str:
         """Make a table known to the catalog, or bring its entry up to date, and return its name in SQL."""
         sql, table, uri = self.spark.sql, self.sql_name(name), self.location(name).uri()
-        schema, folder = self.read(name).schema, _folder_column(self.location(name).first_entry())
+        schema, folder = self.read_as_stored(name).schema, _folder_column(self.location(name).first_entry())
         sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :root", {"root": self.root})
         if not self.spark.catalog.tableExists(table):
-            partitions = f"PARTITIONED BY ({folder}{', ano' if folder == LOAD else ''})" if folder else ""
+            inner = ", ano" if folder == LOAD else f", {BUCKET}" if BUCKET in schema.names else ""
+            partitions = f"PARTITIONED BY ({folder}{inner})" if folder else ""
             sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION :uri", {"uri": uri})
         elif self._registered_location(table) != uri:
             raise ValueError(f"The catalog already has a table {table} that is stored elsewhere")

@@ -1,14 +1,16 @@
 """The jobs that land files and load them into staging."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from erario import Warehouse
-from erario.operators.exports import parse_exports
+from erario.functions.columns import quoted
 from erario.operators.facts import staging_totals
 from erario.plans import landing, loading
 from erario.sinks import staging
+from erario.sources.landing import read_folder_tree
 from tests import example
 from tests.support import landed, rows_of
 
@@ -105,9 +107,34 @@ def test_a_later_load_adds_columns_and_earlier_rows_stay_readable(spark, warehou
     assert rows_of(warehouse.read("stg_original_pagas").select("a", "c")) == [(None, "5"), ("1", None), ("4", "3")]
 
 
-def test_cells_beyond_the_column_limit_are_kept_in_a_map(spark, warehouse):
-    files = parse_exports(landed(spark, {"1.csv": "a;b;c\n1;2;\n", "2.csv": "a;d\n3;4\n"}))
-    named = files.withColumn("names", staging.header_names("headers"))
-    staging.append_staging(warehouse, "t", 1, named, lambda rows: rows.selectExpr("*", "2024 AS ano"), max_columns=1)
-    stored = warehouse.read("t").select("a", staging.OVERFLOW).orderBy("a")
-    assert [tuple(row) for row in stored.collect()] == [("1", {"b": "2"}), ("3", {"d": "4"})]
+def test_a_stray_file_with_hundreds_of_columns_does_not_keep_later_ones_out(spark, warehouse):
+    wide = [f"c{number}" for number in range(300)]
+    loading.evolve_staging_schema(landed(spark, {"pagas/stray.csv": f"{';'.join(wide)}\n1"}), warehouse)
+    report = loading.evolve_staging_schema(landed(spark, FIRST, first_id=2), warehouse)
+    stored = warehouse.read("stg_original_pagas").drop(*staging.LINEAGE, "carga")
+    assert set(stored.columns) == {row[1] for row in rows_of(report)} == {*wide, "exercicio", "entidade", "pago_orçamento"}
+
+
+def test_a_tree_is_loaded_whole_and_a_file_again_only_if_its_content_changed(spark, warehouse, tmp_path):
+    paths = ["pagas/a.csv", "pagas/_b.csv", "pagas/_old/.c.csv"]
+    example.write_tree(tmp_path, dict.fromkeys(paths, b"Ano;Entidade\n2024;A\n") | {"pagas/empty.csv": b""})
+    loading.load_routed_staging(read_folder_tree(spark, str(tmp_path), 1), warehouse)
+    os.utime(tmp_path / paths[0], (0, 0))
+    (tmp_path / paths[1]).write_text("Ano;Entidade\n2024;B\n")
+    log = loading.load_routed_staging(read_folder_tree(spark, str(tmp_path), 1), warehouse)
+    assert rows_of(log.where("status != 'loaded'").select("path", "status")) == [("pagas/empty.csv", "empty")]
+    assert rows_of(warehouse.read("stg_despesas_pagas").select("carga", "entidade")) == [*[(1, "A")] * 3, (2, "B")]
+
+
+def test_an_export_that_is_split_among_tasks_is_staged_like_any_other_and_only_once(spark, warehouse, tmp_path):
+    lines = "".join(f'{2020 + n % 3};Órgão {n};Saúde;"{n},50";\n' for n in range(3000))
+    files = {"pagas/all.csv": f"Exercício;Entidade;Função;Pago Orç.;Obs.\n{lines}Total;;;1,00;\n".encode("latin-1")}
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    split = Warehouse.scratch(session)
+    for _ in range(2):
+        loading.load_large_export(split, example.write_tree(tmp_path, files), "pagas/all.csv", 1, ";", "ISO-8859-1")
+    loading.load_routed_staging(landed(spark, files), warehouse)
+    for table in ("stg_despesas_pagas", loading.ROUTED_LOG):
+        ours, usual = (w.read(table).drop("file_id", "file_key", "row_no", "dt_extracao") for w in (split, warehouse))
+        assert rows_of(ours.select(*map(quoted, usual.columns))) == rows_of(usual)
