@@ -1,7 +1,6 @@
 """The expense and revenue facts, built from text staging."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from erario.model import (
     STAGES,
 )
 from erario.operators.combine import restrict_to, union_all
-from erario.operators.staged import STAGE_AMOUNTS, Tables, expense_details, revenue_details
+from erario.operators.staged import STAGE_AMOUNTS, Tables, bind_labels, expense_details, revenue_details
 
 GROSS_COMMITTED = "valor_empenhado_bruto"
 COMMITTED_BASES = {"net": "liquido", "gross": "empenhado"}
@@ -28,7 +27,7 @@ COMMITTED_BASES = {"net": "liquido", "gross": "empenhado"}
 
 def staged_labels(staging: Tables) -> list[str]:
     """The entity, and those further labels that any expense staging table has."""
-    present = {name for table in EXPENSE_STAGING.values() for name in staging[table].columns}
+    present = {name for table in EXPENSE_STAGING.values() for name in bind_labels(staging[table]).columns}
     return [label for label in EXPENSE_LABELS if label == "entidade" or label in present]
 
 
@@ -90,9 +89,7 @@ def staging_totals(staging: Tables, years: Sequence[int] | None = None) -> DataF
     return staged_amounts(staging, years).groupBy(*FISCAL_YEAR).agg(*totals(*STAGE_MEASURES, *REVENUE_MEASURES))
 
 
-def changed_years(staging: Tables, since: datetime | None) -> DataFrame:
-    """The municipality-years that got expense detail rows at or after `since`, with their latest load time."""
-    loads = union_all(expense_details(staging, stage).select(*FISCAL_YEAR, "dt_extracao") for stage in STAGES)
-    if since is not None:
-        loads = loads.where(F.col("dt_extracao") >= F.lit(since))
+def changed_years(new_rows: Tables) -> DataFrame:
+    """The municipality-years that these expense rows have details for, with their latest load time."""
+    loads = union_all(expense_details(new_rows, stage).select(*FISCAL_YEAR, "dt_extracao") for stage in STAGES)
     return loads.groupBy(*FISCAL_YEAR).agg(F.max("dt_extracao").alias("dt_extracao"))

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.columns import quoted
 from erario.functions.money import amount, money, or_zero
-from erario.functions.roles import STAGING_LAYOUTS
+from erario.functions.roles import ENTITY, OPTIONAL_LABELS, STAGING_LAYOUTS
 from erario.functions.total_rows import is_expense_total, is_revenue_total
 from erario.functions.years import YEAR_DIGITS
 from erario.model import (
@@ -37,11 +38,19 @@ def amount_columns(stage: str) -> list[str]:
     return [name for name in STAGING_LAYOUTS[EXPENSE_STAGING[stage]] if name not in ("exercicio", "entidade")]
 
 
+def bind_labels(table: DataFrame) -> DataFrame:
+    """Give expense staging its function, agency and unit under standard names. The entity's column is none of them."""
+    others = [name for name in table.columns if name != ENTITY.find(table.columns)]
+    found = {label: role.find(others) for label, role in OPTIONAL_LABELS.items() if label not in table.columns}
+    aliases = {label: F.col(quoted(source)) for label, source in found.items() if source is not None}
+    return table.withColumns(aliases) if aliases else table
+
+
 def expense_details(staging: Tables, stage: str, years: Sequence[int] | None = None) -> DataFrame:
     """One stage's rows that have a year and are no totals, under standard names. Unreadable amounts are zero."""
     name = EXPENSE_STAGING[stage]
     layout = STAGING_LAYOUTS[name]
-    table = bind_roles(staging[name], layout, required=("exercicio", "entidade"))
+    table = bind_roles(bind_labels(staging[name]), layout, required=("exercicio", "entidade"))
     if set(STAGE_AMOUNTS[stage]).isdisjoint(table.columns):
         raise MissingColumnError(f"No column of {name} holds {' or '.join(STAGE_AMOUNTS[stage])}")
     table = with_text_columns(table, [*layout, *EXPENSE_LABELS])

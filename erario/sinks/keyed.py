@@ -1,28 +1,31 @@
 """Merging changes into a stored table by key: inserts, updates and deletes on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.filesystem import Location
-from erario.operators.cleaning import distinct_years, filter_years
-from erario.operators.combine import look_up, restrict_to
+from erario.functions.columns import quoted
+from erario.operators.combine import look_up, restrict_to, union_all
 from erario.session import cached
-from erario.sinks.folders import PARQUET
+from erario.sinks.folders import BUCKET, PARQUET, folder_columns
 from erario.warehouse import Warehouse
 
+# A bucket is a range of this many municipality ids, so it stays the same size however large the table grows.
+BUCKET_WIDTH = 64
+
 _APPLIED_MARKER = "_APPLIED"
-_WHOLE_YEAR = "_whole_year"
+_WHOLE_FOLDER = "pasta__inteira"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table partitioned by a year that is part of its key, written by one job at a time.
+    """A table in folders by year and, if the key has one, by bucket of municipalities. One job writes it at a time.
 
-    A merge rewrites only the years in which it replaces a row, and appends to the others. The new content is saved
-    aside before the table is changed, so a merge that is stopped while it swaps folders loses no kept row.
+    A merge reads only the folders that its keys belong in, rewrites those in which it replaces a row, and appends to
+    the others. The new content is saved aside before the table is changed, so a stopped merge is completed later.
     """
 
     warehouse: Warehouse
@@ -31,50 +34,96 @@ class KeyedTable:
     year: str = "exercicio"
 
     def current(self) -> DataFrame | None:
-        """The stored rows, once the years of any stopped merge are restored; None if there is no table yet."""
-        pending = self._pending()
-        for folder in [pending / entry for entry in pending.entries()]:
-            if folder.is_complete() and not (folder / _APPLIED_MARKER).exists():
-                saved = self._saved(folder, whole_years=True)
-                self.warehouse.replace_years(self.name, saved, distinct_years(saved, self.year), self.year)
-                (folder / _APPLIED_MARKER).touch()
-        return self.warehouse.read(self.name) if self.warehouse.exists(self.name) else None
+        """The stored rows, once any stopped merge is completed; None if there is no table yet."""
+        return None if (stored := self._recovered()) is None else stored.drop(BUCKET)
 
     def municipality_years(self, rows: DataFrame) -> DataFrame | None:
         """Like `current`, but only the municipality-years that occur in `rows`."""
-        if (stored := self.current()) is None:
+        if (stored := self._recovered()) is None:
             return None
         wanted = rows.select("municipio_id", self.year).distinct()
-        return restrict_to(filter_years(stored, distinct_years(wanted, self.year), self.year), wanted)
+        near = stored.where(self._lies_in(stored, self._folders(self._laid_out(wanted, stored))))
+        return restrict_to(near, wanted).drop(BUCKET)
+
+    def create(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._recovered()
+        self.warehouse.write(self.name, self._laid_out(rows, None), self.year)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table does not have."""
+        self.warehouse.write(self.name, self._laid_out(rows, self._recovered()), self.year, mode="append")
+
+    def replace_years(self, rows: DataFrame, years: Iterable[int]) -> None:
+        self.warehouse.replace_years(self.name, self._laid_out(rows, self._recovered()), years, self.year)
 
     def merge(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows with a changed key. Merging the same again changes nothing.
 
         `changed` holds the changed keys and defaults to those of `rows`; a changed key without rows is deleted.
+        Columns that the table lacks are added to it, and those that `rows` lack are null.
         """
-        stored = self.current()
+        self._merge(self._recovered(), rows, changed)
+
+    def _merge(self, stored: DataFrame | None, rows: DataFrame, changed: DataFrame | None) -> None:
         if stored is None:
-            self.warehouse.write(self.name, rows, self.year)
+            self._store(self._laid_out(rows, None), set(), appending=True)
             return
         with cached((rows if changed is None else changed).select(*self.keys).distinct()) as keys:
-            touched = distinct_years(keys, self.year)
+            touched = self._folders(self._laid_out(keys, stored))
             if not touched:
                 return
-            outdated = look_up(filter_years(stored, touched, self.year), keys, self.keys, "left_semi")
-            rewritten = distinct_years(outdated, self.year)
-            kept = look_up(filter_years(stored, rewritten, self.year), keys, self.keys, "left_anti")
-            self._store(kept.unionByName(rows.to(stored.schema)), rewritten, appending=touched != rewritten)
+            outdated = look_up(stored.where(self._lies_in(stored, touched)), keys, self.keys, "left_semi")
+            rewritten = self._folders(outdated)
+            kept = look_up(stored.where(self._lies_in(stored, rewritten)), keys, self.keys, "left_anti")
+            types = dict(stored.dtypes)
+            if not types.keys() >= set(rows.columns):
+                self.warehouse.allow_new_columns(self.name)
+            casts = {name: F.col(quoted(name)).cast(types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind}
+            new = self._laid_out(rows.withColumns(casts), stored)
+            self._store(union_all([kept, new]), rewritten, appending=touched != rewritten)
 
-    def _store(self, rows: DataFrame, rewritten: list[int], appending: bool) -> None:
+    def _store(self, rows: DataFrame, rewritten: set[str], appending: bool) -> None:
         with self._pending().work_folder("merge") as folder:
-            PARQUET.write(rows.withColumn(_WHOLE_YEAR, F.col(self.year).isin(rewritten)), str(folder))
+            PARQUET.write(rows.withColumn(_WHOLE_FOLDER, self._lies_in(rows, rewritten)), str(folder))
             if rewritten:
-                self.warehouse.replace_years(self.name, self._saved(folder, whole_years=True), rewritten, self.year)
+                self.warehouse.replace_folders(self.name, self._saved(folder, whole=True), rewritten, self.year)
             if appending:
-                self.warehouse.write(self.name, self._saved(folder, whole_years=False), self.year, mode="append")
+                self.warehouse.write(self.name, self._saved(folder, whole=False), self.year, mode="append")
+
+    def _recovered(self) -> DataFrame | None:
+        pending = self._pending()
+        folders = (pending / entry for entry in pending.entries())
+        stopped = [folder for folder in folders if folder.is_complete() and not (folder / _APPLIED_MARKER).exists()]
+        for whole in (self._saved(folder, whole=True) for folder in stopped):
+            self.warehouse.replace_folders(self.name, whole, [], self.year)
+        for folder in stopped:
+            # Some of the added rows may have arrived before the stop, so they are merged rather than appended.
+            self._merge(self._stored(), self._saved(folder, whole=False), None)
+            (folder / _APPLIED_MARKER).touch()
+        return self._stored()
+
+    def _stored(self) -> DataFrame | None:
+        return self.warehouse.read_as_stored(self.name) if self.warehouse.exists(self.name) else None
+
+    def _laid_out(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Add the bucket, unless the table was made without buckets."""
+        bucketed = "municipio_id" in self.keys if stored is None else BUCKET in stored.columns
+        return rows.withColumn(BUCKET, F.expr(f"coalesce(municipio_id div {BUCKET_WIDTH}, 0)")) if bucketed else rows
+
+    def _folder(self, rows: DataFrame) -> str:
+        """SQL for the folder that a row belongs in."""
+        return " || '/' || ".join(f"'{name}=' || {name}" for name in folder_columns(rows, self.year))
+
+    def _folders(self, rows: DataFrame) -> set[str]:
+        places = rows.select(*folder_columns(rows, self.year)).distinct()
+        return {name for (name,) in places.selectExpr(self._folder(rows)).collect()}
+
+    def _lies_in(self, rows: DataFrame, folders: Collection[str]) -> Column:
+        return F.expr(f"({self._folder(rows)}) IN ({', '.join(map(repr, sorted(folders)))})" if folders else "false")
 
-    def _saved(self, folder: Location, whole_years: bool) -> DataFrame:
-        return self.warehouse.spark.read.parquet(str(folder)).where(F.col(_WHOLE_YEAR) == whole_years).drop(_WHOLE_YEAR)
+    def _saved(self, folder: Location, whole: bool) -> DataFrame:
+        return self.warehouse.spark.read.parquet(str(folder)).where(F.col(_WHOLE_FOLDER) == whole).drop(_WHOLE_FOLDER)
 
     def _pending(self) -> Location:
         return Location(self.warehouse.spark, f"{self.warehouse.root}/_merges/{self.name}")

@@ -24,14 +24,14 @@ def stream_execution_totals(staging: Tables, target: Warehouse, every: str | Non
     A row that is loaded again counts once, however much later it comes. Remembering every row is too much for
     streaming state, so distinct rows are appended to a ledger table, from which each batch sums its years anew.
     """
-    ledger = KeyedTable(target, LEDGER, ["exercicio", "digest"])
+    ledger = KeyedTable(target, LEDGER, [*FISCAL_YEAR, "digest"])
     totals = KeyedTable(target, EXECUTION_TOTALS, FISCAL_YEAR)
 
     def store(batch: DataFrame) -> None:
         with cached(batch.distinct()) as lines:
             known = ledger.municipality_years(lines)
             unseen = lines if known is None else lines.join(known, "digest", "left_anti").select(*lines.columns)
-            target.write(LEDGER, unseen, ledger.year, mode="append")
+            ledger.append(unseen)
             touched = lines if known is None else ledger.municipality_years(lines)
             totals.merge(_entity_totals(touched), changed=lines)
 

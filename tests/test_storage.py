@@ -10,7 +10,7 @@ import pytest
 
 from erario import Warehouse, session
 from erario.plans.reports import save_report, save_years
-from erario.sinks.keyed import KeyedTable
+from erario.sinks.keyed import BUCKET_WIDTH, KeyedTable
 from erario.sinks.reports import JSON, write_report_csv
 from erario.warehouse import MissingTableError
 from tests.support import frame, rows_of
@@ -70,13 +70,40 @@ def test_a_merge_that_is_stopped_while_swapping_a_year_loses_no_row(spark, wareh
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_years", stop_after_the_old_year_is_gone)
+        patch.setattr(Warehouse, "replace_folders", stop_after_the_old_year_is_gone)
         table.merge(frame(spark, SCHEMA, ("changed", 2, 2024)))
     assert rows_of(table.current()) == [("changed", 2, 2024), ("kept", 1, 2024)]
     table.merge(frame(spark, SCHEMA, ("changed", 3, 2024)))
     assert rows_of(table.current()) == [("changed", 3, 2024), ("kept", 1, 2024)]
 
 
+def test_changing_one_municipality_leaves_the_files_of_other_buckets_alone(spark, warehouse):
+    table = KeyedTable(warehouse, "t", ["municipio_id", "exercicio"])
+    rows = spark.range(3 * BUCKET_WIDTH).selectExpr("id AS municipio_id", "0 AS value", "2024 AS exercicio")
+    table.create(rows)
+    before = set(Path(warehouse.path("t")).rglob("part-*"))
+    table.merge(rows.where("municipio_id = 1").selectExpr("municipio_id", "7 AS value", "'new' AS note", "exercicio"))
+    assert len(before) == 3 and len(before & set(Path(warehouse.path("t")).rglob("part-*"))) == 2
+    totals = spark.table(warehouse.register("t")).selectExpr("count(*)", "sum(value)", "count(note)")
+    assert rows_of(totals) == [(3 * BUCKET_WIDTH, 7, 1)]
+    table.replace_years(rows.where("municipio_id = 2"), [2024])
+    assert rows_of(table.current().select(*rows.columns)) == [(2, 0, 2024)]
+
+
+def test_a_merge_that_is_stopped_while_appending_is_completed_without_doubling_a_row(spark, warehouse, monkeypatch):
+    table, write = KeyedTable(warehouse, "t", ["name", "exercicio"]), Warehouse.write
+    table.create(frame(spark, SCHEMA, ("kept", 0, 2024)))
+
+    def stop_halfway(self, name, rows, *args, **kwargs):
+        write(self, name, rows.where("value = 1"), *args, **kwargs)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "write", stop_halfway)
+        table.merge(frame(spark, SCHEMA, ("new", 1, 2024), ("new", 2, 2024)))
+    assert rows_of(table.current()) == [("kept", 0, 2024), ("new", 1, 2024), ("new", 2, 2024)]
+
+
 def test_a_report_keeps_every_character_and_a_rerun_replaces_it(spark, tmp_path):
     names = [" a ", 'b,"c";', "d\r\ne\rf\n", "g\r", "#h", "i\\", '"', "NA", "\x00j"]
     save_report(frame(spark, SCHEMA, ("earlier", 0, 0)), str(tmp_path / "report"))
