@@ -1,132 +1,105 @@
 """Grouping municipality-years by how they divide their payments among government functions.
 
-This is k-means, with each pass one aggregation over all profiles. MLlib's version draws its start per partition,
-so its groups change with the layout of the input. Here the start depends on the profiles alone and sums are taken
-in decimals, so the same data always gives the same groups.
+This is k-means on sparse profiles: one row per profile and function, joined to a table of centres with one row per
+function, so there may be any number of both. Several attempts run side by side in the same passes, and the tightest
+wins. An attempt starts with one group. While it has an empty one, each pass draws a profile for it from all profiles,
+with a chance in proportion to its squared distance from the nearest mean, as in k-means++.
+
+MLlib's k-means draws per partition, so its groups change with the layout of the input. Here draws are hashes of the
+profiles and all sums are whole numbers, so the same data always gives the same groups.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from itertools import count, product
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from erario.functions.columns import constant
 from erario.functions.money import total
 from erario.model import REPORT_YEAR
+from erario.operators.combine import look_up
 from erario.operators.kpis import expense_totals
 from erario.session import checkpoint
 
-Centres = list[list[float]]
+ATTEMPTS = 6
 
-# A chart of government functions has a few dozen entries. This bounds the size of a profile and of the centres.
-MAX_FUNCTIONS = 10_000
+# Shares are counted in this many parts, with which a squared distance just fits a long.
+_WHOLE = 10**9
 
-# Centres start from the best of several random draws among a few hundred profiles.
-_START_PROFILES = 512
-_START_DRAWS = 20
-_START_PASSES = 10
 
-
-def cluster_spending_profiles(expenses: DataFrame, groups: int = 4, tolerance: float = 0.005) -> DataFrame:
+def cluster_spending_profiles(expenses: DataFrame, groups: int = 4, tolerance: float = 0.01) -> DataFrame:
     """Each municipality-year's `grupo` and its `distancia` from that group's mean profile.
 
     The passes end once at most the share `tolerance` of the profiles is nearer to another group's mean.
     """
-    profiles = checkpoint(spending_profiles(expenses))
-    start = _starting_centres(profiles, groups)
-    centres, means = _settled(profiles, start, tolerance) if start else ([], [])
-    distance = F.sqrt(_squared_distance(F.get(_matrix(means), "grupo")))
-    grouped = profiles.withColumn("grupo", _nearest(centres))
-    return grouped.select(*REPORT_YEAR, "pago", "grupo", distance.alias("distancia"))
+    shares = checkpoint(spending_profiles(expenses))
+    profile = F.bit_xor(F.xxhash64("funcao", "share")).alias("profile")
+    years = checkpoint(shares.groupBy(*REPORT_YEAR, "pago").agg(profile))
+    examples = years.groupBy("profile").agg(F.count("*").alias("weight"), F.min(F.struct(*REPORT_YEAR)).alias("one"))
+    parts = checkpoint(shares.join(examples.select("profile", "one.*"), REPORT_YEAR).select("profile", "funcao", "share"))
+    grouped = _settled(parts, examples.drop("one"), groups, tolerance)
+    return look_up(years, grouped, ["profile"]).drop("profile")
 
 
 def spending_profiles(expenses: DataFrame) -> DataFrame:
-    """Per municipality and year, its positive payments and `profile`: the share of each function, in name order."""
-    paid = expenses.where("funcao IS NOT NULL AND valor_pago > 0")
-    functions = sorted(row.funcao for row in paid.select("funcao").distinct().take(MAX_FUNCTIONS + 1))
-    if len(functions) > MAX_FUNCTIONS:
-        raise ValueError(f"The fact has more than {MAX_FUNCTIONS} functions; map them to a common chart first")
-    years = expense_totals(paid, "funcao").groupBy(*REPORT_YEAR)
-    amounts = years.agg(total("pago").alias("pago"), F.expr("map_from_entries(collect_list((funcao, pago))) AS parts"))
-    shares = F.transform(
-        constant(functions, "array<string>"),
-        lambda name: F.zeroifnull(F.try_element_at("parts", name) / F.col("pago")).cast("double"),
+    """Per municipality, year and function, its `share` of the year's positive payments `pago`, in billionths."""
+    paid = expense_totals(expenses.where("funcao IS NOT NULL AND valor_pago > 0"), "funcao")
+    whole = look_up(paid, paid.groupBy(*REPORT_YEAR).agg(total("pago").alias("whole")), REPORT_YEAR)
+    share = f"CAST(round(CAST(pago AS decimal(24,2)) * {_WHOLE} / whole) AS long) AS share"
+    return whole.selectExpr(*REPORT_YEAR, "whole AS pago", "funcao", share)
+
+
+def _settled(parts: DataFrame, profiles: DataFrame, groups: int, tolerance: float) -> DataFrame:
+    """The group and distance of each profile. `member` holds the group that it is in, per attempt."""
+    members = profiles.withColumn("member", F.array_repeat(F.lit(0), ATTEMPTS))
+    for step in count():
+        measured = checkpoint(_distances(parts, members, groups))
+        states = _states(measured, step)
+        best = min(states, key=lambda state: (state.cost, state.attempt), default=Row(attempt=0, cost=0))
+        if best.cost == 0 or (best.in_use == groups and best.moving <= tolerance):
+            own = f"member[{best.attempt}]"
+            distance = f"sqrt(distances[{best.attempt}][{own}]) / {_WHOLE} AS distancia"
+            return measured.selectExpr("profile", f"{own} AS grupo", distance)
+        moves = ", ".join(_next_group(state, groups) for state in states)
+        members = measured.selectExpr("profile", "weight", f"array({moves}) AS member")
+
+
+def _distances(parts: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+    """Add `distances`: per attempt, the squared distance from each group's mean, or null if the group is empty."""
+    tests = [f"member[{attempt}] = {group}" for attempt, group in product(range(ATTEMPTS), range(groups))]
+    sizes = members.selectExpr(*(f"sum(if({test}, weight, 0))" for test in tests)).first()
+    labelled = parts.join(members, "profile")
+    means = (
+        f"(sum(if({test}, CAST(share AS decimal(20)) * weight, 0)) + {size // 2}) div {size}" if size else "bigint(NULL)"
+        for test, size in zip(tests, sizes)
     )
-    return amounts.select(*REPORT_YEAR, "pago", shares.alias("profile"))
-
-
-def _matrix(centres: Centres) -> Column:
-    return constant(centres, "array<array<double>>")
-
-
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with("profile", centre, lambda left, right: left - right)
-    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-
-
-def _nearest(centres: Centres) -> Column:
-    options = F.transform(_matrix(centres), lambda centre, n: F.struct(_squared_distance(centre), n.alias("grupo")))
-    return F.array_min(options)["grupo"]
-
-
-def _settled(profiles: DataFrame, centres: Centres, tolerance: float) -> tuple[Centres, Centres]:
-    """Move the centres until their groups barely change. Returns them and the means of their groups."""
-    earlier = None
-    while True:
-        means, moved_share = _assign(profiles, centres, earlier or centres)
-        if earlier is not None and moved_share <= tolerance:
-            return earlier, centres
-        if len(means) == len(centres):
-            earlier, centres = centres, means
-        else:
-            earlier, centres = None, _refilled(profiles, means, len(centres))
+    centres = checkpoint(labelled.groupBy("funcao").agg(F.expr(f"array({', '.join(means)}) AS centre")))
+    lengths = centres.selectExpr(*(f"coalesce(sum(centre[{n}] * centre[{n}]), 0)" for n in range(len(tests)))).first()
+    squares = [f"sum(share * (share - 2 * centre[{n}])) + {length}" for n, length in enumerate(lengths)]
+    by_attempt = (f"array({', '.join(squares[first : first + groups])})" for first in range(0, len(tests), groups))
+    profiles = look_up(labelled, centres, ["funcao"]).groupBy("profile", "weight", "member")
+    return profiles.agg(F.expr(f"array({', '.join(by_attempt)}) AS distances"))
+
+
+def _states(measured: DataFrame, step: int) -> list[Row]:
+    """Per attempt: its cost, the groups in use now and after moving, the share that moves, and a drawn profile."""
+    attempts = measured.selectExpr("*", "posexplode(distances) AS (attempt, options)").withColumns(
+        {"own": F.expr("options[member[attempt]]"), "least": F.array_min("options")}
+    )
+    # Of exponential waiting times with different rates, each is the shortest with a chance in proportion to its rate.
+    waiting = f"try_divide(-ln((pmod(xxhash64(profile, attempt, {step}), {_WHOLE}) + 0.5) / {_WHOLE}) / weight, least)"
+    states = attempts.groupBy("attempt").agg(
+        F.expr("sum(CAST(own AS decimal(20)) * weight) AS cost"),
+        F.expr("sum(if(own > least, weight, 0)) / sum(weight) AS moving"),
+        F.expr("size(collect_set(member[attempt])) AS in_use"),
+        F.expr("collect_set(array_position(options, least) - 1) AS filled"),
+        F.expr(f"min(struct({waiting}, profile)) FILTER (WHERE least > 0).profile AS drawn"),
+    )
+    return sorted(states.collect())
 
 
-def _assign(profiles: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float]:
-    """The mean of each centre's profiles, and the share of profiles that `earlier` centres had grouped otherwise."""
-    sums = (
-        profiles.withColumns({"grupo": _nearest(centres), "before": _nearest(earlier)})
-        .selectExpr("grupo", "grupo != before AS moved", "posexplode_outer(profile) AS (axis, part)")
-        .groupBy("grupo", "axis")
-        .agg(
-            F.expr("sum(CAST(part AS decimal(11,10))) AS parts"),
-            F.expr("count(*) AS size"),
-            F.expr("count_if(moved) AS moved"),
-        )
-        .collect()
-    )
-    means: dict[int, list[float]] = {}
-    for row in sorted(sums):
-        means.setdefault(row.grupo, []).append(float(row.parts) / row.size)
-    return list(means.values()), sum(row.moved for row in sums) / sum(row.size for row in sums)
-
-
-def _refilled(profiles: DataFrame, centres: Centres, count: int) -> Centres:
-    """Replace centres that lost all their profiles by the profiles that lie farthest from the remaining ones."""
-    while len(centres) < count:
-        remoteness = F.array_min(F.transform(_matrix(centres), _squared_distance))
-        centres = [*centres, profiles.orderBy(remoteness.desc(), "profile").first().profile]
-    return centres
-
-
-def _starting_centres(profiles: DataFrame, groups: int) -> Centres:
-    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile").take(_START_PROFILES)
-    points = np.array([row.profile for row in drawn])
-    if len(points) <= groups:
-        return points.tolist()
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.array([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-    def start(seed: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        centres = random.choice(points, 1)
-        while len(centres) < groups:
-            weights = distances(centres).min(axis=0)
-            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-        for _ in range(_START_PASSES):
-            nearest = distances(centres).argmin(axis=0)
-            for group in np.unique(nearest):
-                centres[group] = points[nearest == group].mean(axis=0)
-        return centres
-
-    return min(map(start, range(_START_DRAWS)), key=lambda centres: distances(centres).min(axis=0).sum()).tolist()
+def _next_group(state: Row, groups: int) -> str:
+    """SQL for the group with the nearest mean, or for an empty one if the profile was drawn."""
+    options = f"distances[{state.attempt}]"
+    nearest = f"int(array_position({options}, array_min({options}))) - 1"
+    empty = set(range(groups)) - set(state.filled)
+    return f"if(profile = {state.drawn}, {min(empty)}, {nearest})" if empty and state.drawn is not None else nearest

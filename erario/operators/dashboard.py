@@ -1,12 +1,15 @@
 """The tables behind a dashboard: headline totals, rankings, search, series and the years on offer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.money import difference, display_text, or_zero, scale_named, scaled
 from erario.model import FISCAL_YEAR, REPORT_YEAR, STAGE_MEASURES
+from erario.operators.cleaning import filter_years
 from erario.operators.combine import union_all
-from erario.operators.kpis import REVENUE_TOTALS, expense_totals, largest_first, on_spine, revenue_totals
+from erario.operators.kpis import REVENUE_TOTALS, expense_totals, largest_first, on_spine, revenue_totals, year_spine
 from erario.operators.ordered import top_rows
 from erario.operators.revenue import revenue_by_category
 from erario.operators.staged import revenue_details
@@ -14,9 +17,12 @@ from erario.operators.staged import revenue_details
 TOP_ROWS = 15
 
 
-def year_summary(spine: DataFrame, expenses: DataFrame, revenue_staging: DataFrame) -> DataFrame:
+def year_summary(
+    municipalities: DataFrame, expenses: DataFrame, revenue_staging: DataFrame, years: Sequence[int]
+) -> DataFrame:
     """Five headline totals per year and `delta`, collected minus forecast. Revenue comes straight from staging."""
-    yearly = on_spine(spine, expense_totals(expenses), revenue_totals(revenue_details(revenue_staging)))
+    sides = expense_totals(filter_years(expenses, years)), revenue_totals(revenue_details(revenue_staging, years))
+    yearly = on_spine(year_spine(municipalities, years), *sides)
     filled = yearly.withColumns({name: or_zero(name) for name in (*STAGE_MEASURES, *REVENUE_TOTALS)})
     return filled.withColumn("delta", difference("arrecadado", "previsto"))
 

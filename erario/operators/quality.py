@@ -1,6 +1,6 @@
 """Data-quality rules. Each returns the offending rows, so no rows means a pass."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -146,10 +146,10 @@ def check_fact_vs_staging(
 
 
 def check_year_coverage(
-    municipalities: DataFrame, expenses: DataFrame, revenue: DataFrame, years: Iterable[int]
+    municipalities: DataFrame, expenses: DataFrame, revenue: DataFrame, years: Sequence[int]
 ) -> DataFrame:
     """Requested years for which a fact has no row at all of a listed municipality."""
-    facts = {EXPENSE_FACT: expenses, REVENUE_FACT: revenue}
+    facts = {EXPENSE_FACT: filter_years(expenses, years), REVENUE_FACT: filter_years(revenue, years)}
     columns = ["municipio_id", "tabela", "ano_ausente"]
     wanted = year_spine(municipalities, years, "ano_ausente").withColumn("tabela", F.explode(F.lit(list(facts))))
     present = (fact.select("municipio_id", F.lit(name), "exercicio").toDF(*columns) for name, fact in facts.items())

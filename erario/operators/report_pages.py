@@ -17,6 +17,8 @@ from erario.model import REVENUE_AMOUNTS, REVENUE_LABELS, TOTAL
 from erario.operators.combine import look_up
 from erario.operators.exports import footing_status
 
+PAGE_SCHEMA = "file_id long, page_no int, text string"
+
 # Phrases of the report's page headings and footers, accents optional. A line with one of them ends the table.
 _PAGE_FURNITURE = (
     "consolida[cç][aã]o geral",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from erario.model import DIFFERENCE_THRESHOLD, STAGES
 from erario.operators import reconcile
 from erario.operators.history import restatement_history
+from erario.operators.report_pages import PAGE_SCHEMA
 from erario.plans.reports import save_report
 from erario.session import cached, run_together
 from erario.warehouse import Warehouse
@@ -32,8 +33,8 @@ def reconcile_snapshots(
 ) -> DataFrame:
     """Write the comparisons below `output` and return, per municipality, how many differences reach `threshold`.
 
-    Revenue is included if the reports' `pages` are given. A missing or unreadable file shows in the `status` of its
-    row and stops nothing.
+    Revenue is included if the reports' `pages` are given; otherwise its report is left empty, so that the summary
+    always agrees with what is saved. A missing or unreadable file shows in the `status` of its row and stops nothing.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stage {unknown.pop()!r}; choose among {', '.join(STAGES)}")
@@ -42,10 +43,12 @@ def reconcile_snapshots(
         compared = reconcile.reconcile_expenses(municipalities, controls, years, stages)
         return save_report(compared, f"{output}/{EXPENSE_REPORT}")
 
-    def compare_revenue() -> DataFrame | None:
+    def compare_revenue() -> DataFrame:
         if pages is None:
-            return None
-        compared = reconcile.reconcile_revenue(municipalities, files, pages, years)
+            no_pages = files.sparkSession.createDataFrame([], PAGE_SCHEMA).limit(0)
+            compared = reconcile.reconcile_revenue(municipalities.limit(0), files.limit(0), no_pages, years)
+        else:
+            compared = reconcile.reconcile_revenue(municipalities, files, pages, years)
         return save_report(compared, f"{output}/{REVENUE_REPORT}")
 
     def record_lineage() -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.model import EXPENSE_FACT, FACTS, MUNICIPALITIES, REPORTING_YEARS, REVENUE_STAGING, STAGE_MEASURES
 from erario.operators import cleaning, dashboard
-from erario.operators.kpis import expense_totals, year_spine
+from erario.operators.kpis import expense_totals
 from erario.plans.kpis import EXECUTION_GLOBAL
 from erario.plans.reports import save_years
 from erario.queries.inputs import expenses, table, tables
@@ -15,9 +15,8 @@ HEALTH_OR_EDUCATION = "saúde|ensino"
 
 def dashboard_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline totals of every reporting year, also as display text in millions."""
-    municipalities, fact, staged = tables(spark, data_dir, MUNICIPALITIES, EXPENSE_FACT, REVENUE_STAGING)
-    summary = dashboard.year_summary(year_spine(municipalities, REPORTING_YEARS), fact, staged)
-    return dashboard.with_display_texts(summary)
+    inputs = tables(spark, data_dir, MUNICIPALITIES, EXPENSE_FACT, REVENUE_STAGING)
+    return dashboard.with_display_texts(dashboard.year_summary(*inputs, REPORTING_YEARS))
 
 
 def format_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.model import EXPENSE_FACT, FACTS, MUNICIPALITIES, REPORT_YEAR, REPORTING_YEARS, REVENUE_FACT
 from erario.operators import kpis
+from erario.operators.cleaning import filter_years
 from erario.plans import end_to_end
 from erario.plans import kpis as kpi_plans
 from erario.plans.reports import save_years
@@ -16,7 +17,7 @@ _TOTALS = {EXPENSE_FACT: kpis.expense_totals, REVENUE_FACT: kpis.revenue_totals}
 
 def _reporting_years(spark: SparkSession, data_dir: str, *facts: str) -> DataFrame:
     municipalities, *rows = tables(spark, data_dir, MUNICIPALITIES, *facts)
-    totals = (_TOTALS[name](fact) for name, fact in zip(facts, rows))
+    totals = (_TOTALS[name](filter_years(fact, REPORTING_YEARS)) for name, fact in zip(facts, rows))
     return kpis.on_spine(kpis.year_spine(municipalities, REPORTING_YEARS), *totals)
 
 

@@ -1,11 +1,12 @@
 """Expected rows of the queries that pick current files or compare downloads."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import groupby, product
 
 from tests.brute_force import reports
 from tests.brute_force.export import STAGES, by_path, cell, exports, sound_expenses
-from tests.brute_force.values import YEARS, ZERO, add_money, gap, report_year
+from tests.brute_force.values import YEARS, ZERO, add_money, gap, number, report_year, trim
 from tests.support import records
 
 
@@ -146,3 +147,15 @@ def header_drift(folder):
             yield file.id, before.id, file.place, file.stage, sorted(
                 {*new} - {*old}
             ), sorted({*old} - {*new}), reordered
+
+
+def build_revenue_model(folder):
+    headers = "ano codigo especificacao subitem previsao arrecadacao para_mais para_menos".split()
+    paths = {f"receitas/anexo10_prev_arrec_{year}.csv" for year in YEARS}
+    for file in exports(folder):
+        if file.side != "RAW" or file.path not in paths or file.sep != "," or not set(headers) <= set(file.headers):
+            continue
+        rows = [[row[file.headers.index(name)] for name in headers] for row in file.rows]
+        if all(re.fullmatch("[0-9]{4}", trim(year)) and trim(code) for year, code, *_ in rows):
+            for year, code, label, subitem, *amounts in rows:
+                yield file.place, int(trim(year)), code.rjust(2, "0"), label, subitem, *map(number, map(trim, amounts))

@@ -148,7 +148,13 @@ def test_fewer_distinct_profiles_give_fewer_groups(spark):
     assert rows_of(clustering.cluster_spending_profiles(payments(spark, *ignored))) == []
 
 
-def test_a_centre_that_loses_all_its_profiles_is_replaced(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_starting_centres", lambda *_: [[0.5, 0.5], [9.0, 9.0], [8.0, 8.0]])
+def test_no_group_stays_empty_while_there_are_enough_distinct_profiles(spark):
     rows = [(place, 2024, name, amount) for place in range(1, 7) for name, amount in [("a", place), ("b", 3)]]
     assert {row[3] for row in rows_of(clustering.cluster_spending_profiles(payments(spark, *rows), 3))} == {0, 1, 2}
+
+
+def test_any_number_of_labels_can_be_clustered(spark):
+    own = [(place, 2024, f"{place}/{label}", 1) for place in range(1000) for label in range(20)]
+    shared = [(place, 2024, "ab"[place % 2], 100) for place in range(1000)]
+    result = rows_of(clustering.cluster_spending_profiles(payments(spark, *own, *shared), 2))
+    assert len(result) == 1000 and {(row[0] + row[3]) % 2 for row in result} in ({0}, {1})

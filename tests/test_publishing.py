@@ -12,8 +12,10 @@ from erario.cli import main
 from erario.operators import dashboard, kpis, quality
 from erario.plans import end_to_end
 from erario.plans import kpis as kpi_plans
+from erario.plans.facts import backfill_years
+from erario.plans.loading import load_routed_staging
 from tests import example
-from tests.support import frame, rows_of
+from tests.support import frame, landed, rows_of
 
 
 def lines(folder: Path) -> list[list[str]]:
@@ -153,6 +155,28 @@ def test_stored_files_are_compared_with_fresh_downloads(spark, warehouse, tmp_pa
     ]
     assert lines(tmp_path / "SUMMARY") == [["1", "2024", "1", "0", "0", "1.00"]]
 
+    main(["compare", "--tables", warehouse.root, "--years", "2024", "--output", str(tmp_path)])
+    assert lines(tmp_path / "R_receita_reconcile") == []
+
+
+def test_function_agency_and_unit_reach_the_indicators_by_both_routes(spark, warehouse, stored, tmp_path):
+    paid = "Exercício;Entidade;Função;Órgão;Unidade;Pago - Orçamento\n2024;Alfa;Saúde;Secretaria;Posto;5,00\n"
+    files, municipalities = landed(spark, {"pagas/2024.csv": paid}), frame(spark, "municipio_id long", (1,))
+    whole_flow = Warehouse(spark, str(tmp_path))
+    end_to_end.raw_files_to_kpis(files, municipalities, whole_flow, [2024])
+    load_routed_staging(files, warehouse)
+    backfill_years(warehouse, warehouse, [2024])
+    for route in (whole_flow, warehouse):
+        labels = route.read("fato_despesa").select("entidade", "funcao", "orgao", "unidade")
+        assert rows_of(labels) == [("Alfa", "Saúde", "Secretaria", "Posto")]
+    by_function = tmp_path / "kpis" / f"{kpi_plans.BY_FUNCTION}.csv"
+    assert lines(by_function) == [["1", "2024", "Saúde", "0.00", "0.00", "5.00", "1.0", "1"]]
+    assert len({path.stem for path in (tmp_path / "kpis").iterdir()}) == 9
+
+    unlabelled = warehouse.read("fato_despesa").drop("funcao")
+    kpi_plans.export_kpis(unlabelled, stored.read("fato_receita"), municipalities, str(tmp_path / "kpis"), [2024])
+    assert lines(by_function) == []
+
 
 def test_facts_from_elsewhere_may_name_their_columns_differently(spark, stored):
     revenue = stored.read("fato_receita").withColumnsRenamed(
