@@ -14,6 +14,11 @@ from erario.functions.years import parse_years
 from erario.operators.combine import union_all
 from erario.operators.facts import COMMITTED_BASES
 from erario.plans import end_to_end, facts, kpis, landing, loading, quality, reconcile, revenue
+from erario.plans.cleaning import clean_staging
+from erario.plans.fresh_downloads import apply_fresh_downloads
+from erario.plans.inventory import inventory_raw_tree
+from erario.plans.recovery import recover_revenue_years
+from erario.plans.releases import CHANGES, Releases
 from erario.queries import all_queries
 from erario.session import build_session
 from erario.sources.csv_files import SEPARATORS
@@ -62,6 +67,7 @@ OPTIONS = {
     "--stages": {"nargs": "+", "choices": model.STAGES, "default": model.STAGES},
     "--include-revenue": {"action": "store_true", "help": "also compare revenue, using the table report_pages"},
     "--deductions": {"choices": ["add", "subtract"], "default": "add"},
+    "--releases": {"nargs": 2, "type": int, "metavar": ("OLD", "NEW"), "help": "numbers of two releases"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
     "stream": {"choices": [*FILE_STREAMS, "execution-totals"]},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
@@ -129,6 +135,12 @@ def land(run: Run) -> None:
     landing.land_downloads(run.files, run.target)
 
 
+@job(*FILES)
+def inventory(run: Run) -> None:
+    """List every file, report the empty ones, and total files and bytes by folder."""
+    inventory_raw_tree(run.files, run.target)
+
+
 @job(*FILES, "--inputs", "--exclude")
 def manifest(run: Run) -> None:
     """List the files that load-unified would read, in the table `manifest`."""
@@ -160,6 +172,18 @@ def load_verbatim(run: Run) -> None:
     loading.evolve_staging_schema(run.files, run.target)
 
 
+@job(*FILES)
+def apply_downloads(run: Run) -> None:
+    """Stage the stored expense exports, with a sound download in place of each one that it changes."""
+    apply_fresh_downloads(run.files, run.target)
+
+
+@job()
+def clean(run: Run) -> None:
+    """Turn text staging into typed tables, and set totals, reloads and unreadable rows aside."""
+    clean_staging(run.source.read_all(*model.STAGING_TABLES), run.target)
+
+
 @job(*FILES)
 def decode_reports(run: Run) -> None:
     """Write the page texts of all PDFs to the table report_pages. Needs the package pypdf."""
@@ -195,6 +219,13 @@ def refresh(run: Run) -> None:
     facts.refresh_changed_years(run.source, run.target, run.args.since, run.args.committed_basis)
 
 
+@job(*FILES, required=["--years"])
+def recover_revenue(run: Run) -> None:
+    """Fill the years that the revenue fact in the output folder lacks from reports that add up."""
+    pages = run.source.read(model.REPORT_PAGES)
+    recover_revenue_years(pages, run.files, run.municipalities(run.files), run.target, run.args.years)
+
+
 @job("--years", "--difference-threshold", "--change-threshold")
 def check(run: Run) -> None:
     """Save the findings of the quality rules; exit with 1 if a blocking rule has any."""
@@ -226,6 +257,18 @@ def export_kpis(run: Run) -> None:
     kpis.export_kpis(*run.facts, run.municipalities(*run.facts), run.args.output, run.args.years, run.args.deductions)
 
 
+@job()
+def release(run: Run) -> None:
+    """Publish spending by entity and revenue by code as the next numbered release, with what changed."""
+    Releases(run.spark, run.args.output).publish(*run.facts)
+
+
+@job(required=["--releases"])
+def compare_releases(run: Run) -> None:
+    """Save the figures that differ between two of the releases in --tables as the table `mudancas`."""
+    run.target.write(CHANGES, Releases(run.spark, run.source.root).compare(*run.args.releases))
+
+
 @job(*FILES, required=["--years"])
 def run_all(run: Run) -> None:
     """Go from raw files to published indicators; exit with 1 if a blocking rule has findings."""

@@ -35,8 +35,8 @@ def cluster_spending_profiles(expenses: DataFrame, groups: int = 4, tolerance: f
     profile = F.bit_xor(F.xxhash64("funcao", "share")).alias("profile")
     years = checkpoint(shares.groupBy(*REPORT_YEAR, "pago").agg(profile))
     examples = years.groupBy("profile").agg(F.count("*").alias("weight"), F.min(F.struct(*REPORT_YEAR)).alias("one"))
-    parts = checkpoint(shares.join(examples.select("profile", "one.*"), REPORT_YEAR).select("profile", "funcao", "share"))
-    grouped = _settled(parts, examples.drop("one"), groups, tolerance)
+    parts = shares.join(examples.select("profile", "one.*"), REPORT_YEAR).select("profile", "funcao", "share")
+    grouped = _settled(checkpoint(parts), examples.drop("one"), groups, tolerance)
     return look_up(years, grouped, ["profile"]).drop("profile")
 
 
@@ -68,10 +68,8 @@ def _distances(parts: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     tests = [f"member[{attempt}] = {group}" for attempt, group in product(range(ATTEMPTS), range(groups))]
     sizes = members.selectExpr(*(f"sum(if({test}, weight, 0))" for test in tests)).first()
     labelled = parts.join(members, "profile")
-    means = (
-        f"(sum(if({test}, CAST(share AS decimal(20)) * weight, 0)) + {size // 2}) div {size}" if size else "bigint(NULL)"
-        for test, size in zip(tests, sizes)
-    )
+    sums = (f"sum(if({test}, share * weight, 0))" for test in tests)
+    means = (f"({summed} + {size // 2}) div {size}" if size else "bigint(NULL)" for summed, size in zip(sums, sizes))
     centres = checkpoint(labelled.groupBy("funcao").agg(F.expr(f"array({', '.join(means)}) AS centre")))
     lengths = centres.selectExpr(*(f"coalesce(sum(centre[{n}] * centre[{n}]), 0)" for n in range(len(tests)))).first()
     squares = [f"sum(share * (share - 2 * centre[{n}])) + {length}" for n, length in enumerate(lengths)]

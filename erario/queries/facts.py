@@ -1,7 +1,6 @@
 """Building, maintaining and reading the two facts."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from erario.functions.money import total_or_zero, totals_or_zero
 from erario.model import (
     EXPENSE_FACT,
     EXPENSE_MEASURES,
-    FACTS,
     FISCAL_YEAR,
     REVENUE_FACT,
     REVENUE_MEASURES,
@@ -20,7 +18,6 @@ from erario.operators import facts
 from erario.operators.combine import union_all
 from erario.plans import facts as fact_plans
 from erario.queries.inputs import expense_staging, expenses, table
-from erario.session import run_together
 from erario.sources.catalog import read_table
 from erario.warehouse import Warehouse
 
@@ -44,7 +41,7 @@ def revenue_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the restated years in a copy of both facts; the size and totals of every year afterwards."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    run_together(spark, (partial(fact_plans.import_fact, source.read(name), target, name) for name in FACTS))
+    fact_plans.import_facts(source, target)
     fact_plans.backfill_years(source, target, RESTATED_YEARS)
 
     def summary(name: str, measures: tuple[str, ...]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.model import LANDED_FILES
+from erario.model import LANDED_FILES, RAW
 from erario.operators import downloads, exports
-from erario.plans import loading
+from erario.plans import fresh_downloads, inventory, loading
 from erario.plans import landing as landing_plan
 from erario.queries.inputs import files_to_parse, table
 from erario.sinks.staging import header_names
@@ -38,6 +38,11 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_manifest(table(spark, data_dir, LANDED_FILES), MANIFEST_INPUTS)
 
 
+def inventory_raw_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the list of all files; how many there are below each folder, of which kinds and how large."""
+    return inventory.inventory_raw_tree(table(spark, data_dir, LANDED_FILES), Warehouse.scratch(spark))
+
+
 def route_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table and kind of export that each stored CSV file's path leads to."""
     stored = landing.select_files(table(spark, data_dir, LANDED_FILES))
@@ -102,3 +107,10 @@ def load_routed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_staging_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored expense exports under their own headers; the columns that result and how full they are."""
     return loading.evolve_staging_schema(files_to_parse(spark, data_dir), Warehouse.scratch(spark))
+
+
+def apply_fresh_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the stored expense exports, then apply the downloads; what became of each path."""
+    files, target = files_to_parse(spark, data_dir), Warehouse.scratch(spark)
+    fresh_downloads.apply_fresh_downloads(files.where(F.col("side") == RAW), target)
+    return fresh_downloads.apply_fresh_downloads(files, target)

@@ -7,7 +7,10 @@ from erario.operators import kpis
 from erario.operators.cleaning import filter_years
 from erario.plans import end_to_end
 from erario.plans import kpis as kpi_plans
+from erario.plans.facts import backfill_years, import_facts
+from erario.plans.releases import CHANGES, Releases
 from erario.plans.reports import save_years
+from erario.queries.facts import RESTATED_YEARS
 from erario.queries.inputs import expenses, files_to_parse, table, tables
 from erario.sinks.reports import JSON
 from erario.warehouse import Warehouse
@@ -92,6 +95,16 @@ def export_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_plans.control_totals(kpi_plans.export_kpis(*inputs, Warehouse.scratch(spark).root, REPORTING_YEARS))
 
 
+def publish_kpi_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the indicators of the facts before and after the restated years are rebuilt; the figures that changed."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    releases = Releases(spark, f"{target.root}/releases")
+    releases.publish(*source.read_all(*FACTS).values())
+    import_facts(source, target)
+    backfill_years(source, target, RESTATED_YEARS)
+    return releases.tables(releases.publish(*target.read_all(*FACTS).values())).read(CHANGES)
+
+
 def raw_files_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow from the stored files; the yearly results that it publishes."""
     files, municipalities = files_to_parse(spark, data_dir), table(spark, data_dir, MUNICIPALITIES)

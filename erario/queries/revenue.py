@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.model import REPORTING_YEARS, REVENUE_AMOUNTS, REVENUE_FACT, REVENUE_LABELS, REVENUE_STAGING
+from erario.model import (
+    LANDED_FILES,
+    MUNICIPALITIES,
+    REPORTING_YEARS,
+    REVENUE_AMOUNTS,
+    REVENUE_FACT,
+    REVENUE_LABELS,
+    REVENUE_STAGING,
+)
 from erario.operators import revenue
 from erario.operators.staged import revenue_details
+from erario.plans import recovery
 from erario.plans import revenue as revenue_plans
-from erario.queries.inputs import files_to_parse, table
+from erario.plans.facts import import_fact
+from erario.queries.inputs import files_to_parse, pages_to_parse, table, tables
 from erario.sinks import reports
 from erario.sources.published import read_kpis
 from erario.warehouse import Warehouse
@@ -17,6 +27,14 @@ def build_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_plans.build_revenue_model(files_to_parse(spark, data_dir), Warehouse.scratch(spark), REPORTING_YEARS)
 
 
+def recover_revenue_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete a copy of the revenue fact from reports that add up; each missing year and what became of it."""
+    fact, files, municipalities = tables(spark, data_dir, REVENUE_FACT, LANDED_FILES, MUNICIPALITIES)
+    pages, target = pages_to_parse(spark, data_dir), Warehouse.scratch(spark)
+    import_fact(fact, target, REVENUE_FACT)
+    return recovery.recover_revenue_years(pages, files, municipalities, target, REPORTING_YEARS)
+
+
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast, collected and variances per category."""
     return revenue.revenue_by_category(table(spark, data_dir, REVENUE_STAGING))

@@ -1,21 +1,10 @@
-WITH expenses AS (
-    SELECT * FROM fato_despesa WHERE exercicio NOT BETWEEN 2022 AND 2025
-    UNION ALL
-    SELECT municipio_id, exercicio, entidade, funcao, orgao, unidade, sum(empenhado), sum(liquidado), sum(pago)
-    FROM expense_rows WHERE exercicio BETWEEN 2022 AND 2025 GROUP BY ALL
-), revenue AS (
-    SELECT * FROM fato_receita WHERE exercicio NOT BETWEEN 2022 AND 2025
-    UNION ALL
-    SELECT municipio_id, exercicio, codigo, especificacao, subitem, sum(previsao), sum(arrecadacao)
-    FROM revenue_rows WHERE exercicio BETWEEN 2022 AND 2025 GROUP BY ALL
-)
 SELECT 'fato_despesa' AS tabela, municipio_id, exercicio, count(*) AS linhas,
        coalesce(sum(valor_empenhado), 0)::DECIMAL(28, 2) AS empenhado,
        coalesce(sum(valor_liquidado), 0)::DECIMAL(28, 2) AS liquidado,
        coalesce(sum(valor_pago), 0)::DECIMAL(28, 2) AS pago
-FROM expenses GROUP BY ALL
+FROM restated_expenses GROUP BY ALL
 UNION ALL BY NAME
 SELECT 'fato_receita' AS tabela, municipio_id, exercicio, count(*) AS linhas,
        coalesce(sum(previsao), 0)::DECIMAL(28, 2) AS previsao,
        coalesce(sum(arrecadacao), 0)::DECIMAL(28, 2) AS arrecadacao
-FROM revenue GROUP BY ALL
+FROM restated_revenue GROUP BY ALL

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.model import EXPENSE_STAGING, PAID
 from erario.operators import facts, profiling, quality
 from erario.operators.staged import amount_columns
+from erario.plans import cleaning
 from erario.queries.inputs import all_staging, expense_staging, table
+from erario.warehouse import Warehouse
 
 
 def parse_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,8 @@ def staging_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blanks, lengths and approximate distinct counts of every text column."""
     return profiling.approx_staging_profile(all_staging(spark, data_dir))
+
+
+def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write typed tables and a quarantine; the rows and money that were accepted or set aside, and why."""
+    return cleaning.clean_staging(all_staging(spark, data_dir), Warehouse.scratch(spark))

@@ -79,7 +79,8 @@ class KeyedTable:
             types = dict(stored.dtypes)
             if not types.keys() >= set(rows.columns):
                 self.warehouse.allow_new_columns(self.name)
-            casts = {name: F.col(quoted(name)).cast(types[name]) for name, kind in rows.dtypes if types.get(name, kind) != kind}
+            retyped = (name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type)
+            casts = {name: F.col(quoted(name)).cast(types[name]) for name in retyped}
             new = self._laid_out(rows.withColumns(casts), stored)
             self._store(union_all([kept, new]), rewritten, appending=touched != rewritten)
 

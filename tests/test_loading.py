@@ -112,7 +112,8 @@ def test_a_stray_file_with_hundreds_of_columns_does_not_keep_later_ones_out(spar
     loading.evolve_staging_schema(landed(spark, {"pagas/stray.csv": f"{';'.join(wide)}\n1"}), warehouse)
     report = loading.evolve_staging_schema(landed(spark, FIRST, first_id=2), warehouse)
     stored = warehouse.read("stg_original_pagas").drop(*staging.LINEAGE, "carga")
-    assert set(stored.columns) == {row[1] for row in rows_of(report)} == {*wide, "exercicio", "entidade", "pago_orçamento"}
+    assert set(stored.columns) == {*wide, "exercicio", "entidade", "pago_orçamento"}
+    assert set(stored.columns) == {row[1] for row in rows_of(report)}
 
 
 def test_a_tree_is_loaded_whole_and_a_file_again_only_if_its_content_changed(spark, warehouse, tmp_path):
