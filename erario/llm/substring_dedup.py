@@ -5,8 +5,8 @@ language models better", 2022). An array with an entry per byte would be many ti
 in two ways that leave the result exact:
 
 1. Winnowing rules out the windows whose least fingerprint occurs nowhere else. The rest form `stretches`.
-2. Stretches are cut into phrases wherever four bytes have a certain hash. With those bytes as overlap, no phrase is
-   the beginning of another, so sequences of phrases sort as their bytes do (Boucher et al., "Prefix-free parsing for
+2. Stretches are cut into phrases wherever the next few bytes say so. With those bytes as overlap, no phrase is the
+   beginning of another, so sequences of phrases sort as their bytes do (Boucher et al., "Prefix-free parsing for
    building big BWTs", 2019). The difference-cover algorithm sorts the suffixes that start at a cut.
 
 Tasks then take blocks of the array, compare adjacent prefixes, and derive the order of the suffixes between two cuts
@@ -14,17 +14,33 @@ by sorting on one preceding byte after the other. The few windows that a block c
 lie in the next block or they start too far before a cut, are compared by digest.
 """
 
+import math
+from collections import defaultdict
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from erario.llm.arrays import as_binaries, as_lists, flat_bytes, flat_values, mix, offsets_of, ranges, slices
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from erario.llm.arrays import (
+    SLICE_BYTES,
+    as_binaries,
+    as_lists,
+    flat_bytes,
+    flat_values,
+    mix,
+    offsets_of,
+    ranges,
+    slices,
+)
 from erario.llm.documents import document_id, whole_text
 from erario.llm.suffix_array import suffix_ranks
-from erario.operators.combine import look_up, with_group_values
-from erario.session import stored
+from erario.operators.combine import look_up, union_all, with_group_values
+from erario.session import self_contained, stored
 from erario.workers import Batches, map_batches
 
 MIN_BYTES = 200
@@ -32,8 +48,10 @@ PHRASE_BYTES = 32
 BLOCK_SUFFIXES = 16_384
 
 _TRIGGER_BYTES = 4
+_DEPTH = 27
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<start: int, end: int>>"
+_STRETCH_SCHEMA = f"key binary, offset int, bytes binary, cuts array<int>, unreached array<int>, repeats {_SPANS}"
 
 
 def remove_repeated_substrings(
@@ -53,11 +71,16 @@ def remove_repeated_substrings(
     parsed = _parse(_stretches(long_enough, prints), min_bytes, phrase_bytes)
     stretches = stored(parsed.withColumn("string", F.monotonically_increasing_id()))
 
-    compared = stored(_compare_neighbours(stretches, min_bytes, block_suffixes))
+    compared = _compare_neighbours(stretches, min_bytes, block_suffixes)
     far_from_cuts = stretches.select("string", F.explode("unreached").alias("start"))
     unsettled = compared.where("NOT repeated").select("string", "start").union(far_from_cuts)
-    found = compared.where("repeated").drop("repeated").union(_compare_digests(unsettled, stretches, min_bytes))
-    in_texts = found.join(stretches, "string").selectExpr("key", "offset + start AS start", "offset + end AS end")
+    found = [
+        compared.where("repeated").drop("repeated"),
+        _compare_digests(unsettled, stretches, min_bytes),
+        stretches.select("string", F.inline("repeats")),
+    ]
+    located = union_all(found).join(stretches, "string")
+    in_texts = located.selectExpr("key", "offset + start AS start", "offset + end AS end")
     copies = prints.groupBy("key", "size").count().where("count > 1").selectExpr("key", "0 AS start", "size AS end")
     return _cut_out(look_up(rows, _spans_by_text(in_texts.union(copies)), ["key"]))
 
@@ -83,9 +106,14 @@ def _fingerprints(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    powers, inverses = (np.cumprod(np.full(len(data), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
-    sums = np.cumulative_sum(data * inverses, include_initial=True)
-    return mix((sums[width:] - sums[:-width]) * powers[width - 1 :])
+    powers, inverses = _powers(max(len(data), 2 * SLICE_BYTES))
+    sums = np.cumulative_sum(data * inverses[: len(data)], include_initial=True)
+    return (sums[width:] - sums[:-width]) * powers[width - 1 : len(data)]
+
+
+@lru_cache(maxsize=1)
+def _powers(count: int) -> list[np.ndarray]:
+    return [np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))]
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -107,8 +135,8 @@ def _stretches(rows: DataFrame, prints: DataFrame) -> DataFrame:
 
 
 def _spans_by_text(spans: DataFrame) -> DataFrame:
-    """Each text's distinct spans in order, every one packed into a number: the start above the end."""
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    """Each text's distinct spans in order, every one packed into a number: the start above the length."""
+    packed = F.expr("shiftleft(bigint(start), 32) + end - start")
     return spans.groupBy("key").agg(F.sort_array(F.collect_set(packed)).alias("spans"))
 
 
@@ -116,47 +144,66 @@ def _merged_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     """The row, start and end of the maximal runs of bytes that each row's packed spans cover."""
     packed, offsets = flat_values(batch["spans"])
     owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
-    starts, reach = owners << 32 | packed >> 32, np.maximum.accumulate(owners << 32 | packed & 0xFFFFFFFF)
+    starts = owners << 32 | packed >> 32
+    reach = np.maximum.accumulate(starts + (packed & 0xFFFFFFFF))
     firsts = np.flatnonzero(starts > np.append(-1, reach)[:-1])
     return owners[firsts], packed[firsts] >> 32, reach[np.append(firsts, len(reach))[1:] - 1] & 0xFFFFFFFF
 
 
+def _overlap(min_bytes: int) -> int:
+    """How many bytes decide on a cut: its trigger, and enough after it to keep `_DEPTH` phrases a window long."""
+    return _TRIGGER_BYTES + math.ceil(min_bytes / _DEPTH) - 1
+
+
 def _max_lead(min_bytes: int) -> int:
     """How far before a cut a window may start, and still reach far enough beyond it to have few neighbours alike."""
-    return min_bytes - max(min_bytes // 8, _TRIGGER_BYTES)
+    return min_bytes - 2 * _overlap(min_bytes)
 
 
 def _parse(texts: DataFrame, min_bytes: int, phrase_bytes: int) -> DataFrame:
-    """One row per stretch: its `cuts`, the windows that no cut follows closely, and the most cuts in a window."""
-
-    def parse_one(stretch: bytes) -> dict:
-        grams = np.ndarray(len(stretch) - _TRIGGER_BYTES + 1, "<u4", stretch, strides=(1,))
-        cuts = np.flatnonzero(mix(grams.astype(np.uint64)) <= np.uint64((2**64 - 1) // phrase_bytes))
-        firsts = np.append(0, cuts + 1)
-        ends = np.minimum(np.append(cuts - _max_lead(min_bytes), len(stretch)), len(stretch) - min_bytes + 1)
-        depth = (np.searchsorted(cuts, cuts + min_bytes) - np.arange(len(cuts))).max(initial=0)
-        unreached = ranges(firsts, np.maximum(ends - firsts, 0))
-        return {"bytes": stretch, "cuts": cuts.tolist(), "unreached": unreached.tolist(), "depth": depth}
+    schema = to_arrow_schema(StructType.fromDDL(_STRETCH_SCHEMA))
 
     def parse(batches: Batches) -> Batches:
-        numbers = pa.list_(pa.int32())
-        fields = {"key": pa.binary(), "offset": pa.int32(), "bytes": pa.binary(), "cuts": numbers, "unreached": numbers}
         for batch in slices(batches, "text"):
             keys, data = batch["key"].to_pylist(), batch["text"].to_pylist()
-            found = zip(*_merged_spans(batch))
-            rows = [{"key": keys[row], "offset": start} | parse_one(data[row][start:end]) for row, start, end in found]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(fields | {"depth": pa.int32()}))
+            rows = [
+                {"key": keys[row], "offset": start} | _parse_stretch(data[row][start:end], min_bytes, phrase_bytes)
+                for row, start, end in zip(*_merged_spans(batch))
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = "key binary, offset int, bytes binary, cuts array<int>, unreached array<int>, depth int"
-    return map_batches(texts, parse, schema)
+    return map_batches(texts, parse, _STRETCH_SCHEMA)
 
 
+def _parse_stretch(stretch: bytes, min_bytes: int, phrase_bytes: int) -> dict:
+    """The `cuts`, and of the windows that no cut follows closely the distinct ones and those that `repeat` here.
+
+    Text that says a few bytes over and over may have no cut at all, but then it has few distinct windows too.
+    """
+    overlap = _overlap(min_bytes)
+    grams = np.ndarray(len(stretch) - _TRIGGER_BYTES + 1, "<u4", stretch, strides=(1,))
+    triggers = np.flatnonzero(mix(grams.astype(np.uint64)) <= np.uint64((2**64 - 1) // phrase_bytes))
+    cuts = triggers[np.diff(triggers, append=len(grams)) > overlap - _TRIGGER_BYTES]
+
+    firsts = np.append(0, cuts + 1)
+    ends = np.minimum(np.append(cuts - _max_lead(min_bytes), len(stretch)), len(stretch) - min_bytes + 1)
+    places, repeats = defaultdict(list), []
+    for start in ranges(firsts, np.maximum(ends - firsts, 0)).tolist():
+        places[stretch[start : start + min_bytes]].append(start)
+    if repeated := [starts for starts in places.values() if len(starts) > 1]:
+        starts = np.sort(np.concatenate(repeated))
+        runs = np.split(starts, np.flatnonzero(np.diff(starts) > min_bytes) + 1)
+        repeats = [(run[0], run[-1] + min_bytes) for run in runs]
+    return {"bytes": stretch, "cuts": cuts.tolist(), "unreached": [at[0] for at in places.values()], "repeats": repeats}
+
+
+@self_contained
 def _compare_neighbours(stretches: DataFrame, min_bytes: int, block_suffixes: int) -> DataFrame:
     """Spans of stretches that are `repeated`, and single windows that remain to be compared with other blocks'."""
     at_cuts = stretches.select("string", "bytes", "cuts", F.posexplode("cuts").alias("place", "cut"))
-    end = f"coalesce(get(cuts, place + 1) + {_TRIGGER_BYTES}, length(bytes))"
+    end = f"coalesce(get(cuts, place + 1) + {_overlap(min_bytes)}, length(bytes))"
     phrases = at_cuts.selectExpr("string", "place", f"substr(bytes, cut + 1, {end} - cut) AS symbol")
-    ranks = suffix_ranks(phrases, depth=stretches.agg(F.max("depth")).first()[0] or 1)
+    ranks = suffix_ranks(phrases, _DEPTH)
     in_order = ranks.groupBy("string").agg(F.expr("sort_array(collect_list(struct(place, rank))).rank AS ranks"))
 
     def contexts(batches: Batches) -> Batches:

@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.session import stored
+from erario.session import self_contained, stored
 from erario.workers import Batches, map_batches
 
 _SUFFIX = ["string", "place"]
 _SIDES = range(4)
 
 
+@self_contained
 def suffix_ranks(symbols: DataFrame, depth: int) -> DataFrame:
     """A `rank` for every row of `string`, `place` (0, 1, ...) and `symbol`, which may be of any type that sorts.
 
@@ -53,10 +54,10 @@ def _rank_parts(symbols: DataFrame, depth: int, stride: int) -> DataFrame:
 
 def _merge(ranked: DataFrame) -> DataFrame:
     """Sort the unsampled suffixes once with each sampled third, and have every suffix count those it has not met."""
-    with_ones = ranked.where("residue != 2").selectExpr(*_SUFFIX, "1 AS sort", "a", "0 AS b", "after_one AS c", "residue")
-    with_twos = ranked.where("residue != 1").selectExpr(*_SUFFIX, "2 AS sort", "a", "b", "after_two AS c", "residue")
+    first = ranked.where("residue != 2").selectExpr(*_SUFFIX, "1 AS sort", "a", "0 AS b", "after_one AS c", "residue")
+    second = ranked.where("residue != 1").selectExpr(*_SUFFIX, "2 AS sort", "a", "b", "after_two AS c", "residue")
     # Sides 0 and 1 meet in the first sort, sides 2 and 3 in the second. The unsampled ones, 0 and 3, are the same.
-    both = with_ones.union(with_twos).withColumn("side", F.expr("if(sort = 2 AND residue = 0, 3, residue)"))
+    both = first.union(second).withColumn("side", F.expr("if(sort = 2 AND residue = 0, 3, residue)"))
     counting = both.withColumn("counts", F.expr("array(1 | 2, 1, 8, 4)[side]"))
     within_sample = ranked.where("residue != 0").select(*_SUFFIX, "part")
     return _count_before(counting, ["sort", "a", "b", "c"]).union(within_sample)
@@ -86,7 +87,8 @@ def _count_before(rows: DataFrame, key: list[str]) -> DataFrame:
             is_side = batch["side"].to_numpy() == sides
             before = seen + np.cumsum(is_side, axis=1) - is_side
             seen += is_side.sum(axis=1, keepdims=True)
-            yield batch.append_column("within", pa.array((before * (batch["counts"].to_numpy() >> sides & 1)).sum(axis=0)))
+            is_counted = batch["counts"].to_numpy() >> sides & 1
+            yield batch.append_column("within", pa.array((before * is_counted).sum(axis=0)))
 
     ordered = rows.orderBy(*key, *_SUFFIX).select(*_SUFFIX, "side", "counts", F.spark_partition_id().alias("slice"))
     counted = stored(map_batches(ordered, count, f"{ordered.schema.toDDL()}, within long"))
