@@ -142,7 +142,8 @@ class _Tree:
         del self.path[self.shared_turns(turns) :]
         for turn in turns[len(self.path) :]:
             parent = self.path[-1] if self.path else None
-            position, attends = (parent.position + len(parent.turn.ids), parent.seen_by_children()) if parent else (0, [])
+            position = parent.position + len(parent.turn.ids) if parent else 0
+            attends = parent.seen_by_children() if parent else []
             self.path.append(_Node(turn, len(self.nodes), parent, self.size, position, attends))
             self.nodes.append(self.path[-1])
         for node in self.path:

@@ -194,7 +194,11 @@ def _pairs_across_groups(prefixes: DataFrame, roots: DataFrame, share: Fraction)
         "rank", "entry", "root", "pmod(entry.set, height) AS y", "explode(sequence(0, width - 1)) AS x"
     )
     anyone = rows.selectExpr(
-        "rank", "entry AS other", "root AS its_root", "pmod(entry.set, width) AS x", "explode(sequence(0, height - 1)) y"
+        "rank",
+        "entry AS other",
+        "root AS its_root",
+        "pmod(entry.set, width) AS x",
+        "explode(sequence(0, height - 1)) AS y",
     )
     return _candidates(outside.hint("merge").join(anyone, ["rank", "x", "y"]).where("root != its_root"), share)
 

@@ -34,8 +34,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
 
     extended = shared.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("around") - min_run)))
     run = f"slice(around, skip + 1, {min_run})"
-    runs = extended.selectExpr("print", f"xxhash64({run}.hash) AS run", f"struct(identity, {run}.number AS lines) AS at")
-    matched = with_group_values(stored(runs), ["print", "run"], having="places > 1", places=F.count("*"), first=F.min("at"))
+    place = f"struct(identity, {run}.number AS lines) AS at"
+    runs = stored(extended.selectExpr("print", f"xxhash64({run}.hash) AS run", place))
+    matched = with_group_values(runs, ["print", "run"], having="places > 1", places=F.count("*"), first=F.min("at"))
     later = matched.where("at > first").selectExpr("at.identity", "explode(at.lines) AS line")
     removals = later.groupBy("identity").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 

@@ -3,7 +3,7 @@
 Fixed patterns give the base spans: e-mail addresses, IPv4 addresses, card numbers and international phone numbers. A
 semi-Markov CRF then labels every passage that holds a clue, and adds what the patterns cannot see: spelled-out
 addresses, national phone numbers, account numbers, birth dates, street addresses and announced names. Base spans always
-stay. Texts are searched where they are read; nothing is shuffled, and only the model's fixed-size weights are broadcast.
+stay. Texts are searched where they are read: nothing is shuffled, and only the fixed-size weights are broadcast.
 """
 
 import re
@@ -49,7 +49,7 @@ def train_pii_model(labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES)
     examples = []
     for text, spans in rows.orderBy(F.xxhash64("text")).limit(max_examples).toLocalIterator():
         for start, end, _ in _parts(text):
-            inside = [Span(kind, low - start, high - start) for kind, low, high in spans if start <= low and high <= end]
+            inside = [Span(kind, low - start, high - start) for kind, low, high in spans if start <= low < high <= end]
             examples.append((text[start:end], inside))
         if len(examples) >= max_examples:
             break

@@ -50,6 +50,7 @@ LOOK_ALIKES = (
     "<@{w}|{w} @ ##|{w} at {w}|dot {w}|the dot|{w} dot com|name is {w}|Dr {w}|{w}#.{w}.com|{w}@#.#.#>",
 )
 
+_FILLER_WORD = "<{w}|{w}|{w}|{W}|<the|at|is|on|in>>"
 _JOINERS = (" ",) * 12 + (", ", ". ", ".\n", " | ", ": ", "### ", "*** ", " - ")
 
 
@@ -77,7 +78,7 @@ def _passage(random: Random) -> Example:
 
 
 def _filler(random: Random, words: int) -> str:
-    return "".join(_expand("<{w}|{w}|{w}|{W}|<the|at|is|on|in>>", random) + random.choice(_JOINERS) for _ in range(words))
+    return "".join(_expand(_FILLER_WORD, random) + random.choice(_JOINERS) for _ in range(words))
 
 
 def _expand(pattern: str, random: Random) -> str:

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from erario.llm.arrays import as_binaries, as_lists, flat_bytes, flat_code_points, flat_values, offsets_of, ranges, slices
+from erario.llm.arrays import (
+    as_binaries,
+    as_lists,
+    flat_bytes,
+    flat_code_points,
+    flat_values,
+    offsets_of,
+    ranges,
+    slices,
+)
 from erario.llm.documents import document_id, texts
 from erario.llm.tokens import TOKENIZER_SLICE_BYTES, WordMemory, broadcast_vocabulary
 from erario.workers import Batches, map_batches

@@ -58,9 +58,9 @@ def odd_documents() -> list[Document]:
 
 def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     """The rows with null for `lang`, `source` and `n_chars`, and every clashing column."""
-    nulls = {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
-    table = frame(spark, "doc_id long, text string", *rows)
-    return table.withColumns(nulls | {name: F.lit(name) for name in CLASHING_COLUMNS})
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    table = frame(spark, schema, *((*row, None, None, None) for row in rows))
+    return table.withColumns({name: F.lit(name) for name in CLASHING_COLUMNS})
 
 
 def sample_documents(folder: str) -> list[Document]:

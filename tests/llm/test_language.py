@@ -50,7 +50,7 @@ def test_a_prediction_depends_on_the_whole_text_and_on_no_other(model):
 def test_odd_rows_without_letters_are_undetermined(spark, model):
     found = rows_of(identify_languages(documents(spark, odd_documents()), model))
     assert len(found) == len(odd_documents())
-    assert [(doc_id, score) for doc_id, name, score in found if name == "und"] == [(None, 0), (900, 0), (901, 0), (902, 0)]
+    assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (None, 900, 901, 902)]
 
 
 def test_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):

@@ -82,7 +82,8 @@ def test_partitioning_changes_nothing_and_copies_do_not_crowd_a_pool(spark):
     pieces = spark.range(600).selectExpr("id", "id % 700 + 1 AS length", "0 AS loss_tokens")
     assert rows_of(pack_pieces(pieces, pool_size=100)) == rows_of(pack_pieces(pieces.repartition(3), pool_size=100))
     copies = pack_pieces(pieces.selectExpr("9 AS length", "loss_tokens"), pool_size=100)
-    assert max(count for _, count in rows_of(copies.selectExpr("sequence_id >> 32 AS pool").groupBy("pool").count())) < 200
+    pools = copies.selectExpr("sequence_id >> 32 AS pool").groupBy("pool").count()
+    assert max(count for _, count in rows_of(pools)) < 200
 
 
 def test_a_piece_cut_for_other_limits_is_refused():

@@ -29,7 +29,8 @@ def every_window(rows: list, size: int) -> list[tuple]:
 
 def test_suffixes_are_ranked_as_sorting_them_would(spark):
     random = Random(1)
-    strings = ["banana", "a", "a" * 25, "ab" * 13, "banana", *("".join(random.choices("ab", k=n)) for n in range(1, 27))]
+    strings = ["banana", "a", "a" * 25, "ab" * 13, "banana"]
+    strings += ["".join(random.choices("ab", k=size)) for size in range(1, 27)]
     symbols = [(number, place, symbol) for number, text in enumerate(strings) for place, symbol in enumerate(text)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
