@@ -45,6 +45,7 @@ LOOK_ALIKES = (
     "<{n}.{n}.{n}|v#.#.#|{N}.{n}.{n}.{n}|{n}.{n}.{N}.{n}|#.#.#.#.#>",
     "<ISBN 978-#-###-#####-#|order ###-#######|page ##|{W} ##|## {W} {W}|{w}##|#### {W}|# + ## = ##>",
     "{n} {N} {n} ## #### {n}<| ## ##| #### ####>",
+    "<1|2|5|9># ## ## ## ##<| ##| ## ## ##>",
     f'<token|key|commit|{{w}}><: | = | = "| >{"%" * 40}<"|>',
     "<{U}{U}##{U}#{U}|{U}#{U}|{W}#{w}##{W}|%%%%%%%%-%%%%-%%%%-%%%%|https://{w}.com/{w}/####|{U}-#.#|(c) 20## {W} {W}>",
     "<@{w}|{w} @ ##|{w} at {w}|dot {w}|the dot|{w} dot com|name is {w}|Dr {w}|{w}#.{w}.com|{w}@#.#.#>",

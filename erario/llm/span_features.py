@@ -120,6 +120,7 @@ def _features(
         (*opening, gap[first - 1], shape[first - 2]),
         (*closing, gap[last + 2], shape[last + 2]),
         (word[first],),
+        (word[first] * (shape[first] == _SHAPES.index("digits")), exact),
         (word[last],),
         (word[first - 1], shape[first]),
         (word[first - 2], shape[first - 1], shape[first]),
@@ -145,7 +146,7 @@ def _describe(token: str) -> tuple[int, ...]:
     shape = _SHAPES.index(_shape(token, digits))
     form = shape + len(_SHAPES) * (len(token) if token == digits else 0)
     large = token == digits and (len(digits), digits) > (3, "255")
-    word = zlib.crc32(re.sub("[0-9]+", "0", token.lower()).encode())
+    word = zlib.crc32(re.sub("(0?)[0-9]+", r"\1#", token.lower()).encode())
     clue = bool(digits) or token in ("@", "dot")
     return word, shape, form, len(digits), luhn_sum(digits), luhn_sum(digits, 1), large, clue, token in _CUES
 
