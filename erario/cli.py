@@ -61,7 +61,7 @@ OPTIONS = {
     "--append": {"action": "store_true", "help": "add to the typed table instead of recreating it"},
     "--from-reports": {"action": "store_true", "help": "take the lines from report_pages instead of CSV files"},
     "--committed-basis": {"choices": list(COMMITTED_BASES), "default": "net"},
-    "--since": {"type": moment, "help": "load time to start from (default: where the last refresh ended)"},
+    "--since": {"type": moment, "help": "also take all rows loaded at or after this time"},
     "--difference-threshold": {"type": Decimal, "default": model.DIFFERENCE_THRESHOLD},
     "--change-threshold": {"type": Decimal, "default": model.CHANGE_THRESHOLD},
     "--stages": {"nargs": "+", "choices": model.STAGES, "default": model.STAGES},
