@@ -54,9 +54,10 @@ def line_fingerprints(lined: DataFrame, min_run: int) -> DataFrame:
     trimmed = r"transform(lines, (line, number) -> struct(btrim(line, ' \t\r\u000B\u000C') AS line, number))"
     hashed = f"transform(filter({trimmed}, x -> x.line != ''), x -> struct(xxhash64(x.line) AS hash, x.number))"
     rows = computed_once(lined.selectExpr("identity", f"{hashed} AS hashed"), "hashed")
-    window = f"slice(hashed, start + 1, {min_run}).hash"
-    least = f"int(start + array_position({window}, array_min({window})) - 1)"
-    minima = f"array_distinct(transform(sequence(0, size(hashed) - {min_run}), start -> {least}))"
-    around = f"slice(hashed, greatest(at - {min_run - 1}, 0) + 1, least(at, {min_run - 1}) + {min_run})"
+    # Windows are picked by index: inside a lambda, `slice` would copy all lines of the document for each of them.
+    window = f"transform(sequence(start, start + {min_run - 1}), at -> struct(hashed[at].hash, at))"
+    minima = f"array_distinct(transform(sequence(0, size(hashed) - {min_run}), start -> array_min({window}).at))"
+    reach = f"sequence(greatest(at - {min_run - 1}, 0), least(at + {min_run}, size(hashed)) - 1)"
+    around = f"transform({reach}, near -> hashed[near])"
     chosen = f"inline(transform({minima}, at -> struct(hashed[at].hash AS print, {around} AS around)))"
     return rows.where(F.size("hashed") >= min_run).selectExpr("identity", chosen)

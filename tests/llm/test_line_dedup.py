@@ -43,5 +43,10 @@ def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
     assert left == [*rows[:2], (3, "4\n\n5")]
 
 
+def test_a_document_of_very_many_lines(spark):
+    rows = [(1, "\n".join(str(number % 70_000) for number in range(100_000)))]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows)), every_run(rows, 3))
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
