@@ -34,6 +34,11 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for a function of this library."""
+    """`mapInArrow` for a function of this library. A worker outlives its task, so it gives its buffers back."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
