@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import ColumnOrName, column, quoted
+from erario.functions.columns import ColumnOrName, column, constant, quoted
 from erario.llm.documents import whole_text
-from erario.operators.combine import look_up, restrict_to
+from erario.operators.combine import broadcast_if_few
 from erario.session import stored
 
 # Inverse document frequencies, ln(documents / documents with the term), of terms in one of 10 to one of 10,000 texts.
 IDF_BAND = (math.log(10), math.log(10_000))
-SUBSETS = 32
+SUBSETS = 48
 SHRINK = 0.8
 
 # A text with fewer terms from the lexicon is too little known by them to be called the same as another.
@@ -36,23 +36,29 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 def fingerprint_documents(
     docs: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ("doc_id",), subsets: int = SUBSETS
 ) -> DataFrame:
-    """Per row: the columns in `carry` and `signatures`, one per subset and 0 where the text has no term in it.
+    """The columns in `carry` with `signatures`: one per subset, and 0 where the text has no term in it.
 
-    Equal texts get equal signatures. If a text has fewer than `MIN_TERMS` terms from the lexicon, as an empty one
-    does, its first signature is a hash of the text itself.
+    Equal texts get equal signatures, and rows that also agree in `carry` share one result row. If a text has fewer
+    than `MIN_TERMS` terms from the lexicon, as an empty one does, its first signature is a hash of the text itself.
     """
-    text_key = F.xxhash64(whole_text()).alias("text_key")
-    terms = restrict_to(docs.select(text_key, "text").select("text_key", F.explode(_distinct_terms()).alias("term")), lexicon)
-    sorted_terms = terms.groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    chosen = (f"filter(terms, term -> hash(term, {n}) < {int((SHRINK**n - 0.5) * 2**32)})" for n in range(1, subsets))
-    signed = sorted_terms.selectExpr(
-        "text_key",
-        f"if(size(terms) < {MIN_TERMS}, text_key, xxhash64(terms)) AS first",
-        f"transform(array({', '.join(chosen)}), subset -> if(size(subset) = 0, 0, xxhash64(subset))) AS others",
-    )
-    rows = look_up(docs.select(F.struct(*map(quoted, carry)).alias("row"), text_key), signed, ["text_key"])
-    others = F.coalesce("others", F.array_repeat(F.lit(0), subsets - 1))
-    return rows.select("row.*", F.array_prepend(others, F.coalesce("first", "text_key")).alias("signatures"))
+    carried = [f"carried_{number}" for number in range(len(carry))]
+    keyed = docs.select(*map(quoted, carry), F.xxhash64(whole_text()), "text").toDF(*carried, "text_key", "text")
+    terms = keyed.select(*carried, "text_key", F.posexplode_outer(_distinct_terms()).alias("place", "term"))
+    looked_up = terms.join(broadcast_if_few(lexicon.toDF("known")), F.col("term") == F.col("known"), "left")
+    # The first term stays in any case, so that no text loses its row.
+    by_text = looked_up.where("known IS NOT NULL OR coalesce(place, 0) = 0").groupBy(*carried, "text_key")
+    whole, *ranges = _subset_ranges(subsets)
+    bounds = sorted({bound for ends in (whole, *ranges) for bound in ends})
+    marked = by_text.agg(F.sort_array(F.concat(F.collect_set("known"), constant(bounds, "array<long>"))).alias("terms"))
+
+    def signature(low: int, high: int, least: int, otherwise: str) -> str:
+        """With the bounds sorted in among the terms, a subset is the slice between two of them."""
+        start, end = (f"int(array_position(terms, {bound}L))" for bound in (low, high))
+        enough = f"{end} - {start} >= {bounds.index(high) - bounds.index(low) + least}"
+        return f"if({enough}, xxhash64(slice(terms, {start}, {end} - {start})), {otherwise})"
+
+    signatures = [signature(*whole, MIN_TERMS, "text_key"), *(signature(*ends, 1, "0") for ends in ranges)]
+    return marked.selectExpr(*carried, f"array({', '.join(signatures)})").toDF(*carry, "signatures")
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -69,6 +75,18 @@ def as_text(signatures: ColumnOrName) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-"))
 
 
+def _subset_ranges(subsets: int) -> list[tuple[int, int]]:
+    """Terms are hashes, so a range of them is a random subset. Subsets that are small enough do not overlap."""
+    ranges, free = [], 1.0
+    for share in (SHRINK**number for number in range(subsets)):
+        if share > 1 - SHRINK:
+            ranges.append((0.0, share) if len(ranges) % 2 else (1 - share, 1.0))
+        else:
+            ranges.append((free - share, free))
+            free -= share
+    return [tuple(min(int(end * 2**64), 2**64 - 1) - 2**63 for end in ends) for ends in ranges]
+
+
 def _distinct_terms() -> Column:
     """Hashes of the lower-cased runs of letters, marks and digits."""
     words = F.regexp_extract_all(whole_text(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

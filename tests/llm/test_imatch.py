@@ -41,7 +41,7 @@ def test_likeness_follows_the_share_of_common_terms_at_any_length(spark):
 def test_every_odd_row_has_a_fingerprint_that_only_equal_texts_share(spark):
     docs = documents(spark, odd_documents())
     signed = rows_of(fingerprint_documents(docs, build_lexicon(docs), carry=["doc_id", "text"]))
-    assert Counter(row[:2] for row in signed) == Counter(odd_documents())
+    assert Counter(row[:2] for row in signed) == Counter(set(odd_documents()))
     assert {len(signatures) for *_, signatures in signed} == {SUBSETS}
     by_text = {(text or "", signatures) for _, text, signatures in signed}
     assert len(by_text) == len({text for text, _ in by_text}) == len({signatures for _, signatures in by_text})
