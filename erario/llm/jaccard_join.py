@@ -28,7 +28,7 @@ from erario.llm.documents import identity, whole_row, whole_text
 from erario.llm.shingles import SHINGLE_BITS, shingle_sets
 from erario.operators.combine import look_up, restrict_to, with_group_values
 from erario.operators.components import connected_components, replace_by_root
-from erario.session import stored
+from erario.session import self_contained, stored
 from erario.workers import Batches, map_batches
 
 WORDS = 5
@@ -85,15 +85,16 @@ def _overlap_bound(left: np.ndarray, right: np.ndarray, depth: int) -> int:
     return _overlap_bound(left[:middle], right[:cut], depth - 1) + _overlap_bound(left[middle:], right[cut:], depth - 1)
 
 
+@self_contained
 def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """Each row's `identity` and set `size`, with the `first` identity and the size of its component."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("Expected at least one word per shingle and a threshold above 0 and up to 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     rows = docs.select(identity(docs), whole_text())
-    members = stored(_sets(rows, words, min(1 - threshold + _PROBE_MARGIN, 1)))
-    chosen = restrict_to(rows.withColumn("key", F.xxhash64("identity")), _joinable(members, share)).drop("key")
-    ordered = stored(_rarest_first(stored(_sets(chosen, words, 1).drop("identity").dropDuplicates(["set"]))))
+    members = _screened(rows, words, share)
+    keys = stored(members.where("joinable").groupBy("set").agg(F.min(F.xxhash64("identity")).alias("key")).drop("set"))
+    ordered = _rarest_first(restrict_to(rows.withColumn("key", F.xxhash64("identity")), keys).drop("key"), words)
     prefixes = _prefixes(ordered, share)
 
     with_leaders = stored(_leader_pairs(prefixes, share))
@@ -102,7 +103,7 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     links = _verified(remaining, ordered, share)
     late = connected_components(replace_by_root(replace_by_root(links, "left", early), "right", early))
 
-    rooted = replace_by_root(replace_by_root(members.drop("shingles").where("size > 0"), "set", early), "set", late)
+    rooted = replace_by_root(replace_by_root(members.drop("joinable").where("size > 0"), "set", early), "set", late)
     grouped = with_group_values(rooted, ["set"], first=F.min("identity"), component_size=F.count("*")).drop("set")
     return grouped.union(members.where("size = 0").select("identity", "size", "identity", F.lit(1)))
 
@@ -126,16 +127,20 @@ def _sets(rows: DataFrame, words: int, hash_range: float) -> DataFrame:
     return map_batches(rows, shingle, schema)
 
 
-def _joinable(members: DataFrame, share: Fraction) -> DataFrame:
-    """The `key` of one row per set, except for the sets that are seen to have a prefix of shingles all their own."""
+@self_contained
+def _screened(rows: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """Each row's `set` and `size`. It is `joinable` unless it is seen to have a prefix of shingles all its own."""
+    members = stored(_sets(rows, words, min(1 - share + _PROBE_MARGIN, 1)))
     holders = members.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.min("set").alias("set"), F.max("set").alias("last")).where("set = last").groupBy("set").count()
-    sets = members.where("size > 0").groupBy("set", "size").agg(F.min(F.xxhash64("identity")).alias("key"))
-    return stored(sets.join(own, "set", "left").where(F.zeroifnull("count") < _prefix_length(share)).select("key"))
+    joinable = (F.col("size") > 0) & (F.zeroifnull("count") < _prefix_length(share))
+    return look_up(members, own, ["set"]).select("identity", "set", "size", joinable.alias("joinable"))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+@self_contained
+def _rarest_first(rows: DataFrame, words: int) -> DataFrame:
     """Sets as sorted `ranks`: a shingle under the logarithm of its frequency, which is 0 if only one set has it."""
+    sets = stored(_sets(rows, words, 1).select("set", "shingles").dropDuplicates(["set"]))
     occurrences = sets.select("set", F.explode("shingles").alias("shingle"))
     counted = with_group_values(occurrences, ["shingle"], frequency=F.count("*"))
     rank = F.shiftleft(F.floor(3 * F.log2("frequency")), SHINGLE_BITS) + F.col("shingle")
