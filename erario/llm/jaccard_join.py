@@ -16,6 +16,7 @@ Shingles are compared by 56-bit hashes and whole sets by 64-bit ones. The thresh
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,13 @@ _TILE = 512
 _SUFFIX_DEPTH = 2
 
 
+class Links(NamedTuple):
+    """The `set` of each `doc_id` that has words, and the linked sets as `left` and `right`."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id`, the least id that links lead to, and `component_size`.
 
@@ -59,6 +67,15 @@ def drop_near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float =
     return rows.join(dropped, "identity", "left_anti").select("row.*")
 
 
+def similar_pairs(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> Links:
+    """The join itself: every link between different sets, however many there are. Groups are far cheaper to find."""
+    share = _as_fraction(threshold)
+    members, ordered = _ordered_sets(docs, words, share)
+    no_groups = ordered.selectExpr("set AS node", "set AS root").limit(0)
+    pairs = _verified(_pairs_across_groups(_prefixes(ordered, share), no_groups, share), ordered, share)
+    return Links(members.where("size > 0").select("identity.doc_id", "set"), pairs)
+
+
 def reaches(left: np.ndarray, right: np.ndarray, share: Fraction) -> bool:
     """Whether two sorted sets are that similar. Their prefixes are intersected, and the suffixes only if need be."""
     needed = -(-share.numerator * (len(left) + len(right)) // (share.numerator + share.denominator))
@@ -88,13 +105,8 @@ def _overlap_bound(left: np.ndarray, right: np.ndarray, depth: int) -> int:
 @self_contained
 def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """Each row's `identity` and set `size`, with the `first` identity and the size of its component."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Expected at least one word per shingle and a threshold above 0 and up to 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    rows = docs.select(identity(docs), whole_text())
-    members = _screened(rows, words, share)
-    keys = stored(members.where("joinable").groupBy("set").agg(F.min(F.xxhash64("identity")).alias("key")).drop("set"))
-    ordered = _rarest_first(restrict_to(rows.withColumn("key", F.xxhash64("identity")), keys).drop("key"), words)
+    share = _as_fraction(threshold)
+    members, ordered = _ordered_sets(docs, words, share)
     prefixes = _prefixes(ordered, share)
 
     with_leaders = stored(_leader_pairs(prefixes, share))
@@ -108,6 +120,22 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     return grouped.union(members.where("size = 0").select("identity", "size", "identity", F.lit(1)))
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _ordered_sets(docs: DataFrame, words: int, share: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every row's set, and the shingles in order of those sets that may be linked with another."""
+    if words < 1:
+        raise ValueError("A shingle has at least one word")
+    rows = docs.select(identity(docs), whole_text())
+    members = _screened(rows, words, share)
+    keys = stored(members.where("joinable").groupBy("set").agg(F.min(F.xxhash64("identity")).alias("key")).drop("set"))
+    return members, _rarest_first(restrict_to(rows.withColumn("key", F.xxhash64("identity")), keys).drop("key"), words)
+
+
 def _sets(rows: DataFrame, words: int, hash_range: float) -> DataFrame:
     """Per row, a hash of its `set`, the set's `size`, and those `shingles` that lie in this share of all hashes."""
 

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from erario.llm import jaccard_join, plain_sql, queries
-from erario.llm.jaccard_join import drop_near_duplicates, reaches, similar_groups
+from erario.llm.jaccard_join import drop_near_duplicates, reaches, similar_groups, similar_pairs
 from erario.llm.shingles import shingle_sets
 from tests.llm.corpus import documents, edited, odd_documents, prose, run_sql, sample_documents
 from tests.support import assert_same_rows, rows_of
@@ -58,6 +58,14 @@ def test_links_that_no_leader_is_part_of_are_found_in_tiles(spark, monkeypatch):
     assert_same_rows(similar_groups(documents(spark, rows), words=1, threshold=0.6), expected)
 
 
+def test_the_join_has_every_link_between_different_sets_once(spark):
+    rows = [(n, prose(n, 4 + n % 7, vocabulary=14)) for n in range(150)]
+    sets, links = [shingles(text, 1) for _, text in rows], similar_pairs(documents(spark, rows), 1, 0.6)
+    keys = dict(rows_of(links.members))
+    similar = ((a, b) for a, b in combinations(keys, 2) if 10 * len(sets[a] & sets[b]) >= 6 * len(sets[a] | sets[b]))
+    assert_same_rows(links.pairs, {tuple(sorted((keys[a], keys[b]))) for a, b in similar if sets[a] != sets[b]})
+
+
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs_and_one_row_stays(spark, monkeypatch):
     verified, verify = [], jaccard_join._verified
 
