@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +20,8 @@ BYTE_BPE = "byte_bpe_50k.json"
 # Looking words up has a fixed cost per slice of text, so tokenizers take larger slices than other operators.
 TOKENIZER_SLICE_BYTES = 1 << 21
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 500
+_REMEMBERED_WORDS = 200_000
+_WORDS_PER_CALL = 32
 
 # Bytes with which no white-space character starts in UTF-8.
 _STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -38,18 +38,23 @@ class WordMemory:
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.binary())
+        self._rows: dict[bytes, int] = {}
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of flat UTF-8 texts and their offsets, given places that no token reaches across."""
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[word_starts] = is_cut[offsets] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._words)
-        coded = pa.concat_arrays([self._words, as_binaries(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:].cast(pa.string()))])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        values, word_offsets = flat_values(ids.take(coded.indices[known:]))
+        cuts = np.flatnonzero(is_cut)
+        coded = as_binaries(data, cuts).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._rows.get, words, repeat(-1)), np.int64)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary.take(new).cast(pa.string()))])
+        self._rows.update(zip(words[new], range(len(self._ids), _REMEMBERED_WORDS)))
+        self._ids = ids[:_REMEMBERED_WORDS]
+        values, word_offsets = flat_values(ids.take(rows).take(coded.indices))
         return values, word_offsets[np.searchsorted(cuts, offsets)]
 
 
@@ -61,6 +66,8 @@ class ByteTokenizer:
         splitter = settings["pre_tokenizer"] or {}
         if settings["normalizer"] or not splitter.get("use_regex") or splitter.get("add_prefix_space"):
             raise ValueError("Expected a byte-level tokenizer that neither normalises text nor adds a leading space")
+        if any(set(added["content"]) & set(" .,") or added["rstrip"] for added in settings["added_tokens"]):
+            raise ValueError("Expected a tokenizer whose added tokens do not span words")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self.size = self._tokenizer.get_vocab_size()
         self._widths = np.array([len(self._tokenizer.id_to_token(token)) for token in range(self.size)])
@@ -71,7 +78,7 @@ class ByteTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without any added ones, and their offsets."""
         data, offsets = flat_bytes(texts)
-        return self._memory.encode(data, offsets, _word_starts(data))
+        return self._memory.encode(data, offsets, np.append(_word_starts(data), _word_ends(data)))
 
     def decode(self, ids: np.ndarray) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
@@ -96,4 +103,11 @@ def byte_tokenizer(definition: bytes) -> ByteTokenizer:
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """The spaces before visible characters, at which the byte-level splitter always starts anew."""
-    return np.flatnonzero((data[:-1] == ord(" ")) & _STARTS_VISIBLE.take(data[1:]))
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[_STARTS_VISIBLE[data[spaces + 1]]]
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The full stops and commas after letters, where it does too. A word is then the same with and without them."""
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1

@@ -17,7 +17,7 @@ from erario.llm.tokens import BYTE_BPE, ByteTokenizer
 from tests.llm.corpus import documents, odd_documents, prose, sample_documents, tokenizer_file
 from tests.support import assert_same_rows, frame, rows_of
 
-FRAGMENTS = [" ", "  ", " " * 140, "\n", " ", " ", "\x85", "▁", "the", "'s", "12", "an" * 70, "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", " " * 140, "\n", " ", " ", "\x85", "▁", "the", "'s", ".", "12", "an" * 70, "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1, max_size=5)
 
 
