@@ -14,7 +14,7 @@ from erario.sinks.folders import BUCKET, PARQUET, folder_columns
 from erario.warehouse import Warehouse
 
 # A bucket is a range of this many municipality ids, so it stays the same size however large the table grows.
-BUCKET_WIDTH = 64
+BUCKET_WIDTH = 1024
 
 _APPLIED_MARKER = "_APPLIED"
 _WHOLE_FOLDER = "pasta__inteira"
