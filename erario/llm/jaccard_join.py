@@ -61,10 +61,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, threshold: float = THRES
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Of each group the row with the least id, with all its columns. Of rows that are repeated entirely, one stays."""
-    dropped = _grouped(docs, words, threshold).where("identity != first").select("identity")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    rows = docs.select(whole_row(docs), identity(docs)).withColumn("copy", copy).where("copy = 1")
-    return rows.join(dropped, "identity", "left_anti").select("row.*")
+    # With plain numbers as the key, the window and the join share one shuffle of the rows.
+    key = [F.xxhash64("identity.doc_id").alias("id"), F.col("identity.content")]
+    dropped = _grouped(docs, words, threshold).where("identity != first").select(*key)
+    rows = docs.select(whole_row(docs), identity(docs)).select("row", *key)
+    copy = F.row_number().over(Window.partitionBy("id", "content").orderBy("id"))
+    return rows.withColumn("copy", copy).where("copy = 1").join(dropped, ["id", "content"], "left_anti").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, words: int = WORDS, threshold: float = THRESHOLD) -> Links:
