@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
 from erario.llm.arrays import (
     SLICE_BYTES,
@@ -39,7 +40,7 @@ from erario.llm.arrays import (
 )
 from erario.llm.documents import document_id, whole_text
 from erario.llm.suffix_array import suffix_ranks
-from erario.operators.combine import look_up, union_all, with_group_values
+from erario.operators.combine import look_up, union_all
 from erario.session import self_contained, stored
 from erario.workers import Batches, map_batches
 
@@ -51,7 +52,9 @@ _TRIGGER_BYTES = 4
 _DEPTH = 27
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = "array<struct<start: int, end: int>>"
-_STRETCH_SCHEMA = f"key binary, offset int, bytes binary, cuts array<int>, unreached array<int>, repeats {_SPANS}"
+_STRETCH_SCHEMA = f"""
+    key binary, offset int, bytes binary, cuts array<int>,
+    unreached array<struct<start: int, digest: binary>>, repeats {_SPANS}"""
 
 
 def remove_repeated_substrings(
@@ -72,11 +75,11 @@ def remove_repeated_substrings(
     stretches = stored(parsed.withColumn("string", F.monotonically_increasing_id()))
 
     compared = _compare_neighbours(stretches, min_bytes, block_suffixes)
-    far_from_cuts = stretches.select("string", F.explode("unreached").alias("start"))
-    unsettled = compared.where("NOT repeated").select("string", "start").union(far_from_cuts)
+    far_from_cuts = stretches.select("string", F.inline("unreached"))
+    unsettled = compared.where("digest IS NOT NULL").drop("end").union(far_from_cuts)
     found = [
-        compared.where("repeated").drop("repeated"),
-        _compare_digests(unsettled, stretches, min_bytes),
+        compared.where("digest IS NULL").drop("digest"),
+        _equal_windows(unsettled, min_bytes),
         stretches.select("string", F.inline("repeats")),
     ]
     located = union_all(found).join(stretches, "string")
@@ -194,12 +197,13 @@ def _parse_stretch(stretch: bytes, min_bytes: int, phrase_bytes: int) -> dict:
         starts = np.sort(np.concatenate(repeated))
         runs = np.split(starts, np.flatnonzero(np.diff(starts) > min_bytes) + 1)
         repeats = [(run[0], run[-1] + min_bytes) for run in runs]
-    return {"bytes": stretch, "cuts": cuts.tolist(), "unreached": [at[0] for at in places.values()], "repeats": repeats}
+    unreached = [(starts[0], xxh3_128_digest(window)) for window, starts in places.items()]
+    return {"bytes": stretch, "cuts": cuts.tolist(), "unreached": unreached, "repeats": repeats}
 
 
 @self_contained
 def _compare_neighbours(stretches: DataFrame, min_bytes: int, block_suffixes: int) -> DataFrame:
-    """Spans of stretches that are `repeated`, and single windows that remain to be compared with other blocks'."""
+    """Repeated spans of stretches and, with a `digest`, windows that remain to be compared with other blocks'."""
     at_cuts = stretches.select("string", "bytes", "cuts", F.posexplode("cuts").alias("place", "cut"))
     end = f"coalesce(get(cuts, place + 1) + {_overlap(min_bytes)}, length(bytes))"
     phrases = at_cuts.selectExpr("string", "place", f"substr(bytes, cut + 1, {end} - cut) AS symbol")
@@ -229,7 +233,7 @@ def _compare_neighbours(stretches: DataFrame, min_bytes: int, block_suffixes: in
     ranked = stretches.select("string", "bytes", "cuts").join(in_order, "string")
     suffixes = map_batches(ranked, contexts, "rank long, string long, cut int, lead int, context binary")
     blocks = suffixes.withColumn("block", F.expr(f"rank div {block_suffixes}")).groupBy("block")
-    return blocks.applyInArrow(compare, "string long, start long, end long, repeated boolean")
+    return blocks.applyInArrow(compare, "string long, start long, end long, digest binary")
 
 
 def _compare_block(block: pa.Table, min_bytes: int) -> pa.Table:
@@ -259,11 +263,12 @@ def _compare_block(block: pa.Table, min_bytes: int) -> pa.Table:
     hits, undecided = np.flatnonzero(farthest >= 0), np.concatenate(open_windows)
     open_leads = np.repeat(np.arange(len(open_windows)), [len(windows) for windows in open_windows])
     suffixes = np.append(hits, undecided)
+    digests = [xxh3_128_digest(data[start : start + min_bytes]) for start in (at[undecided] - open_leads).tolist()]
     columns = {
         "string": block["string"].take(suffixes),
         "start": cuts[suffixes] - np.append(farthest[hits], open_leads),
         "end": cuts[suffixes] - np.append(nearest[hits], open_leads) + min_bytes,
-        "repeated": np.arange(len(suffixes)) < len(hits),
+        "digest": pa.array([None] * len(hits) + digests, pa.binary()),
     }
     return pa.table(columns)
 
@@ -276,12 +281,10 @@ def _common_prefixes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     return np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
 
 
-def _compare_digests(windows: DataFrame, stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """The windows that are equal to another of these."""
-    digest = f"unhex(md5(substr(bytes, int(start) + 1, {min_bytes}))) AS digest"
-    digests = stored(windows.join(stretches, "string").selectExpr("string", "start", digest))
-    twice = with_group_values(digests, ["digest"], having="windows > 1", windows=F.count("*"))
-    return twice.selectExpr("string", "start", f"start + {min_bytes} AS end")
+def _equal_windows(windows: DataFrame, min_bytes: int) -> DataFrame:
+    """The windows whose `digest` another of these has too."""
+    twice = stored(windows.groupBy("digest").count().where("count > 1").drop("count"))
+    return windows.join(twice, "digest", "left_semi").selectExpr("string", "start", f"start + {min_bytes} AS end")
 
 
 def _cut_out(rows: DataFrame) -> DataFrame:
