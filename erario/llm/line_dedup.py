@@ -1,9 +1,12 @@
 """Removing runs of lines that occurred earlier in the corpus, found by winnowing.
 
 Of every `min_run` consecutive line hashes the least is a fingerprint, so two equal runs always share one (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003). Positions with the same fingerprint are extended both ways, in every manner
-that gives `min_run` lines, and each extension is joined with the first position that has it. Longer runs are chains
-of such matches. Positions are never paired with each other, so a line may be in any number of documents.
+Wilkerson and Aiken, "Winnowing", 2003). A document with fewer lines is one window. A run that has `min_words` words in
+fewer lines holds a long line, one with at least its even share of them, so every long line is a fingerprint too.
+
+Positions with the same fingerprint are extended both ways, in every manner that gives enough lines or words, and each
+extension is joined with the first position that has it. Longer runs are chains of such matches. Positions are never
+paired with each other, so a line may be in any number of documents.
 """
 
 from pyspark.sql import DataFrame
@@ -16,26 +19,27 @@ from erario.session import stored
 
 MIN_RUN = 3
 
+# A line may be a whole paragraph, so a run of over 50 words counts however few lines it has.
+MIN_WORDS = 51
+
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """Per row: `doc_id`, the `text` that is left, `n_lines` before, and the numbers of the `removed_lines`, from 0.
 
-    A line goes if it lies in `min_run` consecutive lines that also start at an earlier place: in a document with a
-    smaller id, or further up in the same one. Lines end in LF and compare without white space at their ends. Blank
-    lines stay, and neither count in a run nor break it. Rows with the same id and text are one document and get the
-    same result. An empty text is one blank line.
+    A line goes if it lies in a run of at least `min_run` lines or `min_words` words that also starts at an earlier
+    place: in a document with a smaller id, or further up in the same one. A document with just the lines of an earlier
+    one loses them however short it is. Lines end in LF and compare without white space at their ends, and ASCII white
+    space parts words. Blank lines stay, and neither count in a run nor break it. Rows with the same id and text are one
+    document and get the same result. An empty text is one blank line.
     """
-    if min_run < 1:
-        raise ValueError("A run has at least one line")
+    if min_run < 1 or min_words < 1:
+        raise ValueError("A run has at least one line and one word")
     rows = texts(docs)
     lined = rows.select(identity(rows), F.split("text", "\n").alias("lines"))
-    prints = stored(line_fingerprints(lined, min_run).distinct())
+    prints = stored(line_fingerprints(lined, min_run, min_words).distinct())
     shared = with_group_values(prints, ["print"], having="places > 1", places=F.count("*"))
 
-    extended = shared.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("around") - min_run)))
-    run = f"slice(around, skip + 1, {min_run})"
-    place = f"struct(identity, {run}.number AS lines) AS at"
-    runs = stored(extended.selectExpr("print", f"xxhash64({run}.hash) AS run", place))
+    runs = stored(_extensions(shared, min_run, min_words))
     matched = with_group_values(runs, ["print", "run"], having="places > 1", places=F.count("*"), first=F.min("at"))
     later = matched.where("at > first").selectExpr("at.identity", "explode(at.lines) AS line")
     removals = later.groupBy("identity").agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -49,15 +53,30 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def line_fingerprints(lined: DataFrame, min_run: int) -> DataFrame:
-    """One row per line that has the least hash of a window: its `print` and the numbered hashes `around` it."""
+def line_fingerprints(lined: DataFrame, min_run: int, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per line that is long or has the least hash of a window: its `print` and the lines `around` it."""
     trimmed = r"transform(lines, (line, number) -> struct(btrim(line, ' \t\r\u000B\u000C') AS line, number))"
-    hashed = f"transform(filter({trimmed}, x -> x.line != ''), x -> struct(xxhash64(x.line) AS hash, x.number))"
+    # Words beyond `min_words` need no counting: the line is enough by itself.
+    described = rf"struct(xxhash64(x.line) AS hash, x.number, size(split(x.line, '\\s+', {min_words})) AS words)"
+    hashed = f"transform(filter({trimmed}, x -> x.line != ''), x -> {described})"
     rows = computed_once(lined.selectExpr("identity", f"{hashed} AS hashed"), "hashed")
+    width = f"least({min_run}, size(hashed))"
     # Windows are picked by index: inside a lambda, `slice` would copy all lines of the document for each of them.
-    window = f"transform(sequence(start, start + {min_run - 1}), at -> struct(hashed[at].hash, at))"
-    minima = f"array_distinct(transform(sequence(0, size(hashed) - {min_run}), start -> array_min({window}).at))"
+    window = f"transform(sequence(start, start + {width} - 1), at -> struct(hashed[at].hash, at))"
+    minima = f"transform(sequence(0, size(hashed) - {width}), start -> array_min({window}).at)"
+    long = f"filter(sequence(0, size(hashed) - 1), at -> hashed[at].words * {min_run - 1}L >= {min_words})"
     reach = f"sequence(greatest(at - {min_run - 1}, 0), least(at + {min_run}, size(hashed)) - 1)"
     around = f"transform({reach}, near -> hashed[near])"
-    chosen = f"inline(transform({minima}, at -> struct(hashed[at].hash AS print, {around} AS around)))"
-    return rows.where(F.size("hashed") >= min_run).selectExpr("identity", chosen)
+    places = f"array_union({minima}, {long})"
+    chosen = f"inline(transform({places}, at -> struct(hashed[at].hash AS print, {around} AS around)))"
+    return rows.where(F.size("hashed") > 0).selectExpr("identity", chosen)
+
+
+def _extensions(prints: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Each `run` of up to `min_run` lines through a fingerprint that goes if repeated, and the place it is `at`."""
+    width = f"least({min_run}, size(around))"
+    sized = prints.withColumn("length", F.expr(f"explode(sequence(1, {width}))"))
+    placed = sized.withColumn("skip", F.expr("explode(sequence(0, size(around) - length))"))
+    runs = placed.withColumn("run", F.expr("slice(around, skip + 1, length)")).where("array_contains(run.hash, print)")
+    enough = runs.where(f"length = {width} OR aggregate(run.words, 0L, (total, n) -> total + n) >= {min_words}")
+    return enough.selectExpr("print", "xxhash64(run.hash) AS run", "struct(identity, run.number AS lines) AS at")

@@ -33,7 +33,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without what occurred before: runs of three or more lines or over 50 words, or all of it."""
     return line_dedup.remove_repeated_lines(read_documents(spark, data_dir))
 
 

@@ -6,20 +6,22 @@ import pytest
 
 from erario.llm import queries
 from erario.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpus import documents, odd_documents, sample_documents
+from tests.llm.corpus import documents, odd_documents, prose, sample_documents
 from tests.support import assert_same_rows, rows_of
 
 
-def every_run(rows: list, size: int) -> list[tuple]:
+def every_run(rows: list, size: int, words: int = 51) -> list[tuple]:
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines = (text or "").split("\n")
         filled = [(number, line.encode().strip()) for number, line in enumerate(lines) if line.encode().strip()]
         removed = set()
-        for start in range(len(filled) - size + 1):
-            numbers, run = zip(*filled[start : start + size])
-            removed.update(numbers if run in seen else ())
-            seen.add(run)
+        for length in range(1, size + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                if length in (size, len(filled)) or len(b" ".join(run).split()) >= words:
+                    removed.update(numbers if run in seen else ())
+                    seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         results[doc_id, text] = (doc_id, kept, len(lines), sorted(removed))
     return [results[row] for row in rows]
@@ -43,6 +45,30 @@ def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
     assert left == [*rows[:2], (3, "4\n\n5")]
 
 
+def test_over_fifty_words_go_in_one_or_two_lines_and_so_do_short_copies(spark):
+    long, fifty, half, rest = prose(1, 51), prose(2, 50), prose(3, 25), prose(4, 26)
+    cases = [
+        (f"{long}\nend\n{fifty}\na\n{half}\n{rest}", []),
+        (long, [0]),
+        (f"b\n{long}\nc\n{fifty}\nd", [1]),
+        (f"e\n{half}\n\n{rest}\nf", [1, 3]),
+        (f"g\n{long}\nend\n{rest}", [1, 2]),
+        ("short\ntext", []),
+        ("short\ntext", [0, 1]),
+        ("short\ntext\nwith more", []),
+    ]
+    result = remove_repeated_lines(documents(spark, enumerate(text for text, _ in cases)))
+    assert [list(row[-1]) for row in rows_of(result)] == [removed for _, removed in cases]
+
+
+@pytest.mark.parametrize("min_run", [2, 4])
+def test_lines_of_mixed_lengths(spark, min_run):
+    random = Random(min_run)
+    lines = [prose(n, n % 13) for n in range(40)]
+    rows = [(n, "\n".join(random.choices(lines, k=random.randrange(9)))) for n in range(400)]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), min_run, 12), every_run(rows, min_run, 12))
+
+
 def test_a_document_of_very_many_lines(spark):
     rows = [(1, "\n".join(str(number % 70_000) for number in range(100_000)))]
     assert_same_rows(remove_repeated_lines(documents(spark, rows)), every_run(rows, 3))
