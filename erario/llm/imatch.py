@@ -4,6 +4,8 @@ The lexicon holds the terms that are neither common nor rare. A signature is the
 terms from a random subset of the lexicon, and survives every edit that misses that subset. The first subset is the
 whole lexicon and each further one is a fixed fraction smaller, so a text of any length has subsets in which it has
 just a few terms. How many signatures two texts share therefore tells how alike they are.
+
+For a text that the lexicon leaves with too few terms, the terms outside it serve as a secondary lexicon.
 """
 
 import math
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName, column, constant, quoted
 from erario.llm.documents import whole_text
-from erario.operators.combine import broadcast_if_few
-from erario.session import stored
+from erario.operators.combine import broadcast_if_few, look_up, restrict_to
+from erario.session import self_contained, stored
 
 # Inverse document frequencies, ln(documents / documents with the term), of terms in one of 10 to one of 10,000 texts.
 IDF_BAND = (math.log(10), math.log(10_000))
@@ -26,11 +28,27 @@ SHRINK = 0.8
 MIN_TERMS = 5
 
 
+@self_contained
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The hashed `term`s whose inverse document frequency over all rows lies in the band, ends included."""
-    frequencies = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    return stored(frequencies.where(idf.between(*idf_band)).select("term"))
+    """The hashed `term`s whose inverse document frequency lies in the band, ends included.
+
+    All rows are read, but a family counts as one document with the terms of all its texts. Texts are of one family if
+    their word triples have the same least hash, as copies always do and near copies mostly do. So a text does not
+    make its own terms common by being repeated.
+    """
+    triples = "transform(words, (word, at) -> xxhash64(word, get(words, at + 1), get(words, at + 2)))"
+    family = f"coalesce(array_min(slice({triples}, 1, greatest(size(words) - 2, 1))), 0) AS family"
+    texts = stored(docs.select(_words().alias("words")).selectExpr(family, "array_distinct(words) AS terms"))
+    families = stored(texts.groupBy("family").count())
+    # Only the terms of texts that share a family have to be shuffled to be counted once.
+    shared = broadcast_if_few(families.where("count > 1").select("family"))
+    alone, related = (
+        texts.join(shared, "family", how).select("family", F.explode("terms").alias("term"))
+        for how in ("left_anti", "left_semi")
+    )
+    frequencies = alone.union(related.distinct()).groupBy("term").count()
+    idf = F.log(F.lit(families.count()) / F.col("count"))
+    return frequencies.where(idf.between(*idf_band)).select("term")
 
 
 def fingerprint_documents(
@@ -39,7 +57,8 @@ def fingerprint_documents(
     """The columns in `carry` with `signatures`: one per subset, and 0 where the text has no term in it.
 
     Equal texts get equal signatures, and rows that also agree in `carry` share one result row. If a text has fewer
-    than `MIN_TERMS` terms from the lexicon, as an empty one does, its first signature is a hash of the text itself.
+    than `MIN_TERMS` terms from the lexicon, all its terms give the first signature and those that would be 0. Only if
+    it has no term at all, as an empty one does, is its first signature a hash of the text itself.
     """
     carried = [f"carried_{number}" for number in range(len(carry))]
     keyed = docs.select(*map(quoted, carry), F.xxhash64(whole_text()), "text").toDF(*carried, "text_key", "text")
@@ -47,18 +66,17 @@ def fingerprint_documents(
     looked_up = terms.join(broadcast_if_few(lexicon.toDF("known")), F.col("term") == F.col("known"), "left")
     # The first term stays in any case, so that no text loses its row.
     by_text = looked_up.where("known IS NOT NULL OR coalesce(place, 0) = 0").groupBy(*carried, "text_key")
-    whole, *ranges = _subset_ranges(subsets)
-    bounds = sorted({bound for ends in (whole, *ranges) for bound in ends})
-    marked = by_text.agg(F.sort_array(F.concat(F.collect_set("known"), constant(bounds, "array<long>"))).alias("terms"))
-
-    def signature(low: int, high: int, least: int, otherwise: str) -> str:
-        """With the bounds sorted in among the terms, a subset is the slice between two of them."""
-        start, end = (f"int(array_position(terms, {bound}L))" for bound in (low, high))
-        enough = f"{end} - {start} >= {bounds.index(high) - bounds.index(low) + least}"
-        return f"if({enough}, xxhash64(slice(terms, {start}, {end} - {start})), {otherwise})"
+    primary = stored(_signed(by_text.agg(F.collect_set("known").alias("terms")), subsets, MIN_TERMS, "0"))
 
-    signatures = [signature(*whole, MIN_TERMS, "text_key"), *(signature(*ends, 1, "0") for ends in ranges)]
-    return marked.selectExpr(*carried, f"array({', '.join(signatures)})").toDF(*carry, "signatures")
+    little_known = primary.where("signatures[0] = 0")
+    their_keys = stored(little_known.select("text_key").distinct())
+    their_texts = restrict_to(keyed.select("text_key", whole_text()), their_keys)
+    all_terms = their_texts.distinct().select("text_key", _distinct_terms().alias("terms"))
+    secondary = _signed(all_terms, subsets, 1, "text_key").withColumnRenamed("signatures", "secondary")
+    filled = look_up(little_known, secondary, ["text_key"]).selectExpr(
+        *carried, "zip_with(signatures, secondary, (own, other) -> if(own = 0, other, own))"
+    )
+    return primary.where("signatures[0] != 0").select(*carried, "signatures").union(filled).toDF(*carry, "signatures")
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -87,7 +105,27 @@ def _subset_ranges(subsets: int) -> list[tuple[int, int]]:
     return [tuple(min(int(end * 2**64), 2**64 - 1) - 2**63 for end in ends) for ends in ranges]
 
 
+def _signed(rows: DataFrame, subsets: int, min_terms: int, too_few: str) -> DataFrame:
+    """The rows with `signatures` in place of their distinct `terms`. Below `min_terms`, the first is `too_few`."""
+    whole, *ranges = _subset_ranges(subsets)
+    bounds = sorted({bound for ends in (whole, *ranges) for bound in ends})
+    marked = rows.withColumn("terms", F.sort_array(F.concat("terms", constant(bounds, "array<long>"))))
+
+    def signature(low: int, high: int, least: int, otherwise: str) -> str:
+        """With the bounds sorted in among the terms, a subset is the slice between two of them."""
+        start, end = (f"int(array_position(terms, {bound}L))" for bound in (low, high))
+        enough = f"{end} - {start} >= {bounds.index(high) - bounds.index(low) + least}"
+        return f"if({enough}, xxhash64(slice(terms, {start}, {end} - {start})), {otherwise})"
+
+    signatures = [signature(*whole, min_terms, too_few), *(signature(*ends, 1, "0") for ends in ranges)]
+    return marked.withColumn("signatures", F.expr(f"array({', '.join(signatures)})")).drop("terms")
+
+
 def _distinct_terms() -> Column:
+    return F.array_distinct(_words())
+
+
+def _words() -> Column:
     """Hashes of the lower-cased runs of letters, marks and digits."""
     words = F.regexp_extract_all(whole_text(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(F.lower(word))))
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))

@@ -38,6 +38,30 @@ def test_likeness_follows_the_share_of_common_terms_at_any_length(spark):
     assert set(same) == {1} and 0.5 < mean(near) < 0.7 and mean(far) < 0.03
 
 
+def likenesses(spark, rows: list, pairs: list[tuple[int, int]]) -> list[float]:
+    docs = documents(spark, rows)
+    signed = dict(rows_of(fingerprint_documents(docs, build_lexicon(docs))))
+    numbered = ((n, signed[one], signed[other]) for n, (one, other) in enumerate(pairs))
+    table = frame(spark, "n long, one array<long>, other array<long>", *numbered)
+    return [value for _, value in rows_of(table.select("n", likeness("one", "other").alias("likeness")))]
+
+
+def test_a_third_of_the_rows_are_copies_and_near_copies_of_one_text(spark):
+    text, *others = (prose(n, 300, vocabulary=40_000) for n in range(301))
+    copies = [text] * 48 + [text.capitalize(), text.replace(" ", "  ", 1)]
+    near_copies = [edited(text, n, 1 + n % 10) for n in range(100)]
+    found = likenesses(spark, list(enumerate(copies + near_copies + others)), [(0, n) for n in range(450)])
+    assert set(found[:50]) == {1} and min(found[50:150]) > 0.7 and mean(found[150:]) < 0.03
+
+
+def test_texts_of_only_common_terms_are_compared_by_those(spark):
+    text = prose(0, 60, vocabulary=1000)
+    texts = [text, f" {text.upper()}", edited(text, 0, 2), prose(1, 60, vocabulary=1000)]
+    rows = list(enumerate(texts + [prose(n, 800, vocabulary=1000) for n in range(2, 100)]))
+    same, near, far = likenesses(spark, rows, [(0, 1), (0, 2), (0, 3)])
+    assert same == 1 and near > 0.7 and far < 0.3
+
+
 def test_every_odd_row_has_a_fingerprint_that_only_equal_texts_share(spark):
     docs = documents(spark, odd_documents())
     signed = rows_of(fingerprint_documents(docs, build_lexicon(docs), carry=["doc_id", "text"]))
