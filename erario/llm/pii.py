@@ -23,7 +23,7 @@ from erario.llm.arrays import by_slices
 from erario.llm.documents import document_id, whole_text
 from erario.llm.pii_examples import made_up_examples
 from erario.llm.semi_crf import SemiCrf, Span
-from erario.llm.span_features import CLUE, luhn_sum, passages
+from erario.llm.span_features import CLUE, hold_clues, luhn_sum, passages
 from erario.workers import ship_library
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -44,16 +44,20 @@ _CHARACTERS_PER_CALL = 50_000
 
 
 def train_pii_model(labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES) -> SemiCrf:
-    """Fit a model to rows of `text` and `spans` (kind, start, end): `max_examples` passages of rows chosen by hash."""
+    """Fit a model to rows of `text` and `spans` (kind, start, end): `max_examples` passages of rows chosen by hash.
+
+    If any span of those rows holds no clue, the model reads whole texts, both now and when it searches.
+    """
     rows = labelled.select(whole_text(), F.coalesce("spans", F.array()).cast(_SPANS))
-    examples = []
-    for text, spans in rows.orderBy(F.xxhash64("text")).limit(max_examples).toLocalIterator():
-        for start, end, _ in _parts(text):
+    chosen, examples = rows.orderBy(F.xxhash64("text")).limit(max_examples), []
+    needs_clue = all(hold_clues(text, [span[1:] for span in spans]) for text, spans in chosen.toLocalIterator())
+    for text, spans in chosen.toLocalIterator():
+        for start, end, _ in _parts(text, needs_clue):
             inside = [Span(kind, low - start, high - start) for kind, low, high in spans if start <= low < high <= end]
             examples.append((text[start:end], inside))
         if len(examples) >= max_examples:
             break
-    return SemiCrf.fit(examples[:max_examples])
+    return SemiCrf.fit(examples[:max_examples], needs_clue=needs_clue)
 
 
 @cache
@@ -122,9 +126,11 @@ def _searching(docs: DataFrame, model: SemiCrf | None, result_type: str, result:
 
 def _search(column: pa.Array, model: SemiCrf) -> Iterator[tuple[str, list[Span], list[Span]]]:
     texts = column.to_pylist()
-    suspect = np.flatnonzero(pc.match_substring_regex(column, CLUE).to_numpy(zero_copy_only=False)).tolist()
+    suspect = range(len(texts))
+    if model.needs_clue:
+        suspect = np.flatnonzero(pc.match_substring_regex(column, CLUE).to_numpy(zero_copy_only=False)).tolist()
     base, added = {row: base_spans(texts[row]) for row in suspect}, {row: [] for row in suspect}
-    parts = [(row, *part) for row in suspect for part in _parts(texts[row])]
+    parts = [(row, *part) for row in suspect for part in _parts(texts[row], model.needs_clue)]
     calls = np.cumsum([end - start for _, start, end, _ in parts]) // _CHARACTERS_PER_CALL
     for _, group in groupby(zip(calls, parts), lambda numbered: numbered[0]):
         together = [part for _, part in group]
@@ -136,9 +142,9 @@ def _search(column: pa.Array, model: SemiCrf) -> Iterator[tuple[str, list[Span],
         yield (text, base[row], _combined(text, base[row], added[row])) if row in base else (text, [], [])
 
 
-def _parts(text: str) -> Iterator[tuple[int, int, range]]:
+def _parts(text: str, needs_clue: bool) -> Iterator[tuple[int, int, range]]:
     """What the model reads at once, and the places at which that part's own entities start."""
-    for start, end in passages(text):
+    for start, end in passages(text) if needs_clue else [(0, len(text))]:
         for at in range(start, end, _PART):
             yield max(at - _OVERLAP, start), min(at + _PART + _OVERLAP, end), range(at, at + _PART)
 

@@ -5,6 +5,7 @@ each entity's whole-span features, plus a weight for each two entities that touc
 score 0. Boundaries and kinds are chosen together, by dynamic programming over where segments end.
 """
 
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -33,16 +34,20 @@ class SemiCrf:
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    needs_clue: bool = True
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], epochs: int = 3) -> "SemiCrf":
+    def fit(cls, examples: Sequence[Example], epochs: int = 3, needs_clue: bool = True) -> "SemiCrf":
         """Maximise the conditional likelihood with AdaGrad. A span that is no candidate counts as other tokens."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         if not kinds:
             raise ValueError("The examples have no labelled span")
-        model = cls(kinds, *(np.zeros((rows, len(kinds)), np.float32) for rows in (1 << FEATURE_BITS, len(kinds))))
+        zeros = (np.zeros((rows, len(kinds)), np.float32) for rows in (1 << FEATURE_BITS, len(kinds)))
+        model = cls(kinds, *zeros, needs_clue)
         by_length = sorted(examples, key=lambda example: len(example[0]) // 100)
         batches = [model._with_answers(batch) for batch in batched(by_length, _BATCH)]
+        if lost := sum(len(set(spans)) for _, spans in examples) - sum(int(answers.sum()) for _, answers in batches):
+            warnings.warn(f"{lost} labelled spans are not learned: a span is up to {MAX_TOKENS} whole tokens of a line")
         weight_history, transition_history = np.ones_like(model.weights), np.ones_like(model.transitions)
         for candidates, answers in batches * epochs:
             by_span, by_transition = model._gradient(candidates, answers)
@@ -55,7 +60,7 @@ class SemiCrf:
 
     def decode(self, texts: Sequence[str]) -> Iterator[tuple[int, Span]]:
         """The entities in the best labelling of each passage, with the passage's number."""
-        candidates = find_candidates(texts)
+        candidates = find_candidates(texts, self.needs_clue)
         scores = self.scores(candidates)
         # An entity that scores below 0 even between its best neighbours loses to plain tokens in every labelling.
         spans, labels = np.nonzero(scores + 2 * self.transitions.max(initial=0) > 0)
@@ -88,7 +93,7 @@ class SemiCrf:
 
     def _with_answers(self, examples: Sequence[Example]) -> tuple[Candidates, np.ndarray]:
         """The candidates of a batch, and a 1 for each one and kind that is a labelled entity."""
-        found = find_candidates([text for text, _ in examples])
+        found = find_candidates([text for text, _ in examples], self.needs_clue)
         starts, ends = found.token_starts[found.firsts], found.token_ends[found.firsts + found.lengths - 1]
         owners, answers = found.passage_of(found.firsts), np.zeros((len(starts), len(self.kinds)), np.float32)
         for passage, (_, spans) in enumerate(examples):

@@ -15,7 +15,7 @@ FEATURE_BITS = 18
 
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 
-# Personal data has a digit, an at sign or a spelled-out dot, or it is a name that is announced as one.
+# Most personal data has a digit, an at sign or a spelled-out dot, or it is a name that is announced as one.
 CLUE = rf"[0-9@]+|\b(?:dot|name is|Name:|{'|'.join(TITLES)})(?:\b|\s)"
 
 _CONTEXT = 60
@@ -56,8 +56,23 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def find_candidates(texts: Sequence[str]) -> Candidates:
-    """Every span of up to `MAX_TOKENS` tokens on one line that holds a clue."""
+def hold_clues(text: str, spans: Sequence[tuple[int, int]]) -> bool:
+    """Whether every span lies in a passage and holds a clue, so that looking only at clues misses none of them."""
+
+    def holds(start: int, end: int) -> bool:
+        before = ["", "", *(found[2] for found in _TOKEN.finditer(text, max(start - _CONTEXT, 0), start))][-2:]
+        tokens = before + [found[2] for found in _TOKEN.finditer(text, start, end)]
+        return any(
+            _describe(token)[-2] or (token.istitle() and not _CUES.isdisjoint(cues))
+            for *cues, token in zip(tokens, tokens[1:], tokens[2:])
+        )
+
+    near = list(passages(text))
+    return all(holds(start, end) and any(low <= start and end <= high for low, high in near) for start, end in spans)
+
+
+def find_candidates(texts: Sequence[str], needs_clue: bool = True) -> Candidates:
+    """Every span of up to `MAX_TOKENS` tokens on one line; with `needs_clue`, every such span that holds a clue."""
     edge, rows, counts = (0, 0, 2, *_describe("")), [], []
     for text in texts:
         tokens = [(*found.span(2), _gap(found[1]), *_describe(found[2])) for found in _TOKEN.finditer(text.rstrip())]
@@ -84,7 +99,7 @@ def find_candidates(texts: Sequence[str]) -> Candidates:
         n_digits += digits[last]
         any_large |= large[last]
         any_clue |= clue[last] | named[last]
-        chosen = np.flatnonzero(any_clue)
+        chosen = np.flatnonzero(any_clue) if needs_clue else np.arange(len(numbers))
         features = _features(spans[:, chosen], real[numbers[chosen]], last[chosen], gap, word, shape)
         found.append((numbers[chosen], np.full(len(chosen), length), features))
     places = (column[real].astype(np.int64) for column in (starts, ends))
