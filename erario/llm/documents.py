@@ -1,9 +1,11 @@
 """The columns that operators derive from a table of documents."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.columns import quoted
+from erario.functions.columns import ColumnOrName, quoted
 
 
 def document_id() -> Column:
@@ -28,3 +30,13 @@ def identity(docs: DataFrame) -> Column:
 def whole_row(docs: DataFrame) -> Column:
     """All columns as one, in which their names cannot clash with an operator's own. `row.*` unpacks it."""
     return F.struct(*map(quoted, docs.columns)).alias("row")
+
+
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Only A to Z in lower case, which gives the same in every locale and version of Unicode."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def terms(text: ColumnOrName) -> Column:
+    """The runs of ASCII letters, digits and characters beyond ASCII, in order, with A to Z in lower case."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)

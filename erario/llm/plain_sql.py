@@ -1,4 +1,4 @@
-"""The results of two queries in plain DuckDB SQL over `documents`, for tables in which every id occurs once."""
+"""The results of some queries in plain DuckDB SQL, for tables in which every id occurs once."""
 
 from importlib.resources import files
 
@@ -6,3 +6,8 @@ _FOLDER = files(__package__) / "sql"
 
 EXACT_DUPLICATES = (_FOLDER / "exact_duplicates.sql").read_text(encoding="utf-8")
 NEAR_DUPLICATES = (_FOLDER / "near_duplicates.sql").read_text(encoding="utf-8")
+COLLOCATIONS = (_FOLDER / "collocations.sql").read_text(encoding="utf-8")
+BEST_MATCHES = (_FOLDER / "best_matches.sql").read_text(encoding="utf-8")
+
+# The leading columns of the licence scan, which follow from its exact phrases alone.
+BASE_LICENSE_PHRASES = (_FOLDER / "base_license_phrases.sql").read_text(encoding="utf-8")

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm import chat, exact_dedup, jaccard_join, language, line_dedup, packing, pii, sentence_pieces
+from erario.llm.collocations import mine_collocations
+from erario.llm.licenses import labels_of, scan_licenses
+from erario.llm.search import search_documents
 from erario.llm.substring_dedup import remove_repeated_substrings
 
 
@@ -73,6 +76,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_documents(spark, data_dir))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where it has a base phrase, the licences that it names, and its best match's score."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["exact"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        F.array_join(labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join(labels_of(F.col("matches")), ",").alias("labels"),
+        F.zeroifnull(F.array_max("matches.score")).alias("score"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, of those that occur at least 100 times."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each item of the table `benchmark` best."""
+    return search_documents(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Pack documents, carrying a checksum of each piece's ids instead of the ids."""
     pieces = packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

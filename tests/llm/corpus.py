@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 from random import Random
 
@@ -18,6 +19,7 @@ Document = tuple[int | None, str | None]
 CLASHING_COLUMNS = (
     *("row", "identity", "rank", "digest", "winner", "place", "copy", "key", "set", "size", "count", "ids", "lines"),
     *("term", "text_key", "signatures", "found", "score", "spans", "start", "offset", "_salt", "_key", "a.b c"),
+    *("all", "words", "hash", "template", "label", "matches", "piece", "phrase", "id", "query", "block", "terms"),
 )
 
 
@@ -56,6 +58,12 @@ def odd_documents() -> list[Document]:
     ]
 
 
+@cache
+def huge_text() -> str:
+    """About 3 MB of prose in which no line repeats."""
+    return "\n".join(prose(10**6 + line, 100) for line in range(3400))
+
+
 def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     """The rows with null for `lang`, `source` and `n_chars`, and every clashing column."""
     schema = "doc_id long, text string, lang string, source string, n_chars long"
@@ -67,9 +75,12 @@ def sample_documents(folder: str) -> list[Document]:
     return [(row["doc_id"], row["text"]) for row in records(folder, "documents")]
 
 
-def run_sql(statement: str, rows: Iterable[Document]) -> pa.Table:
+def run_sql(statement: str, rows: Iterable[tuple], items: Iterable[Document] = ((0, ""),)) -> pa.Table:
+    """Run SQL over documents, whose rows may have a language as their third value, and benchmark items."""
+    columns = list(map(list, zip(*rows)))
     with duckdb.connect() as connection:
-        connection.register("documents", pa.table(list(map(list, zip(*rows))), names=["doc_id", "text"]))
+        connection.register("documents", pa.table(columns, names=["doc_id", "text", "lang"][: len(columns)]))
+        connection.register("benchmark", pa.table(list(map(list, zip(*items))), names=["item_id", "text"]))
         return pa.table(connection.sql(statement))
 
 
