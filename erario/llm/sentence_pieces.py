@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -189,8 +190,10 @@ class PieceDecoder:
         first, entries = shown[np.searchsorted(shown, offsets[:-1])], ids.copy()
         entries[first[first < offsets[1:]]] += len(self._is_control)
         data, bounds = flat_bytes(self._surfaces.take(entries))
-        joined = as_binaries(data, bounds[offsets]).to_pylist()
-        return pa.array([text.decode(errors="each_byte") for text in joined], pa.string())
+        # A control id shows nothing, but the bytes on its two sides never form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]))
+        runs = [run.decode(errors="each_byte") for run in as_binaries(data, bounds[cuts]).to_pylist()]
+        return pc.binary_join(as_lists(pa.array(runs, pa.string()), cuts.searchsorted(offsets)), "")
 
 
 def _surface(model: SentencePieceProcessor, piece_id: int, lost_prefix: str) -> bytes:

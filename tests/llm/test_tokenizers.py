@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -41,6 +41,8 @@ def test_merge_rounds_give_the_ids_of_the_package(texts, start, end):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 2, 28705])), min_size=1))
+@example([[197, 1, 131]])
+@example([[], [1], [28705, 197, 131, 2, 197]])
 def test_any_ids_decode_as_in_the_package(lists):
     package, _, decoder = piece_tools()
     assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [package.decode(ids) for ids in lists]
