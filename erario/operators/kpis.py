@@ -1,12 +1,14 @@
 """The yearly indicators, for all municipalities and years at once.
 
 Indicators with one row per year take a `spine` of the municipalities and years to report, so that a year without
-data shows up as zeros. Ranked indicators hold whatever the fact holds and carry their order in `posicao`.
+data shows up as zeros. Ranked indicators hold whatever the fact holds and carry their order in `posicao`. A large
+municipality has any number of entities and units, so those are ranked in slices. Functions and revenue codes come from
+short national lists, for which a plain window is enough.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.columns import constant
@@ -17,7 +19,8 @@ from erario.functions.years import year_array
 from erario.model import EXPENSE_FACT, EXPENSE_MEASURES, REPORT_YEAR, REVENUE_FACT, REVENUE_MEASURES, STAGE_MEASURES
 from erario.operators.cleaning import bind_roles
 from erario.operators.combine import union_all
-from erario.operators.ordered import GroupSum, number_rows, position, scan_groups
+from erario.operators.ordered import number_rows
+from erario.session import checkpoint
 
 REVENUE_TOTALS = ("previsto", "arrecadado")
 SIDECAR_ROWS = 5
@@ -106,30 +109,39 @@ def largest_first(measure: str, *labels: str) -> list[Column]:
 
 def execution_by_entity(expenses: DataFrame) -> DataFrame:
     """The stage totals of each entity, largest payer first."""
-    return number_rows(expense_totals(expenses, "entidade"), REPORT_YEAR, largest_first("pago", "entidade"))
+    return _ranked_spending(expense_totals(expenses, "entidade"), "entidade")
 
 
 def execution_by_agency_unit(expenses: DataFrame) -> DataFrame:
     """The stage totals of each agency and unit, largest payer first."""
-    labels = ("orgao", "unidade")
-    return number_rows(expense_totals(expenses, *labels), REPORT_YEAR, largest_first("pago", *labels))
+    return _ranked_spending(expense_totals(expenses, "orgao", "unidade"), "orgao", "unidade")
 
 
 def execution_by_function(expenses: DataFrame) -> DataFrame:
     """The stage totals of each government function, and its share of a year's payments if those are positive."""
-    return _ranked_with_share(expense_totals(expenses, "funcao"), REPORT_YEAR, largest_first("pago", "funcao"))
+    return _ranked_functions(expense_totals(expenses, "funcao"))
 
 
-def _ranked_with_share(sums: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    ranked = scan_groups(sums, group, order, posicao=position(), pago_ano=GroupSum("pago"))
+def revenue_by_code(revenue: DataFrame) -> DataFrame:
+    """Forecast and collected revenue per code, sub-items included, under the code's greatest label."""
+    return _ranked_codes(_coded(revenue).groupBy(*REPORT_YEAR, "codigo").agg(*_code_totals()))
+
+
+def _ranked_spending(sums: DataFrame, *labels: str) -> DataFrame:
+    return number_rows(sums, REPORT_YEAR, largest_first("pago", *labels))
+
+
+def _ranked_functions(sums: DataFrame) -> DataFrame:
+    in_year = Window.partitionBy(*REPORT_YEAR).orderBy(*largest_first("pago", "funcao"))
+    paid = F.sum("pago").over(in_year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = sums.withColumns({"pago_ano": paid, "posicao": F.row_number().over(in_year)})
     paid_share = F.when(F.col("pago_ano") > 0, ratio("pago", "pago_ano")).otherwise(0.0)
-    return ranked.select(*sums.columns, paid_share.alias("pago_share"), F.col("posicao").cast("int"))
+    return ranked.select(*sums.columns, paid_share.alias("pago_share"), "posicao")
 
 
-def revenue_by_code(revenue: DataFrame) -> DataFrame:
-    """Forecast and collected revenue per code, sub-items included, under the code's greatest label."""
-    codes = _coded(revenue).groupBy(*REPORT_YEAR, "codigo").agg(*_code_totals()).where(_NAMED_CODE)
-    return number_rows(codes, REPORT_YEAR, largest_first("arrecadacao", "codigo"))
+def _ranked_codes(sums: DataFrame) -> DataFrame:
+    in_year = Window.partitionBy(*REPORT_YEAR).orderBy(*largest_first("arrecadacao", "codigo"))
+    return sums.where(_NAMED_CODE).withColumn("posicao", F.row_number().over(in_year))
 
 
 def _coded(revenue: DataFrame) -> DataFrame:
@@ -142,9 +154,9 @@ def _code_totals() -> list[Column]:
 
 
 class Breakdowns:
-    """All yearly totals and rankings at once: each fact is summed in one pass, and all sums are ranked in one sort.
+    """All yearly totals and rankings from one pass over each fact. Only the levels that are asked for are ranked.
 
-    `by` names the combinations of labels by which spending is wanted. `rows` is worth caching while it is read.
+    `by` names the combinations of labels by which spending is wanted.
     """
 
     def __init__(self, expenses: DataFrame, revenue: DataFrame, by: Sequence[Sequence[str]]):
@@ -154,23 +166,21 @@ class Breakdowns:
             self._summed(EXPENSE_FACT, spending.withColumn("ano", F.col("exercicio")), by, _stage_totals()),
             self._summed(REVENUE_FACT, _coded(revenue), [["codigo"]], _code_totals()),
         ]
-        wanted = union_all(sums).where(f"level != '{REVENUE_FACT} codigo' OR {_NAMED_CODE}")
-        order = [F.desc_nulls_last("arrecadacao"), *largest_first("pago", *labels, "codigo")]
-        self.rows = _ranked_with_share(wanted, ["level", *REPORT_YEAR], order)
+        self._sums = checkpoint(union_all(sums))
 
     def yearly(self, spine: DataFrame) -> DataFrame:
         revenue = (or_zero(source).alias(name) for source, name in zip(REVENUE_MEASURES, REVENUE_TOTALS))
         return on_spine(spine, self._level([EXPENSE_FACT], *STAGE_MEASURES), self._level([REVENUE_FACT], *revenue))
 
     def spending(self, *labels: str) -> DataFrame:
-        share = ["pago_share"] if labels == ("funcao",) else []
-        return self._level([EXPENSE_FACT, *labels], *labels, *STAGE_MEASURES, *share, "posicao")
+        sums = self._level([EXPENSE_FACT, *labels], *labels, *STAGE_MEASURES)
+        return _ranked_functions(sums) if labels == ("funcao",) else _ranked_spending(sums, *labels)
 
     def revenue_by_code(self) -> DataFrame:
-        return self._level([REVENUE_FACT, "codigo"], "codigo", "especificacao", *REVENUE_MEASURES, "posicao")
+        return _ranked_codes(self._level([REVENUE_FACT, "codigo"], "codigo", "especificacao", *REVENUE_MEASURES))
 
     def _level(self, name: Sequence[str], *columns: Column | str) -> DataFrame:
-        return self.rows.where(F.col("level") == " ".join(name)).select(*REPORT_YEAR, *columns)
+        return self._sums.where(F.col("level") == " ".join(name)).select(*REPORT_YEAR, *columns)
 
     @staticmethod
     def _summed(name: str, fact: DataFrame, by: Sequence[Sequence[str]], sums: Sequence[Column]) -> DataFrame:

@@ -10,13 +10,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.functions.columns import ColumnOrName
 from erario.session import checkpoint, shuffle_partitions
 
 _GROUP, _SLICE, _SEQUENCE = "_group", "_slice", "_sequence"
+_OFFSET_BYTES, _BROADCAST_BYTES = 64, 64 << 20
 
 
 class Scan(ABC):
@@ -111,11 +112,7 @@ def group_size() -> Scan:
 
 def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], **scans: Scan) -> DataFrame:
     """Add one column per scan. `order` should have no ties within a group, as equal keys share a slice."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *group, *order).sortWithinPartitions(*group, *order)
-    marks = {_GROUP: F.struct(*group), _SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
-    # Spark samples the cut points anew for every use, so the slices are fixed before they are read twice.
-    sliced = checkpoint(ranged.withColumns(marks))
-
+    sliced = checkpoint(_in_slices(rows, group, order))
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(*(scan.summary().alias(name) for name, scan in scans.items()))
     carried = (scan.carry(name, slices).alias(f"_{name}_carried") for name, scan in scans.items())
@@ -127,8 +124,21 @@ def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], into: str = "posicao"
 ) -> DataFrame:
-    """Number all rows of each group from 1."""
-    return scan_groups(rows, group, order, **{into: position()}).withColumn(into, F.col(into).cast("int"))
+    """Number all rows of each group from 1.
+
+    The one sort already numbers them within their slice, so only an offset per slice and group is added. The sort
+    also measures the groups, and unless they are very many the offsets are broadcast and no row moves again.
+    """
+    groups = Observation()
+    entry_bytes = F.max(F.octet_length(F.col(_GROUP).cast("string"))) + _OFFSET_BYTES
+    size = F.zeroifnull((F.approx_count_distinct(_GROUP) + shuffle_partitions(rows)) * entry_bytes).alias("bytes")
+    sliced = checkpoint(_in_slices(rows, group, order).observe(groups, size))
+
+    runs = sliced.groupBy(_GROUP, _SLICE).agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
+    offset = F.sum("_rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - F.col("_last")
+    offsets = runs.select(_GROUP, _SLICE, offset.alias("_offset"))
+    joined = sliced.join(F.broadcast(offsets) if groups.get["bytes"] <= _BROADCAST_BYTES else offsets, [_GROUP, _SLICE])
+    return joined.select(*rows.columns, (F.col(_SEQUENCE) + F.col("_offset")).cast("int").alias(into))
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
@@ -147,3 +157,10 @@ def medians(scanned: DataFrame, group: Sequence[str], value: str, into: str) ->
     """The exact median of each group, from rows that were scanned by `value` for their `place` and `size`."""
     middle = scanned.where("abs(2 * place - size - 1) <= 1")
     return middle.groupBy(*group).agg(F.avg(value).cast("double").alias(into))
+
+
+def _in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sorted rows with their marks. Spark samples the cut points anew for every use, so fix them before a second."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), *group, *order).sortWithinPartitions(*group, *order)
+    marks = {_GROUP: F.struct(*group), _SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
+    return ranged.withColumns(marks)
