@@ -66,10 +66,16 @@ def expense_fact(
 
 
 def revenue_fact(
-    revenue: DataFrame, labels: Sequence[str] = REVENUE_LABELS, years: Sequence[int] | None = None
+    revenue: DataFrame,
+    labels: Sequence[str] = REVENUE_LABELS,
+    years: Sequence[int] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Forecast and collected revenue per municipality, year and labels."""
-    return revenue_details(revenue, years).groupBy(*FISCAL_YEAR, *labels).agg(*totals_or_zero(*REVENUE_MEASURES))
+    """Forecast and collected revenue per municipality, year and labels; with `only`, of those municipality-years."""
+    lines = revenue_details(revenue, years).select(*FISCAL_YEAR, *labels, *REVENUE_MEASURES)
+    if only is not None:
+        lines = restrict_to(lines, only.select(*FISCAL_YEAR))
+    return lines.groupBy(*FISCAL_YEAR, *labels).agg(*totals_or_zero(*REVENUE_MEASURES))
 
 
 def staged_amounts(staging: Tables, years: Sequence[int] | None = None) -> DataFrame:

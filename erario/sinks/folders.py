@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from erario.filesystem import Location
 from erario.session import run_together
 
-# Rows that have this column are kept in one subfolder per value within their year. No header can get this name.
-BUCKET = "faixa__de_municipios"
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -42,22 +39,11 @@ class FileFormat:
         self, rows: DataFrame, path: str, year: str, years: Iterable[int], order: Sequence[str] = ()
     ) -> None:
         """Replace exactly the folders of `years`. One that gets no rows ends up empty; other years stay."""
-        years = list(years)
-        folders = [f"{year}={value}" for value in years]
-        if BUCKET in rows.columns:
-            table = Location(rows.sparkSession, path)
-            folders = [f"{folder}/{bucket}" for folder in folders for bucket in (table / folder).entries()]
-        self.replace_folders(rows.where(F.col(year).isin(years)), path, year, folders, order)
-
-    def replace_folders(
-        self, rows: DataFrame, path: str, year: str, folders: Iterable[str], order: Sequence[str] = ()
-    ) -> None:
-        """Replace the folders that `rows` belong in, and empty those of `folders` that get no rows."""
         _require_output_folder(rows, path)
-        table = Location(rows.sparkSession, path)
-        years = set(table.entries())
-        present = (table / name for name in folders if name.partition("/")[0] in years)
+        years, table = list(years), Location(rows.sparkSession, path)
+        present = (table / name for name in set(table.entries()) & {f"{year}={value}" for value in years})
         old_files = [(folder, name) for folder in present if (name := folder.first_entry())]
+        rows = rows.where(F.col(year).isin(years))
         self._year_writer(rows, year, order, "overwrite").option("partitionOverwriteMode", "dynamic").save(path)
         # Spark only replaces the folders it has rows for, so a surviving old file marks one to clear.
         stale = (folder for folder, name in old_files if (folder / name).exists())
@@ -69,22 +55,22 @@ class FileFormat:
         return rows.write.format(self.name).mode(mode).options(**fixed, **self.options)
 
     def _year_writer(self, rows: DataFrame, year: str, order: Sequence[str], mode: str) -> DataFrameWriter:
-        columns = folder_columns(rows, year)
-        arranged = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *order)
-        return self._writer(arranged, mode).partitionBy(*columns)
+        arranged = rows.hint("rebalance", year).sortWithinPartitions(year, *order)
+        return self._writer(arranged, mode).partitionBy(year)
 
     def _write_no_rows(self, like: DataFrame, folder: Location) -> None:
-        self._writer(like.drop(BUCKET).limit(0), "overwrite").save(str(folder))
+        self._writer(like.limit(0), "overwrite").save(str(folder))
 
     def _keep_readable(self, rows: DataFrame, path: str, year: str) -> None:
         """A Parquet table keeps its schema in its files, so one without rows gets an empty year 0."""
         table = Location(rows.sparkSession, path)
         if self.name == "parquet" and table.first_entry() is None:
-            self._write_no_rows(rows.drop(year), table / "/".join(f"{name}=0" for name in folder_columns(rows, year)))
+            self._write_no_rows(rows.drop(year), table / f"{year}=0")
 
 
-def folder_columns(rows: DataFrame, year: str) -> list[str]:
-    return [year, BUCKET] if BUCKET in rows.columns else [year]
+def by_municipality(rows: DataFrame) -> list[str]:
+    """The order within a year's files in which Parquet's statistics let a reader skip other municipalities."""
+    return ["municipio_id"] if "municipio_id" in rows.columns else []
 
 
 def _require_output_folder(rows: DataFrame, path: str) -> None:

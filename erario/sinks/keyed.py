@@ -1,31 +1,31 @@
 """Merging changes into a stored table by key: inserts, updates and deletes on plain Parquet."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.filesystem import Location
 from erario.functions.columns import quoted
-from erario.operators.combine import look_up, restrict_to, union_all
-from erario.session import cached
-from erario.sinks.folders import BUCKET, PARQUET, folder_columns
+from erario.operators.cleaning import distinct_years, filter_years
+from erario.operators.combine import restrict_to, union_all
+from erario.sinks.folders import PARQUET, by_municipality
+from erario.sinks.versions import KEYS
 from erario.warehouse import Warehouse
 
-# A bucket is a range of this many municipality ids, so it stays the same size however large the table grows.
-BUCKET_WIDTH = 1024
+# A stream compacts its table when this many versions wait, as each makes reading a little slower.
+MAX_PENDING_VERSIONS = 64
 
-_APPLIED_MARKER = "_APPLIED"
-_WHOLE_FOLDER = "pasta__inteira"
+_COMPACTION = "compactacao"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in folders by year and, if the key has one, by bucket of municipalities. One job writes it at a time.
+    """A table in folders by `year`, which is one of its `keys`. One job writes it at a time.
 
-    A merge reads only the folders that its keys belong in, rewrites those in which it replaces a row, and appends to
-    the others. The new content is saved aside before the table is changed, so a stopped merge is completed later.
+    A merge reads and rewrites no stored row: it adds a version with the changed keys and their new rows, which readers
+    apply. `compact` later moves the versions into the yearly folders.
     """
 
     warehouse: Warehouse
@@ -33,98 +33,86 @@ class KeyedTable:
     keys: Sequence[str]
     year: str = "exercicio"
 
-    def current(self) -> DataFrame | None:
-        """The stored rows, once any stopped merge is completed; None if there is no table yet."""
-        return None if (stored := self._recovered()) is None else stored.drop(BUCKET)
+    def current(self, version: int | None = None) -> DataFrame | None:
+        """The rows as of a version, by default the last, once any stopped compaction is completed; None if absent."""
+        _finish_stopped_compaction(self.warehouse, self.name)
+        return self.warehouse.read(self.name, version) if self.warehouse.exists(self.name) else None
 
     def municipality_years(self, rows: DataFrame) -> DataFrame | None:
         """Like `current`, but only the municipality-years that occur in `rows`."""
-        if (stored := self._recovered()) is None:
+        if (stored := self.current()) is None:
             return None
-        wanted = rows.select("municipio_id", self.year).distinct()
-        near = stored.where(self._lies_in(stored, self._folders(self._laid_out(wanted, stored))))
-        return restrict_to(near, wanted).drop(BUCKET)
+        years, first, last = rows.agg(F.collect_set(self.year), F.min("municipio_id"), F.max("municipio_id")).first()
+        near = filter_years(stored, years, self.year).where(F.col("municipio_id").between(first, last))
+        return restrict_to(near, rows.select("municipio_id", self.year).distinct())
 
     def create(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._recovered()
-        self.warehouse.write(self.name, self._laid_out(rows, None), self.year)
+        self.warehouse.write(self.name, rows, self.year)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not have."""
-        self.warehouse.write(self.name, self._laid_out(rows, self._recovered()), self.year, mode="append")
+        """Add rows whose keys the table has never had."""
+        _finish_stopped_compaction(self.warehouse, self.name)
+        self.warehouse.write(self.name, rows, self.year, mode="append")
 
     def replace_years(self, rows: DataFrame, years: Iterable[int]) -> None:
-        self.warehouse.replace_years(self.name, self._laid_out(rows, self._recovered()), years, self.year)
+        compact(self.warehouse, self.name)
+        self.warehouse.replace_years(self.name, rows, years, self.year)
 
-    def merge(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
-        """Put `rows` in place of all stored rows with a changed key. Merging the same again changes nothing.
+    def merge(self, rows: DataFrame, changed: DataFrame | None = None, version: int | None = None) -> None:
+        """Put `rows` in place of all stored rows with their keys. Merging the same again changes no row.
 
-        `changed` holds the changed keys and defaults to those of `rows`; a changed key without rows is deleted.
-        Columns that the table lacks are added to it, and those that `rows` lack are null.
+        The keys in `changed` that have no rows are deleted. Columns that the table lacks are added to it, and those
+        that `rows` lack are null. A merge shows either whole or not at all. A caller that counts the versions itself
+        can name the `version`, which has to be the next one or the last.
         """
-        self._merge(self._recovered(), rows, changed)
-
-    def _merge(self, stored: DataFrame | None, rows: DataFrame, changed: DataFrame | None) -> None:
-        if stored is None:
-            self._store(self._laid_out(rows, None), set(), appending=True)
+        if (stored := self.current()) is None:
+            self.create(rows)
             return
-        with cached((rows if changed is None else changed).select(*self.keys).distinct()) as keys:
-            touched = self._folders(self._laid_out(keys, stored))
-            if not touched:
-                return
-            outdated = look_up(stored.where(self._lies_in(stored, touched)), keys, self.keys, "left_semi")
-            rewritten = self._folders(outdated)
-            kept = look_up(stored.where(self._lies_in(stored, rewritten)), keys, self.keys, "left_anti")
-            types = dict(stored.dtypes)
-            if not types.keys() >= set(rows.columns):
-                self.warehouse.allow_new_columns(self.name)
-            retyped = (name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type)
-            casts = {name: F.col(quoted(name)).cast(types[name]) for name in retyped}
-            new = self._laid_out(rows.withColumns(casts), stored)
-            self._store(union_all([kept, new]), rewritten, appending=touched != rewritten)
-
-    def _store(self, rows: DataFrame, rewritten: set[str], appending: bool) -> None:
-        with self._pending().work_folder("merge") as folder:
-            PARQUET.write(rows.withColumn(_WHOLE_FOLDER, self._lies_in(rows, rewritten)), str(folder))
-            if rewritten:
-                self.warehouse.replace_folders(self.name, self._saved(folder, whole=True), rewritten, self.year)
-            if appending:
-                self.warehouse.write(self.name, self._saved(folder, whole=False), self.year, mode="append")
-
-    def _recovered(self) -> DataFrame | None:
-        pending = self._pending()
-        folders = (pending / entry for entry in pending.entries())
-        stopped = [folder for folder in folders if folder.is_complete() and not (folder / _APPLIED_MARKER).exists()]
-        for whole in (self._saved(folder, whole=True) for folder in stopped):
-            self.warehouse.replace_folders(self.name, whole, [], self.year)
-        for folder in stopped:
-            # Some of the added rows may have arrived before the stop, so they are merged rather than appended.
-            self._merge(self._stored(), self._saved(folder, whole=False), None)
-            (folder / _APPLIED_MARKER).touch()
-        return self._stored()
-
-    def _stored(self) -> DataFrame | None:
-        return self.warehouse.read_as_stored(self.name) if self.warehouse.exists(self.name) else None
-
-    def _laid_out(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Add the bucket, unless the table was made without buckets."""
-        bucketed = "municipio_id" in self.keys if stored is None else BUCKET in stored.columns
-        return rows.withColumn(BUCKET, F.expr(f"coalesce(municipio_id div {BUCKET_WIDTH}, 0)")) if bucketed else rows
-
-    def _folder(self, rows: DataFrame) -> str:
-        """SQL for the folder that a row belongs in."""
-        return " || '/' || ".join(f"'{name}=' || {name}" for name in folder_columns(rows, self.year))
-
-    def _folders(self, rows: DataFrame) -> set[str]:
-        places = rows.select(*folder_columns(rows, self.year)).distinct()
-        return {name for (name,) in places.selectExpr(self._folder(rows)).collect()}
-
-    def _lies_in(self, rows: DataFrame, folders: Collection[str]) -> Column:
-        return F.expr(f"({self._folder(rows)}) IN ({', '.join(map(repr, sorted(folders)))})" if folders else "false")
-
-    def _saved(self, folder: Location, whole: bool) -> DataFrame:
-        return self.warehouse.spark.read.parquet(str(folder)).where(F.col(_WHOLE_FOLDER) == whole).drop(_WHOLE_FOLDER)
-
-    def _pending(self) -> Location:
-        return Location(self.warehouse.spark, f"{self.warehouse.root}/_merges/{self.name}")
+        types = dict(stored.dtypes)
+        retyped = (name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type)
+        cast = rows.withColumns({name: F.col(quoted(name)).cast(types[name]) for name in retyped})
+        versions = self.warehouse.versions(self.name)
+        number = versions.next_number() if version is None else version
+        versions.write(number, union_all([stored.limit(0), cast]), self.year, self.keys, changed)
+
+    def compact_if_due(self) -> None:
+        if len(self.warehouse.versions(self.name).pending()) >= MAX_PENDING_VERSIONS:
+            compact(self.warehouse, self.name)
+
+
+def compact(warehouse: Warehouse, name: str, through: int | None = None) -> None:
+    """Move a table's versions, all or up to one, into its yearly folders, which frees the rows that they replaced.
+
+    That version and later ones read as before; earlier ones are gone. Only the years that the versions touch are
+    rewritten. Their new content is saved aside first, so a stopped compaction is completed by the next job, which
+    leaves that copy where it is.
+    """
+    _finish_stopped_compaction(warehouse, name)
+    versions = warehouse.versions(name)
+    if numbers := versions.pending(through):
+        year = warehouse.year_column(name)
+        rows = filter_years(warehouse.read(name, through), distinct_years(versions.read(KEYS, numbers), year), year)
+        with versions.folder.work_folder(f"{_COMPACTION}-{numbers[-1]}-{year}-") as folder:
+            rows.write.parquet(str(folder / "rows"))
+            _swap_years(warehouse, name, folder)
+    versions.empty_compacted()
+
+
+def _finish_stopped_compaction(warehouse: Warehouse, name: str) -> None:
+    folder = warehouse.versions(name).folder
+    for entry in list(folder.entries()):
+        if entry.startswith(_COMPACTION) and (folder / entry / "rows").is_complete():
+            _swap_years(warehouse, name, folder / entry)
+
+
+def _swap_years(warehouse: Warehouse, name: str, saved: Location) -> None:
+    """Put the years that a compaction has saved into the table, unless that is done. Its folder's name says which."""
+    versions, (_, through, year, _) = warehouse.versions(name), str(saved).rsplit("-", 3)
+    if numbers := versions.pending(int(through)):
+        rows = warehouse.spark.read.parquet((saved / "rows").pattern())
+        if warehouse.exists(name) and set(rows.columns) != set(warehouse.read(name, version=0).columns):
+            warehouse.allow_new_columns(name)
+        years = distinct_years(versions.read(KEYS, numbers), year)
+        PARQUET.replace_years(rows, warehouse.path(name), year, years, by_municipality(rows))
+        versions.mark_compacted(numbers[-1])

@@ -44,6 +44,7 @@ def stream_file_ingest(files: DataFrame, target: Warehouse, every: str | None =
         with cached(_first_sightings(parsed)) as rows:
             stored = table.municipality_years(rows)
             table.merge(rows if stored is None else _not_seen_earlier(rows, stored))
+        table.compact_if_due()
 
     def store(batch: DataFrame) -> None:
         with cached(exports.parse_exports(batch)) as parsed:
@@ -85,6 +86,7 @@ def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | Non
                 versions = versions.union(stored.select(*versions.columns))
             newest = versions.groupBy(*_SNAPSHOT).agg(F.max(F.struct(*_VERSION)).alias("newest"))
             table.merge(amounts.join(newest.select(*_SNAPSHOT, "newest.*"), [*_SNAPSHOT, *_VERSION], "left_semi"))
+        table.compact_if_due()
 
     return start(files, store, target, CURRENT_AMOUNTS, every)
 

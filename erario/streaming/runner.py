@@ -71,5 +71,6 @@ def mirror(aggregate: DataFrame, table: KeyedTable, every: str | None, keep: Col
         # the sort order of its aggregation, which `coalesce` drops without moving a row.
         with cached(batch.coalesce(shuffle_partitions(batch))) as updated:
             table.merge(updated if keep is None else updated.where(keep), changed=updated)
+        table.compact_if_due()
 
     return start(aggregate, store, table.warehouse, table.name, every, "update")

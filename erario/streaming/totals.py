@@ -34,6 +34,7 @@ def stream_execution_totals(staging: Tables, target: Warehouse, every: str | Non
             ledger.append(unseen)
             touched = lines if known is None else ledger.municipality_years(lines)
             totals.merge(_entity_totals(touched), changed=lines)
+        totals.compact_if_due()
 
     stream = expense_lines({name: _with_digest(rows) for name, rows in staging.items()}, ["entidade", "digest"])
     return start(stream.drop(GROSS_COMMITTED), store, target, EXECUTION_TOTALS, every)

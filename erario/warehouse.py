@@ -1,6 +1,6 @@
 """A folder of Parquet tables, which is what jobs read from and write to."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,8 @@ from erario.filesystem import Location
 from erario.functions.columns import quoted
 from erario.operators.combine import unseen
 from erario.session import run_together, shared_folder
-from erario.sinks.folders import BUCKET, PARQUET
+from erario.sinks.folders import PARQUET, by_municipality
+from erario.sinks.versions import KEYS, ROWS, VERSION, Versions, supersedes
 
 LOAD = "carga"
 
@@ -53,24 +54,31 @@ class Warehouse:
         entry = self.location(name).first_entry()
         return bool(self.loads(name)) if _folder_column(entry) == LOAD else entry is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. Of a table that grows by loads, only finished loads are read."""
-        rows = self.read_as_stored(name)
-        return rows.drop(BUCKET) if BUCKET in rows.columns else rows
+    def year_column(self, name: str) -> str | None:
+        return _folder_column(self.location(name).first_entry())
 
-    def read_as_stored(self, name: str) -> DataFrame:
-        """Like `read`, but with the bucket column if the table has one, so that a filter on it skips folders."""
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table's rows: with its merges, all or up to a `version`, and without any unfinished load."""
         table = self.location(name)
         entry = table.first_entry()
-        if entry is not None and _folder_column(entry) != LOAD:
-            widened = _folder_column(entry) is not None and (table / _WIDENED_MARKER).exists()
-            return self.spark.read.parquet(self.path(name), mergeSchema=widened)
-        loads = [self._load_path(name, load) for load in self.loads(name)]
+        if entry is None or _folder_column(entry) == LOAD:
+            return self.read_loads(name, self.loads(name))
+        if _folder_column(entry) is None:
+            return self.spark.read.parquet(self.path(name))
+        years = self.spark.read.parquet(self.path(name), mergeSchema=(table / _WIDENED_MARKER).exists())
+        return self.versions(name).applied_to(years, version)
+
+    def read_loads(self, name: str, loads: Sequence[int]) -> DataFrame:
+        """Some loads of a table. Each holds all columns known at its time, so the last has the schema of them all."""
         if not loads:
             raise MissingTableError(f"Table {name} does not exist in {self.root}")
-        # Each load holds all columns known at its time, so the last one has the schema of the whole table.
-        schema = self.spark.read.parquet(loads[-1]).drop("ano").schema.add("ano", "integer")
-        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*loads)
+        folders = [self._load_path(name, load) for load in loads]
+        last = self.spark.read.parquet(folders[-1])
+        schema = last.drop("ano").schema.add("ano", "integer") if "ano" in last.columns else last.schema
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
 
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         """Several tables by name, opened side by side."""
@@ -81,18 +89,16 @@ class Warehouse:
         if year is None:
             PARQUET.write(rows, self.path(name), mode=mode)
         else:
-            PARQUET.write_by_year(rows, self.path(name), year, mode=mode)
+            PARQUET.write_by_year(rows, self.path(name), year, by_municipality(rows), mode)
 
     def replace_years(self, name: str, rows: DataFrame, years: Iterable[int], year: str = "exercicio") -> None:
         """Replace exactly these years of a table, creating it if it is absent."""
         entry = self.location(name).first_entry()
         if entry is not None and _folder_column(entry) != year:
             raise ValueError(f"Table {name} is not partitioned by {year}, so its years cannot be replaced")
-        PARQUET.replace_years(rows, self.path(name), year, years)
-
-    def replace_folders(self, name: str, rows: DataFrame, folders: Iterable[str], year: str) -> None:
-        """Replace exactly these year or bucket folders of a table, to which all `rows` must belong."""
-        PARQUET.replace_folders(rows, self.path(name), year, folders)
+        if self.versions(name).pending():
+            raise ValueError(f"Table {name} has merges that must be compacted before its years are replaced")
+        PARQUET.replace_years(rows, self.path(name), year, years, by_municipality(rows))
 
     def allow_new_columns(self, name: str) -> None:
         """Have readers of a table by year take its columns from all of its files from now on."""
@@ -115,36 +121,67 @@ class Warehouse:
         return max(self.loads(name), default=0) + 1
 
     def write_load(self, name: str, load: int, rows: DataFrame) -> None:
-        """Write one load of a table by `ano`, in place of whatever a stopped attempt at it left."""
+        """Write one load of a table, by `ano` if it has one, in place of whatever a stopped attempt at it left."""
         path = self._load_path(name, load)
         if (entry := self.location(name).first_entry()) and _folder_column(entry) != LOAD:
             raise ValueError(f"Table {name} was not made by numbered loads, so none can be added to it")
-        PARQUET.write_by_year(rows, path, "ano")
+        if "ano" in rows.columns:
+            PARQUET.write_by_year(rows, path, "ano", by_municipality(rows))
+        else:
+            PARQUET.write(rows, path)
 
     def register(self, name: str) -> str:
-        """Make a table known to the catalog, or bring its entry up to date, and return its name in SQL."""
-        sql, table, uri = self.spark.sql, self.sql_name(name), self.location(name).uri()
-        schema, folder = self.read_as_stored(name).schema, _folder_column(self.location(name).first_entry())
+        """Make a table known to the catalog, or bring its entry up to date, and return its name in SQL.
+
+        A table with merges becomes a view, over the catalog tables `<name>__anos`, `__linhas` and `__chaves`.
+        """
+        sql, table, schema = self.spark.sql, self.sql_name(name), self.read(name).schema
         sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :root", {"root": self.root})
-        if not self.spark.catalog.tableExists(table):
-            inner = ", ano" if folder == LOAD else f", {BUCKET}" if BUCKET in schema.names else ""
-            partitions = f"PARTITIONED BY ({folder}{inner})" if folder else ""
-            sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} LOCATION :uri", {"uri": uri})
-        elif self._registered_location(table) != uri:
-            raise ValueError(f"The catalog already has a table {table} that is stored elsewhere")
+        folder, versions, years = self.year_column(name), self.versions(name), self.sql_name(f"{name}__anos")
+        partitions = [column for column in ([LOAD, "ano"] if folder == LOAD else [folder]) if column in schema.names]
+        if not (pending := versions.pending()) and not self.spark.catalog.tableExists(years):
+            return self._register_folder(table, self.location(name), schema, partitions)
+
+        if not self.spark.catalog.tableExists(years) and self._is_registered(table, self.location(name)):
+            sql(f"ALTER TABLE {table} RENAME TO {years}")
+        columns = ", ".join(map(quoted, schema.names))
+        source = self._register_folder(years, self.location(name), schema, partitions)
+        if pending:
+            keys, chosen = versions.read(KEYS, pending), f"{VERSION} IN ({', '.join(map(str, pending))})"
+            layouts = {ROWS: (versions.read(ROWS, pending).schema, [VERSION, folder]), KEYS: (keys.schema, [VERSION])}
+            new, replaced = (
+                self._register_folder(self.sql_name(f"{name}__{part}"), versions.folder / part, *layouts[part])
+                for part in (ROWS, KEYS)
+            )
+            source = f"""(
+                SELECT {columns}, 0 AS {VERSION} FROM {years}
+                UNION ALL SELECT {columns}, {VERSION} FROM {new} WHERE {chosen}
+            ) AS own LEFT ANTI JOIN {replaced} AS later ON later.{chosen} AND {supersedes(keys)}"""
+        sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM {source}")
+        return table
+
+    def sql_name(self, name: str) -> str:
+        return f"{quoted(self.database)}.{quoted(name)}"
+
+    def _register_folder(self, table: str, folder: Location, schema: StructType, partitions: Sequence[str]) -> str:
+        sql = self.spark.sql
+        if not self._is_registered(table, folder):
+            layout = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+            sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION :uri", {"uri": folder.uri()})
         elif unseen := set(schema.names) - set(self.spark.table(table).columns):
             sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType([schema[name] for name in sorted(unseen)]).toDDL()})")
-        if folder:
+        if partitions:
             sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(table)
         return table
 
-    def sql_name(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}"
-
-    def _registered_location(self, table: str) -> str | None:
+    def _is_registered(self, table: str, folder: Location) -> bool:
+        if not self.spark.catalog.tableExists(table):
+            return False
         detail = self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()
-        return detail and detail.data_type
+        if not detail or detail.data_type != folder.uri():
+            raise ValueError(f"The catalog already has a table {table} that is stored elsewhere")
+        return True
 
     def _load_path(self, name: str, load: int) -> str:
         return f"{self.path(name)}/{LOAD}={load}"

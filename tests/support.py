@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +51,12 @@ def records(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def rows_on_disk(folder: str, column: str = "municipio_id") -> int:
+    """The rows of all Parquet files below a folder that have this column, whether or not they still count."""
+    files = map(pq.ParquetFile, Path(folder).rglob("part-*.parquet"))
+    return sum(file.metadata.num_rows for file in files if column in file.schema.names)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

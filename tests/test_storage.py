@@ -10,10 +10,12 @@ import pytest
 
 from erario import Warehouse, session
 from erario.plans.reports import save_report, save_years
-from erario.sinks.keyed import BUCKET_WIDTH, KeyedTable
+from erario.sinks import keyed
+from erario.sinks.folders import FileFormat
+from erario.sinks.keyed import KeyedTable, compact
 from erario.sinks.reports import JSON, write_report_csv
 from erario.warehouse import MissingTableError
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_on_disk
 
 SCHEMA = "name string, value int, exercicio int"
 
@@ -55,53 +57,73 @@ def test_a_merge_inserts_updates_and_deletes_and_rewrites_no_other_year(spark, w
     table.merge(frame(spark, SCHEMA, ("old", 1, 2022), ("gone", 1, 2023), ("kept", 1, 2024), (None, 1, 2024)))
     untouched = sorted(Path(warehouse.path("t"), "exercicio=2022").iterdir())
     rows = frame(spark, SCHEMA, (None, 2, 2024), ("new", 2, 2025))
+    merged = [(None, 2, 2024), ("kept", 1, 2024), ("new", 2, 2025), ("old", 1, 2022)]
     for _ in range(2):
         table.merge(rows, changed=rows.union(frame(spark, SCHEMA, ("gone", None, 2023))))
-        assert rows_of(table.current()) == [(None, 2, 2024), ("kept", 1, 2024), ("new", 2, 2025), ("old", 1, 2022)]
+        assert rows_of(table.current()) == merged
+    with pytest.raises(ValueError, match="must be compacted"):
+        warehouse.replace_years("t", rows, [2024])
+    compact(warehouse, "t")
+    assert rows_of(spark.read.parquet(warehouse.path("t"))) == rows_of(table.current()) == merged
+    assert rows_on_disk(warehouse.path("t"), "name") == len(merged)
     assert sorted(Path(warehouse.path("t"), "exercicio=2022").iterdir()) == untouched
 
 
-def test_a_merge_that_is_stopped_while_swapping_a_year_loses_no_row(spark, warehouse, monkeypatch):
+def test_a_compaction_that_is_stopped_while_swapping_a_year_loses_no_row(spark, warehouse, monkeypatch):
     table = KeyedTable(warehouse, "t", ["name", "exercicio"])
     table.merge(frame(spark, SCHEMA, ("kept", 1, 2024), ("changed", 1, 2024)))
+    table.merge(frame(spark, SCHEMA, ("changed", 2, 2024)))
 
     def stop_after_the_old_year_is_gone(*_):
         shutil.rmtree(Path(warehouse.path("t"), "exercicio=2024"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_folders", stop_after_the_old_year_is_gone)
-        table.merge(frame(spark, SCHEMA, ("changed", 2, 2024)))
+        patch.setattr(FileFormat, "replace_years", stop_after_the_old_year_is_gone)
+        compact(warehouse, "t")
     assert rows_of(table.current()) == [("changed", 2, 2024), ("kept", 1, 2024)]
     table.merge(frame(spark, SCHEMA, ("changed", 3, 2024)))
+    compact(warehouse, "t")
     assert rows_of(table.current()) == [("changed", 3, 2024), ("kept", 1, 2024)]
 
 
-def test_changing_one_municipality_leaves_the_files_of_other_buckets_alone(spark, warehouse):
+def test_changing_one_municipality_writes_its_rows_and_key_and_shows_in_the_catalog(spark, warehouse, monkeypatch):
+    def totals() -> list[tuple]:
+        return rows_of(spark.table(warehouse.register("t")).selectExpr("count(*)", "sum(value)", "count(note)"))
+
     table = KeyedTable(warehouse, "t", ["municipio_id", "exercicio"])
-    rows = spark.range(3 * BUCKET_WIDTH).selectExpr("id AS municipio_id", "0 AS value", "2024 AS exercicio")
+    rows = spark.range(3000).selectExpr("id AS municipio_id", "0 AS value", "int(2023 + id % 2) AS exercicio")
     table.create(rows)
+    warehouse.register("t")
     before = set(Path(warehouse.path("t")).rglob("part-*"))
     table.merge(rows.where("municipio_id = 1").selectExpr("municipio_id", "7 AS value", "'new' AS note", "exercicio"))
-    assert len(before) == 3 and len(before & set(Path(warehouse.path("t")).rglob("part-*"))) == 2
-    totals = spark.table(warehouse.register("t")).selectExpr("count(*)", "sum(value)", "count(note)")
-    assert rows_of(totals) == [(3 * BUCKET_WIDTH, 7, 1)]
-    table.replace_years(rows.where("municipio_id = 2"), [2024])
-    assert rows_of(table.current().select(*rows.columns)) == [(2, 0, 2024)]
-
-
-def test_a_merge_that_is_stopped_while_appending_is_completed_without_doubling_a_row(spark, warehouse, monkeypatch):
-    table, write = KeyedTable(warehouse, "t", ["name", "exercicio"]), Warehouse.write
+    table.compact_if_due()
+    assert before < set(Path(warehouse.path("t")).rglob("part-*")) and rows_on_disk(warehouse.path("t")) == 3000 + 2
+    assert totals() == [(3000, 7, 1)]
+    table.merge(rows.where("municipio_id = 3").selectExpr("municipio_id", "2L AS value", "exercicio"))
+    assert totals() == [(3000, 9, 1)]
+
+    monkeypatch.setattr(keyed, "MAX_PENDING_VERSIONS", 2)
+    table.compact_if_due()
+    assert totals() == [(3000, 9, 1)] and rows_on_disk(warehouse.path("t")) == 3000
+    table.merge(rows.where("municipio_id = 7"))
+    table.replace_years(rows.where("municipio_id = 5"), [2023, 2024])
+    assert rows_of(table.current().select(*rows.columns)) == [(5, 0, 2024)]
+
+
+def test_a_merge_that_is_stopped_halfway_is_unseen_and_doubles_no_row_when_redone(spark, warehouse, monkeypatch):
+    table, new = KeyedTable(warehouse, "t", ["name", "exercicio"]), [("new", 1, 2024), ("new", 2, 2024)]
     table.create(frame(spark, SCHEMA, ("kept", 0, 2024)))
 
-    def stop_halfway(self, name, rows, *args, **kwargs):
-        write(self, name, rows.where("value = 1"), *args, **kwargs)
+    def stop_before_the_keys(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "write", stop_halfway)
-        table.merge(frame(spark, SCHEMA, ("new", 1, 2024), ("new", 2, 2024)))
-    assert rows_of(table.current()) == [("kept", 0, 2024), ("new", 1, 2024), ("new", 2, 2024)]
+        patch.setattr(FileFormat, "write", stop_before_the_keys)
+        table.merge(frame(spark, SCHEMA, *new))
+    assert rows_of(table.current()) == [("kept", 0, 2024)]
+    table.merge(frame(spark, SCHEMA, *new))
+    assert rows_of(table.current()) == [("kept", 0, 2024), *new]
 
 
 def test_a_report_keeps_every_character_and_a_rerun_replaces_it(spark, tmp_path):

@@ -8,6 +8,7 @@ from erario import Warehouse
 from erario.cli import main
 from erario.model import STAGING_TABLES
 from erario.plans import cleaning, fresh_downloads, inventory, recovery, releases
+from erario.sinks.folders import FileFormat
 from erario.warehouse import MissingTableError
 from tests import example
 from tests.support import frame, landed, rows_of
@@ -48,7 +49,7 @@ def test_downloads_replace_only_their_own_rows_even_after_a_stop(spark, warehous
     both = stored.union(landed(spark, downloads, "PORTAL", first_id=4))
     fresh_downloads.apply_fresh_downloads(stored, warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace_folders", stop)
+        patch.setattr(FileFormat, "write", stop)
         fresh_downloads.apply_fresh_downloads(both, warehouse)
     fresh_downloads.apply_fresh_downloads(both, warehouse)
     paid = warehouse.read(fresh_downloads.CURRENT_STAGING["pagas"])
