@@ -80,9 +80,25 @@ def matches_inputs(path: ColumnOrName, inputs: Iterable[str]) -> Column:
     return column(path).rlike(rf"^(?s)(?:{'|'.join(map(_input_regex, inputs))})\z")
 
 
+def leads_to_inputs(folder: ColumnOrName, inputs: Iterable[str]) -> Column:
+    """Whether any path below the folder could satisfy `matches_inputs`."""
+    ways = []
+    for text in inputs:
+        segments = text.rstrip("/").split("/")
+        ways += [_pattern_regex("/".join(segments[:depth])) for depth in range(1, len(segments))]
+        ways += [] if _is_pattern(text) else [_input_regex(text)]
+    return column(folder).rlike(rf"^(?s)(?:{'|'.join(ways)})\z")
+
+
 def _input_regex(text: str) -> str:
     if text in ("", "."):
         return ".*"
-    if "*" in text or "?" in text:
-        return re.escape(text).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
-    return re.escape(text.rstrip("/")) + "(?:/.*)?"
+    return _pattern_regex(text) if _is_pattern(text) else re.escape(text.rstrip("/")) + "(?:/.*)?"
+
+
+def _is_pattern(text: str) -> bool:
+    return "*" in text or "?" in text
+
+
+def _pattern_regex(text: str) -> str:
+    return re.escape(text).replace(r"\*", "[^/]*").replace(r"\?", "[^/]")

@@ -12,9 +12,14 @@ from erario.functions.columns import quoted
 from erario.functions.money import MONEY_READINGS, display_text, money_text
 from erario.functions.text import fingerprint, folded, match_key, normalize_name, short_key
 from erario.functions.total_rows import is_total_row
+from erario.operators.bloom import possible_matches
+from erario.session import checkpoint
 
 ROW_HASH = "id_linha_hash"
 
+# Unlike that hash, this digest of a row's year and cells cannot mistake a cell's text for a boundary between cells.
+ROW_DIGEST = "linha__sha256"
+
 
 class MissingColumnError(LookupError):
     """A table has no column for a role that a job cannot do without."""
@@ -93,14 +98,30 @@ def fingerprint_rows(table: DataFrame, ignore: Collection[str] = (), loaded_at:
     return table.withColumns({ROW_HASH: fingerprint(F.expr(f"array({cells})")), "dt_extracao": time})
 
 
-def new_rows(rows: DataFrame, stored: DataFrame | None, file_order: Sequence[str] = ("path", "file_id")) -> DataFrame:
-    """The fingerprinted rows that neither the stored table nor an earlier file of their municipality has.
+def new_rows(
+    rows: DataFrame, stored: DataFrame | None, file_order: Sequence[str] = ("path", "file_id"), digest: str = ROW_HASH
+) -> DataFrame:
+    """The rows whose `digest`, which covers their `ano`, no stored row or earlier file of their municipality has.
 
-    Repeats within one file stay: an export may well list two equal lines. The first file of each fingerprint is
-    found by aggregation, so a row that was downloaded a million times reaches no task a million times.
+    Repeats within one file stay: an export may well list two equal lines. The first file of each digest is found by
+    aggregation, so a row that was downloaded a million times reaches no task a million times.
     """
-    identity = ["municipio_id", ROW_HASH]
-    firsts = rows.groupBy(*identity).agg(F.min_by("file_id", F.struct(*file_order)).alias("file_id"))
+    identity = ["municipio_id", digest]
+    firsts = rows.groupBy(*identity, "ano").agg(F.min_by("file_id", F.struct(*file_order)).alias("file_id"))
     if stored is not None:
-        firsts = firsts.join(stored.select(*identity).distinct(), identity, "left_anti")
+        firsts = checkpoint(firsts)
+        firsts = firsts.join(possible_repeats(stored, firsts, identity).distinct(), identity, "left_anti")
     return rows.join(firsts, [*identity, "file_id"], "left_semi")
+
+
+def possible_repeats(stored: DataFrame, load: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The identities of the stored rows that a load may repeat, found without moving a stored row.
+
+    Only the folders of the load's years are read, and in them only the row groups within its range of municipalities.
+    A Bloom filter of the load then discards nearly all other rows, so what is left grows with the load.
+    """
+    extent = F.count("*"), F.min("municipio_id"), F.max("municipio_id"), F.collect_set("ano"), F.some(F.isnull("ano"))
+    count, first, last, years, undated = load.agg(*extent).first()
+    in_years = F.col("ano").isin(years) | (F.isnull("ano") & F.lit(bool(undated)))
+    near = stored.where(in_years & F.col("municipio_id").between(first, last))
+    return possible_matches(near.select(*identity), load.select(*identity), count)

@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 from erario.filesystem import Location
 from erario.functions.payloads import byte_count, payload
 from erario.model import LANDED_FILES
-from erario.operators.combine import union_all, unseen
+from erario.operators.combine import union_all
 from erario.operators.downloads import ACCEPTED_KINDS, transcode_files, triage_payloads
 from erario.session import run_together
-from erario.sources.landing import FILE_KEY, with_file_key
+from erario.sinks.reports import write_report_csv
+from erario.sources.file_index import TOUCHED, index_files, unhandled_files
+from erario.sources.landing import FILE_KEY, is_tree, walk_folder_tree, with_sizes
 from erario.warehouse import Warehouse
 
 REJECTED_FILES = "rejected_files"
+STRAY_FILES = "arquivos_sem_dono"
 
 _TABLES = (LANDED_FILES, REJECTED_FILES)
 
 
+def open_folder_tree(target: Warehouse, root: str, *args, **options) -> DataFrame:
+    """The files of `walk_folder_tree`, for a job that writes to `target`. The strays are reported there."""
+    files, strays = walk_folder_tree(target.spark, root, *args, **options)
+    write_report_csv(strays, f"{target.root}/{STRAY_FILES}")
+    return files
+
+
 def land_downloads(downloads: DataFrame, store: Warehouse) -> DataFrame:
     """Store CSVs as UTF-8 and PDFs as they are, and set error pages and unknown payloads aside with their bytes.
 
@@ -26,17 +36,21 @@ def land_downloads(downloads: DataFrame, store: Warehouse) -> DataFrame:
     read and written once and never shuffled. Each task sorts its share by municipality, side and path, which lets a
     lookup by those skip most of it. Returns what the store holds.
     """
-    new = with_file_key(downloads).drop("size_bytes")
-    if known := [store.read(name).select(FILE_KEY) for name in _TABLES if store.exists(name)]:
-        new = unseen(new, union_all(known), FILE_KEY)
-    files = transcode_files(triage_payloads(new.withColumn("content", payload("content"))))
+    known = [store.read(name).select("municipio_id", "path", FILE_KEY) for name in _TABLES if store.exists(name)]
+    new = with_sizes(unhandled_files(downloads, store, union_all(known) if known else None))
+    sized = new.withColumns({"content": payload("content"), "downloaded_bytes": F.col("size_bytes")})
+    files = transcode_files(triage_payloads(sized))
     absent = (name for name in _TABLES if not store.exists(name))
-    run_together(store.spark, (partial(store.write, name, files.limit(0)) for name in absent))
+    run_together(store.spark, (partial(store.write, name, files.drop(TOUCHED).limit(0)) for name in absent))
 
-    table = F.when(F.col("kind").isin(*ACCEPTED_KINDS), LANDED_FILES).otherwise(REJECTED_FILES)
-    ordered = files.withColumn("tabela", table).sortWithinPartitions("tabela", "municipio_id", "side", "path")
+    table = F.when(F.col(TOUCHED), TOUCHED).when(F.col("kind").isin(*ACCEPTED_KINDS), LANDED_FILES)
+    routed = files.withColumn("tabela", table.otherwise(REJECTED_FILES)).drop(TOUCHED)
     with Location(store.spark, store.root).work_folder("_landing") as folder:
+        ordered = routed.sortWithinPartitions("tabela", "municipio_id", "side", "path")
         ordered.write.partitionBy("tabela").parquet(str(folder / "files"))
+        if is_tree(downloads):
+            saved = store.spark.read.schema(routed.schema).parquet((folder / "files").pattern())
+            index_files(saved.withColumnRenamed("downloaded_bytes", "size_bytes"), store)
         for name in _TABLES:
             (folder / f"files/tabela={name}").hand_over(store.location(name))
 

@@ -2,6 +2,7 @@
 
 Spark's CSV reader takes one dialect for all files and matches their columns by position. Here every file is a
 row that is parsed where it is read, with built-in string functions, so any mix of files takes a single scan.
+A large file of a folder tree becomes several such rows first (`csv_pieces`).
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,8 @@ from erario.functions import payloads
 from erario.functions.columns import computed_once, reusable
 from erario.functions.paths import is_csv
 from erario.functions.text import folded
+from erario.sources.csv_pieces import BAD_QUOTING, HTML_PAGE, LONG_ROW, PIECE, PIECE_BYTES, read_in_pieces
+from erario.sources.landing import head_column, is_tree
 
 # The grammar of RFC 4180, with `%1$s` for the separator and `%2$s` for the most separators a row may have. Nothing in
 # it backtracks or recurses, so matching is linear in the size of the file.
@@ -40,18 +43,22 @@ def parse_csv_files(files: DataFrame, sep: str | None = None) -> DataFrame:
 
     Adds `sep`, `headers` as written, `folded` headers, and `rows`: per data row one text per header, empty
     where a cell is empty or missing. `error` says why a file is broken, in which case it has no rows.
-    `sound` files are unbroken and have a data row.
+    `sound` files are unbroken and have a data row. A piece takes the dialect and the error of its whole file.
     """
     if sep not in (None, *SEPARATORS):
         raise ValueError(f"Unknown separator {sep!r}; choose one of {SEPARATORS}")
-    separator = payloads.separator("content") if sep is None else F.lit(sep)
+
+    def of_file(name: str, own: Column) -> Column:
+        return F.coalesce(f"{PIECE}.{name}", own) if PIECE in files.columns else own
+
+    separator = of_file("sep", payloads.separator("content")) if sep is None else F.lit(sep)
     split = (
-        files.withColumn("encoding", payloads.encoding_of("content"))
+        files.withColumn("encoding", of_file("encoding", payloads.encoding_of("content")))
         .withColumns({"sep": separator, "html": payloads.is_html("content"), "text": _text()})
         .withColumn("header_line", F.regexp_extract("text", _FIRST_ROW, 0))
         .withColumn("headers", _headers(sep))
         .withColumns({"folded": _folded_headers(), "lines": _lines("greatest(size(headers) - 1, 0)")})
-        .withColumn("error", _error())
+        .withColumn("error", of_file("error", _error()))
         .withColumn("lines", F.expr("slice(array_remove(lines, ''), 2, if(error IS NULL, size(lines), 0))"))
         .select(*files.drop("content").columns, *_PARSED)
     )
@@ -63,12 +70,17 @@ def data_rows(parsed: DataFrame) -> DataFrame:
     """One row per data row of the sound files: the file's columns, `row_no` from 1, and `cells`."""
     # For a plain explode Spark would add a test for empty arrays, and split all rows once more to make it.
     rows = parsed.where("sound").selectExpr("*", "posexplode_outer(rows) AS (row_no, cells)")
-    return rows.drop("rows").withColumn("row_no", F.expr("row_no + 1"))
+    first = f"zeroifnull({PIECE}.rows_before) + 1" if PIECE in parsed.columns else "1"
+    return rows.drop("rows").withColumn("row_no", F.expr(f"row_no + {first}"))
 
 
-def read_raw_csv(files: DataFrame, sep: str | None = None) -> DataFrame:
-    """Every data row of every sound CSV file beside its headers, untouched but for empty cells, which are null."""
-    rows = data_rows(parse_csv_files(files.where(is_csv("path")), sep))
+def read_raw_csv(files: DataFrame, sep: str | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Every data row of every sound CSV file beside its headers, untouched but for empty cells, which are null.
+
+    A file of a folder tree that is over `piece_bytes` is shared among tasks, with the same result.
+    """
+    tables = files.where(is_csv("path"))
+    rows = data_rows(parse_csv_files(read_in_pieces(tables, piece_bytes, sep) if is_tree(files) else tables, sep))
     return rows.selectExpr("file_id", "row_no", "headers", "transform(cells, cell -> nullif(cell, '')) AS cells")
 
 
@@ -82,14 +94,14 @@ def read_large_csv(spark: SparkSession, paths: Sequence[str], sep: str = ";", en
 
 
 def profile_dialects(files: DataFrame) -> DataFrame:
-    """Encoding, byte order mark, separator and header line of each CSV file, told from its first bytes."""
+    """Encoding, byte order mark, separator and header line of each CSV file, told from its first bytes alone."""
     start = payloads.latin1_text("head")
     full = F.octet_length("head") == payloads.DIALECT_PROBE_BYTES
     whole = F.encode(F.when(full, F.regexp_replace(start, _CUT_CHARACTER, "")).otherwise(start), "ISO-8859-1")
     readable = F.expr(f"substring(if(encoding = '{payloads.UTF8}', whole, head), if(bom, 4, 1))")
     return (
         files.where(is_csv("path"))
-        .select("file_id", payloads.head("content").alias("head"))
+        .select("file_id", payloads.head(head_column(files)).alias("head"))
         .withColumns({"whole": whole, "bom": payloads.has_byte_order_mark("head")})
         .withColumns({"encoding": payloads.encoding_of("whole"), "sep": payloads.separator("head")})
         .withColumn("header", F.regexp_extract(payloads.decoded(readable, "encoding"), r"^[^\r\n]*", 0))
@@ -143,9 +155,9 @@ def _error() -> Column:
     def complete(lines: Column) -> Column:
         return F.try_element_at(lines, F.lit(-1)).eqNullSafe("")
 
-    malformed = F.when(complete(_lines("''")), "row longer than the header").otherwise("bad quoting")
+    malformed = F.when(complete(_lines("''")), LONG_ROW).otherwise(BAD_QUOTING)
     return (
-        F.when(F.col("html"), "HTML page")
+        F.when(F.col("html"), HTML_PAGE)
         .when(~complete(F.col("lines")), malformed)
         .when(F.array_contains("folded", ""), "empty header")
         .when(F.expr("size(array_distinct(folded)) < size(folded)"), "repeated header")

@@ -3,16 +3,18 @@
 Every job that handles files takes them in this shape, whether they come from a table or from a folder tree.
 """
 
-from collections.abc import Iterable
+import warnings
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.paths import matches_inputs, passes_through
-from erario.functions.payloads import byte_count
-from erario.model import RAW
+from erario.functions.paths import leads_to_inputs, matches_inputs, passes_through
+from erario.functions.payloads import DIALECT_PROBE_BYTES, byte_count
+from erario.model import PORTAL, RAW
 from erario.operators.ordered import number_rows
-from erario.sources.trees import list_tree
+from erario.sources.trees import URI, byte_ranges, list_tree, whole_file
 
 LANDED_SCHEMA = (
     "file_id long, municipio_id long, side string, path string, content_type string, fetched_at timestamp, "
@@ -22,35 +24,101 @@ LANDED_SCHEMA = (
 # What tells a job that it has had a file before: its id or, in a folder tree, its owner, path and content.
 FILE_KEY = "file_key"
 
+# The first bytes of a file in a folder tree.
+HEAD = "head"
+
 # Folders that hold old copies and saved error pages.
 IGNORED_FOLDERS = ("backup", "_html_debug")
 
 
-def read_folder_tree(spark: SparkSession, root: str, municipality: int | None = None, side: str = RAW) -> DataFrame:
-    """The files below `root`, at any depth.
+class FolderTree(NamedTuple):
+    """The `files` of a tree, and its `strays`: those outside every `<municipio_id>/<side>/` folder."""
+
+    files: DataFrame
+    strays: DataFrame
+
 
-    With a `municipality`, `root` is its folder for one side. Without, `root` holds `<municipio_id>/<side>/`
-    folders. Empty files and names that start with `_` or `.` are listed like any others. `size_bytes` comes from the
-    listing, and a file is opened only if a job uses its content.
+def walk_folder_tree(
+    spark: SparkSession,
+    root: str,
+    municipality: int | None = None,
+    side: str | None = None,
+    inputs: Sequence[str] = (".",),
+    exclude: Sequence[str] = (),
+) -> FolderTree:
+    """The files below `root`, at any depth. Empty ones and names that start with `_` or `.` count like any others.
+
+    With a `municipality`, `root` is its folder for one `side`, by default the stored one. Without, `root` holds
+    `<municipio_id>/<side>/` folders, and a `side` leaves out the other. `inputs` and `exclude` choose files as in
+    `select_files`; a folder that cannot hold a chosen file is never entered.
+
+    `size_bytes` comes from the listing. A file is read only if a job uses its `content`, and only as far as its
+    `head` if that is all it uses.
     """
-    files = list_tree(spark, root)
     if municipality is None:
         parts = F.split("path", "/", 3)
-        owner = {"municipio_id": F.get(parts, 0).try_cast("long"), "side": F.get(parts, 1), "path": F.get(parts, 2)}
-        files = files.withColumns(owner).dropna(subset=list(owner))
+        owner, its_side, path = F.get(parts, 0).try_cast("long"), F.get(parts, 1), F.get(parts, 2)
     else:
-        files = files.withColumns({"municipio_id": F.lit(municipality).cast("long"), "side": F.lit(side)})
-    return files.selectExpr(
+        owner, its_side, path = F.lit(municipality).cast("long"), F.lit(side or RAW), F.col("path")
+    owned = owner.isNotNull() & its_side.isin(RAW, PORTAL).eqNullSafe(True)
+
+    def chosen(matches: Column) -> Column:
+        within = path.isNull() | (matches & ~passes_through(path, exclude))
+        on_side = its_side.isin([side] if side else [RAW, PORTAL])
+        return F.when(owned, on_side & within).otherwise(~passes_through("path", exclude))
+
+    listed = list_tree(spark, root, enter=chosen(leads_to_inputs(path, inputs)))
+    is_stray = ~owned | path.isNull()
+    placed = listed.where(~is_stray & chosen(matches_inputs(path, inputs)))
+    files = placed.withColumns({"municipio_id": owner, "side": its_side, "path": path}).selectExpr(
         "xxhash64(municipio_id, side, path, size_bytes, modified) AS file_id",
-        "municipio_id",
-        "side",
-        "path",
+        *("municipio_id", "side", "path"),
         "CAST(NULL AS string) AS content_type",
         "modified AS fetched_at",
-        "content",
-        "size_bytes",
-        f"xxhash64(municipio_id, side, path, content) AS {FILE_KEY}",
+        *("size_bytes", URI),
     )
+    return FolderTree(with_content(files).withColumn(HEAD, first_bytes()), listed.where(is_stray).drop(URI))
+
+
+def read_folder_tree(spark: SparkSession, root: str, *args, **options) -> DataFrame:
+    """The files of `walk_folder_tree`, with a warning if the tree has strays."""
+    files, strays = walk_folder_tree(spark, root, *args, **options)
+    count, example = strays.agg(F.count("*"), F.min("path")).first()
+    if count:
+        warnings.warn(f"{count} files of {root} lie outside every <municipio_id>/<side>/ folder, such as {example}")
+    return files
+
+
+def is_tree(files: DataFrame) -> bool:
+    return URI in files.columns
+
+
+def unopened(files: DataFrame) -> DataFrame:
+    """Of a tree's files, what the listing tells."""
+    return files.drop("content", HEAD, FILE_KEY)
+
+
+def detached(files: DataFrame) -> DataFrame:
+    """Files whose `content` is all there is, as they are about to be changed or stored away from their tree."""
+    return files.drop(URI, HEAD, "size_bytes")
+
+
+def with_content(listing: DataFrame) -> DataFrame:
+    read = {"content": F.col("opened.content"), FILE_KEY: file_key("opened.digest")}
+    return listing.withColumn("opened", whole_file()).withColumns(read).drop("opened")
+
+
+def file_key(digest: str) -> Column:
+    return F.xxhash64("municipio_id", "side", "path", digest)
+
+
+def first_bytes() -> Column:
+    return byte_ranges((F.lit(0), F.least("size_bytes", F.lit(DIALECT_PROBE_BYTES))))
+
+
+def head_column(files: DataFrame) -> str:
+    """The cheapest column that starts with enough of each file to tell its kind and dialect."""
+    return HEAD if is_tree(files) and HEAD in files.columns else "content"
 
 
 def with_file_key(files: DataFrame) -> DataFrame:

@@ -5,32 +5,44 @@ Here each level of folders is a table that is shared out among tasks, which reac
 systems: local or mounted folders, HDFS, S3, Google Cloud Storage and Azure.
 """
 
+import hashlib
 import re
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator
+from functools import cache, reduce
+from operator import xor
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.filesystem import Location
+from erario.functions.columns import ColumnOrName
 from erario.operators.combine import union_all
 from erario.session import checkpoint, shuffle_partitions
 from erario.workers import Batches, map_batches
 
+# Where a listed file can be opened.
+URI = "uri"
+
+# Content is hashed in blocks of this size, so that several tasks can share the digest of one file.
+DIGEST_BLOCK_BYTES = 1 << 20
+
 _ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "micros": pa.int64()})
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root`: its relative `path`, `size_bytes`, time `modified` and, read on demand, `content`."""
+def list_tree(spark: SparkSession, root: str, enter: Column | str = "true") -> DataFrame:
+    """Every file below `root`, unopened: its relative `path`, `uri`, `size_bytes` and the time it was `modified`.
+
+    A folder whose relative `path` fails the condition `enter` is not listed, and neither is anything below it.
+    """
     tree = Location(spark, root)
     if not tree.exists() or tree.is_file():
         raise NotADirectoryError(f"{root} is not a folder")
     uri = tree.uri()
 
     def list_folders(batches: Batches) -> Batches:
-        system, top = _file_system(uri)
+        system, top = _locate(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 entries = system.get_file_info(FileSelector(f"{top}/{folder}".removesuffix("/")))
@@ -41,26 +53,67 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
 
-    @F.arrow_udf("binary")
-    def read_content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, top = _file_system(uri)
-        for path in (path for paths in batches for path in paths.to_pylist()):
-            with system.open_input_stream(f"{top}/{path}", compression=None) as file:
-                yield pa.array([file.read()], pa.binary())
-
     levels, folders = [], spark.sql("SELECT '' AS path")
     while not folders.isEmpty():
         shared_out = folders.repartition(shuffle_partitions(folders), "path") if levels else folders
         schema = "path string, is_folder boolean, size_bytes long, micros long"
         levels.append(checkpoint(map_batches(shared_out, list_folders, schema)))
-        folders = levels[-1].where("is_folder").select("path")
+        folders = levels[-1].where("is_folder").where(enter).select("path")
     files = checkpoint(union_all(levels).where("NOT is_folder").repartitionByRange(shuffle_partitions(folders), "path"))
-    modified = F.timestamp_micros("micros").alias("modified")
-    return files.select("path", "size_bytes", modified, read_content("path").alias("content"))
+    address, modified = F.concat(F.lit(f"{uri}/"), "path"), F.timestamp_micros("micros")
+    return files.select("path", address.alias(URI), "size_bytes", modified.alias("modified"))
+
+
+def whole_file() -> Column:
+    """The `content` of each listed file and its `digest`, from one reading."""
+
+    @F.arrow_udf("content binary, digest long")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for uri in (uri for uris in batches for uri in uris.to_pylist()):
+            with open_file(uri) as file:
+                content = file.read()
+            starts = range(0, len(content), DIGEST_BLOCK_BYTES)
+            digest = digest_of((start, memoryview(content)[start : start + DIGEST_BLOCK_BYTES]) for start in starts)
+            yield pa.array([{"content": content, "digest": digest}])
+
+    return read(URI)
+
 
+def byte_ranges(*ranges: tuple[ColumnOrName, ColumnOrName]) -> Column:
+    """The bytes of each listed file from each start to its end, joined. No other byte is read."""
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for uri, bounds in (row for batch in batches for row in zip(*(column.to_pylist() for column in batch))):
+            parts = []
+            if any(start < end for start, end in bounds):
+                with open_file(uri) as file:
+                    parts = [file.read_at(end - start, start) for start, end in bounds if start < end]
+            yield pa.array([b"".join(parts)], pa.binary())
+
+    return read(URI, F.array(*(F.array(*bounds) for bounds in ranges)))
+
+
+def digest_of(blocks: Iterable[tuple[int, bytes]]) -> int:
+    """The digest of some blocks, given with their offsets. That of a file is the XOR of those of its parts."""
+    hashes = (hashlib.blake2b(block, digest_size=8, salt=start.to_bytes(8)).digest() for start, block in blocks)
+    return reduce(xor, (int.from_bytes(hashed, signed=True) for hashed in hashes), 0)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
     """The file system of a Hadoop path, which is not escaped like a real URI, and the path within it."""
     if uri.startswith("file:"):
         return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+    store, path = re.fullmatch("(?s)([^:]+:(?://[^/]*)?)(.*)", uri).groups()
+    system, top = _connect(re.sub("^s3[an]:", "s3:", store))
+    return system, top.rstrip("/") + path
+
+
+@cache
+def _connect(store: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(f"{store}/")

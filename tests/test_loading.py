@@ -9,6 +9,7 @@ from erario import Warehouse
 from erario.functions.columns import quoted
 from erario.operators.facts import staging_totals
 from erario.plans import landing, loading
+from erario.plans.loads import Load
 from erario.sinks import staging
 from erario.sources.landing import read_folder_tree
 from tests import example
@@ -90,7 +91,7 @@ def test_a_routed_load_that_was_stopped_loads_each_file_once(spark, warehouse, m
     loading.load_routed_staging(landed(spark, FIRST), warehouse, dot_decimal=True)
     name = warehouse.register("stg_despesas_pagas")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loading, "_log_entries", stop)
+        patch.setattr(Load, "finish", stop)
         loading.load_routed_staging(landed(spark, FIRST | LATER), warehouse)
     for _ in range(2):
         assert loading.load_routed_staging(landed(spark, FIRST | LATER), warehouse).count() == 2
@@ -128,14 +129,13 @@ def test_a_tree_is_loaded_whole_and_a_file_again_only_if_its_content_changed(spa
 
 
 def test_an_export_that_is_split_among_tasks_is_staged_like_any_other_and_only_once(spark, warehouse, tmp_path):
-    lines = "".join(f'{2020 + n % 3};Órgão {n};Saúde;"{n},50";\n' for n in range(3000))
-    files = {"pagas/all.csv": f"Exercício;Entidade;Função;Pago Orç.;Obs.\n{lines}Total;;;1,00;\n".encode("latin-1")}
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    split = Warehouse.scratch(session)
+    lines = "".join(f'{2020 + n % 3};"Órgão\n{n}";Saúde;"{n},50";\n' for n in range(3000))
+    whole = f"Exercício;Entidade;Função;Pago Orç.;Obs.\n2019 total;;;;\n{lines}Total;;;1,00;\n".encode("latin-1")
+    files, split = {"pagas/all.csv": whole, "pagas/ragged.csv": whole + b";;;;;;"}, Warehouse.scratch(spark)
     for _ in range(2):
-        loading.load_large_export(split, example.write_tree(tmp_path, files), "pagas/all.csv", 1, ";", "ISO-8859-1")
+        tree = read_folder_tree(spark, example.write_tree(tmp_path, files), 1)
+        loading.load_routed_staging(tree, split, piece_bytes=16_000)
     loading.load_routed_staging(landed(spark, files), warehouse)
     for table in ("stg_despesas_pagas", loading.ROUTED_LOG):
-        ours, usual = (w.read(table).drop("file_id", "file_key", "row_no", "dt_extracao") for w in (split, warehouse))
+        ours, usual = (place.read(table).drop("file_id", "file_key", "dt_extracao") for place in (split, warehouse))
         assert rows_of(ours.select(*map(quoted, usual.columns))) == rows_of(usual)
