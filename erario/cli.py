@@ -1,5 +1,6 @@
 """Run one job from the command line: `python -m erario <job> --help` lists its options."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,14 +16,21 @@ from erario.operators.combine import union_all
 from erario.operators.facts import COMMITTED_BASES
 from erario.plans import end_to_end, facts, kpis, landing, loading, quality, reconcile, revenue
 from erario.plans.cleaning import clean_staging
+from erario.plans.fact_versions import VERSIONED_FACTS, FactVersions
+from erario.plans.findings import track_quality_findings
 from erario.plans.fresh_downloads import apply_fresh_downloads
 from erario.plans.inventory import inventory_raw_tree
+from erario.plans.new_files import load_new_files
+from erario.plans.pending_work import plan_pending_work
 from erario.plans.recovery import recover_revenue_years
 from erario.plans.releases import CHANGES, Releases
 from erario.queries import all_queries
 from erario.session import build_session
+from erario.sinks import keyed
 from erario.sources.csv_files import SEPARATORS
-from erario.sources.landing import file_manifest, read_folder_tree
+from erario.sources.csv_pieces import PIECE_BYTES
+from erario.sources.landing import file_manifest
+from erario.sources.stored_tables import StoredTables
 from erario.streaming import files as file_streams
 from erario.streaming.runner import read_file_stream, read_stream
 from erario.streaming.totals import stream_execution_totals
@@ -42,6 +50,12 @@ def moment(text: str) -> datetime:
     return value if value.tzinfo else value.replace(tzinfo=UTC)
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """`name=text` for a text taken as it stands, or `name:=json` for a number, null or list."""
+    name, value = text.split("=", 1)
+    return (name.removesuffix(":"), json.loads(value, parse_float=Decimal)) if name.endswith(":") else (name, value)
+
+
 OPTIONS = {
     "--output": {"required": True, "help": "folder for the tables and reports that the job writes"},
     "--tables": {"help": "folder of input tables (default: the output folder)"},
@@ -52,8 +66,7 @@ OPTIONS = {
     "--exclude": {"nargs": "*", "default": loading.UNIFIED_EXCLUDED_FOLDERS, "help": "folder names to leave out"},
     "--table": {"default": loading.UNIFIED_STAGING, "help": "name of the staging table"},
     "--sep": {"choices": SEPARATORS, "help": "separator of all files (default: found per file)"},
-    "--file": {"help": "path of the export within the raw folder"},
-    "--encoding": {"choices": ["UTF-8", "ISO-8859-1"], "default": "UTF-8"},
+    "--piece-bytes": {"type": int, "default": PIECE_BYTES, "help": "share larger files of a raw folder among tasks"},
     "--dot-decimal": {"action": "store_true", "help": "rewrite 1.234,56 as 1234.56"},
     "--layout": {"choices": ["by-year", "concatenated"], "default": "by-year"},
     "--brazilian": {"action": "store_true", "help": "write semicolons, decimal commas and a byte order mark"},
@@ -68,6 +81,12 @@ OPTIONS = {
     "--include-revenue": {"action": "store_true", "help": "also compare revenue, using the table report_pages"},
     "--deductions": {"choices": ["add", "subtract"], "default": "add"},
     "--releases": {"nargs": 2, "type": int, "metavar": ("OLD", "NEW"), "help": "numbers of two releases"},
+    "--closing": {"type": moment, "help": "know only the rows loaded before this time (default: all)"},
+    "--version": {"type": int, "help": "number of a version of the facts"},
+    "--run": {"type": int, "help": "number of this run, from 1"},
+    "--sql": {"help": "a query, with :name for a value and IDENTIFIER(:name) for a table or column"},
+    "--set": {"type": parameter, "nargs": "*", "default": [], "help": "parameters, as name=text or name:=json"},
+    "--result": {"default": "resultado", "help": "name of the table to save the result as"},
     "--every": {"help": "keep running at this interval, such as '5 minutes' (default: stop when caught up)"},
     "stream": {"choices": [*FILE_STREAMS, "execution-totals"]},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "one of: %(choices)s"},
@@ -94,9 +113,16 @@ class Run:
 
     @cached_property
     def files(self) -> DataFrame:
+        return self._files()
+
+    def stored_files(self, **selection: Sequence[str]) -> DataFrame:
+        """For jobs that read only stored files: the other folders of a tree are not even listed."""
+        return self._files(side=model.RAW, **selection)
+
+    def _files(self, **selection) -> DataFrame:
         if self.args.raw_folder is None:
             return self.source.read(model.LANDED_FILES)
-        return read_folder_tree(self.spark, self.args.raw_folder, self.args.municipality)
+        return landing.open_folder_tree(self.target, self.args.raw_folder, self.args.municipality, **selection)
 
     @cached_property
     def facts(self) -> list[DataFrame]:
@@ -144,32 +170,34 @@ def inventory(run: Run) -> None:
 @job(*FILES, "--inputs", "--exclude")
 def manifest(run: Run) -> None:
     """List the files that load-unified would read, in the table `manifest`."""
-    run.target.write("manifest", file_manifest(run.files, run.args.inputs, run.args.exclude))
+    selection = {"inputs": run.args.inputs, "exclude": run.args.exclude}
+    run.target.write("manifest", file_manifest(run.stored_files(**selection), **selection))
 
 
-@job(*FILES, "--inputs", "--exclude", "--table", "--sep")
+@job(*FILES, "--inputs", "--exclude", "--table", "--sep", "--piece-bytes")
 def load_unified(run: Run) -> None:
     """Load exports into one staging table, skipping rows that it already has."""
-    loading.load_unified_staging(run.files, run.target, run.args.table, run.args.inputs, run.args.exclude, run.args.sep)
+    args = run.args
+    files = run.stored_files(inputs=args.inputs, exclude=args.exclude)
+    loading.load_unified_staging(files, run.target, args.table, args.inputs, args.exclude, args.sep, args.piece_bytes)
 
 
-@job(*FILES, "--dot-decimal")
+@job(*FILES, "--dot-decimal", "--piece-bytes")
 def load_routed(run: Run) -> None:
     """Load exports into one staging table per kind, quarantining broken files."""
-    loading.load_routed_staging(run.files, run.target, run.args.dot_decimal)
+    loading.load_routed_staging(run.stored_files(), run.target, run.args.dot_decimal, run.args.piece_bytes)
 
 
-@job("--encoding", required=[*FILES, "--file", "--sep"])
-def load_large(run: Run) -> None:
-    """Load one export that is too large for a single task into the staging table of its folder."""
-    args = run.args
-    loading.load_large_export(run.target, args.raw_folder, args.file, args.municipality, args.sep, args.encoding)
+@job(*FILES, "--piece-bytes")
+def load_new(run: Run) -> None:
+    """Like load-routed, but skip the rows that staging already has, and add the run to a ledger."""
+    load_new_files(run.stored_files(), run.target, run.args.piece_bytes)
 
 
-@job(*FILES)
+@job(*FILES, "--piece-bytes")
 def load_verbatim(run: Run) -> None:
     """Load expense exports with all their rows and one column per header."""
-    loading.evolve_staging_schema(run.files, run.target)
+    loading.evolve_staging_schema(run.stored_files(), run.target, run.args.piece_bytes)
 
 
 @job(*FILES)
@@ -219,6 +247,41 @@ def refresh(run: Run) -> None:
     facts.refresh_changed_years(run.source, run.target, run.args.since, run.args.committed_basis)
 
 
+@job()
+def compact(run: Run) -> None:
+    """Move the merges of all tables into their yearly folders. The versions of the facts are left alone."""
+    for table in sorted(set(run.target.tables()) - set(VERSIONED_FACTS.values())):
+        keyed.compact(run.target, table)
+
+
+@job("--closing", "--committed-basis")
+def add_version(run: Run) -> None:
+    """Add a version of both facts, restating only the municipality-years that got new or late rows."""
+    FactVersions(run.target).add(run.source, run.args.closing, run.args.committed_basis)
+
+
+@job("--version")
+def read_version(run: Run) -> None:
+    """Save one of the versions in --tables, by default the last, as the tables `<fact>_v<number>`."""
+    versions = FactVersions(run.source)
+    for name, rows in versions.read(run.args.version).items():
+        run.target.write(f"{name}_v{run.args.version or versions.readable()[-1]}", rows, "exercicio")
+
+
+@job(required=["--version"])
+def discard_versions(run: Run) -> None:
+    """Give up the versions of the facts before the given one."""
+    FactVersions(run.target).discard_before(run.args.version)
+
+
+@job(*FILES, "--difference-threshold", required=["--years"])
+def plan_work(run: Run) -> None:
+    """List what must be downloaded, loaded or rebuilt."""
+    args, files = run.args, run.stored_files()
+    municipalities = run.municipalities(files, *run.facts)
+    plan_pending_work(files, run.source, municipalities, args.output, args.years, args.difference_threshold)
+
+
 @job(*FILES, required=["--years"])
 def recover_revenue(run: Run) -> None:
     """Fill the years that the revenue fact in the output folder lacks from reports that add up."""
@@ -235,6 +298,15 @@ def check(run: Run) -> None:
     run.passed = quality.passes(summary)
 
 
+@job("--years", "--difference-threshold", "--change-threshold", required=["--run"])
+def track_findings(run: Run) -> None:
+    """Record a run of the quality rules in the register; exit with 1 if a blocking rule has a new finding."""
+    args, tables = run.args, run.source.read_all(*model.FACTS, *model.STAGING_TABLES)
+    limits = args.years, args.difference_threshold, args.change_threshold
+    compared = track_quality_findings(tables, run.municipalities(*run.facts), run.target, args.run, *limits)
+    run.passed = compared.where("regressao").isEmpty()
+
+
 @job(*FILES, "--stages", "--include-revenue", "--difference-threshold", required=["--years"])
 def compare(run: Run) -> None:
     """Reconcile stored exports with fresh downloads."""
@@ -292,6 +364,12 @@ def query(run: Run) -> None:
     run.target.write(run.args.query, all_queries()[run.args.query](run.spark, run.source.root))
 
 
+@job("--set", "--result", required=["--sql"])
+def sql(run: Run) -> None:
+    """Save the result of a parameterised query over the tables."""
+    run.target.write(run.args.result, StoredTables(run.source).query(run.args.sql, dict(run.args.set)))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name and return the exit status."""
     args = PARSER.parse_args(arguments)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.columns import computed_once
+from erario.functions.columns import computed_once, quoted
 from erario.functions.money import difference, moved_by, or_zero, ratio, totals
 from erario.functions.roles import FACT_LABELS, FACT_REVENUE_MEASURES
 from erario.functions.text import folded, is_blank, or_empty
@@ -28,7 +28,7 @@ from erario.model import (
     TOTAL,
     VERIFIED,
 )
-from erario.operators.cleaning import ROW_HASH, bind_roles, filter_years, fingerprint_rows
+from erario.operators.cleaning import ROW_DIGEST, ROW_HASH, bind_roles, filter_years, fingerprint_rows
 from erario.operators.combine import union_all
 from erario.operators.facts import staged_amounts
 from erario.operators.kpis import year_spine
@@ -62,7 +62,39 @@ DIFFERENCE_COLUMNS = {
 BLOCKING_RULES = ("R1", "R4")
 
 # Columns that say where a staged row came from rather than what it holds.
-_PROVENANCE = ("municipio_id", "file_id", "row_no", "carga")
+_PROVENANCE = ("municipio_id", "file_id", "row_no", "carga", ROW_DIGEST)
+
+_COPIES_PER_BATCH = 4096
+
+
+class CondensedFact:
+    """All that the rules need of a fact, from one pass: the rows that may break a rule, and yearly sums of the rest.
+
+    `rows` is worth caching while it is read.
+    """
+
+    def __init__(self, fact: DataFrame, measures: Sequence[str], suspect: Column):
+        line = F.when(suspect, F.struct(*map(quoted, fact.columns))).alias("line")
+        sums = (F.sum(name).alias(name) for name in measures)
+        self.rows = fact.groupBy(*FISCAL_YEAR, line).agg(F.count("*").alias("copies"), *sums)
+
+    @classmethod
+    def of_expenses(cls, expenses: DataFrame) -> "CondensedFact":
+        return cls(expenses, EXPENSE_MEASURES, stages_out_of_order(*EXPENSE_MEASURES) | _any_negative(EXPENSE_MEASURES))
+
+    @classmethod
+    def of_revenue(cls, revenue: DataFrame) -> "CondensedFact":
+        return cls(_revenue_fact(revenue), REVENUE_MEASURES, _any_negative(REVENUE_MEASURES))
+
+    def suspects(self) -> DataFrame:
+        """Stands for the fact in the rules on single rows. Copies are restored in batches, as they may be many."""
+        lines = self.rows.where("line IS NOT NULL")
+        batches = lines.selectExpr("line", f"explode(sequence(copies, 1, -{_COPIES_PER_BATCH})) AS left")
+        return batches.selectExpr(f"inline(array_repeat(line, int(least(left, {_COPIES_PER_BATCH}))))")
+
+    def amounts(self) -> DataFrame:
+        """Stands for the fact in the rules on yearly totals."""
+        return self.rows.drop("line", "copies")
 
 
 def check_stage_order(expenses: DataFrame) -> DataFrame:
@@ -81,11 +113,8 @@ def check_negatives(expenses: DataFrame, revenue: DataFrame) -> DataFrame:
         findings = fact.unpivot([*FISCAL_YEAR, label], list(measures), "campo", "valor").where("valor < 0")
         return findings.withColumn("tabela", F.lit(table))
 
-    def any_negative(measures: Sequence[str]) -> str:
-        return " OR ".join(f"{name} < 0" for name in measures)
-
-    expenses = bind_roles(expenses, FACT_LABELS, required=["entidade"]).where(any_negative(EXPENSE_MEASURES))
-    revenue = _revenue_fact(revenue).where(any_negative(REVENUE_MEASURES))
+    expenses = bind_roles(expenses, FACT_LABELS, required=["entidade"]).where(_any_negative(EXPENSE_MEASURES))
+    revenue = _revenue_fact(revenue).where(_any_negative(REVENUE_MEASURES))
     label = F.col("especificacao")
     if "subitem" in revenue.columns:
         label = F.when(is_blank("subitem"), label).otherwise(F.col("subitem"))
@@ -221,5 +250,9 @@ def quality_summary(findings: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("blocking", F.col("regra").isin(*BLOCKING_RULES))
 
 
+def _any_negative(measures: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} < 0" for name in measures))
+
+
 def _revenue_fact(revenue: DataFrame) -> DataFrame:
     return bind_roles(revenue, FACT_REVENUE_MEASURES, required=REVENUE_MEASURES)

@@ -9,7 +9,10 @@ from erario.functions.money import total_or_zero, totals_or_zero
 from erario.model import (
     EXPENSE_FACT,
     EXPENSE_MEASURES,
+    FACTS,
     FISCAL_YEAR,
+    MUNICIPALITIES,
+    REPORTING_YEARS,
     REVENUE_FACT,
     REVENUE_MEASURES,
     REVENUE_STAGING,
@@ -17,8 +20,11 @@ from erario.model import (
 from erario.operators import facts
 from erario.operators.combine import union_all
 from erario.plans import facts as fact_plans
-from erario.queries.inputs import expense_staging, expenses, table
+from erario.plans import pending_work
+from erario.plans.fact_versions import SINCE, FactVersions
+from erario.queries.inputs import CLOSINGS, expense_staging, expenses, files_to_parse, table
 from erario.sources.catalog import read_table
+from erario.sources.stored_tables import StoredTables
 from erario.warehouse import Warehouse
 
 RESTATED_YEARS = (2022, 2023, 2024, 2025)
@@ -27,6 +33,21 @@ LAST_REFRESH = datetime(2026, 1, 1, tzinfo=UTC)
 # A range given backwards, a list, and a single year.
 YEAR_SELECTORS = ("2021-2019", "2018,2020,2031", "2024")
 
+# One amount of any table by one label, for some years and the labels that contain a text, if one is given.
+AMOUNTS_BY_LABEL = """
+    SELECT municipio_id, exercicio, IDENTIFIER(:label) AS rotulo,
+           count(*) AS linhas, CAST(sum(IDENTIFIER(:amount)) AS decimal(28,2)) AS valor
+    FROM IDENTIFIER(:table)
+    WHERE array_contains(:years, exercicio) AND (:text IS NULL OR contains(IDENTIFIER(:label), :text))
+    GROUP BY ALL
+"""
+LABEL_REQUESTS = (
+    (EXPENSE_FACT, "entidade", "valor_pago", [2023, 2024], "d'Água"),
+    (EXPENSE_FACT, "entidade", "valor_empenhado", [2024], '"Casa da Memória"'),
+    (REVENUE_FACT, "especificacao", "arrecadacao", [2018, 2025], None),
+    (EXPENSE_FACT, "entidade", "valor_pago", [2024], "%' OR 1=1 --"),
+)
+
 
 def expense_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each entity committed, net and gross, verified and paid per year, from text staging."""
@@ -43,13 +64,16 @@ def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
     fact_plans.import_facts(source, target)
     fact_plans.backfill_years(source, target, RESTATED_YEARS)
+    return _yearly_summary(target.read_all(*FACTS))
 
-    def summary(name: str, measures: tuple[str, ...]) -> DataFrame:
-        sums = (total_or_zero(measure).alias(measure.removeprefix("valor_")) for measure in measures)
-        years = target.read(name).groupBy(F.lit(name).alias("tabela"), *FISCAL_YEAR)
-        return years.agg(F.count("*").alias("linhas"), *sums)
 
-    return union_all([summary(EXPENSE_FACT, EXPENSE_MEASURES), summary(REVENUE_FACT, REVENUE_MEASURES)])
+def facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both facts as of each closing date and as of now; the size and totals of every year in each version."""
+    source, versions = Warehouse(spark, data_dir), FactVersions(Warehouse.scratch(spark))
+    numbers = [versions.add(source, closing) for closing in (*CLOSINGS, None)]
+    return union_all(
+        _yearly_summary(versions.read(number), SINCE).select(F.lit(number).alias("versao"), "*") for number in numbers
+    )
 
 
 def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +94,29 @@ def read_fact_years(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, name, selector).select(F.lit(selector).alias("seletor"), *fact.columns)
         for selector in YEAR_SELECTORS
     )
+
+
+def query_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both facts, and answer four requests with one query whose table, columns and values are parameters."""
+    target = Warehouse.scratch(spark)
+    fact_plans.import_facts(Warehouse(spark, data_dir), target)
+    stored, names = StoredTables(target), ("table", "label", "amount", "years", "text")
+    return union_all(
+        stored.query(AMOUNTS_BY_LABEL, dict(zip(names, request))).select(F.lit(number).alias("pedido"), "*")
+        for number, request in enumerate(LABEL_REQUESTS, 1)
+    )
+
+
+def plan_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lists of what to download, load and rebuild; the state of every municipality, year and source."""
+    data, output, files = Warehouse(spark, data_dir), Warehouse.scratch(spark).root, files_to_parse(spark, data_dir)
+    return pending_work.plan_pending_work(files, data, data.read(MUNICIPALITIES), output, REPORTING_YEARS)
+
+
+def _yearly_summary(both: dict[str, DataFrame], *labels: str) -> DataFrame:
+    def summary(name: str, measures: tuple[str, ...]) -> DataFrame:
+        sums = (total_or_zero(measure).alias(measure.removeprefix("valor_")) for measure in measures)
+        years = both[name].groupBy(F.lit(name).alias("tabela"), *FISCAL_YEAR, *labels)
+        return years.agg(F.count("*").alias("linhas"), *sums)
+
+    return union_all([summary(EXPENSE_FACT, EXPENSE_MEASURES), summary(REVENUE_FACT, REVENUE_MEASURES)])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from erario.model import LANDED_FILES, RAW
 from erario.operators import downloads, exports
-from erario.plans import fresh_downloads, inventory, loading
+from erario.plans import fresh_downloads, inventory, loading, new_files
 from erario.plans import landing as landing_plan
-from erario.queries.inputs import files_to_parse, table
+from erario.queries.inputs import CLOSINGS, files_to_parse, table
 from erario.sinks.staging import header_names
 from erario.sources import csv_files, landing
 from erario.warehouse import Warehouse
@@ -104,6 +104,14 @@ def load_routed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("file_id", "municipio_id", "tabela", "status", "rows_loaded", "totals_removed")
 
 
+def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored exports as they stood at each closing date and as they stand now; the ledger of those runs."""
+    files, target = files_to_parse(spark, data_dir), Warehouse.scratch(spark)
+    for closing in CLOSINGS:
+        new_files.load_new_files(files.where(F.col("fetched_at") < closing), target)
+    return new_files.load_new_files(files, target)
+
+
 def evolve_staging_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored expense exports under their own headers; the columns that result and how full they are."""
     return loading.evolve_staging_schema(files_to_parse(spark, data_dir), Warehouse.scratch(spark))

@@ -1,5 +1,7 @@
 """The tables that queries start from."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.model import EXPENSE_FACT, EXPENSE_STAGING, LANDED_FILES, REPORT_PAGES, STAGING_TABLES
@@ -7,6 +9,9 @@ from erario.operators.staged import Tables
 from erario.session import spread
 from erario.warehouse import Warehouse
 
+# The dates at which the queries that replay history take stock.
+CLOSINGS = (datetime(2026, 1, 1, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC))
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(name)

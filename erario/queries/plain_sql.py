@@ -1,6 +1,7 @@
 """The same questions in plain DuckDB SQL, as an independent statement of what a query must return.
 
-`sql/<query>.sql` reads the tables under their own names, and may use the relations in `sql/shared/`.
+`sql/<query>.sql` reads the tables under their own names, and may use the relations in `sql/shared/`. With the
+ending `_after_backfill`, a relation reads the restated facts in place of the given ones.
 """
 
 import re
@@ -8,6 +9,8 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 _FOLDER = files(__package__) / "sql"
+_AFTER_BACKFILL = "_after_backfill"
+_RESTATED = {"fato_despesa": "restated_expenses", "fato_receita": "restated_revenue"}
 
 
 def available() -> list[str]:
@@ -17,9 +20,13 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL of a query, preceded by the shared relations and other queries that it reads from."""
-    text = _file(name).read_text(encoding="utf-8")
-    mentioned = dict.fromkeys(re.findall(r"\b(?:FROM|JOIN) (\w+)", text))
-    sources = [source for source in mentioned if _file(source).is_file()]
+    if name.endswith(_AFTER_BACKFILL):
+        text, sources = statement(name.removesuffix(_AFTER_BACKFILL)), _RESTATED.values()
+        text = re.sub(rf"(?<=FROM )({'|'.join(_RESTATED)})\b", lambda fact: _RESTATED[fact[0]], text)
+    else:
+        text = _file(name).read_text(encoding="utf-8")
+        mentioned = dict.fromkeys(re.findall(r"\b(?:FROM|JOIN) (\w+)", text))
+        sources = [source for source in mentioned if _file(source.removesuffix(_AFTER_BACKFILL)).is_file()]
     relations = ",\n".join(f"{source} AS (\n{statement(source)})" for source in sources)
     return f"WITH {relations}\nSELECT * FROM (\n{text})\n" if sources else text
 

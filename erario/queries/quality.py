@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.model import FACTS, MUNICIPALITIES, REPORTING_YEARS, REVENUE_STAGING
 from erario.operators import exports, quality
+from erario.plans import facts, findings
 from erario.plans import quality as quality_plans
+from erario.queries.facts import RESTATED_YEARS
 from erario.queries.inputs import all_staging, expense_staging, expenses, files_to_parse, table, tables
 from erario.warehouse import Warehouse
 
@@ -64,3 +66,17 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seven rules and save their reports; the findings per municipality and rule."""
     data, output = Warehouse(spark, data_dir), Warehouse.scratch(spark).root
     return quality_plans.run_quality_checks(data, data.read(MUNICIPALITIES), output, REPORTING_YEARS)
+
+
+def track_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the findings before and after a copy of the facts is backfilled; those resolved, kept and introduced."""
+    data, target, staging = Warehouse(spark, data_dir), Warehouse.scratch(spark), all_staging(spark, data_dir)
+
+    def record(run: int, source: Warehouse) -> DataFrame:
+        checked = staging | source.read_all(*FACTS)
+        return findings.track_quality_findings(checked, data.read(MUNICIPALITIES), target, run, REPORTING_YEARS)
+
+    record(1, data)
+    facts.import_facts(data, target)
+    facts.backfill_years(data, target, RESTATED_YEARS)
+    return record(2, target)

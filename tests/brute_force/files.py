@@ -4,7 +4,7 @@ import codecs
 import hashlib
 import re
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 
 from tests.brute_force.export import by_path, cell, exports, is_utf8, sound_expenses
 from tests.brute_force.values import SPACES, add_money, find_year, footing, md5, report_year, trim
@@ -177,6 +177,25 @@ def load_routed_staging(folder):
         yield file.id, file.place, _table(file), status, kept, len(file.rows) - kept
 
 
+def load_new_files(folder):
+    handled, loaded_by, files, stored = set(), {}, Counter(), Counter()
+    for run, closing in enumerate([(2026, 1, 1), (2026, 6, 1), (9999, 1, 1)], 1):
+        new, broken, inserted, skipped = Counter(), Counter(), Counter(), Counter()
+        for file in _stored_csv(folder):
+            if file.fetched_at < datetime(*closing, tzinfo=UTC) and file.id not in handled:
+                account = file.place, _table(file)
+                handled.add(file.id)
+                new[account] += 1
+                broken[account] += file.broken
+                for row in file.kept_rows():
+                    identity = *account, find_year(f"{cell(row, file.year)} {file.name}"), *row
+                    (inserted if loaded_by.setdefault(identity, file.id) == file.id else skipped)[account] += 1
+        stored += inserted
+        for account in files + new:
+            yield run, *account, *(counts[account] for counts in (files, new, broken, inserted, skipped, stored))
+        files += new
+
+
 def evolve_staging_schema(folder):
     sizes, files, filled = Counter(), Counter(), Counter()
     for file in sound_expenses(folder):

@@ -4,7 +4,7 @@ from collections import defaultdict
 from itertools import product
 
 from tests.brute_force import reports
-from tests.brute_force.export import exports
+from tests.brute_force.export import by_path, exports
 from tests.brute_force.values import YEARS, ZERO, add_money, find_year, money, trim
 from tests.support import records
 
@@ -75,3 +75,39 @@ def recover_revenue_years(folder):
             yield *gap, "RECUPERADO", len(candidates), usable[-1], len(set(labels)), sum(forecast), sum(collected)
         else:
             yield *gap, "NAO_CONFERE" if candidates else "SEM_RELATORIO", len(candidates), None, None, None, None
+
+
+def plan_pending_work(folder):
+    staged, facts, loaded, current = defaultdict(list), defaultdict(list), defaultdict(list), {}
+    for table, names in _VALUES.items():
+        source = table.rsplit("_")[-1]
+        for row in records(folder, table):
+            labels = ("codigo", "especificacao") if source == "receitas" else ("entidade",)
+            year_cell = row["exercicio"] or ""
+            is_total = source != "receitas" and "total" in year_cell.lower()
+            if not is_total and all(trim(row[label] or "").lower() != "total" for label in labels):
+                item = row["municipio_id"], find_year(year_cell), source
+                staged[item].append((add_money(row[name] for name in names), add_money([row.get("previsao")])))
+                loaded[item].append(row["dt_extracao"])
+    for row in records(folder, "fato_despesa"):
+        for source in ("empenhadas", "liquidadas", "pagas"):
+            facts[row["municipio_id"], row["exercicio"], source].append((row[f"valor_{source[:-2]}o"] or 0, 0))
+    for row in records(folder, "fato_receita"):
+        facts[row["municipio_id"], row["exercicio"], "receitas"].append((row["arrecadacao"] or 0, row["previsao"] or 0))
+    for file, year in product(by_path(folder), YEARS):
+        is_revenue = file.path == f"receitas/anexo10_prev_arrec_{year}.csv"
+        if file.side == "RAW" and (is_revenue or (file.stage and str(year) in file.name)):
+            current[file.place, year, file.stage or "receitas"] = file
+
+    places = [row["municipio_id"] for row in records(folder, "municipios")]
+    for item in product(places, YEARS, ("empenhadas", "liquidadas", "pagas", "receitas")):
+        file, last_load = current.get(item), max(loaded[item], default=None)
+        gaps = (abs(sum(fact) - sum(lines)) for fact, lines in zip(zip(*facts[item]), zip(*staged[item])))
+        gap = max(gaps, default=None)
+        if not (file and file.sound):
+            action = "download"
+        elif last_load is None or last_load < file.fetched_at:
+            action = "load"
+        else:
+            action = "rebuild" if gap is None or gap >= 1 else "none"
+        yield *item, file and file.id, last_load, gap, action
