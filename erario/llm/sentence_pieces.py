@@ -2,13 +2,15 @@
 
 The distinct words of a slice of texts lie in one flat array of symbols. Every round finds the least pair rank of each
 word, merges the leftmost such pair in all words at once, and compacts the array; a word leaves when it has no pair
-left. The `sentencepiece` package only reads the model file and normalises text.
+left. A word is first cut between any two characters that no piece has side by side, as no merge can reach across, which
+makes short words of scripts without spaces. The `sentencepiece` package only reads the model file and normalises text.
 """
 
 import codecs
 import heapq
 import sys
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,7 @@ from erario.workers import Batches, map_batches
 PIECE_BPE = "piece_bpe_32k.model"
 SPACE = "\u2581"
 
-# A word takes a round per merge, so one with more symbols than this gets the same merges from a heap.
+# A word takes a round per merge, so one that is longer than this even after cutting gets its merges from a heap.
 _LONG_WORD = 128
 _NO_PAIR = np.iinfo(np.int32).max
 
@@ -91,6 +93,8 @@ class PieceEncoder:
         # Equal scores share a rank. The extra last rank is that of pair -1, which stands for no pair.
         ranks = np.unique([-model.get_score(merged) for merged in merges.values()], return_inverse=True)[1]
         self._ranks = np.append(ranks, _NO_PAIR).astype(np.int32)
+        neighbours = {symbols[left] << 32 | symbols[right] for piece in pieces for left, right in pairwise(piece)}
+        self._neighbours = pd.Index(list(neighbours))
         self._memory = WordMemory(self._encode_words)
 
     def encode(self, texts: pa.Array, start: bool, end: bool) -> pa.ListArray:
@@ -105,14 +109,18 @@ class PieceEncoder:
         return as_lists(ids, offsets)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        points, offsets = flat_code_points(words)
-        symbols, starts, sizes = self._symbols.take(points), offsets[:-1], np.diff(offsets)
+        points, word_offsets = flat_code_points(words)
+        symbols = self._symbols.take(points)
+        apart = self._neighbours.get_indexer(symbols[:-1].astype(np.int64) << 32 | symbols[1:]) < 0
+        offsets = np.union1d(word_offsets, np.flatnonzero(apart) + 1)
+        starts, sizes = offsets[:-1], np.diff(offsets)
         is_long = sizes > _LONG_WORD
         self._merge_in_rounds(symbols, starts, sizes, np.flatnonzero(~is_long))
         for word in np.flatnonzero(is_long):
             merged = self._merge_from_heap(symbols[starts[word] : offsets[word + 1]])
             symbols[starts[word] : starts[word] + len(merged)], sizes[word] = merged, len(merged)
-        return self._spell_unknown(symbols[ranges(starts, sizes)], offsets_of(sizes))
+        of_words = offsets_of(sizes)[offsets.searchsorted(word_offsets)]
+        return self._spell_unknown(symbols[ranges(starts, sizes)], of_words)
 
     def _merge_in_rounds(self, result: np.ndarray, starts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> None:
         """Merge these words, leaving each at its start in `result` and its new length in `sizes`."""

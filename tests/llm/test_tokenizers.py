@@ -56,6 +56,13 @@ def test_word_by_word_byte_ids_are_those_of_whole_texts(texts):
     assert as_lists(*tokenizer.encode(pa.array(texts))).to_pylist() == expected
 
 
+def test_texts_without_spaces_go_through_the_merge_rounds(monkeypatch):
+    package, encoder, _ = piece_tools()
+    monkeypatch.delattr(PieceEncoder, "_merge_from_heap")
+    texts = ["我们在这里测试没有空格的文本。" * 300, "ひらがなとカタカナのテスト" * 300, sha256().hexdigest() * 99]
+    assert encoder.encode(pa.array(texts), False, False).to_pylist() == package.encode(texts)
+
+
 def test_ids_stay_right_once_the_memory_of_words_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     package, tokenizer = byte_tools()[0], ByteTokenizer(tokenizer_file(BYTE_BPE))
