@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns of `documents`. Each result is written to the shared folder and read again, so no stage is repeated
 when a later one loses an executor.
+
+In every stage a text is read whole, however long. Any column may be null, further columns pass through whatever their
+names, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,33 @@ from erario.session import stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no language learned from `lang` is likelier than not for."""
+    """Drop the documents that have no letter, null ones too, or that fit none of the languages learned from `lang`.
+
+    A row without a `lang` teaches nothing but is judged like any other, and repeated rows stay or go together.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Of documents that differ only in white space, null being empty, keep the longest and then the least id."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group that is linked by a similarity of 0.8 between sets of five-word shingles."""
+    """Keep the least id, null last, of each group that a similarity of 0.8 between five-word shingles links.
+
+    A document without words is linked with nothing. Of rows that are repeated entirely, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every document stays, and `n_chars` follows the new text."""
+    """Replace personal data by its kind. Every row stays, a null text stays null, and `n_chars` follows the text."""
     return redact_pii(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens."""
+    """Place every piece of every row in a sequence of 1,024 tokens. A null or empty text is just its end token."""
     return packing_layout(docs)
 
 

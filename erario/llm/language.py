@@ -1,13 +1,12 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training sums n-gram counts per task and then per language. The model is one matrix of log-probabilities whose size
-depends only on the number of languages; it is broadcast, and tasks multiply it with their sparse n-gram counts.
+Training sums n-gram counts per task and then per language, and stores them as a table. They are broadcast as a matrix
+of log-probabilities, a bounded number of languages at a time, and tasks multiply it with their sparse n-gram counts.
 Case is ignored, and whatever is not a letter or a combining mark only separates words.
 """
 
 import sys
 import unicodedata
-from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -19,108 +18,170 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.arrays import by_slices, flat_code_points, slices
-from erario.llm.documents import document_id, whole_text
+from erario.llm.documents import texts, whole_row
+from erario.session import stored
 from erario.workers import Batches, map_batches, ship_library
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
+MIN_FIT = 0.5
 
-# A language takes 256 KiB of the broadcast matrix. More labels than this are not a column of languages.
-MAX_LANGUAGES = 2048
+# A task counts, and a broadcast matrix holds, at most this many languages at once. Each takes 256 KiB of a matrix.
+LANGUAGES_AT_ONCE = 128
 
 # Odd multipliers that hash the n-grams of one, two and three characters.
 _ORDER_SEEDS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _CHARACTER_SEED = 0x27D4EB2F
 _PADDING = " " * (len(_ORDER_SEEDS) - 1)
 
+# The log-probability of an n-gram if all were equally likely.
+_CHANCE = -np.log(BUCKETS - 1)
+_CANDIDATE = "lang string, joint double, evidence double, fit double"
+
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageMatrix:
+    """Some languages in order of name. `typical` is the mean log-probability of the n-grams each was learned from."""
+
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    typical: np.ndarray
+
+    def best(self, column: pa.Array) -> pa.StructArray:
+        """Per text, the likeliest `lang`, its `joint` log-probability and `fit`, and the `evidence` for all of them."""
+        likelihoods, ngrams = np.zeros((len(self.languages), len(column))), np.zeros(len(column))
+        for buckets, starts in _ngram_buckets(column):
+            ngrams += np.add.reduceat(buckets > 0, starts, dtype=np.int64)
+            for total, weights in zip(likelihoods, self.log_probabilities):
+                total += np.add.reduceat(weights.take(buckets), starts, dtype=np.float64)
+        joint = likelihoods + self.log_priors[:, None]
+        winners = joint.argmax(axis=0)
+        mean = likelihoods[winners, np.arange(len(column))] / np.maximum(ngrams, 1)
+        fields = {
+            "lang": pa.array(self.languages).take(winners),
+            "joint": joint.max(axis=0),
+            "evidence": np.logaddexp.reduce(joint),
+            "fit": (mean - _CHANCE) / (self.typical[winners] - _CHANCE),
+        }
+        letterless = pc.invert(pc.match_substring_regex(column, r"\pL"))
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=letterless)
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and its posterior probability. A tie goes to the first by name."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        if self.languages and lettered.any():
-            joint = np.tile(self.log_priors[:, None], lettered.sum())
-            for buckets, starts in _ngram_buckets(texts.filter(lettered)):
-                for total, weights in zip(joint, self.log_probabilities):
-                    total += np.add.reduceat(weights.take(buckets), starts, dtype=np.float64)
-            names[lettered] = np.array(self.languages, object)[joint.argmax(axis=0)]
-            scores[lettered] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A table of counts `n` by `lang` and `bucket`. Bucket 0 counts a language's documents."""
+
+    counts: DataFrame
+    smoothing: float
+
+    def matrices(self) -> Iterator[LanguageMatrix]:
+        """All languages that have an n-gram, in order of name. Only one matrix is held at a time."""
+        sizes = self.counts.groupBy("lang").agg(F.min_by("n", "bucket").alias("documents"), F.count("*").alias("cells"))
+        remaining = learned = stored(sizes.where("cells > 1"))
+        (total,) = learned.agg(F.sum("documents")).first()
+        while block := remaining.orderBy("lang").take(LANGUAGES_AT_ONCE):
+            languages = tuple(row.lang for row in block)
+            seen = self.counts.where(F.col("lang").between(languages[0], languages[-1])).where("bucket > 0").toArrow()
+            cells = np.zeros((len(block), BUCKETS - 1))
+            cells[pc.index_in(seen["lang"], pa.array(languages)), seen["bucket"].to_numpy() - 1] = seen["n"]
+            weights = np.log((cells + self.smoothing) / (cells + self.smoothing).sum(axis=1, keepdims=True))
+            priors, typical = np.log([row.documents / total for row in block]), np.average(weights, 1, cells)
+            yield LanguageMatrix(languages, priors, np.pad(weights.astype(np.float32), ((0, 0), (1, 0))), typical)
+            remaining = learned.where(F.col("lang") > languages[-1])
 
 
 def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
-    """Learn from the whole `text` of every row that has a `lang`. A label without any letters is not learned."""
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
+    """Learn any number of languages from the whole `text` of every row that has a `lang`, unless it has no letters."""
+    labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "coalesce(string(text), '') AS text")
     counts = map_batches(labelled, _count_ngrams, "lang string, bucket long, n long")
     totals = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    rows = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("cells")).where("size(cells) > 1")
-    documents, weights = {}, {}
-    for language, buckets, seen in rows.select("lang", "cells.bucket", "cells.n").coalesce(16).toLocalIterator():
-        if len(weights) == MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} distinct values")
-        cells = np.bincount(buckets, seen, BUCKETS)
-        smoothed = cells[1:] + smoothing
-        documents[language] = cells[0]
-        weights[language] = np.concatenate([[0], np.log(smoothed / smoothed.sum())], dtype=np.float32)
-    languages = tuple(sorted(weights))
-    priors = np.log([documents[language] / sum(documents.values()) for language in languages])
-    return LanguageModel(languages, priors, np.array([weights[language] for language in languages]))
+    return LanguageModel(stored(totals.sortWithinPartitions("lang")), smoothing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: `doc_id`, `lang_pred` and `score`. Without a letter, or any learned language, that is `und` and 0."""
-    return docs.select(document_id(), _prediction(docs, model).alias("found")).select("doc_id", "found.*")
+    """Per row: `doc_id`, the likeliest language as `lang_pred`, its posterior probability as `score`, and its `fit`.
+
+    A posterior only compares the learned languages, and is near 1 for any long text. The fit is per n-gram instead:
+    about 1 for a text as likely as those that the language was learned from, and 0 or less for one that chance explains
+    as well. A tie goes to the first language by name. Without a letter, or any learned language, they are `und`, 0, 0.
+    """
+    return _predicted(texts(docs), model).select("row.doc_id", "lang_pred", "score", "fit")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.5,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
-    """The rows that are, with at least `min_score`, in one of `languages`: by default in any learned one.
+    """The rows that reach `min_score` and `min_fit` in one of `languages`: by default in any learned one.
 
     A model that has learned nothing has no grounds to reject a text, so then all texts with a letter stay.
     """
-    if not model.languages:
-        return docs.where(whole_text().rlike(r"\p{L}"))
-    found = _prediction(docs, model)
-    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
-
-
-def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    if model.counts.where("bucket > 0").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    wanted = F.col("lang_pred") != UNDETERMINED
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(list(languages))
+    sure = (F.col("score") >= min_score) & (F.col("fit") >= min_fit)
+    return _predicted(docs, model).where(wanted & sure).select("row.*")
+
+
+def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `row` with its prediction. Every further matrix takes a pass of its own, so that no task holds two."""
+    rows = docs.select(whole_row(docs), F.lit(None).cast(f"struct<{_CANDIDATE}>").alias("best"))
+    gap = F.abs(F.col("best.evidence") - F.col("rival.evidence"))
+    evidence = F.greatest("best.evidence", "rival.evidence") + F.zeroifnull(F.log1p(F.exp(-gap)))
+    winner = F.expr("if(best.joint >= rival.joint, best, rival)").withField("evidence", evidence)
+    for number, matrix in enumerate(model.matrices()):
+        compared = (stored(rows) if number else rows).withColumn("rival", _best_of(docs, matrix))
+        rows = compared.select("row", winner.alias("best"))
+    return rows.selectExpr(
+        "row",
+        f"coalesce(best.lang, '{UNDETERMINED}') AS lang_pred",
+        "zeroifnull(exp(best.joint - best.evidence)) AS score",
+        "zeroifnull(best.fit) AS fit",
+    )
+
+
+def _best_of(docs: DataFrame, matrix: LanguageMatrix) -> Column:
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(matrix)
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return by_slices(shared.value.predict, texts)
+    @F.arrow_udf(_CANDIDATE)
+    def best(column: pa.Array) -> pa.Array:
+        return by_slices(shared.value.best, column)
 
-    return predict(whole_text())
+    return best(F.expr("coalesce(string(row.text), '')"))
 
 
 def _count_ngrams(batches: Batches) -> Batches:
     """One task's counts by language. Bucket 0, which takes the n-grams without letters, counts documents instead."""
-    totals = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+    totals: dict[str, np.ndarray] = {}
+
+    def handed_on(language: str) -> pa.RecordBatch:
+        counts = totals.pop(language)
+        seen = np.flatnonzero(counts)
+        return pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
+
     for batch in slices(batches, "text"):
-        for language in batch["lang"].unique():
-            texts, counts = batch["text"].filter(pc.equal(batch["lang"], language)), totals[language.as_py()]
-            counts[0] += len(texts)
-            for buckets, _ in _ngram_buckets(texts):
+        for language in batch["lang"].unique().to_pylist():
+            if language not in totals and len(totals) == LANGUAGES_AT_ONCE:
+                yield handed_on(next(iter(totals)))
+            column = batch["text"].filter(pc.equal(batch["lang"], language))
+            counts = totals.setdefault(language, np.zeros(BUCKETS, np.int64))
+            counts[0] += len(column)
+            for buckets, _ in _ngram_buckets(column):
                 counts[1:] += np.bincount(buckets, minlength=BUCKETS)[1:]
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
+    yield from map(handed_on, list(totals))
 
 
-def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngram_buckets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of n-gram, a sparse matrix: the buckets of all n-grams, and where each text's begin."""
-    points, offsets = flat_code_points(pc.binary_join_element_wise(_PADDING, texts.cast(pa.string()), _PADDING, ""))
+    points, offsets = flat_code_points(pc.binary_join_element_wise(_PADDING, column.cast(pa.string()), _PADDING, ""))
     characters = _alphabet().take(points)
     ngrams = characters
     for length, seed in enumerate(_ORDER_SEEDS):

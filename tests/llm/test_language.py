@@ -1,16 +1,18 @@
 """Language identification on held-out documents and on texts that have no language."""
 
+import math
+from collections import Counter
 from statistics import mean
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from erario.llm import language as languages
 from erario.llm import queries
-from erario.llm.language import identify_languages, keep_languages, train_language_model
-from tests.llm.corpus import documents, odd_documents
-from tests.support import frame, records, rows_of
+from erario.llm.language import BUCKETS, identify_languages, keep_languages, train_language_model
+from tests.llm.corpus import documents, huge_text, odd_documents, word
+from tests.support import assert_same_rows, frame, records, rows_of
 
 LABELLED = [
     ("the weather is fine and the children are playing with their friends", "en"),
@@ -35,22 +37,66 @@ def test_held_out_accuracy(spark, sample_dir):
     assert all(0 <= score <= 1 for *_, score in found)
 
 
+def buckets_of(text: str | None) -> Counter:
+    letters, counts = [ord(letter.lower()) if letter.isalpha() else 0 for letter in f"  {text or ''}  "], Counter()
+    for length, seed in enumerate(languages._ORDER_SEEDS, 1):
+        for gram, count in Counter(zip(*(letters[step:] for step in range(length)))).items():
+            number = sum(letter * languages._CHARACTER_SEED**power for power, letter in enumerate(reversed(gram)))
+            counts[number * seed % 2**32 * BUCKETS >> 32] += count
+    del counts[0]
+    return counts
+
+
+def plain_naive_bayes(labelled: list[tuple], text: str) -> tuple[str, float]:
+    joint, asked = {}, buckets_of(text)
+    for name in sorted({name for sample, name in labelled if name and buckets_of(sample)}):
+        samples = [buckets_of(sample) for sample, its in labelled if its == name]
+        counts = sum(samples, Counter())
+        total = counts.total() + 0.1 * (BUCKETS - 1)
+        joint[name] = math.log(len(samples)) + sum(n * math.log((counts[at] + 0.1) / total) for at, n in asked.items())
+    best = max(joint, key=joint.get)
+    return best, 1 / sum(math.exp(value - joint[best]) for value in joint.values())
+
+
 def test_each_learned_language_has_a_probability_distribution(model):
-    assert model.languages == ("de", "en", "ru")
-    assert np.exp(model.log_probabilities[:, 1:]).sum(axis=1) == pytest.approx([1, 1, 1], rel=1e-4)
+    (matrix,) = model.matrices()
+    assert matrix.languages == ("de", "en", "ru")
+    assert np.exp(matrix.log_probabilities[:, 1:]).sum(axis=1) == pytest.approx([1, 1, 1], rel=1e-4)
+
+
+@pytest.mark.parametrize("at_once", [2, 128])
+def test_predictions_and_ties_are_those_of_a_plain_naive_bayes_on_each_whole_text(spark, monkeypatch, at_once):
+    monkeypatch.setattr(languages, "LANGUAGES_AT_ONCE", at_once)
+    labelled = [*LABELLED, ("und mehr", "de"), (LABELLED[0][0], "tie")]
+    texts = ["THE FRIENDS", "die", "дети 123", "the children " * 100 + "die Kinder spielen " * 400, "e", huge_text()]
+    model = train_language_model(frame(spark, "text string, lang string", *labelled))
+    found = rows_of(identify_languages(documents(spark, enumerate(texts)).coalesce(1), model))
+    assert [row[1] for row in found[:4]] == ["en", "de", "ru", "de"] and found[0][2] == pytest.approx(0.5)
+    for text, (_, name, score, _) in zip(texts, found, strict=True):
+        best, posterior = plain_naive_bayes(labelled, text)
+        assert (name, score) == (best, pytest.approx(posterior, rel=1e-4))
+
+
+def test_thousands_of_labels_are_all_learned_a_bounded_number_at_a_time(spark):
+    labelled = [(f"{word(number)} " * 50, f"l{number}") for number in range(1000, 3049)]
+    model, asked = train_language_model(frame(spark, "text string, lang string", *labelled)), (1023, 2468, 3048)
+    found = identify_languages(documents(spark, [(number, word(number)) for number in asked]), model)
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(number, f"l{number}") for number in asked])
+    assert len(next(model.matrices()).languages) == languages.LANGUAGES_AT_ONCE
 
 
-def test_a_prediction_depends_on_the_whole_text_and_on_no_other(model):
-    texts = ["THE FRIENDS", "die", "дети 123", "the children " * 100 + "die Kinder spielen " * 400, "1 + 1"]
-    together = model.predict(pa.array(texts)).to_pylist()
-    assert [found["lang_pred"] for found in together] == ["en", "de", "ru", "de", "und"]
-    assert together == [model.predict(pa.array([text]))[0].as_py() for text in texts]
+def test_gibberish_and_unlearned_scripts_go_while_the_sample_stays(spark, sample_dir):
+    docs = queries.read_documents(spark, sample_dir)
+    strangers = ["xqzk vbwp jjgf qqwx zzkp mvxq " * 9, "これは日本語の文章です", "это русский текст о погоде"]
+    model = train_language_model(docs)
+    assert keep_languages(documents(spark, enumerate(strangers)), model).isEmpty()
+    assert keep_languages(docs, model).count() == docs.count()
 
 
 def test_odd_rows_without_letters_are_undetermined(spark, model):
     found = rows_of(identify_languages(documents(spark, odd_documents()), model))
     assert len(found) == len(odd_documents())
-    assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (None, 900, 901, 902)]
+    assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0, 0) for doc_id in (None, 900, 901, 902)]
 
 
 def test_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
@@ -62,10 +108,10 @@ def test_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
 def test_without_labels_nothing_is_learned_and_only_letterless_texts_go(spark):
     docs = documents(spark, [(1, "words"), (2, "42")])
     nothing = train_language_model(docs)
-    assert rows_of(identify_languages(docs, nothing)) == [(1, "und", 0), (2, "und", 0)]
+    assert rows_of(identify_languages(docs, nothing)) == [(1, "und", 0, 0), (2, "und", 0, 0)]
     assert rows_of(keep_languages(docs, nothing)) == rows_of(docs)[:1]
 
 
 def test_empty_table(spark, model):
     empty = documents(spark, [])
-    assert train_language_model(empty).languages == () and identify_languages(empty, model).isEmpty()
+    assert not list(train_language_model(empty).matrices()) and identify_languages(empty, model).isEmpty()

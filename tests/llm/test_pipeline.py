@@ -4,23 +4,25 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from erario.session import stored
-from tests.llm.corpus import documents, edited, odd_documents, prose
+from tests.llm.corpus import documents, edited, huge_text, odd_documents, prose
 from tests.support import rows_of
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     text, private = prose(1, 300), prose(2, 50)
     rows = [(1, text), (2, text + " "), (3, edited(text, 0, 1)), (4, f"{private} roe@example.org"), *odd_documents()]
-    first = docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") < 900, "xx"))
+    rows += [(998, "qwzh jvvt cyyh " * 20), (999, huge_text())]
+    labels = F.when(F.col("doc_id").isin(-7, 905), F.col("doc_id").cast("string")).when(F.col("doc_id") < 900, "xx")
+    first = docs = documents(spark, rows).withColumn("lang", labels)
     left = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == first.dtypes
         docs = stored(stage(spark, docs, "unused"))
         left[name] = rows_of(docs)
     ids = {name: [row[0] for row in kept] for name, kept in left.items()}
-    assert ids["language_id"] == [None, -7, 1, 2, 3, 4, 903, 903, 903, 904, 905]
-    assert ids["exact_dedup"] == [-7, 2, 3, 4, 903, 903, 904, 905]
-    assert ids["near_dedup"] == ids["pii"] == [-7, 2, 4, 903, 903, 904, 905]
+    assert ids["language_id"] == [None, -7, 1, 2, 3, 4, 903, 903, 903, 904, 905, 999]
+    assert ids["exact_dedup"] == [-7, 2, 3, 4, 903, 903, 904, 905, 999]
+    assert ids["near_dedup"] == ids["pii"] == [-7, 2, 4, 903, 903, 904, 905, 999]
     assert left["pii"][2][:5] == (4, f"{private} [EMAIL]", "xx", None, len(private) + 8)
     assert [doc_id for doc_id, start, *_ in left["packing"] if start == 0] == ids["pii"]
 
