@@ -1,15 +1,17 @@
 """Finding and redacting personal data.
 
 Fixed patterns give the base spans: e-mail addresses, IPv4 addresses, card numbers and international phone numbers. A
-semi-Markov CRF then labels every passage that holds a clue, and adds what the patterns cannot see: spelled-out
-addresses, national phone numbers, account numbers, birth dates, street addresses and announced names. Base spans always
-stay. Texts are searched where they are read: nothing is shuffled, and only the fixed-size weights are broadcast.
+semi-Markov CRF then labels the whole of every text, and adds what the patterns cannot see: spelled-out addresses,
+national phone numbers, account numbers, birth dates, street addresses, keys and passwords, and names after a title, a
+greeting or an introduction. Base spans always stay. Texts are searched where they are read: nothing is shuffled, and
+only the fixed-size weights are broadcast.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import groupby
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,12 @@ from pyspark.sql.types import DataType
 from erario.llm.arrays import by_slices
 from erario.llm.documents import document_id, whole_text
 from erario.llm.pii_examples import made_up_examples
-from erario.llm.semi_crf import SemiCrf, Span
-from erario.llm.span_features import CLUE, hold_clues, luhn_sum, passages
+from erario.llm.semi_crf import Example, SemiCrf, Span
+from erario.llm.span_features import luhn_sum
 from erario.workers import ship_library
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-TRAINING_EXAMPLES = 6000
+TRAINING_EXAMPLES = 8000
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -37,27 +39,19 @@ _LOCAL_CHARACTER = re.compile(r"[A-Za-z0-9._%+-]")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# None of these patterns can match a text without a digit or an at sign.
+_PATTERN_SIGN = "[0-9@]"
 
-# A longer passage is labelled in overlapping parts of this many characters, so that a table of numbers fits a task.
-_PART, _OVERLAP = 4000, 400
-_CHARACTERS_PER_CALL = 50_000
+# For fitting, a labelled text is cut into passages of about this many characters.
+_PASSAGE = re.compile(r"(?s).{1,200}\S{0,200}")
+_CUE_CHARACTERS = 16
 
 
 def train_pii_model(labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES) -> SemiCrf:
-    """Fit a model to rows of `text` and `spans` (kind, start, end): `max_examples` passages of rows chosen by hash.
-
-    If any span of those rows holds no clue, the model reads whole texts, both now and when it searches.
-    """
+    """Fit a model to rows of `text` and `spans` (kind, start, end): `max_examples` passages of rows chosen by hash."""
     rows = labelled.select(whole_text(), F.coalesce("spans", F.array()).cast(_SPANS))
-    chosen, examples = rows.orderBy(F.xxhash64("text")).limit(max_examples), []
-    needs_clue = all(hold_clues(text, [span[1:] for span in spans]) for text, spans in chosen.toLocalIterator())
-    for text, spans in chosen.toLocalIterator():
-        for start, end, _ in _parts(text, needs_clue):
-            inside = [Span(kind, low - start, high - start) for kind, low, high in spans if start <= low < high <= end]
-            examples.append((text[start:end], inside))
-        if len(examples) >= max_examples:
-            break
-    return SemiCrf.fit(examples[:max_examples], needs_clue=needs_clue)
+    chosen = rows.orderBy(F.xxhash64("text")).limit(max_examples).toLocalIterator()
+    return SemiCrf.fit(list(islice((passage for row in chosen for passage in _passages(*row)), max_examples)))
 
 
 @cache
@@ -69,7 +63,7 @@ def default_pii_model() -> SemiCrf:
 def find_pii(docs: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     """Per row: `doc_id`, the `base` spans and all `spans`, by kind and then start, in code points with exclusive ends.
 
-    Spans can overlap, but the model adds none that lies within a base span.
+    Spans can overlap, but the model adds none that lies within a base span. `SemiCrf.decode` says how ties go.
     """
     found = _searching(docs, model, f"base {_SPANS}, spans {_SPANS}", lambda _, base, spans: (base, spans))
     return docs.select(document_id(), found.alias("found")).select("doc_id", "found.*")
@@ -126,27 +120,23 @@ def _searching(docs: DataFrame, model: SemiCrf | None, result_type: str, result:
 
 def _search(column: pa.Array, model: SemiCrf) -> Iterator[tuple[str, list[Span], list[Span]]]:
     texts = column.to_pylist()
-    suspect = range(len(texts))
-    if model.needs_clue:
-        suspect = np.flatnonzero(pc.match_substring_regex(column, CLUE).to_numpy(zero_copy_only=False)).tolist()
-    base, added = {row: base_spans(texts[row]) for row in suspect}, {row: [] for row in suspect}
-    parts = [(row, *part) for row in suspect for part in _parts(texts[row], model.needs_clue)]
-    calls = np.cumsum([end - start for _, start, end, _ in parts]) // _CHARACTERS_PER_CALL
-    for _, group in groupby(zip(calls, parts), lambda numbered: numbered[0]):
-        together = [part for _, part in group]
-        for number, (kind, low, high) in model.decode([texts[row][start:end] for row, start, end, _ in together]):
-            row, start, _, own = together[number]
-            if start + low in own:
-                added[row].append(Span(kind, start + low, start + high))
+    signed = pc.match_substring_regex(column, _PATTERN_SIGN).to_pylist()
+    added = defaultdict(list)
+    for row, span in model.decode(column):
+        added[row].append(span)
     for row, text in enumerate(texts):
-        yield (text, base[row], _combined(text, base[row], added[row])) if row in base else (text, [], [])
+        base = base_spans(text) if signed[row] else []
+        yield text, base, _combined(text, base, added[row]) if row in added else base
 
 
-def _parts(text: str, needs_clue: bool) -> Iterator[tuple[int, int, range]]:
-    """What the model reads at once, and the places at which that part's own entities start."""
-    for start, end in passages(text) if needs_clue else [(0, len(text))]:
-        for at in range(start, end, _PART):
-            yield max(at - _OVERLAP, start), min(at + _PART + _OVERLAP, end), range(at, at + _PART)
+def _passages(text: str, spans: list[Span]) -> Iterator[Example]:
+    """Consecutive parts of a labelled text. None ends within a span or right before one, which would hide its cue."""
+    start = 0
+    for end in (part.end() for part in _PASSAGE.finditer(text)):
+        if end == len(text) or not any(low - _CUE_CHARACTERS <= end <= high for _, low, high in spans):
+            inside = [Span(kind, low - start, high - start) for kind, low, high in spans if start <= low < high <= end]
+            yield text[start:end], inside
+            start = end
 
 
 def _combined(text: str, base: list[Span], added: list[Span]) -> list[Span]:

@@ -1,17 +1,20 @@
 """Made-up passages with labelled personal data, for training where no labelled text is at hand.
 
 In a pattern `#` is a digit, `%` a hex digit, `{w}` a word, `{W}` a capitalised and `{U}` an upper-case one, `{n}` a
-number up to 255, `{N}` a larger one, and `<a|b>` a choice. `«` and `»` enclose the entity if the pattern also has the
-words that announce it.
+number up to 255, `{N}` a larger one, `{K}` a random key, and `<a|b>` a choice. `«` and `»` enclose the entity if the
+pattern also has the words around it.
 """
 
 import re
 from random import Random
-from string import ascii_lowercase, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
 
 from erario.llm.semi_crf import Example, Span
-from erario.llm.span_features import TITLES, luhn_sum
+from erario.llm.span_features import luhn_sum
 
+_TITLE = "<Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra>"
+_NAME = "<{W}|{W} {W}|{W} {W}>"
+_SECRET_NAME = "<token|key|secret|password|api_key|API_KEY|access_token|apikey>"
 _LOCAL_PART = "<{w}|{W}|{w}.{w}|{w}.##|{w}##|{w}_{w}|{w}-{w}|{w}+{w}|{W}.{W}>"
 _ENDING = "<com|org|net|de|fr|es>"
 _CARD = "<################|#### #### #### ####|####-####-####-####|3##############|3### ###### #####>"
@@ -20,7 +23,7 @@ _DATE = "<##/##/19##|19##-##-##|##.##.19##>"
 ENTITIES = {
     "email": (
         f"{_LOCAL_PART}@<{{w}}|{{w}}#.{{w}}|{{w}}.{{w}}|{{w}}-{{w}}>.{_ENDING}",
-        f"<{{w}}|{{w}}.{{w}}|{{w}}##> <at {{w}} dot|[at] {{w}} [dot]|(at) {{w}} (dot)> {_ENDING}",
+        f"<{{w}}|{{w}}.{{w}}|{{w}}##> <at {{w}} dot|AT {{w}} DOT|[at] {{w}} [dot]|(at) {{w}} (dot)> {_ENDING}",
     ),
     "ip": ("{n}.{n}.{n}.{n}", "2###:%%#:%%%#:%%%#:%#:%%%#:%%#:%%%#"),
     "card": (_CARD,),
@@ -33,10 +36,19 @@ ENTITIES = {
     "iban": ("<DE|FR|ES>##<##################| #### #### #### #### ##| #### #### #### #### ####>",),
     "birth_date": (f"<born|born on|DOB:|birth:|birthday> «{_DATE}»",),
     "address": ("<##|###|####> <{W}|{W} {W}> <Street|Avenue|Road|Lane|Drive|Boulevard>",),
-    "person": (f"<{'|'.join(TITLES)}><.|> «<{{W}}|{{W}} {{W}}>»", "<name is|Name:> «<{W}|{W} {W}>»"),
+    "person": (
+        f"{_TITLE}<.|> «{_NAME}»",
+        f"<name is|Name is|Name:> «{_NAME}»",
+        f"<Dear|Hi|Hello|Regards,|Sincerely,> «{_NAME}»",
+    ),
+    "secret": (
+        f'{_SECRET_NAME}< = |=|: >"«{{K}}»"',
+        f"<{_SECRET_NAME}< = |=|: >|Bearer >«{{K}}»",
+        f"{_SECRET_NAME}< = |=|: >'«{{K}}»'",
+    ),
 }
 
-# Text that has the same clues and is not personal. Card-like numbers are given a wrong check digit.
+# Text that looks much the same and is not personal. Card-like numbers are given a wrong check digit.
 LOOK_ALIKES = (
     _CARD,
     _CARD,
@@ -46,38 +58,53 @@ LOOK_ALIKES = (
     "<ISBN 978-#-###-#####-#|order ###-#######|page ##|{W} ##|## {W} {W}|{w}##|#### {W}|# + ## = ##>",
     "{n} {N} {n} ## #### {n}<| ## ##| #### ####>",
     "<1|2|5|9># ## ## ## ##<| ##| ## ## ##>",
-    f'<token|key|commit|{{w}}><: | = | = "| >{"%" * 40}<"|>',
+    '<commit|checksum|sha256|id|{w}|{w}><: | = | = "| >{K}<"|>',
+    f'{_SECRET_NAME}<: | = | = "| ><{{w}}|{{W}}|##><"|>',
+    f"{{w}} at {{w}}<| {{w}}|, {{w}} {{w}}| {{w}} {{w}} {{w}} {{w}}> {_ENDING}",
+    "<{W}|The|In|On|Is>. <{W}|{W} {W}>",
+    "{W} {W} {W} {W}<| {W}| {W} {W} {W}>",
+    "<Dear Sir|Dear Customer|Dear {w}|Hello World|Hi {w}|{W} {W}|{W} {W} {W}|the {U} {W} {W}|is {W}>",
     "<{U}{U}##{U}#{U}|{U}#{U}|{W}#{w}##{W}|%%%%%%%%-%%%%-%%%%-%%%%|https://{w}.com/{w}/####|{U}-#.#|(c) 20## {W} {W}>",
     "<@{w}|{w} @ ##|{w} at {w}|dot {w}|the dot|{w} dot com|name is {w}|Dr {w}|{w}#.{w}.com|{w}@#.#.#>",
 )
 
-_FILLER_WORD = "<{w}|{w}|{w}|{W}|<the|at|is|on|in>>"
+# The kinds that have many cues to learn are drawn more often.
+_KINDS = (*ENTITIES, "birth_date", *["secret"] * 2, *["person"] * 5)
+_KEY_ALPHABETS = (hexdigits[:16], ascii_letters + digits * 2)
+_FILLER_WORD = "<{w}|{w}|{w}|{W}|{W}|<the|at|is|on|in>|<The|At|Is|{U}>>"
 _JOINERS = (" ",) * 12 + (", ", ". ", ".\n", " | ", ": ", "### ", "*** ", " - ")
 
 
 def made_up_examples(count: int, seed: int = 0) -> list[Example]:
-    """Passages of invented words around one or two entities or look-alikes."""
+    """Passages of invented words around one or two entities or look-alikes. Every eighth has nothing but words."""
     random = Random(seed)
-    return [_passage(random) for _ in range(count)]
+    return [_passage(random) if number % 8 else (_filler(random, 14), []) for number in range(count)]
 
 
 def _passage(random: Random) -> Example:
     text, spans = _filler(random, random.randrange(6)), []
     for remaining in reversed(range(random.choice((1, 1, 2)))):
-        kind = random.choice(list(ENTITIES)) if random.random() < 0.55 else None
+        kind = random.choice(_KINDS) if random.random() < 0.7 else None
         pattern = random.choice(ENTITIES[kind] if kind else LOOK_ALIKES)
-        cue, _, value = _expand(pattern, random).removesuffix("»").rpartition("«")
+        through_value, _, closing = _expand(pattern, random).partition("»")
+        cue, _, value = through_value.rpartition("«")
         if pattern == _CARD:
             wrong_by = 0 if kind else random.randrange(1, 10)
             value = value[:-1] + str((wrong_by - luhn_sum(re.sub(r"\D", "", value[:-1]), 1)) % 10)
-        text += cue + value
-        if kind:
+        # The same value after other words is no entity, which teaches that the words count and not just their shapes.
+        is_decoy = bool(cue) and random.random() < 0.5
+        text += (re.sub(r"\w+", lambda word: _any_word_like(word[0], random), cue) if is_decoy else cue) + value
+        if kind and not is_decoy:
             spans.append(Span(kind, len(text) - len(value), len(text)))
         following = _filler(random, random.randrange(kind == "person", 3) if remaining else random.randrange(7))
-        text += random.choice(_JOINERS) + (following.lower() if kind == "person" else following)
+        text += closing + random.choice(_JOINERS) + (following.lower() if kind == "person" else following)
     return text, spans
 
 
+def _any_word_like(word: str, random: Random) -> str:
+    return _expand("{W}" if word.istitle() else "{U}" if word.isupper() else "{w}", random)
+
+
 def _filler(random: Random, words: int) -> str:
     return "".join(_expand(_FILLER_WORD, random) + random.choice(_JOINERS) for _ in range(words))
 
@@ -92,6 +119,7 @@ def _expand(pattern: str, random: Random) -> str:
         "{w}": word,
         "{W}": lambda: word().capitalize(),
         "{U}": lambda: word().upper(),
+        "{K}": lambda: "".join(random.choices(random.choice(_KEY_ALPHABETS), k=random.choice((24, 32, 40, 64)))),
         "{n}": lambda: str(random.randrange(random.choice((10, 100, 256)))),
         "{N}": lambda: str(random.randrange(256, 1000)),
     }

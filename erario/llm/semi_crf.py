@@ -1,23 +1,37 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over the candidates of `span_features`.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over the tokens of `span_features`.
 
-A labelling cuts a passage into segments: entities of bounded length, and single other tokens. It scores the weights of
-each entity's whole-span features, plus a weight for each two entities that touch. Other tokens are the baseline and
-score 0. Boundaries and kinds are chosen together, by dynamic programming over where segments end.
+A labelling cuts a text into segments: entities of bounded length, and single other tokens. It scores the weights of
+each entity's features, plus a weight for each two entities that touch. Other tokens are the baseline and score 0.
+Boundaries and kinds are chosen together, by dynamic programming over where segments end.
+
+Every span of every text is a candidate. The weights of a span's opening and closing, with the greatest weight of each
+whole-span template, bound its score. A span that would lose to other tokens even then is in no best labelling, so only
+the others have their whole-span features worked out.
 """
 
 import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from erario.llm.span_features import FEATURE_BITS, MAX_TOKENS, Candidates, find_candidates
+from erario.llm.span_features import CLOSING, FEATURE_BITS, MAX_TOKENS, OPENING, WHOLE, Tokens
 
 _IMPOSSIBLE = np.float32(-1e4)
-_BATCH, _STEP, _NEGLIGIBLE = 128, 0.7, 1e-4
+_BATCH, _STEP, _NEGLIGIBLE = 64, 0.9, 1e-4
+
+# A word is told from others if the examples have it this often.
+_KNOWN_WORD = 12
+# Fitting keeps whole-span weights below this, so that the bound on a score is tight.
+_WHOLE_CEILING = 0.2
+# Covers the rounding of single-precision sums in that bound.
+_ROUNDING = 0.01
+_OPENINGS_AT_ONCE = 2048
 
 
 class Span(NamedTuple):
@@ -29,52 +43,109 @@ class Span(NamedTuple):
 Example = tuple[str, Sequence[Span]]
 
 
+class Candidates(NamedTuple):
+    """All spans of some passages: each one's passage, its tokens and characters there, and its features by template."""
+
+    owners: np.ndarray
+    firsts: np.ndarray
+    lengths: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    features: np.ndarray
+
+
 @dataclass(frozen=True)
 class SemiCrf:
+    """`weights` go by template, slot and kind."""
+
     kinds: tuple[str, ...]
+    vocabulary: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    needs_clue: bool = True
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], epochs: int = 3, needs_clue: bool = True) -> "SemiCrf":
+    def fit(cls, examples: Sequence[Example], epochs: int = 4) -> "SemiCrf":
         """Maximise the conditional likelihood with AdaGrad. A span that is no candidate counts as other tokens."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         if not kinds:
             raise ValueError("The examples have no labelled span")
-        zeros = (np.zeros((rows, len(kinds)), np.float32) for rows in (1 << FEATURE_BITS, len(kinds)))
-        model = cls(kinds, *zeros, needs_clue)
-        by_length = sorted(examples, key=lambda example: len(example[0]) // 100)
+        hashes = Tokens(pa.array([text for text, _ in examples]), np.empty(0, np.uint64)).hashes
+        words, counts = np.unique(hashes, return_counts=True)
+        shapes = (WHOLE.stop, 1 << FEATURE_BITS, len(kinds)), (len(kinds), len(kinds))
+        model = cls(kinds, words[counts >= _KNOWN_WORD], *(np.zeros(shape, np.float32) for shape in shapes))
+
+        by_length = sorted((example for example in examples if example[0].strip()), key=lambda one: len(one[0]) // 100)
         batches = [model._with_answers(batch) for batch in batched(by_length, _BATCH)]
         if lost := sum(len(set(spans)) for _, spans in examples) - sum(int(answers.sum()) for _, answers in batches):
             warnings.warn(f"{lost} labelled spans are not learned: a span is up to {MAX_TOKENS} whole tokens of a line")
-        weight_history, transition_history = np.ones_like(model.weights), np.ones_like(model.transitions)
+        weights, rows = model.weights.ravel(), np.arange(WHOLE.stop)[:, None] << FEATURE_BITS
+        weight_history, transition_history = np.ones_like(weights), np.ones_like(model.transitions)
         for candidates, answers in batches * epochs:
             by_span, by_transition = model._gradient(candidates, answers)
             spans, labels = np.nonzero(np.abs(by_span) > _NEGLIGIBLE)
-            cells, uses = np.unique(candidates.features[spans] * len(kinds) + labels[:, None], return_inverse=True)
-            gradient = np.bincount(uses.ravel(), np.repeat(by_span[spans, labels], candidates.features.shape[1]))
-            _ascend(model.weights.ravel(), weight_history.ravel(), cells, gradient)
+            cells, uses = np.unique((rows + candidates.features[:, spans]) * len(kinds) + labels, return_inverse=True)
+            gradient = np.bincount(uses.ravel(), np.tile(by_span[spans, labels], len(rows)))
+            _ascend(weights, weight_history, cells, gradient)
             _ascend(model.transitions, transition_history, ..., by_transition)
+            whole = cells[cells >= model.weights[: WHOLE.start].size]
+            weights[whole] = np.minimum(weights[whole], _WHOLE_CEILING)
         return model
 
-    def decode(self, texts: Sequence[str]) -> Iterator[tuple[int, Span]]:
-        """The entities in the best labelling of each passage, with the passage's number."""
-        candidates = find_candidates(texts, self.needs_clue)
-        scores = self.scores(candidates)
-        # An entity that scores below 0 even between its best neighbours loses to plain tokens in every labelling.
-        spans, labels = np.nonzero(scores + 2 * self.transitions.max(initial=0) > 0)
-        firsts, by_passage = candidates.firsts[spans], defaultdict(list)
-        segments = zip((firsts + candidates.lengths[spans]).tolist(), firsts.tolist(), labels, scores[spans, labels])
-        for passage, segment in zip(candidates.passage_of(firsts).tolist(), segments):
-            by_passage[passage].append(segment)
-        for passage, segments in by_passage.items():
+    def decode(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
+        """The entities in the best labelling of each whole text, with the text's number.
+
+        Of labellings with the same score, the one is taken whose last entity ends first, then starts first, then has
+        the first kind by name; no entity comes before any.
+        """
+        tokens, by_text = Tokens(texts, self.vocabulary), defaultdict(list)
+        for firsts, lasts, scores in self._contenders(tokens):
+            spans, labels = np.nonzero(scores + self._best_neighbours > 0)
+            firsts, lasts = firsts[spans], lasts[spans]
+            segments = zip((lasts + 1).tolist(), firsts.tolist(), labels.tolist(), scores[spans, labels].tolist())
+            for text, segment in zip(tokens.locate(firsts, lasts)[0].tolist(), segments):
+                by_text[text].append(segment)
+        for text, segments in by_text.items():
             for first, end, label in self._best_path(sorted(segments)):
-                start, stop = candidates.token_starts[first], candidates.token_ends[end - 1]
-                yield passage, Span(self.kinds[label], int(start), int(stop))
-
-    def scores(self, candidates: Candidates) -> np.ndarray:
-        return sum(self.weights.take(slots, axis=0) for slots in candidates.features.T)
+                yield text, Span(self.kinds[label], *map(int, tokens.locate(first, end - 1)[1:]))
+
+    def candidates(self, texts: pa.Array) -> Candidates:
+        tokens = Tokens(texts, self.vocabulary)
+        firsts, lasts = tokens.spans_from(tokens.real)
+        owners, starts, ends = tokens.locate(firsts, lasts)
+        places, features = firsts - firsts[owners.searchsorted(owners)], tokens.features(firsts, lasts)
+        return Candidates(owners, places, lasts - firsts + 1, starts, ends, features.astype(np.uint16))
+
+    def scores(self, slots: np.ndarray, templates: slice = slice(None)) -> np.ndarray:
+        """By span and kind, the sum of the weights in these slots of these templates."""
+        total = np.zeros((slots.shape[1], len(self.kinds)), np.float32)
+        for weights, of_template in zip(self.weights[templates], slots, strict=True):
+            total += weights.take(of_template, axis=0)
+        return total
+
+    def _contenders(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The first and last token and the scores of all spans that the bound does not rule out."""
+        opening, closing = self.scores(tokens.opening, OPENING), self.scores(tokens.closing, CLOSING)
+        best_closing, reach = closing + self._slack, 1
+        while reach < MAX_TOKENS:
+            best_closing, reach = np.maximum(best_closing[:-reach], best_closing[reach:]), 2 * reach
+        possible = np.unique(np.flatnonzero(opening[: len(best_closing)] + best_closing > 0) // len(self.kinds))
+        openings = possible[tokens.shape[possible] > 0]
+        for at in range(0, len(openings), _OPENINGS_AT_ONCE):
+            firsts, lasts = tokens.spans_from(openings[at : at + _OPENINGS_AT_ONCE])
+            ends = opening[firsts] + closing[lasts]
+            if (kept := (ends + self._slack > 0).any(axis=1)).any():
+                firsts, lasts = firsts[kept], lasts[kept]
+                yield firsts, lasts, ends[kept] + self.scores(tokens.whole(firsts, lasts), WHOLE)
+
+    @cached_property
+    def _best_neighbours(self) -> np.ndarray:
+        """By kind, the most that an entity can gain from the entities that it touches."""
+        return self.transitions.max(axis=0, initial=0) + self.transitions.max(axis=1, initial=0)
+
+    @cached_property
+    def _slack(self) -> np.ndarray:
+        """By kind, the most that a span can gain beyond its opening and closing."""
+        return self.weights[WHOLE].max(axis=1).sum(axis=0) + self._best_neighbours + np.float32(_ROUNDING)
 
     def _best_path(self, segments: list[tuple[int, int, int, float]]) -> Iterator[tuple[int, int, int]]:
         """Viterbi over segments sorted by their end. A path is its score, its last segment and the path before."""
@@ -83,7 +154,7 @@ class SemiCrf:
         for end, first, label, score in segments:
             while starts and starts[-1] <= end:
                 best_before[starts.pop()] = best
-            touching = ((path[0] + self.transitions[path[1][2], label], path) for path in ending[first])
+            touching = ((path[0] + float(self.transitions[path[1][2], label]), path) for path in ending[first])
             total, before = max((best_before[first][0], best_before[first]), *touching, (-np.inf, None), key=_score)
             ending[end].append((total + score, (first, end, label), before))
             best = max(best, ending[end][-1], key=_score)
@@ -93,20 +164,19 @@ class SemiCrf:
 
     def _with_answers(self, examples: Sequence[Example]) -> tuple[Candidates, np.ndarray]:
         """The candidates of a batch, and a 1 for each one and kind that is a labelled entity."""
-        found = find_candidates([text for text, _ in examples], self.needs_clue)
-        starts, ends = found.token_starts[found.firsts], found.token_ends[found.firsts + found.lengths - 1]
-        owners, answers = found.passage_of(found.firsts), np.zeros((len(starts), len(self.kinds)), np.float32)
+        found = self.candidates(pa.array([text for text, _ in examples]))
+        answers = np.zeros((len(found.owners), len(self.kinds)), np.float32)
         for passage, (_, spans) in enumerate(examples):
             for kind, start, end in spans:
-                answers[(owners == passage) & (starts == start) & (ends == end), self.kinds.index(kind)] = 1
+                is_it = (found.owners == passage) & (found.starts == start) & (found.ends == end)
+                answers[is_it, self.kinds.index(kind)] = 1
         return found, answers
 
     def _gradient(self, candidates: Candidates, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected uses of each candidate and each transition. Label 0 is that of other tokens."""
-        owners, counts = candidates.passage_of(candidates.firsts), np.diff(candidates.token_offsets)
-        firsts, lengths = candidates.firsts - candidates.token_offsets[owners], candidates.lengths
-        scores, moves = self.scores(candidates), np.pad(self.transitions, (1, 0))
-        lattice = np.full((counts.max(), MAX_TOKENS, len(counts), len(moves)), _IMPOSSIBLE)
+        owners, firsts, lengths = candidates.owners, candidates.firsts, candidates.lengths
+        scores, moves = self.scores(candidates.features), np.pad(self.transitions, (1, 0))
+        lattice = np.full((firsts.max() + 1, MAX_TOKENS, owners.max() + 1, len(moves)), _IMPOSSIBLE)
         lattice[:, 0, :, 0], lattice[firsts, lengths - 1, owners, 1:] = 0, scores
         ended, entering, begun, leaving = _forward_backward(lattice, moves)
 

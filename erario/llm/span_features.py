@@ -1,109 +1,173 @@
-"""The candidate segments of short passages, each described by hashed features of the whole span and its context."""
+"""The tokens of many texts at once, and the hashed features of any span of them.
 
-import re
-import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+A span has three groups of features: those of its opening and of its closing, which depend on one token and its
+neighbours, and those of the span as a whole. Each feature template has a row of slots of its own. Slot 0 stands for no
+feature: a template with a word has none if the word is unknown, which so weighs as much as a word in a new context.
+"""
+
+import sys
+from functools import cache, cached_property
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from erario.llm.arrays import mix, offsets_of, ranges
+from erario.llm.arrays import flat_code_points, mix, offsets_of, ranges
 
 MAX_TOKENS = 16
-FEATURE_BITS = 18
-
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-
-# Most personal data has a digit, an at sign or a spelled-out dot, or it is a name that is announced as one.
-CLUE = rf"[0-9@]+|\b(?:dot|name is|Name:|{'|'.join(TITLES)})(?:\b|\s)"
-
-_CONTEXT = 60
-_CLUE, _TOKEN, _WORD_REST = re.compile(CLUE), re.compile(r"(\s*)(\w+|\S)"), re.compile(r"\w{0,64}")
-_MARKS = "@.-()+:/,"
-_SHAPES = ("edge", "lower", "title", "upper", "digits", "hex", "mixed", "other", "at", "dot", *_MARKS)
-_CUES = frozenset((*TITLES, "name", "Name"))
-_ADDRESS_SIGNS = 1 << _SHAPES.index("@") | 1 << _SHAPES.index("dot")
-_MARGIN = 2
-
-
-@dataclass(frozen=True)
-class Candidates:
-    """Tokens of all passages in a row, and the spans of them that may be entities."""
-
-    token_offsets: np.ndarray
-    token_starts: np.ndarray
-    token_ends: np.ndarray
-    firsts: np.ndarray
-    lengths: np.ndarray
-    features: np.ndarray
-
-    def passage_of(self, tokens: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.token_offsets, tokens, "right") - 1
-
-
-def passages(text: str) -> Iterator[tuple[int, int]]:
-    """The parts of a text that lie near a clue, from word boundary to word boundary."""
-    start = end = 0
-    for clue in _CLUE.finditer(text):
-        if clue.start() - 3 * _CONTEXT > end:
-            if end:
-                yield start, end
-            start = max(clue.start() - _CONTEXT, 0)
-            start -= _WORD_REST.match(text[max(start - _CONTEXT, 0) : start][::-1]).end()
-        end = _WORD_REST.match(text, min(clue.end() + _CONTEXT, len(text))).end()
-    if end:
-        yield start, end
-
-
-def hold_clues(text: str, spans: Sequence[tuple[int, int]]) -> bool:
-    """Whether every span lies in a passage and holds a clue, so that looking only at clues misses none of them."""
-
-    def holds(start: int, end: int) -> bool:
-        before = ["", "", *(found[2] for found in _TOKEN.finditer(text, max(start - _CONTEXT, 0), start))][-2:]
-        tokens = before + [found[2] for found in _TOKEN.finditer(text, start, end)]
-        return any(
-            _describe(token)[-2] or (token.istitle() and not _CUES.isdisjoint(cues))
-            for *cues, token in zip(tokens, tokens[1:], tokens[2:])
+FEATURE_BITS = 15
+
+# The rows of the opening, closing and whole-span templates.
+OPENING, CLOSING, WHOLE = slice(0, 7), slice(7, 12), slice(12, 22)
+
+# A character has one of the first four flags if it belongs to a word, and hex digits have no flag of their own.
+_LOWER, _UPPER, _DIGIT, _UNCASED, _NOT_HEX, _MARK = (1 << bit for bit in range(6))
+_IN_WORD = _LOWER | _UPPER | _DIGIT | _UNCASED
+
+_MARKS = "@.-()+:/,=\"'"
+_SHAPES = ("edge", "lower", "title", "upper", "digits", "hex", "mixed", "key", "other", "at", "dot", *_MARKS)
+_SHAPE = {name: number for number, name in enumerate(_SHAPES)}
+_ADDRESS_SIGNS = sum(1 << _SHAPE[name] for name in ("@", "at", "dot"))
+_PROSE = sum(1 << _SHAPE[name] for name in ("lower", "title", "other", ","))
+_KEY_CHARACTERS = 16
+
+# What lies before a token: nothing, white space, or the start of a line.
+_GLUED, _SPACED, _NEW_LINE = range(3)
+_MARGIN = 3
+
+
+class Tokens:
+    """Runs of letters, digits and underscores, and single other characters, with edge tokens around each text.
+
+    `real` are the numbers of the tokens that are no edges. `word` is a token's place from 1 in the `vocabulary` of
+    `hashes`, which ignore case and what digits there are, or 0.
+    """
+
+    def __init__(self, texts: pa.Array, vocabulary: np.ndarray):
+        self._points, self._offsets = flat_code_points(texts)
+        flags, letters = (table.take(self._points) for table in _character_tables())
+        in_word, visible = flags & _IN_WORD > 0, flags > 0
+        continues = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])[: len(flags) + 1]
+        continues[self._offsets] = False
+        starts, ends = np.flatnonzero(visible & ~continues[:-1]), np.flatnonzero(visible & ~continues[1:]) + 1
+
+        self.hashes = _word_hashes(letters, continues, starts) + (self._points[starts] == ord("0"))
+        gaps = np.ones(len(starts) + 1, np.uint32)
+        gaps[1:-1] = starts[1:] > ends[:-1]
+        firsts = starts.searchsorted(self._offsets)
+        gaps[firsts] = gaps[starts.searchsorted(np.flatnonzero(self._points == ord("\n")))] = _NEW_LINE
+        shapes = _shape_table()[np.bitwise_or.reduceat(flags, starts), np.minimum(ends - starts, _KEY_CHARACTERS)]
+        for text, hashed in _named_hashes().items():
+            shapes[self.hashes == hashed] = _SHAPE[text]
+
+        self.real = ranges(firsts[:-1] + _MARGIN * np.arange(1, len(firsts)), np.diff(firsts))
+        self._size = len(starts) + _MARGIN * len(firsts) + MAX_TOKENS
+        self._starts, self._ends, self.shape = map(self._with_edges, (starts, ends, shapes))
+        self.gap = self._with_edges(gaps[:-1], _NEW_LINE)
+        self.word = self._with_edges((pd.Index(vocabulary).get_indexer(self.hashes) + 1).astype(np.uint32))
+
+    def __len__(self) -> int:
+        return self._size
+
+    def spans_from(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last token of every span that starts at one of these: up to `MAX_TOKENS` of one line."""
+        reach = np.minimum(self._line_starts[self._line_starts.searchsorted(firsts, "right")] - firsts, MAX_TOKENS)
+        return np.repeat(firsts, reach), ranges(firsts, reach)
+
+    def locate(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each span's text, and its start and end there in code points."""
+        texts = self._offsets.searchsorted(self._starts[firsts], "right") - 1
+        return texts, self._starts[firsts] - self._offsets[texts], self._ends[lasts] - self._offsets[texts]
+
+    @cached_property
+    def opening(self) -> np.ndarray:
+        """By template and token, the slot for a span that starts there."""
+        gap, shape, word = self._neighbours()
+        templates = (
+            (shape[0], gap[0], shape[-1]),
+            ((gap[0] == _GLUED) * shape[-1], gap[-1] == _GLUED),
+            (shape[0], gap[0], shape[-1], gap[-1], shape[-2]),
+            (shape[0], gap[1], shape[1], gap[2], shape[2]),
         )
-
-    near = list(passages(text))
-    return all(holds(start, end) and any(low <= start and end <= high for low, high in near) for start, end in spans)
-
-
-def find_candidates(texts: Sequence[str], needs_clue: bool = True) -> Candidates:
-    """Every span of up to `MAX_TOKENS` tokens on one line; with `needs_clue`, every such span that holds a clue."""
-    edge, rows, counts = (0, 0, 2, *_describe("")), [], []
-    for text in texts:
-        tokens = [(*found.span(2), _gap(found[1]), *_describe(found[2])) for found in _TOKEN.finditer(text.rstrip())]
-        rows += [edge] * _MARGIN + tokens
-        counts.append(len(tokens))
-    table = np.array(rows + [edge] * (MAX_TOKENS + _MARGIN), np.uint64).T
-    starts, ends, gap, word, shape, form, digits, luhn_even, luhn_odd, large, clue, cue = table
-    named = (shape == _SHAPES.index("title")) & (np.roll(cue, 1) + np.roll(cue, 2) > 0)
-    offsets = offsets_of(counts)
-    real = ranges(offsets[:-1] + _MARGIN * np.arange(1, len(counts) + 1), np.array(counts, np.int64))
-
-    numbers, found = np.arange(len(real)), []
-    spans = np.zeros((8, len(real)), np.uint64)
-    for length in range(1, MAX_TOKENS + 1):
-        if length > 1:
-            same_line = gap[real[numbers] + length - 1] < 2
-            numbers, spans = numbers[same_line], spans[:, same_line]
-        last = real[numbers] + length - 1
-        outline, exact, kinds, n_digits, as_is, shifted, any_large, any_clue = spans
-        space, odd = gap[last] * (length > 1), digits[last] % 2 == 1
-        outline[:], exact[:] = mix(outline + 2 * shape[last] + space), mix(exact + 2 * form[last] + space)
-        kinds |= 1 << shape[last] | space
-        as_is[:], shifted[:] = np.where(odd, [shifted, as_is], [as_is, shifted]) + [luhn_even[last], luhn_odd[last]]
-        n_digits += digits[last]
-        any_large |= large[last]
-        any_clue |= clue[last] | named[last]
-        chosen = np.flatnonzero(any_clue) if needs_clue else np.arange(len(numbers))
-        features = _features(spans[:, chosen], real[numbers[chosen]], last[chosen], gap, word, shape)
-        found.append((numbers[chosen], np.full(len(chosen), length), features))
-    places = (column[real].astype(np.int64) for column in (starts, ends))
-    return Candidates(offsets, *places, *map(np.concatenate, zip(*found)))
+        cue = np.where(shape[-2] >= _SHAPE[_MARKS[0]], word[-3], word[-2])
+        worded = ((word[0], shape[0]), (word[-1], shape[0]), (cue, word[-1], shape[0]))
+        return np.array([*map(_slot, templates), *map(_worded_slot, worded)], np.intp)
+
+    @cached_property
+    def closing(self) -> np.ndarray:
+        """By template and token, the slot for a span that ends there."""
+        gap, shape, word = self._neighbours()
+        templates = (
+            (shape[0], gap[1], shape[1]),
+            ((gap[1] == _GLUED) * shape[1], gap[2] == _GLUED),
+            (shape[0], gap[1], shape[1], gap[2], shape[2]),
+            (shape[0], gap[0], shape[-1], gap[-1], shape[-2]),
+        )
+        return np.array([*map(_slot, templates), _worded_slot((word[0], shape[0]))], np.intp)
+
+    def whole(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """By template and span, the slot for its outline, its digits and their checksum, and its length and entropy."""
+        lengths = lasts - firsts + 1
+        members, places, bounds = ranges(firsts, lengths), ranges(0, lengths), offsets_of(lengths)[:-1]
+        distinct, which = np.unique(members, return_inverse=True)
+        size, digits, luhn_even, luhn_odd, large, entropy = (values[which] for values in self._measured(distinct))
+        shape, spaced = self.shape[members].astype(np.int64), self.gap[members] * (places > 0)
+
+        def sequence(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(mix((values * MAX_TOKENS + places).view(np.uint64)), bounds)
+
+        outline = sequence(2 * shape + spaced)
+        exact = sequence(2 * (shape + len(_SHAPES) * size * (shape == _SHAPE["digits"])) + spaced)
+        kinds, n_digits = np.bitwise_or.reduceat(1 << shape | spaced, bounds), np.add.reduceat(digits, bounds)
+        following = np.repeat(np.cumsum(n_digits), lengths) - np.cumsum(digits)
+        checks_out = np.add.reduceat(np.where(following % 2, luhn_odd, luhn_even), bounds) % 10 == 0
+        longest, disorder, any_large = (np.maximum.reduceat(values, bounds) for values in (size, entropy, large))
+        templates = (
+            (np.minimum(lengths, 3), kinds & _ADDRESS_SIGNS),
+            (kinds,),
+            (np.minimum(np.add.reduceat(spaced, bounds), 6),),
+            (kinds & _PROSE, n_digits > 0),
+            (outline, any_large),
+            (exact,),
+            (exact, self.word[firsts] * (self.shape[firsts] == _SHAPE["digits"])),
+            (np.minimum(n_digits, 24),),
+            (np.minimum(n_digits // 13, 2), checks_out),
+            (lengths == 1, np.minimum(longest // 8, 8), disorder),
+        )
+        return np.array(list(map(_slot, templates)), np.intp)
+
+    def features(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.opening[:, firsts], self.closing[:, lasts], self.whole(firsts, lasts)])
+
+    def _measured(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Characters, digits, Luhn sums before an even and an odd number of digits, value over 255, whole bits each."""
+        sizes = self._ends[tokens] - self._starts[tokens]
+        points, bounds = self._points[ranges(self._starts[tokens], sizes)].astype(np.int64), offsets_of(sizes)[:-1]
+        is_digit = (points >= ord("0")) & (points <= ord("9"))
+        digits, values = np.add.reduceat(is_digit, bounds, dtype=np.int64), (points - ord("0")) * is_digit
+        following = np.repeat(np.cumsum(digits), sizes) - np.cumsum(is_digit)
+        doubled = 2 * values % 10 + values // 5
+        luhn = (np.add.reduceat(np.where(following % 2 == odd, values, doubled), bounds) for odd in (0, 1))
+        large = (digits == sizes) & (np.add.reduceat(values * 10 ** np.minimum(following, 3), bounds) > 255)
+
+        found, counts = np.unique(np.repeat(np.arange(len(tokens)), sizes) << 32 | points, return_counts=True)
+        shares = counts / sizes[found >> 32]
+        entropy = np.bincount(found >> 32, -shares * np.log2(shares), len(tokens))
+        return sizes, digits, *luhn, large, entropy.round(6).astype(np.int64)
+
+    @cached_property
+    def _line_starts(self) -> np.ndarray:
+        return np.flatnonzero(self.gap == _NEW_LINE)
+
+    def _neighbours(self) -> list[dict[int, np.ndarray]]:
+        """The gap, shape and word of the token that lies so many places after each."""
+        steps = range(-_MARGIN, _MARGIN)
+        return [{step: np.roll(values, -step) for step in steps} for values in (self.gap, self.shape, self.word)]
+
+    def _with_edges(self, values: np.ndarray, edge: int = 0) -> np.ndarray:
+        padded = np.full(self._size, edge, values.dtype)
+        padded[self.real] = values
+        return padded
 
 
 def luhn_sum(digits: str, shift: int = 0) -> int:
@@ -111,70 +175,64 @@ def luhn_sum(digits: str, shift: int = 0) -> int:
     return sum(sum(divmod(int(digit) << (place + shift) % 2, 10)) for place, digit in enumerate(reversed(digits)))
 
 
-def _features(
-    spans: np.ndarray, first: np.ndarray, last: np.ndarray, gap: np.ndarray, word: np.ndarray, shape: np.ndarray
-) -> np.ndarray:
-    outline, exact, kinds, n_digits, checksum, _, any_large, _ = spans
-    opening, closing = (shape[first], gap[first], shape[first - 1]), (shape[last], gap[last + 1], shape[last + 1])
-    glued = (gap[first] == 0) * shape[first - 1], (gap[last + 1] == 0) * shape[last + 1]
-    templates = (
-        (last - first,),
-        (outline,),
-        (exact,),
-        (kinds,),
-        (kinds & _ADDRESS_SIGNS,),
-        (n_digits,),
-        (outline, any_large),
-        (kinds, n_digits),
-        (kinds, n_digits // 13, checksum % 10 == 0),
-        (n_digits // 13, checksum % 10 == 0),
-        opening,
-        closing,
-        (glued[0], gap[first - 1] == 0),
-        (glued[1], gap[last + 2] == 0),
-        (*opening, gap[first - 1], shape[first - 2]),
-        (*closing, gap[last + 2], shape[last + 2]),
-        (word[first],),
-        (word[first] * (shape[first] == _SHAPES.index("digits")), exact),
-        (word[last],),
-        (word[first - 1], shape[first]),
-        (word[first - 2], shape[first - 1], shape[first]),
-        (word[last + 1],),
-    )
-    slots = np.empty((len(first), len(templates)), np.int32)
-    for number, parts in enumerate(templates):
-        hashed = mix(np.full(len(first), number + 1, np.uint64))
-        for part in parts:
-            hashed = mix(hashed + part.astype(np.uint64))
-        slots[:, number] = hashed >> np.uint64(64 - FEATURE_BITS)
-    return slots
-
-
-def _gap(space: str) -> int:
-    return 2 if "\n" in space else min(len(space), 1)
-
-
-@lru_cache(maxsize=1 << 16)
-def _describe(token: str) -> tuple[int, ...]:
-    """Word hash, shape, shape with length, digits, both checksums, whether it is over 255, a clue, or a cue."""
-    digits = "".join(re.findall("[0-9]+", token))
-    shape = _SHAPES.index(_shape(token, digits))
-    form = shape + len(_SHAPES) * (len(token) if token == digits else 0)
-    large = token == digits and (len(digits), digits) > (3, "255")
-    word = zlib.crc32(re.sub("(0?)[0-9]+", r"\1#", token.lower()).encode())
-    clue = bool(digits) or token in ("@", "dot")
-    return word, shape, form, len(digits), luhn_sum(digits), luhn_sum(digits, 1), large, clue, token in _CUES
-
-
-def _shape(token: str, digits: str) -> str:
-    if not token:
-        return "edge"
-    if token in ("at", "dot", *_MARKS):
-        return token
-    if token == digits:
-        return "digits"
-    if digits:
-        return "hex" if re.fullmatch("[0-9a-f]{1,4}", token) else "mixed"
-    if token.istitle():
-        return "title"
-    return "upper" if token.isupper() else "lower" if token[0].isalnum() else "other"
+def _slot(parts: tuple[np.ndarray, ...]) -> np.ndarray:
+    hashed = np.uint32(1)
+    for part in parts:
+        hashed = (hashed + part.astype(np.uint32, copy=False)) * np.uint32(0x9E3779B1)
+    return hashed >> np.uint32(32 - FEATURE_BITS)
+
+
+def _worded_slot(parts: tuple[np.ndarray, ...]) -> np.ndarray:
+    return _slot(parts) * (parts[0] > 0)
+
+
+def _word_hashes(letters: np.ndarray, continues: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A sum over the pairs of neighbouring characters, the first being paired with the start of its token."""
+    before = np.roll(letters, 1) * continues[:-1]
+    return np.add.reduceat(letters * (before >> np.uint64(7) | np.uint64(1)), starts)
+
+
+@cache
+def _named_hashes() -> dict[str, np.uint64]:
+    """The tokens that are a shape of their own."""
+
+    def hashed(text: str) -> np.uint64:
+        letters = _character_tables()[1].take(list(map(ord, text)))
+        return _word_hashes(letters, np.arange(len(text) + 1) > 0, np.zeros(1, np.intp))[0]
+
+    return {text: hashed(text) for text in ("at", "dot", *_MARKS)}
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: its flags, and a hash of its lower case, in which all digits are alike. White space has 0."""
+
+    def flags(character: str) -> int:
+        if not character.isalnum() and character != "_":
+            return 0 if character.isspace() else _MARK
+        if character in "0123456789":
+            return _DIGIT
+        case = _LOWER if character.islower() else _UPPER if character.isupper() else _UNCASED
+        return case if character in "abcdef" else case | _NOT_HEX
+
+    points = range(sys.maxunicode + 1)
+    table = np.fromiter(map(flags, map(chr, points)), np.uint8)
+    lowered = np.fromiter((ord(chr(point).lower()[0]) + 1 for point in points), np.uint64)
+    return table, mix(np.where(table == _DIGIT, lowered[ord("0")], lowered) * (table > 0))
+
+
+@cache
+def _shape_table() -> np.ndarray:
+    """By the flags of all its characters and by its length, the shape of a token."""
+
+    def shape(flags: int, length: int) -> str:
+        if flags & _MARK:
+            return "other"
+        if flags == _DIGIT:
+            return "digits"
+        if flags & _DIGIT:
+            return "key" if length == _KEY_CHARACTERS else "hex" if length <= 4 and not flags & _NOT_HEX else "mixed"
+        return "lower" if not flags & _UPPER else "title" if flags & _LOWER else "upper"
+
+    lengths = range(_KEY_CHARACTERS + 1)
+    return np.array([[_SHAPE[shape(flags, length)] for length in lengths] for flags in range(2 * _MARK)], np.uint32)
