@@ -9,9 +9,10 @@ nothing, as both ends of a frequent phrase are frequent.
 A phrase is known by the ids of its two ends, so counts are exact and no text is shuffled with the occurrences.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.llm.documents import ascii_lower, whole_text
@@ -44,7 +45,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     levels = [_frequent_words(docs, min_count)]
     candidates, keys = _word_occurrences(docs), ["lang", "phrase"]
     while len(levels) < max_words and not levels[-1].isEmpty():
-        candidates, keys = _extended(candidates, levels[-1], keys), ["prefix", "suffix"]
+        with _joining_within_pieces(docs.sparkSession):
+            candidates, keys = _extended(candidates, levels[-1], keys), ["prefix", "suffix"]
         groups = candidates.groupBy(*keys).count().where(F.col("count") >= min_count)
         levels.append(_numbered(_spelled_out(groups, levels[-1]), len(levels) + 1))
     return union_all(levels)
@@ -100,11 +102,25 @@ def _frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
 def _extended(candidates: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store the occurrences of the frequent groups, and pair each with the one that starts a word later."""
     relation = stored(_of_frequent_groups(candidates, frequent, keys).sortWithinPartitions("piece", "place"))
-    first = relation.selectExpr("piece", "place", "id AS prefix")
-    second = relation.selectExpr("piece", "place - 1 AS place", "id AS suffix").where("place >= 0")
+    # No place is null. Saying so keeps Spark from giving each side a test of its own, and so a shuffle of its own.
+    by_piece = relation.withColumn("place", F.coalesce("place", F.lit(0))).repartition("piece")
+    first = by_piece.selectExpr("piece", "place", "id AS prefix")
+    second = by_piece.selectExpr("piece", "place - 1 AS place", "id AS suffix")
     return first.hint("merge").join(second, ["piece", "place"])
 
 
+@contextmanager
+def _joining_within_pieces(spark: SparkSession) -> Iterator[None]:
+    """Let both sides of the merge join share one shuffle by piece. By default Spark shuffles each by all its keys."""
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _of_frequent_groups(candidates: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The semi-join, which also gives each occurrence the `id` of its group.
 
