@@ -29,6 +29,8 @@ _BATCH, _STEP, _NEGLIGIBLE = 64, 0.9, 1e-4
 _KNOWN_WORD = 12
 # Fitting keeps whole-span weights below this, so that the bound on a score is tight.
 _WHOLE_CEILING = 0.2
+# Fitting adds this to the score of every wrong span, so that a doubtful one ends up below other tokens.
+_MARGIN = 3.0
 # Covers the rounding of single-precision sums in that bound.
 _ROUNDING = 0.01
 _OPENINGS_AT_ONCE = 2048
@@ -81,7 +83,7 @@ class SemiCrf:
         weights, rows = model.weights.ravel(), np.arange(WHOLE.stop)[:, None] << FEATURE_BITS
         weight_history, transition_history = np.ones_like(weights), np.ones_like(model.transitions)
         for candidates, answers in batches * epochs:
-            by_span, by_transition = model._gradient(candidates, answers)
+            by_span, by_transition = model._gradient(candidates, answers, _MARGIN)
             spans, labels = np.nonzero(np.abs(by_span) > _NEGLIGIBLE)
             cells, uses = np.unique((rows + candidates.features[:, spans]) * len(kinds) + labels, return_inverse=True)
             gradient = np.bincount(uses.ravel(), np.tile(by_span[spans, labels], len(rows)))
@@ -172,10 +174,10 @@ class SemiCrf:
                 answers[is_it, self.kinds.index(kind)] = 1
         return found, answers
 
-    def _gradient(self, candidates: Candidates, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _gradient(self, candidates: Candidates, answers: np.ndarray, margin: float = 0) -> tuple[np.ndarray, ...]:
         """Observed minus expected uses of each candidate and each transition. Label 0 is that of other tokens."""
         owners, firsts, lengths = candidates.owners, candidates.firsts, candidates.lengths
-        scores, moves = self.scores(candidates.features), np.pad(self.transitions, (1, 0))
+        scores, moves = self.scores(candidates.features) + margin * (1 - answers), np.pad(self.transitions, (1, 0))
         lattice = np.full((firsts.max() + 1, MAX_TOKENS, owners.max() + 1, len(moves)), _IMPOSSIBLE)
         lattice[:, 0, :, 0], lattice[firsts, lengths - 1, owners, 1:] = 0, scores
         ended, entering, begun, leaving = _forward_backward(lattice, moves)
