@@ -1,24 +1,28 @@
 """Mining frequent phrases with SETM, and ranking them as collocations.
 
 SETM (Houtsma and Swami, "Set-oriented mining for association rules in relational databases", 1995) keeps the
-occurrences of all frequent phrases of one length as a relation `(piece, place, id)`, stored in sorted order. Each
-round merge-joins it with itself on the piece and the adjacent place, counts the resulting groups, and keeps only the
-occurrences of frequent groups for the next length. Joining with the last relation rather than with single words loses
-nothing, as both ends of a frequent phrase are frequent.
+occurrences of all candidate phrases of one length as a relation, stored in order of piece and place. Each round counts
+its groups, keeps the occurrences of the frequent ones by a semi-join, and merge-joins those with themselves on the
+piece and the adjacent place, which gives the relation of the next length. Joining with them rather than with single
+words loses nothing, as both ends of a frequent phrase are frequent.
 
+A piece's occurrences are stored in one row, so they reach a task together and in order, and the merge needs no shuffle.
 A phrase is known by the ids of its two ends, so counts are exact and no text is shuffled with the occurrences.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.llm.arrays import as_lists
 from erario.llm.documents import ascii_lower, whole_text
 from erario.operators.combine import union_all
 from erario.operators.ordered import top_rows
 from erario.session import self_contained, stored
+from erario.workers import Batches, map_batches
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -45,8 +49,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     levels = [_frequent_words(docs, min_count)]
     candidates, keys = _word_occurrences(docs), ["lang", "phrase"]
     while len(levels) < max_words and not levels[-1].isEmpty():
-        with _joining_within_pieces(docs.sparkSession):
-            candidates, keys = _extended(candidates, levels[-1], keys), ["prefix", "suffix"]
+        relation = _extended(candidates, levels[-1], keys)
+        candidates, keys = relation.select("piece", F.inline("occurrences")), ["prefix", "suffix"]
         groups = candidates.groupBy(*keys).count().where(F.col("count") >= min_count)
         levels.append(_numbered(_spelled_out(groups, levels[-1]), len(levels) + 1))
     return union_all(levels)
@@ -100,32 +104,40 @@ def _frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
 
 @self_contained
 def _extended(candidates: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store the occurrences of the frequent groups, and pair each with the one that starts a word later."""
-    relation = stored(_of_frequent_groups(candidates, frequent, keys).sortWithinPartitions("piece", "place"))
-    # No place is null. Saying so keeps Spark from giving each side a test of its own, and so a shuffle of its own.
-    by_piece = relation.withColumn("place", F.coalesce("place", F.lit(0))).repartition("piece")
-    first = by_piece.selectExpr("piece", "place", "id AS prefix")
-    second = by_piece.selectExpr("piece", "place - 1 AS place", "id AS suffix")
-    return first.hint("merge").join(second, ["piece", "place"])
-
-
-@contextmanager
-def _joining_within_pieces(spark: SparkSession) -> Iterator[None]:
-    """Let both sides of the merge join share one shuffle by piece. By default Spark shuffles each by all its keys."""
-    setting = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, False)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    """Pair each occurrence of a frequent group with the one that starts a word later."""
+    in_order = _of_frequent_groups(candidates, frequent, keys).sortWithinPartitions("piece", "place")
+    schema = "piece long, occurrences array<struct<place: int, prefix: long, suffix: long>>"
+    return map_batches(in_order, lambda batches: map(_merge_join, _whole_pieces(batches)), schema)
+
+
+def _whole_pieces(batches: Batches) -> Batches:
+    """The same sorted rows in batches that end where a piece does."""
+    waiting = []
+    for batch in filter(len, batches):
+        pieces = batch["piece"].to_numpy()
+        if last_starts := pieces.searchsorted(pieces[-1]):
+            yield pa.concat_batches([*waiting, batch[:last_starts]])
+            waiting = []
+        waiting.append(batch[last_starts:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _merge_join(relation: pa.RecordBatch) -> pa.RecordBatch:
+    """Both sides are the same sorted rows, one per piece and place, so a row's only possible partner is the next."""
+    pieces, places, ids = (column.to_numpy() for column in relation.columns)
+    left = np.flatnonzero((pieces[1:] == pieces[:-1]) & (places[1:] == places[:-1] + 1))
+    joined = pa.StructArray.from_arrays([places[left], ids[left], ids[left + 1]], ["place", "prefix", "suffix"])
+    firsts = np.flatnonzero(np.diff(pieces[left], prepend=-1))
+    occurrences = as_lists(joined, np.append(firsts, len(left)))
+    return pa.record_batch({"piece": pieces[left[firsts]], "occurrences": occurrences})
 
 
 def _of_frequent_groups(candidates: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The semi-join, which also gives each occurrence the `id` of its group.
 
     The commonest groups are matched where the occurrences lie. Any others are matched through a shuffle, in which
-    none of them can hold more than a tiny share of the rows.
+    none of them can hold more than a tiny share of the rows, and the pieces are then brought together again.
     """
     commonest = frequent.select("count").orderBy(F.desc("count")).limit(_HOT_GROUPS)
     listed, least = commonest.agg(F.count("*"), F.min("count")).first()
@@ -138,7 +150,7 @@ def _of_frequent_groups(candidates: DataFrame, frequent: DataFrame, keys: Sequen
     unmatched_keys = (F.when(F.isnull("id"), F.col(key)).alias(key) for key in keys)
     tried = stored(candidates.join(F.broadcast(hot), keys, "left").select("piece", "place", "id", *unmatched_keys))
     late = tried.where("id IS NULL").drop("id").join(others, keys)
-    return union_all([tried.where("id IS NOT NULL"), late]).select("piece", "place", "id")
+    return union_all([tried.where("id IS NOT NULL"), late]).select("piece", "place", "id").repartition("piece")
 
 
 def _spelled_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
