@@ -4,13 +4,15 @@ This is prefix filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins fo
 With the shingles of every set ordered rarest first, two similar sets share one among their first few. Sets are joined
 on these prefixes, pairs pass the length, positional and suffix filters, and each pair that is left is verified once.
 
-Three things keep the work near linear, and none of them can lose a link that matters:
+Four things keep the work near linear, and none of them can lose a link that matters:
 
 - Equal sets are one set.
 - A set with a whole prefix of shingles that no other set has cannot meet any. Counting a fixed range of hash values
   over all documents proves this for most sets, so only the rest have all their shingles counted and ordered.
 - The sets with a prefix shingle in common are first compared with one leader. Further pairs are formed only between
   sets that this leaves in different groups, so a large group of near copies is never expanded into its pairs.
+- The smaller of two similar sets has their first common shingle in an even shorter, indexing prefix. Sets that both
+  have a shingle only later, as texts that fill in one template do, are never joined on it.
 
 Shingles are compared by 56-bit hashes and whole sets by 64-bit ones. The threshold is applied in whole numbers.
 """
@@ -209,33 +211,40 @@ def _leader_pairs(prefixes: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _pairs_across_groups(prefixes: DataFrame, roots: DataFrame, share: Fraction) -> DataFrame:
-    """For each shingle, pair the sets outside its largest group with all sets of other groups, tile by tile."""
-    rooted = stored(replace_by_root(prefixes.withColumn("root", F.col("entry.set")), "root", roots))
+    """For each shingle, pair the sets that have it in their indexing prefix with those of other groups, tile by tile.
+
+    The shingle's largest group never meets itself: its indexed sets meet the sets outside it in a `lane` of their own,
+    and the other indexed sets meet everyone.
+    """
+    part, whole = share.numerator, share.denominator
+    indexed = F.expr(f"(entry.size - entry.place) * {whole + part} >= entry.size * {2 * part}")
+    marked = prefixes.withColumns({"root": F.col("entry.set"), "indexed": indexed})
+    rooted = stored(replace_by_root(marked, "root", roots))
     contested = (
         rooted.groupBy("rank", "root")
-        .count()
+        .agg(F.count("*").alias("count"), F.some("indexed").alias("indexed"))
         .groupBy("rank")
-        .agg(F.sum("count").alias("sets"), F.max(F.struct("count", "root")).alias("largest"))
-        .where("largest.count < sets")
-        .selectExpr(
-            "rank",
-            "largest.root AS main",
-            f"ceil((sets - largest.count) / {_TILE}) AS height",
-            f"ceil(sets / {_TILE}) AS width",
-        )
+        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.expr("count(*) > 1 AND some(indexed) AS open"))
+        .where("open")
     )
-    rows = stored(look_up(rooted, contested, ["rank"], "inner"))
-    outside = rows.where("root != main").selectExpr(
-        "rank", "entry", "root", "pmod(entry.set, height) AS y", "explode(sequence(0, width - 1)) AS x"
+    seats = """array(
+        struct(root = main AS lane, if(indexed, 'left', NULL) AS side),
+        struct(false AS lane, 'right' AS side),
+        struct(true AS lane, if(root != main, 'right', NULL) AS side)
+    )"""
+    rivals = look_up(rooted, contested, ["rank"], "inner").selectExpr("rank", "entry", "root", f"inline({seats})")
+    seated = stored(rivals.where("side IS NOT NULL"))
+    tiles = (F.ceil(F.count_if(F.col("side") == side) / _TILE) for side in ("left", "right"))
+    grids = seated.groupBy("rank", "lane").agg(*tiles).toDF("rank", "lane", "height", "width")
+    rows = stored(look_up(seated, grids.where("height * width > 0"), ["rank", "lane"], "inner"))
+    left = rows.where("side = 'left'").selectExpr(
+        "rank", "lane", "entry", "root", "pmod(entry.set, height) AS y", "explode(sequence(0, width - 1)) AS x"
     )
-    anyone = rows.selectExpr(
-        "rank",
-        "entry AS other",
-        "root AS its_root",
-        "pmod(entry.set, width) AS x",
-        "explode(sequence(0, height - 1)) AS y",
+    right = rows.where("side = 'right'").selectExpr(
+        *("rank", "lane", "entry AS other", "root AS its_root"),
+        *("pmod(entry.set, width) AS x", "explode(sequence(0, height - 1)) AS y"),
     )
-    return _candidates(outside.hint("merge").join(anyone, ["rank", "x", "y"]).where("root != its_root"), share)
+    return _candidates(left.hint("merge").join(right, ["rank", "lane", "x", "y"]).where("root != its_root"), share)
 
 
 def _verified(pairs: DataFrame, ordered: DataFrame, share: Fraction) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from erario.llm import jaccard_join, plain_sql, queries
 from erario.llm.jaccard_join import drop_near_duplicates, reaches, similar_groups, similar_pairs
 from erario.llm.shingles import shingle_sets
-from tests.llm.corpus import documents, edited, odd_documents, prose, run_sql, sample_documents
+from tests.llm.corpus import documents, edited, huge_text, odd_documents, prose, run_sql, sample_documents
 from tests.support import assert_same_rows, rows_of
 
 
@@ -82,6 +82,17 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs_and_one_row_sta
     assert len(set(verified)) == len(verified) < 4 * len(rows)
 
 
+def test_texts_that_only_share_a_template_are_not_joined_with_each_other(spark, monkeypatch):
+    joined, sift = [], jaccard_join._candidates
+    monkeypatch.setattr(jaccard_join, "_candidates", lambda met, share: joined.append(met.count()) or sift(met, share))
+    rows = [(n, f"{prose(0, 188)} {prose(n, 14)}") for n in range(1, 501)]
+    rows += [(600, huge_text()), (601, edited(huge_text(), 0, 50))]
+    found = similar_groups(documents(spark, rows), words=3, threshold=0.9)
+    assert rows_of(found.where("doc_id != component_id").select("doc_id", "component_id")) == [(601, 600)]
+    prefix_entries = found.selectExpr("sum(n_shingles div 10 + 1)").first()[0]
+    assert sum(joined) < 2 * prefix_entries
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
