@@ -40,8 +40,8 @@ from erario.llm.arrays import (
 )
 from erario.llm.documents import document_id, whole_text
 from erario.llm.suffix_array import suffix_ranks
-from erario.operators.combine import look_up, union_all
-from erario.session import self_contained, stored
+from erario.operators.combine import union_all
+from erario.session import self_contained, shuffle_partitions, stored
 from erario.workers import Batches, map_batches
 
 MIN_BYTES = 200
@@ -68,7 +68,8 @@ def remove_repeated_substrings(
     """
     if min_bytes < 2 * _TRIGGER_BYTES:
         raise ValueError(f"Repeats must be at least {2 * _TRIGGER_BYTES} bytes long")
-    rows = docs.select(document_id(), whole_text().cast("binary")).withColumn("key", F.unhex(F.md5("text")))
+    keys = {"key": F.unhex(F.sha2("text", 256)), "salt": F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(docs)))}
+    rows = docs.select(document_id(), whole_text().cast("binary")).withColumns(keys)
     long_enough = rows.where(F.length("text") >= min_bytes).drop("doc_id")
     prints = stored(_fingerprints(long_enough, min_bytes))
     parsed = _parse(_stretches(long_enough, prints), min_bytes, phrase_bytes)
@@ -84,8 +85,11 @@ def remove_repeated_substrings(
     ]
     located = union_all(found).join(stretches, "string")
     in_texts = located.selectExpr("key", "offset + start AS start", "offset + end AS end")
-    copies = prints.groupBy("key", "size").count().where("count > 1").selectExpr("key", "0 AS start", "size AS end")
-    return _cut_out(look_up(rows, _spans_by_text(in_texts.union(copies)), ["key"]))
+    groups = stored(prints.groupBy("key", "size").agg(F.count("*").alias("rows"), F.collect_set("salt").alias("salts")))
+    copies = groups.where("rows > 1").selectExpr("key", "0 AS start", "size AS end")
+    # A text's spans go to every salt that its rows have, so a large group of copies is spread over all partitions.
+    spans = _spans_by_text(in_texts.union(copies)).join(groups, "key").selectExpr("key", "explode(salts) salt", "spans")
+    return _cut_out(rows.join(spans, ["key", "salt"], "left"))
 
 
 def _fingerprints(rows: DataFrame, min_bytes: int) -> DataFrame:
@@ -103,9 +107,11 @@ def _fingerprints(rows: DataFrame, min_bytes: int) -> DataFrame:
             ends = starts + np.diff(firsts, append=len(least)) - 1 + min_bytes
             fields = [hashes[least[firsts]].view(np.int64), starts.astype(np.int32), ends.astype(np.int32)]
             prints = as_lists(pa.StructArray.from_arrays(fields, ["print", "start", "end"]), per_text)
-            yield pa.record_batch({"key": batch["key"], "size": np.diff(offsets).astype(np.int32), "prints": prints})
+            sizes = np.diff(offsets).astype(np.int32)
+            yield pa.record_batch({"key": batch["key"], "salt": batch["salt"], "size": sizes, "prints": prints})
 
-    return map_batches(rows, winnow, "key binary, size int, prints array<struct<print: long, start: int, end: int>>")
+    schema = "key binary, salt int, size int, prints array<struct<print: long, start: int, end: int>>"
+    return map_batches(rows, winnow, schema)
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -134,7 +140,7 @@ def _stretches(rows: DataFrame, prints: DataFrame) -> DataFrame:
     place = F.xxhash64("key", "start")
     repeated = places.groupBy("print").agg((F.min(place) != F.max(place)).alias("twice")).where("twice")
     suspect = places.join(stored(repeated.select("print")), "print", "left_semi")
-    return rows.dropDuplicates(["key"]).join(_spans_by_text(suspect), "key")
+    return rows.drop("salt").dropDuplicates(["key"]).join(_spans_by_text(suspect), "key")
 
 
 def _spans_by_text(spans: DataFrame) -> DataFrame:
@@ -302,4 +308,4 @@ def _cut_out(rows: DataFrame) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return map_batches(rows.drop("key"), cut, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")
+    return map_batches(rows.drop("key", "salt"), cut, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary")

@@ -5,10 +5,12 @@ from hashlib import sha256
 from itertools import groupby
 from random import Random
 
+from pyspark.sql import functions as F
+
 from erario.llm import queries
 from erario.llm.substring_dedup import remove_repeated_substrings
 from erario.llm.suffix_array import suffix_ranks
-from tests.llm.corpus import documents, odd_documents, sample_documents
+from tests.llm.corpus import documents, huge_text, odd_documents, prose, sample_documents
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -59,5 +61,15 @@ def test_repeats_of_just_the_least_length_across_many_small_blocks(spark):
     assert_same_rows(found, every_window(rows, 20))
 
 
+def test_a_third_of_the_rows_being_one_text_are_spread_over_the_tasks_and_a_huge_text_is_whole(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(n, prose(n if n % 3 else 0, 40)) for n in range(900)] + [(900, huge_text()), (901, huge_text()[-300:])]
+    found = remove_repeated_substrings(documents(session, rows)).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(found["task"].to_pylist()).values()) < 200
+    assert_same_rows(found.drop("task"), every_window(rows, 200))
+
+
 def test_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
