@@ -56,7 +56,7 @@ def train_pii_model(labelled: DataFrame, max_examples: int = TRAINING_EXAMPLES)
 
 @cache
 def default_pii_model() -> SemiCrf:
-    """The model that the made-up examples give. It is the same on every run, and takes a few seconds to fit."""
+    """The model that the made-up examples give. It is the same on every run, and takes about ten seconds to fit."""
     return SemiCrf.fit(made_up_examples(TRAINING_EXAMPLES))
 
 

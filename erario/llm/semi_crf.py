@@ -115,7 +115,8 @@ class SemiCrf:
         firsts, lasts = tokens.spans_from(tokens.real)
         owners, starts, ends = tokens.locate(firsts, lasts)
         places, features = firsts - firsts[owners.searchsorted(owners)], tokens.features(firsts, lasts)
-        return Candidates(owners, places, lasts - firsts + 1, starts, ends, features.astype(np.uint16))
+        numbers = np.array([owners, places, lasts - firsts + 1, starts, ends], np.int32)
+        return Candidates(*numbers, features.astype(np.uint16))
 
     def scores(self, slots: np.ndarray, templates: slice = slice(None)) -> np.ndarray:
         """By span and kind, the sum of the weights in these slots of these templates."""
@@ -167,7 +168,7 @@ class SemiCrf:
     def _with_answers(self, examples: Sequence[Example]) -> tuple[Candidates, np.ndarray]:
         """The candidates of a batch, and a 1 for each one and kind that is a labelled entity."""
         found = self.candidates(pa.array([text for text, _ in examples]))
-        answers = np.zeros((len(found.owners), len(self.kinds)), np.float32)
+        answers = np.zeros((len(found.owners), len(self.kinds)), np.int8)
         for passage, (_, spans) in enumerate(examples):
             for kind, start, end in spans:
                 is_it = (found.owners == passage) & (found.starts == start) & (found.ends == end)
@@ -177,7 +178,8 @@ class SemiCrf:
     def _gradient(self, candidates: Candidates, answers: np.ndarray, margin: float = 0) -> tuple[np.ndarray, ...]:
         """Observed minus expected uses of each candidate and each transition. Label 0 is that of other tokens."""
         owners, firsts, lengths = candidates.owners, candidates.firsts, candidates.lengths
-        scores, moves = self.scores(candidates.features) + margin * (1 - answers), np.pad(self.transitions, (1, 0))
+        scores = self.scores(candidates.features) + np.float32(margin) * (1 - answers)
+        moves = np.pad(self.transitions, (1, 0))
         lattice = np.full((firsts.max() + 1, MAX_TOKENS, owners.max() + 1, len(moves)), _IMPOSSIBLE)
         lattice[:, 0, :, 0], lattice[firsts, lengths - 1, owners, 1:] = 0, scores
         ended, entering, begun, leaving = _forward_backward(lattice, moves)
