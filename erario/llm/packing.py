@@ -101,7 +101,11 @@ def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int
 
 
 def fill_sequences(tokens: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and offset of each piece of a pool. Pieces with the same demand are weighed once."""
+    """The sequence and offset of each piece of a pool. Pieces with the same demand are weighed once.
+
+    Of pieces with equal dot products, the one with the fewest tokens goes first, then that with the fewest that bear
+    loss, then the earliest.
+    """
     capacity = np.array(astuple(limits))
     demands, kinds, left = np.unique(
         [tokens, np.ones_like(tokens), loss_tokens], axis=1, return_inverse=True, return_counts=True

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from erario.llm import plain_sql, queries
 from erario.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, frequent_winners
-from tests.llm.corpus import documents, odd_documents, prose, run_sql, sample_documents
+from tests.llm.corpus import documents, huge_text, odd_documents, prose, run_sql, sample_documents
 from tests.support import assert_same_rows, rows_of
 
 # A third of the rows are one text with varying white space. A no-break space does count as text.
 SKEWED = [(n, "same" + " \t\n\v\f\r"[: n % 7] + "text" if n % 3 == 0 else prose(n % 150, 5)) for n in range(300)]
-ROWS = [*SKEWED, (300, "same text"), *odd_documents()]
+ROWS = [*SKEWED, (300, "same text"), (301, huge_text()), (302, f"{huge_text()}!"), *odd_documents()]
 
 
 def test_sample_agrees_with_sql(spark, sample_dir):

@@ -5,9 +5,10 @@ from collections import Counter
 from statistics import mean
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
-from erario.llm.imatch import SUBSETS, as_text, build_lexicon, fingerprint_documents, likeness
-from tests.llm.corpus import documents, edited, odd_documents, prose
+from erario.llm.imatch import SUBSETS, _subset_ranges, as_text, build_lexicon, fingerprint_documents, likeness
+from tests.llm.corpus import documents, edited, huge_text, odd_documents, prose, word
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -27,6 +28,21 @@ def test_order_case_repeats_and_terms_outside_the_lexicon_do_not_count(spark):
     assert prints[0] == prints[1] and len(set(prints)) == 4
 
 
+def test_two_signatures_agree_exactly_if_the_texts_have_the_same_terms_in_that_subset(spark):
+    def hashed(terms) -> set[int]:
+        return {int.from_bytes(xxh64_digest(term.encode(), seed=42), signed=True) for term in terms}
+
+    texts = [edited(prose(n % 10, 80, 600), n, n // 10) for n in range(100)] + [huge_text()]
+    known = hashed(map(word, range(0, 600, 2)))
+    lexicon = frame(spark, "term long", *((term,) for term in known))
+    signed = [row[1] for row in rows_of(fingerprint_documents(documents(spark, enumerate(texts)), lexicon))]
+    terms = [hashed(text.split()) & known for text in texts]
+    for signatures, (low, high) in zip(zip(*signed), _subset_ranges(SUBSETS), strict=True):
+        subsets = [frozenset(term for term in own if low < term < high) for own in terms]
+        assert len(set(signatures)) == len(set(subsets)) == len(set(zip(signatures, subsets)))
+        assert list(map(bool, signatures)) == list(map(bool, subsets))
+
+
 def test_likeness_follows_the_share_of_common_terms_at_any_length(spark):
     originals = [prose(n, (100, 400, 1600)[n % 3], vocabulary=40_000) for n in range(150)]
     copies = [edited(text, n, len(text.split()) // 4) for n, text in enumerate(originals)]

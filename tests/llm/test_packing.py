@@ -1,19 +1,20 @@
 """Packed sequences hold every token once and respect all three limits."""
 
+import math
 from collections import defaultdict
 from functools import cache
 from zlib import crc32
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from erario.llm import queries
 from erario.llm.packing import Limits, assemble_sequences, cut_into_pieces, fill_sequences, pack_pieces
 from erario.llm.tokens import BYTE_BPE
-from tests.llm.corpus import documents, odd_documents, prose, sample_documents, tokenizer_file
+from tests.llm.corpus import documents, huge_text, odd_documents, prose, sample_documents, tokenizer_file
 from tests.support import frame, rows_of
 
 
@@ -46,7 +47,8 @@ def test_sample_is_packed_with_little_padding(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    assert_layout(rows_of(queries.packing_layout(documents(spark, odd_documents()))), odd_documents())
+    rows = [*odd_documents(), (1, huge_text())]
+    assert_layout(rows_of(queries.packing_layout(documents(spark, rows))), rows)
 
 
 @given(st.lists(st.tuples(st.integers(1, 20), st.integers(0, 8)), min_size=1))
@@ -56,6 +58,21 @@ def test_no_sequence_exceeds_a_limit(pieces):
     assert all(np.bincount(sequences, used).max() <= most for used, most in ((tokens, 20), (None, 3), (loss_tokens, 8)))
 
 
+@given(st.lists(st.tuples(st.integers(1, 16), st.integers(0, 8)), min_size=1))
+@example([(5, 0), (1, 2), (1, 2)])
+def test_placement_and_ties_are_those_of_weighing_every_piece_in_turn(pieces):
+    # These limits are powers of two, so the dot products are exact and ties are real.
+    limits, waiting, placed, sequence = (16, 4, 8), {n: (size, 1, loss) for n, (size, loss) in enumerate(pieces)}, {}, 0
+    while waiting:
+        room = limits
+        while fitting := [n for n, demand in waiting.items() if all(map(int.__le__, demand, room))]:
+            weights = [free / most**2 for free, most in zip(room, limits)]
+            best = min(fitting, key=lambda n: (-math.sumprod(waiting[n], weights), waiting[n], n))
+            placed[best], room = (sequence, limits[0] - room[0]), tuple(map(int.__sub__, room, waiting.pop(best)))
+        sequence += 1
+    assert dict(enumerate(zip(*fill_sequences(*np.array(pieces).T, Limits(*limits))))) == placed
+
+
 def test_pieces_that_complement_each_other_share_a_sequence():
     sequences, _ = fill_sequences(np.array([5, 5, 5, 5]), np.array([1, 1, 5, 5]), Limits(10, 4, 6))
     assert sequences.tolist() == [0, 1, 0, 1]

@@ -14,7 +14,7 @@ from erario.llm import queries, tokens
 from erario.llm.arrays import as_lists
 from erario.llm.sentence_pieces import PIECE_BPE, PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from erario.llm.tokens import BYTE_BPE, ByteTokenizer
-from tests.llm.corpus import documents, odd_documents, prose, sample_documents, tokenizer_file
+from tests.llm.corpus import documents, huge_text, odd_documents, prose, sample_documents, tokenizer_file
 from tests.support import assert_same_rows, frame, rows_of
 
 FRAGMENTS = [" ", "  ", " " * 140, "\n", " ", " ", "\x85", "▁", "the", "'s", ".", "12", "an" * 70, "<|endoftext|>"]
@@ -80,9 +80,9 @@ def test_sample_round_trip_agrees_with_the_package(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    package = piece_tools()[0]
-    encoded = [(doc_id, package.encode(text or "", add_eos=True)) for doc_id, text in odd_documents()]
-    decoded = decode_pieces(encode_pieces(documents(spark, odd_documents())))
+    package, rows = piece_tools()[0], [*odd_documents(), (1, huge_text())]
+    encoded = [(doc_id, package.encode(text or "", add_eos=True)) for doc_id, text in rows]
+    decoded = decode_pieces(encode_pieces(documents(spark, rows)))
     assert_same_rows(decoded, [(doc_id, ids, package.decode(ids)) for doc_id, ids in encoded])
     assert rows_of(decode_pieces(frame(spark, "doc_id long, ids array<int>", (1, None)))) == [(1, None, "")]
 
