@@ -27,6 +27,7 @@ from erario.plans.releases import CHANGES, Releases
 from erario.queries import all_queries
 from erario.session import build_session
 from erario.sinks import keyed
+from erario.sinks.trees import write_folder_tree
 from erario.sources.csv_files import SEPARATORS
 from erario.sources.csv_pieces import PIECE_BYTES
 from erario.sources.landing import file_manifest
@@ -83,6 +84,8 @@ OPTIONS = {
     "--releases": {"nargs": 2, "type": int, "metavar": ("OLD", "NEW"), "help": "numbers of two releases"},
     "--closing": {"type": moment, "help": "know only the rows loaded before this time (default: all)"},
     "--version": {"type": int, "help": "number of a version of the facts"},
+    "--versions": {"nargs": 2, "type": int, "metavar": ("OLD", "NEW"), "help": "numbers of two versions"},
+    "--tree": {"help": "new folder to write the files to"},
     "--run": {"type": int, "help": "number of this run, from 1"},
     "--sql": {"help": "a query, with :name for a value and IDENTIFIER(:name) for a table or column"},
     "--set": {"type": parameter, "nargs": "*", "default": [], "help": "parameters, as name=text or name:=json"},
@@ -161,6 +164,12 @@ def land(run: Run) -> None:
     landing.land_downloads(run.files, run.target)
 
 
+@job(required=["--tree"])
+def export_tree(run: Run) -> None:
+    """Write the landed files as a folder tree, and what became of each to the table `arquivos_exportados`."""
+    run.target.write("arquivos_exportados", write_folder_tree(run.source.read(model.LANDED_FILES), run.args.tree))
+
+
 @job(*FILES)
 def inventory(run: Run) -> None:
     """List every file, report the empty ones, and total files and bytes by folder."""
@@ -268,6 +277,12 @@ def read_version(run: Run) -> None:
         run.target.write(f"{name}_v{run.args.version or versions.readable()[-1]}", rows, "exercicio")
 
 
+@job(required=["--versions"])
+def compare_versions(run: Run) -> None:
+    """Save the yearly totals that differ between two of the versions in --tables as the table `retificacoes`."""
+    run.target.write("retificacoes", FactVersions(run.source).changes(*run.args.versions))
+
+
 @job(required=["--version"])
 def discard_versions(run: Run) -> None:
     """Give up the versions of the facts before the given one."""

@@ -63,6 +63,9 @@ class Location:
     def first_entry(self) -> str | None:
         return next(self.entries(), None)
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def touch(self) -> None:
         self._system.createNewFile(self._path)
 
@@ -92,5 +95,5 @@ class Location:
 
     def _new_folder(self, prefix: str) -> "Location":
         folder = self / f"{prefix}_{uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder.make_folder()
         return folder

@@ -4,6 +4,7 @@ A version stores only the municipality-years that it restates. It counts once th
 both facts, so a stopped version is never read and is simply added again.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -11,9 +12,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.model import EXPENSE_FACT, FACTS, FISCAL_YEAR, REVENUE_STAGING, STAGING_TABLES
+from erario.functions.money import difference, or_zero, totals
+from erario.model import (
+    EXPENSE_FACT,
+    EXPENSE_MEASURES,
+    FACTS,
+    FISCAL_YEAR,
+    REVENUE_FACT,
+    REVENUE_MEASURES,
+    REVENUE_STAGING,
+    STAGING_TABLES,
+)
 from erario.operators.cleaning import distinct_years
-from erario.operators.combine import union_all
+from erario.operators.combine import restrict_to, union_all
 from erario.operators.facts import changed_years
 from erario.operators.staged import Tables, revenue_details
 from erario.plans.facts import fact_table, rebuilt_expenses, rebuilt_revenue
@@ -65,8 +76,8 @@ class FactVersions:
         loaded = F.col("dt_extracao")
 
         def unknown(table: DataFrame) -> DataFrame:
-            recent = table if previous is None else union_all([table.where(loaded >= previous), arrivals.rows_of(table)])
-            return recent.where(loaded < closing)
+            recent = [table] if previous is None else [table.where(loaded >= previous), arrivals.rows_of(table)]
+            return union_all(recent).where(loaded < closing)
 
         known = {name: table.where(loaded < closing) for name, table in tables.items()}
         new = {name: unknown(table) for name, table in tables.items()}
@@ -81,6 +92,22 @@ class FactVersions:
         version = self._checked(version)
         return {fact: fact_table(self.target, name).current(version) for fact, name in VERSIONED_FACTS.items()}
 
+    def changes(self, old: int, new: int) -> DataFrame:
+        """The yearly totals that differ between a version and a later one. Only the restated years are summed."""
+        if old >= new:
+            raise ValueError(f"Version {new} is not later than version {old}")
+        before, after = self.read(old), self.read(new)
+
+        def sides(fact: str, measures: Sequence[str]) -> Iterator[DataFrame]:
+            restated = after[fact].where(F.col(SINCE) > old)
+            replaced = restrict_to(before[fact], restated.select(*FISCAL_YEAR).distinct())
+            for side, rows in (("antes", replaced), ("depois", restated)):
+                yield rows.unpivot(FISCAL_YEAR, list(measures), "campo", side).withColumn("tabela", F.lit(fact))
+
+        amounts = union_all([*sides(EXPENSE_FACT, EXPENSE_MEASURES), *sides(REVENUE_FACT, REVENUE_MEASURES)])
+        sums = amounts.groupBy("tabela", *FISCAL_YEAR, "campo").agg(*totals("antes", "depois"))
+        return sums.where("NOT antes <=> depois").withColumn("diferenca", difference("depois", or_zero("antes")))
+
     def discard_before(self, version: int) -> None:
         """Give up the versions before this one, and with them the rows that only they had."""
         self._log(DISCARD_LOG, self._checked(version), dt_descarte=datetime.now(UTC))

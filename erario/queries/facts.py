@@ -69,11 +69,17 @@ def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both facts as of each closing date and as of now; the size and totals of every year in each version."""
-    source, versions = Warehouse(spark, data_dir), FactVersions(Warehouse.scratch(spark))
-    numbers = [versions.add(source, closing) for closing in (*CLOSINGS, None)]
-    return union_all(
-        _yearly_summary(versions.read(number), SINCE).select(F.lit(number).alias("versao"), "*") for number in numbers
-    )
+    versions = _versions_by_closing(spark, data_dir)
+    summaries = {number: _yearly_summary(versions.read(number), SINCE) for number in versions.readable()}
+    return union_all(summary.select(F.lit(number).alias("versao"), "*") for number, summary in summaries.items())
+
+
+def fact_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store those versions and discard all before the last closing; the yearly totals that have changed since then."""
+    versions = _versions_by_closing(spark, data_dir)
+    closed, current = versions.readable()[-2:]
+    versions.discard_before(closed)
+    return versions.changes(closed, current)
 
 
 def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +119,13 @@ def plan_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_work.plan_pending_work(files, data, data.read(MUNICIPALITIES), output, REPORTING_YEARS)
 
 
+def _versions_by_closing(spark: SparkSession, data_dir: str) -> FactVersions:
+    versions = FactVersions(Warehouse.scratch(spark))
+    for closing in (*CLOSINGS, None):
+        versions.add(Warehouse(spark, data_dir), closing)
+    return versions
+
+
 def _yearly_summary(both: dict[str, DataFrame], *labels: str) -> DataFrame:
     def summary(name: str, measures: tuple[str, ...]) -> DataFrame:
         sums = (total_or_zero(measure).alias(measure.removeprefix("valor_")) for measure in measures)

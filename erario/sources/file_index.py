@@ -8,7 +8,8 @@ entry that is lost or comes early only ever costs one more reading of that file.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.combine import unseen
+from erario.operators.combine import restrict_to
+from erario.session import checkpoint
 from erario.sources.csv_pieces import read_in_pieces
 from erario.sources.landing import FILE_KEY, is_tree, unopened, with_file_key
 from erario.warehouse import Warehouse
@@ -29,7 +30,7 @@ def unhandled_files(
     pieces if `piece_bytes` is given. A file that is rewritten with its old size and time goes unnoticed.
     """
     if not is_tree(files):
-        new = with_file_key(files) if log is None else unseen(with_file_key(files), log, FILE_KEY)
+        new = with_file_key(files) if log is None else _unlogged_rows(with_file_key(files), log)
         return new.withColumn(TOUCHED, F.lit(False))
     listing, touched = unopened(files), F.lit(False)
     if log is not None:
@@ -46,3 +47,10 @@ def index_files(opened: DataFrame, target: Warehouse) -> None:
     """Note the keys of the files of a tree that a job has opened. Pass its saved result, or they are read again."""
     if not opened.isEmpty():
         target.write(FILE_INDEX, opened.select(*INDEXED, FILE_KEY).distinct(), mode="append")
+
+
+def _unlogged_rows(files: DataFrame, log: DataFrame) -> DataFrame:
+    """Only keys are compared. The range of the new ids reaches the scan, which so skips the content of older files."""
+    new = checkpoint(files.select("file_id", FILE_KEY).join(log, FILE_KEY, "left_anti"))
+    first, last = new.agg(F.min("file_id"), F.max("file_id")).first()
+    return restrict_to(files.where(F.col("file_id").between(first, last)), new.select(FILE_KEY))

@@ -42,7 +42,7 @@ def list_tree(spark: SparkSession, root: str, enter: Column | str = "true") -> D
     uri = tree.uri()
 
     def list_folders(batches: Batches) -> Batches:
-        system, top = _locate(uri)
+        system, top = locate(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 entries = system.get_file_info(FileSelector(f"{top}/{folder}".removesuffix("/")))
@@ -101,11 +101,11 @@ def digest_of(blocks: Iterable[tuple[int, bytes]]) -> int:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
+def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system of a Hadoop path, which is not escaped like a real URI, and the path within it."""
     if uri.startswith("file:"):
         return LocalFileSystem(), uri.removeprefix("file:")

@@ -87,3 +87,5 @@ def test_discarding_frees_superseded_rows_and_changes_no_later_version(staging,
         versions.read(1)
     main(["read-version", "--version", "2", "--output", warehouse.root])
     assert rows_of(warehouse.read("fato_despesa_v2")) == rows_of(versions.read(2)["fato_despesa"])
+    main(["compare-versions", "--versions", "2", "3", "--output", warehouse.root])
+    assert rows_of(warehouse.read("retificacoes")) == [("fato_despesa", 2, 2024, "valor_pago", 0, 6, 6)]

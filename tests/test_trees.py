@@ -60,6 +60,21 @@ def test_files_outside_every_municipalitys_folder_are_reported(spark, warehouse,
     assert warehouse.read("stg_outros").count() == 1
 
 
+def test_a_tree_gets_the_newest_download_of_each_path_and_nothing_outside_it(spark, warehouse, tmp_path):
+    # The hostile paths are made up for this test.
+    first = {"a/é.csv": b"old", "../../../out.csv": b"", "/abs.csv": b"", "a": b"also a folder", "x" * 300: b""}
+    later = landed(spark, {"a/é.csv": b"new", ".b": None}, first_id=6)
+    warehouse.write("landed_files", landed(spark, first).union(later))
+    command = ["export-tree", "--tree", str(tmp_path / "raw"), "--output", warehouse.root]
+    main(command)
+    statuses = ["superseded", *["unsafe_path"] * 4, "written", "written"]
+    assert rows_of(warehouse.read("arquivos_exportados").select("file_id", "status")) == list(enumerate(statuses, 1))
+    written = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    assert written == {"raw/1/RAW/a/é.csv": b"new", "raw/1/RAW/.b": b""}
+    with pytest.raises(FileExistsError):
+        main(command)
+
+
 def test_kind_and_dialect_come_from_the_first_bytes_alone(spark, tmp_path):
     files = example.FILES | {"error.csv": example.ERROR_PAGE.encode(), "empty.csv": b"", "huge.csv": b"a,b\n" * 1024}
     root = example.write_tree(tmp_path, files)
