@@ -83,7 +83,7 @@ def _with_grams(rows: DataFrame) -> DataFrame:
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     """Every gram of every `template`, with the place it is `at` and the places of its `required` words."""
-    listed = constant([one._asdict() for one in templates], "array<struct<label: string, text: string, exact: boolean>>")
+    listed = constant([one._asdict() for one in templates], "array<struct<label string, text string, exact boolean>>")
     marks = "flatten(transform(parts, (part, number) -> array_repeat(number % 2 = 1, size(part))))"
     parsed = (
         spark.range(1, numPartitions=1)
