@@ -9,11 +9,14 @@ from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario import model
+from erario.functions.columns import constant
 from erario.functions.years import parse_years
 from erario.operators.combine import union_all
 from erario.operators.facts import COMMITTED_BASES
+from erario.operators.kpis import year_spine
 from erario.plans import end_to_end, facts, kpis, landing, loading, quality, reconcile, revenue
 from erario.plans.cleaning import clean_staging
 from erario.plans.fact_versions import VERSIONED_FACTS, FactVersions
@@ -75,6 +78,7 @@ OPTIONS = {
     "--append": {"action": "store_true", "help": "add to the typed table instead of recreating it"},
     "--from-reports": {"action": "store_true", "help": "take the lines from report_pages instead of CSV files"},
     "--committed-basis": {"choices": list(COMMITTED_BASES), "default": "net"},
+    "--only": {"nargs": "+", "type": int, "metavar": "MUNICIPIO_ID", "help": "leave other municipalities alone"},
     "--since": {"type": moment, "help": "also take all rows loaded at or after this time"},
     "--difference-threshold": {"type": Decimal, "default": model.DIFFERENCE_THRESHOLD},
     "--change-threshold": {"type": Decimal, "default": model.CHANGE_THRESHOLD},
@@ -244,10 +248,22 @@ def revenue_model(run: Run) -> None:
         revenue.build_revenue_model(run.files, run.target, years, recreate)
 
 
-@job("--committed-basis", required=["--years"])
+@job("--committed-basis", "--only", required=["--years"])
 def backfill(run: Run) -> None:
-    """Rebuild some years of both facts from staging."""
-    facts.backfill_years(run.source, run.target, run.args.years, run.args.committed_basis)
+    """Rebuild some years of both facts from staging, for all municipalities or only some."""
+    args = run.args
+    if args.only is None:
+        facts.backfill_years(run.source, run.target, args.years, args.committed_basis)
+    else:
+        listed = run.spark.range(1).select(F.explode(constant(args.only, "array<long>")).alias("municipio_id"))
+        chosen = dict.fromkeys(model.FACTS, year_spine(listed, args.years, "exercicio"))
+        facts.restate_years(run.source, run.target, chosen, args.committed_basis)
+
+
+@job("--years", "--difference-threshold")
+def restate_stale(run: Run) -> None:
+    """Rebuild the municipality-years of each fact that disagree with staging."""
+    facts.restate_stale_years(run.source, run.target, run.args.years, run.args.difference_threshold)
 
 
 @job("--since", "--committed-basis")

@@ -67,6 +67,15 @@ def backfill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _yearly_summary(target.read_all(*FACTS))
 
 
+def restate_stale_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a copy of both facts, restate just the municipality-years that disagree with staging; all years afterwards."""
+    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
+    fact_plans.import_facts(source, target)
+    stale = fact_plans.restate_stale_years(source, target, REPORTING_YEARS).withColumn("origem", F.lit("rebuilt"))
+    summary = _yearly_summary(target.read_all(*FACTS))
+    return summary.join(stale, ["tabela", *FISCAL_YEAR], "left").fillna({"origem": "kept"})
+
+
 def facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both facts as of each closing date and as of now; the size and totals of every year in each version."""
     versions = _versions_by_closing(spark, data_dir)

@@ -21,7 +21,8 @@ class Arrivals:
 
     def __init__(self, tables: Mapping[str, DataFrame], handled: DataFrame | None):
         first_rows = (rows.where("_metadata.row_index = 0") for rows in tables.values())
-        files = union_all(rows.selectExpr(f"{_FILE_VERSION} AS {_FILE}", f"{_WRITTEN} AS micros") for rows in first_rows)
+        described = f"{_FILE_VERSION} AS {_FILE}", f"{_WRITTEN} AS micros"
+        files = union_all(rows.selectExpr(*described) for rows in first_rows)
         new = checkpoint(files if handled is None else files.join(handled.select(_FILE), _FILE, "left_anti"))
         self._count, self._oldest = new.agg(F.count("*"), F.min("micros")).first()
         self.files = new.select(_FILE)

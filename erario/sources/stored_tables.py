@@ -53,8 +53,8 @@ class StoredTables:
             if table.lower() in mentioned and self._warehouse.exists(table):
                 self._warehouse.read(table).createOrReplaceTempView(quoted(table))
 
-        values = {name: F.lit(list(value)) if isinstance(value, list | tuple) else value for name, value in given.items()}
-        values |= {f"{name}__quoted": quoted(str(value)) for name, value in names.items()}
+        lists = {name: F.lit(list(value)) for name, value in given.items() if isinstance(value, list | tuple)}
+        values = given | lists | {f"{name}__quoted": quoted(str(value)) for name, value in names.items()}
         marked = _NAME_MARKER.sub(r"IDENTIFIER(:\1__quoted)", text).strip().removesuffix(";")
         try:
             # Only a query can stand in parentheses.

@@ -95,14 +95,15 @@ def test_random_bytes_in_pieces_are_read_as_a_character_by_character_reader_does
     random, mark = Random(piece_bytes), "\N{BYTE ORDER MARK}".encode()
     starts = [b"", b"\r\n\n", mark, mark + b"\n", b" <html>"]
     headers = [b"x;y;z\n", b"x;y;z\n", b'"x\n";y;"z"\r\n', b"x,y\n", b"x\n", b"x;X\n", b""]
-    parts = [b"a", b";", b"\n", b"\r\n", b"\r", "é😀".encode(), b';"b\n;""\r\n\n"\n', b'\n"";'] * 6 + [b'"', b"\xe9", b","]
+    parts = [b"a", b";", b"\n", b"\r\n", b"\r", "é😀".encode(), b';"b\n;""\r\n\n"\n', b'\n"";'] * 6
+    parts += [b'"', b"\xe9", b","]
     bodies = (b"".join(random.choices(parts, k=random.randrange(12))) for _ in range(300))
     files = {f"{n}.csv": random.choice(starts) + random.choice(headers) + body for n, body in enumerate(bodies)}
     assert 50 < sum(file.sound for file in read_by_hand(files)) < 250
     assert_pieces_give_the_same_rows(spark, tmp_path, files, piece_bytes)
 
     pieces = read_in_pieces(landing.read_folder_tree(spark, str(tmp_path), 1), piece_bytes)
-    cut, whole = (csv_files.parse_csv_files(source).select("path", "error") for source in (pieces, landed(spark, files)))
+    cut, whole = (csv_files.parse_csv_files(rows).select("path", "error") for rows in (pieces, landed(spark, files)))
     assert rows_of(cut.distinct()) == rows_of(whole)
 
 
