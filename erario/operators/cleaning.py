@@ -101,13 +101,14 @@ def fingerprint_rows(table: DataFrame, ignore: Collection[str] = (), loaded_at:
 def new_rows(
     rows: DataFrame, stored: DataFrame | None, file_order: Sequence[str] = ("path", "file_id"), digest: str = ROW_HASH
 ) -> DataFrame:
-    """The rows whose `digest`, which covers their `ano`, no stored row or earlier file of their municipality has.
+    """The rows whose `digest` no stored row or earlier file of their municipality has. It must cover any `ano`.
 
     Repeats within one file stay: an export may well list two equal lines. The first file of each digest is found by
     aggregation, so a row that was downloaded a million times reaches no task a million times.
     """
     identity = ["municipio_id", digest]
-    firsts = rows.groupBy(*identity, "ano").agg(F.min_by("file_id", F.struct(*file_order)).alias("file_id"))
+    year = ["ano"] if "ano" in rows.columns else []
+    firsts = rows.groupBy(*identity, *year).agg(F.min_by("file_id", F.struct(*file_order)).alias("file_id"))
     if stored is not None:
         firsts = checkpoint(firsts)
         firsts = firsts.join(possible_repeats(stored, firsts, identity).distinct(), identity, "left_anti")
@@ -120,8 +121,11 @@ def possible_repeats(stored: DataFrame, load: DataFrame, identity: Sequence[str]
     Only the folders of the load's years are read, and in them only the row groups within its range of municipalities.
     A Bloom filter of the load then discards nearly all other rows, so what is left grows with the load.
     """
-    extent = F.count("*"), F.min("municipio_id"), F.max("municipio_id"), F.collect_set("ano"), F.some(F.isnull("ano"))
-    count, first, last, years, undated = load.agg(*extent).first()
-    in_years = F.col("ano").isin(years) | (F.isnull("ano") & F.lit(bool(undated)))
-    near = stored.where(in_years & F.col("municipio_id").between(first, last))
+    dated = "ano" in stored.columns and "ano" in load.columns
+    calendar = [F.collect_set("ano").alias("years"), F.some(F.isnull("ano")).alias("undated")] if dated else []
+    extent = load.agg(F.count("*"), F.min("municipio_id"), F.max("municipio_id"), *calendar).first()
+    count, first, last = extent[:3]
+    near = stored.where(F.col("municipio_id").between(first, last))
+    if dated:
+        near = near.where(F.col("ano").isin(extent.years) | (F.isnull("ano") & F.lit(bool(extent.undated))))
     return possible_matches(near.select(*identity), load.select(*identity), count)
