@@ -274,9 +274,11 @@ def refresh(run: Run) -> None:
 
 @job()
 def compact(run: Run) -> None:
-    """Move the merges of all tables into their yearly folders. The versions of the facts are left alone."""
+    """Write the merges of all tables but the dated facts into their years; print the folders that are now obsolete."""
     for table in sorted(set(run.target.tables()) - set(VERSIONED_FACTS.values())):
         keyed.compact(run.target, table)
+        for folder in run.target.versions(table).obsolete():
+            print(folder)
 
 
 @job("--closing", "--committed-basis")
@@ -301,8 +303,9 @@ def compare_versions(run: Run) -> None:
 
 @job(required=["--version"])
 def discard_versions(run: Run) -> None:
-    """Give up the versions of the facts before the given one."""
-    FactVersions(run.target).discard_before(run.args.version)
+    """Give up the versions of the facts before the given one; print the folders that are now obsolete."""
+    for folder in FactVersions(run.target).discard_before(run.args.version):
+        print(folder)
 
 
 @job(*FILES, "--difference-threshold", required=["--years"])

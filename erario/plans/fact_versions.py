@@ -108,11 +108,15 @@ class FactVersions:
         sums = amounts.groupBy("tabela", *FISCAL_YEAR, "campo").agg(*totals("antes", "depois"))
         return sums.where("NOT antes <=> depois").withColumn("diferenca", difference("depois", or_zero("antes")))
 
-    def discard_before(self, version: int) -> None:
-        """Give up the versions before this one, and with them the rows that only they had."""
+    def discard_before(self, version: int) -> list[str]:
+        """Give up the versions before this one, and rewrite the facts' years without the rows that only they had.
+
+        Returns the folders of restated rows that are now obsolete. Deleting them is left to the caller.
+        """
         self._log(DISCARD_LOG, self._checked(version), dt_descarte=datetime.now(UTC))
         compactions = (partial(compact, self.target, name, version) for name in VERSIONED_FACTS.values())
         run_together(self.target.spark, compactions)
+        return [folder for name in VERSIONED_FACTS.values() for folder in self.target.versions(name).obsolete()]
 
     def _restate(self, fact: str, version: int, known: Tables, new: Tables, committed_basis: str) -> None:
         table = fact_table(self.target, VERSIONED_FACTS[fact])

@@ -82,11 +82,11 @@ class KeyedTable:
 
 
 def compact(warehouse: Warehouse, name: str, through: int | None = None) -> None:
-    """Move a table's versions, all or up to one, into its yearly folders, which frees the rows that they replaced.
+    """Rewrite a table's yearly folders with its versions, all or up to one, and without the rows that they replaced.
 
-    That version and later ones read as before; earlier ones are gone. Only the years that the versions touch are
-    rewritten. Their new content is saved aside first, so a stopped compaction is completed by the next job, which
-    leaves that copy where it is.
+    That version and later ones read as before; earlier ones can no longer be read. Only the years that the versions
+    touch are rewritten. Their new content is saved aside first, so a stopped compaction is completed by the next job.
+    The versions' own folders are left for the table's owner to delete; `Versions.obsolete` names them.
     """
     _finish_stopped_compaction(warehouse, name)
     versions = warehouse.versions(name)
@@ -96,7 +96,6 @@ def compact(warehouse: Warehouse, name: str, through: int | None = None) -> None
         with versions.folder.work_folder(f"{_COMPACTION}-{numbers[-1]}-{year}-") as folder:
             rows.write.parquet(str(folder / "rows"))
             _swap_years(warehouse, name, folder)
-    versions.empty_compacted()
 
 
 def _finish_stopped_compaction(warehouse: Warehouse, name: str) -> None:

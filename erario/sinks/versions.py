@@ -26,7 +26,7 @@ from erario.sinks.folders import PARQUET
 VERSION = "numero__da_versao"
 ROWS, KEYS = "linhas", "chaves"
 
-_COMPACTED, _EMPTIED = "compactadas_ate", "esvaziadas_ate"
+_COMPACTED = "compactadas_ate"
 
 
 @dataclass(frozen=True)
@@ -77,14 +77,11 @@ class Versions:
     def mark_compacted(self, through: int) -> None:
         (self.folder / f"{_COMPACTED}={through}").touch()
 
-    def empty_compacted(self) -> None:
-        """Rewrite without any rows the versions that the yearly folders hold by now."""
-        emptied, compacted = max(_numbers(self.folder, _EMPTIED), default=0), self.compacted()
-        numbers = [number for number in _numbers(self.folder / KEYS, VERSION) if emptied < number <= compacted]
-        if numbers:
-            parts = (str(self._part(part, number)) for number in numbers for part in (ROWS, KEYS))
-            run_together(self.spark, (partial(PARQUET.write, self.spark.range(0), part) for part in parts))
-            (self.folder / f"{_EMPTIED}={compacted}").touch()
+    def obsolete(self) -> list[str]:
+        """The folders of the versions that have been compacted. Nothing reads them any more."""
+        compacted = self.compacted()
+        parts = ((part, number) for part in (ROWS, KEYS) for number in _numbers(self.folder / part, VERSION))
+        return [str(self._part(part, number)) for part, number in parts if number <= compacted]
 
     def _part(self, part: str, number: int) -> Location:
         return self.folder / f"{part}/{VERSION}={number}"

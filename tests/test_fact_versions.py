@@ -1,5 +1,6 @@
 """Versions of the facts: what each stores, what a stop leaves, and what discarding frees."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -68,7 +69,7 @@ def test_a_stopped_version_is_unreadable_and_a_late_row_alters_no_earlier_one(st
     assert [state(versions, number) for number in (1, 2, 3)] == [FIRST, SECOND, late]
 
 
-def test_discarding_frees_superseded_rows_and_changes_no_later_version(staging, warehouse, monkeypatch):
+def test_discarding_frees_superseded_rows_and_changes_no_later_version(staging, warehouse, monkeypatch, capsys):
     versions, expenses = FactVersions(warehouse), warehouse.path(VERSIONED_FACTS["fato_despesa"])
     for closing in (["--closing", "2026-01-03"], ["--closing", "2026-01-05"], []):
         main(["add-version", *closing, "--tables", staging.root, "--output", warehouse.root])
@@ -80,6 +81,10 @@ def test_discarding_frees_superseded_rows_and_changes_no_later_version(staging,
     assert versions.readable() == [2, 3]
     main(["discard-versions", "--version", "2", "--output", warehouse.root])
     main(["compact", "--output", warehouse.root])
+    assert state(versions, 2) == SECOND
+    for obsolete in capsys.readouterr().out.splitlines():
+        assert obsolete.startswith(warehouse.root)
+        shutil.rmtree(obsolete)
     assert [state(versions, number) for number in (2, 3)] == [SECOND, THIRD]
     (saved_by_the_stopped_run,) = Path(expenses).glob("_versoes/compactacao*")
     assert rows_on_disk(expenses, "valor_pago") - rows_on_disk(saved_by_the_stopped_run) == 4 + 2

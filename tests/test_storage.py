@@ -20,6 +20,11 @@ from tests.support import frame, rows_of, rows_on_disk
 SCHEMA = "name string, value int, exercicio int"
 
 
+def delete_obsolete(warehouse: Warehouse) -> None:
+    for folder in warehouse.versions("t").obsolete():
+        shutil.rmtree(folder)
+
+
 def test_replacing_years_clears_a_year_without_rows_and_keeps_the_others(spark, warehouse):
     warehouse.write("t", frame(spark, SCHEMA, ("a", 1, 2022), ("b", 2, 2023), ("c", 3, 2024)), year="exercicio")
     warehouse.replace_years("t", frame(spark, SCHEMA, ("new", 4, 2024), ("not asked for", 5, 2022)), [2023, 2024])
@@ -64,6 +69,8 @@ def test_a_merge_inserts_updates_and_deletes_and_rewrites_no_other_year(spark, w
     with pytest.raises(ValueError, match="must be compacted"):
         warehouse.replace_years("t", rows, [2024])
     compact(warehouse, "t")
+    assert rows_of(table.current()) == merged
+    delete_obsolete(warehouse)
     assert rows_of(spark.read.parquet(warehouse.path("t"))) == rows_of(table.current()) == merged
     assert rows_on_disk(warehouse.path("t"), "name") == len(merged)
     assert sorted(Path(warehouse.path("t"), "exercicio=2022").iterdir()) == untouched
@@ -105,6 +112,7 @@ def test_changing_one_municipality_writes_its_rows_and_key_and_shows_in_the_cata
 
     monkeypatch.setattr(keyed, "MAX_PENDING_VERSIONS", 2)
     table.compact_if_due()
+    delete_obsolete(warehouse)
     assert totals() == [(3000, 9, 1)] and rows_on_disk(warehouse.path("t")) == 3000
     table.merge(rows.where("municipio_id = 7"))
     table.replace_years(rows.where("municipio_id = 5"), [2023, 2024])
