@@ -76,7 +76,9 @@ class CondensedFact:
     def __init__(self, fact: DataFrame, measures: Sequence[str], suspect: Column):
         line = F.when(suspect, F.struct(*map(quoted, fact.columns))).alias("line")
         sums = (F.sum(name).alias(name) for name in measures)
-        self.rows = fact.groupBy(*FISCAL_YEAR, line).agg(F.count("*").alias("copies"), *sums)
+        # Each task counts its own copies of a row, so that no single task has to restore them all.
+        marked = fact.select(*FISCAL_YEAR, *measures, line, F.when(suspect, F.spark_partition_id()).alias("task"))
+        self.rows = marked.groupBy(*FISCAL_YEAR, "line", "task").agg(F.count("*").alias("copies"), *sums).drop("task")
 
     @classmethod
     def of_expenses(cls, expenses: DataFrame) -> "CondensedFact":
