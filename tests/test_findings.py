@@ -57,9 +57,10 @@ def test_load_times_tell_findings_apart_to_the_microsecond(spark, warehouse):
 
 def test_a_condensed_fact_restores_every_copy_of_an_offending_row(spark):
     stages = "1.0 AS valor_empenhado", "1.0 AS valor_liquidado", "if(id < 9000, 2.0, 1.0) AS valor_pago"
-    fact = spark.range(10_000).selectExpr("1 AS municipio_id", "2024 AS exercicio", *stages)
+    fact = spark.range(10_000, numPartitions=2).selectExpr("1 AS municipio_id", "2024 AS exercicio", *stages)
     condensed = CondensedFact.of_expenses(fact)
-    assert condensed.rows.count() == 2 and check_stage_order(condensed.suspects()).count() == 9000
+    assert rows_of(condensed.rows.select("copies")) == [(1000,), (4000,), (5000,)]
+    assert check_stage_order(condensed.suspects()).count() == 9000
     assert condensed.amounts().groupBy().sum("valor_pago").first()[0] == 19_000
 
 
