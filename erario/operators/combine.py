@@ -42,9 +42,9 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], having: str = "true"
     return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).select(*rows.columns, *values)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a table of numeric keys and, if they are few, have a join send them to its other side."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Count numeric keys, unless their `count` is known, and if they are few have a join send them to every task."""
+    return F.broadcast(keys) if (keys.count() if count is None else count) <= BROADCAST_KEYS else keys
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

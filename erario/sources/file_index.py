@@ -8,7 +8,7 @@ entry that is lost or comes early only ever costs one more reading of that file.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.combine import restrict_to
+from erario.operators.combine import broadcast_if_few, restrict_to
 from erario.session import checkpoint
 from erario.sources.csv_pieces import read_in_pieces
 from erario.sources.landing import FILE_KEY, is_tree, unopened, with_file_key
@@ -43,6 +43,18 @@ def unhandled_files(
     return read_in_pieces(listing, piece_bytes, sep, touched).withColumn(TOUCHED, touched).drop("handled")
 
 
+def open_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files whose `file_id` is in `chosen`, with its other columns, which are numbers. Pass a saved `chosen`.
+
+    No other file of a tree is opened. Of a table, only the range of the chosen ids is scanned, and if they are few no
+    content has to move.
+    """
+    if is_tree(files):
+        return read_in_pieces(unopened(files).join(chosen, "file_id"), None)
+    count, first, last = chosen.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    return files.where(F.col("file_id").between(first, last)).join(broadcast_if_few(chosen, count), "file_id")
+
+
 def index_files(opened: DataFrame, target: Warehouse) -> None:
     """Note the keys of the files of a tree that a job has opened. Pass its saved result, or they are read again."""
     if not opened.isEmpty():

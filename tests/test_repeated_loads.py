@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from erario import Warehouse
 from erario.operators import bloom
 from erario.operators.cleaning import ROW_HASH, new_rows, possible_repeats
-from erario.plans import loading
+from erario.operators.reconcile import snapshot_entity_changes
+from erario.plans import fresh_downloads, loading
+from erario.plans.end_to_end import SOURCE_LOG, stage_current_files
 from erario.plans.landing import land_downloads
 from erario.plans.loads import Load
 from erario.plans.new_files import load_new_files
@@ -61,6 +63,48 @@ def test_a_new_changed_or_touched_file_is_opened_once_and_any_other_never(tree_r
     assert tree_runs[job].result() == [(first, 3), (second, 5), ({}, 5)]
 
 
+def test_fresh_downloads_open_only_the_files_that_are_new_or_come_back_into_force(spark, warehouse, tmp_path):
+    staging = fresh_downloads.CURRENT_STAGING["pagas"]
+
+    def run(files: dict[str, bytes]) -> tuple[dict, list[str], list[str]]:
+        example.write_tree(tmp_path, files)
+        with counting_opens(tmp_path) as opens:
+            done = fresh_downloads.apply_fresh_downloads(read_folder_tree(spark, str(tmp_path)), warehouse)
+            actions = [action for _, action in rows_of(done.select("path", "acao"))]
+        return opens, actions, [entity for (entity,) in rows_of(warehouse.read(staging).select("entidade"))]
+
+    stored, other, download = "1/RAW/pagas/a_2024.csv", "1/RAW/pagas/b_2024.csv", "1/PORTAL/pagas/a_2024.csv"
+    assert run({stored: export("a"), other: export("b")}) == ({stored: 1, other: 1}, ["kept", "kept"], ["a", "b"])
+    assert run({download: export("restated")}) == ({download: 1}, ["replaced", "kept"], ["b", "restated"])
+    versions = warehouse.versions(staging).pending()
+    assert run({}) == ({}, ["replaced", "kept"], ["b", "restated"])
+    os.utime(tmp_path / other, (0, 0))
+    assert run({}) == ({other: 1}, ["replaced", "kept"], ["b", "restated"])
+    assert warehouse.versions(staging).pending() == versions
+    broken = {download: example.ERROR_PAGE.encode()}
+    assert run(broken) == ({download: 1, stored: 1}, ["rejected", "kept"], ["a", "b"])
+    assert run({}) == ({}, ["rejected", "kept"], ["a", "b"])
+    assert warehouse.read(fresh_downloads.REJECTED_DOWNLOADS).count() == 1
+
+
+def test_no_fresh_downloads_give_empty_tables(spark, warehouse):
+    for _ in range(2):
+        assert fresh_downloads.apply_fresh_downloads(landed(spark, {}), warehouse).isEmpty()
+    assert all(warehouse.read(table).isEmpty() for table in fresh_downloads.CURRENT_STAGING.values())
+
+
+def test_a_current_file_is_opened_once_and_a_superseded_one_never(spark, warehouse, tmp_path):
+    superseded = {"pagas/a_2024.csv": export("old"), "pagas/pagas_2023.csv": export("other", year=2023)}
+    files = read_folder_tree(spark, example.write_tree(tmp_path, example.FILES | superseded), 1)
+    with counting_opens(tmp_path) as opens:
+        stage_current_files(files, warehouse, [2024])
+    assert opens == dict.fromkeys(example.FILES, 1)
+    assert dict(rows_of(warehouse.read(SOURCE_LOG).select("path", "status"))) == dict.fromkeys(example.FILES, "loaded")
+    with counting_opens(tmp_path) as opens:
+        assert snapshot_entity_changes(files, [2024]).isEmpty()
+    assert opens == dict.fromkeys(example.FILES.keys() - {example.REVENUE_PATH}, 1)
+
+
 def test_a_copy_of_the_tree_adds_nothing_even_if_it_is_cut_into_other_pieces(spark, warehouse, tmp_path):
     root = example.write_tree(tmp_path / "raw")
     before = rows_of(loading.load_routed_staging(read_folder_tree(spark, root, 1), warehouse))
