@@ -18,6 +18,8 @@ from erario.session import checkpoint, shuffle_partitions
 
 _GROUP, _SLICE, _SEQUENCE = "_group", "_slice", "_sequence"
 _OFFSET_BYTES, _BROADCAST_BYTES = 64, 64 << 20
+# The number of groups only chooses the kind of join, so a rough sketch of it will do.
+_COUNT_ERROR = 0.2
 
 
 class Scan(ABC):
@@ -127,17 +129,19 @@ def number_rows(
     """Number all rows of each group from 1.
 
     The one sort already numbers them within their slice, so only an offset per slice and group is added. The sort
-    also measures the groups, and unless they are very many the offsets are broadcast and no row moves again.
+    also measures the groups, and unless they are very many the offsets are broadcast and no row moves again. Offsets
+    that fit a broadcast fit a task too, which saves them a second shuffle.
     """
     groups = Observation()
-    entry_bytes = F.max(F.octet_length(F.col(_GROUP).cast("string"))) + _OFFSET_BYTES
-    size = F.zeroifnull((F.approx_count_distinct(_GROUP) + shuffle_partitions(rows)) * entry_bytes).alias("bytes")
+    entries = f"approx_count_distinct(xxhash64({_GROUP}), {_COUNT_ERROR}) + {shuffle_partitions(rows)}"
+    size = F.expr(f"zeroifnull(({entries}) * (max(octet_length(string({_GROUP}))) + {_OFFSET_BYTES})) AS bytes")
     sliced = checkpoint(_in_slices(rows, group, order).observe(groups, size))
+    are_few = groups.get["bytes"] <= _BROADCAST_BYTES
 
-    runs = sliced.groupBy(_GROUP, _SLICE).agg(F.count("*").alias("_rows"), F.max(_SEQUENCE).alias("_last"))
-    offset = F.sum("_rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - F.col("_last")
-    offsets = runs.select(_GROUP, _SLICE, offset.alias("_offset"))
-    joined = sliced.join(F.broadcast(offsets) if groups.get["bytes"] <= _BROADCAST_BYTES else offsets, [_GROUP, _SLICE])
+    runs = sliced.groupBy(_GROUP, _SLICE).agg(F.expr("count(*) AS _rows"), F.expr(f"max({_SEQUENCE}) AS _last"))
+    offset = f"sum(_rows) OVER (PARTITION BY {_GROUP} ORDER BY {_SLICE} ROWS UNBOUNDED PRECEDING) - _last AS _offset"
+    offsets = (runs.coalesce(1) if are_few else runs).selectExpr(_GROUP, _SLICE, offset)
+    joined = sliced.join(F.broadcast(offsets) if are_few else offsets, [_GROUP, _SLICE])
     return joined.select(*rows.columns, (F.col(_SEQUENCE) + F.col("_offset")).cast("int").alias(into))
 
 

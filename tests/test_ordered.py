@@ -45,6 +45,14 @@ def test_a_hot_group_is_cut_into_even_slices(spark, skewed, monkeypatch):
     assert fixed[0].groupBy("_slice").count().agg(F.max("count")).first()[0] < len(skewed) / 5
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["offsets shuffled", "offsets broadcast"])
+def test_rows_are_numbered_as_a_loop_would(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ordered, "_BROADCAST_BYTES", broadcast_bytes)
+    numbered = ordered.number_rows(frame(spark, "g string, key int, value int, note string", *skewed), ["g"], ["key"])
+    groups = (members for _, members in groupby(skewed, key=lambda row: row[0]))
+    assert_same_rows(numbered, [(*row, place) for members in groups for place, row in enumerate(members, 1)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert ordered.number_rows(frame(spark, "g int, key int"), ["g"], ["key"]).count() == 0
 
