@@ -238,7 +238,10 @@ def _compare_neighbours(stretches: DataFrame, min_bytes: int, block_suffixes: in
 
     ranked = stretches.select("string", "bytes", "cuts").join(in_order, "string")
     suffixes = map_batches(ranked, contexts, "rank long, string long, cut int, lead int, context binary")
-    blocks = suffixes.withColumn("block", F.expr(f"rank div {block_suffixes}")).groupBy("block")
+    # Blocks are dealt in turn. They are few and large, so hashing would give some tasks several times their share.
+    tasks, numbered = shuffle_partitions(suffixes), suffixes.withColumn("block", F.expr(f"rank div {block_suffixes}"))
+    dealt = numbered.withColumn("task", F.expr(f"int(block % {tasks})")).repartitionById(tasks, "task")
+    blocks = dealt.groupBy("task", "block")
     return blocks.applyInArrow(compare, "string long, start long, end long, digest binary")
 
 
