@@ -3,11 +3,11 @@
 The distinct words of a slice of texts lie in one flat array of symbols. Every round finds the least pair rank of each
 word, merges the leftmost such pair in all words at once, and compacts the array; a word leaves when it has no pair
 left. A word is first cut between any two characters that no piece has side by side, as no merge can reach across, which
-makes short words of scripts without spaces. The `sentencepiece` package only reads the model file and normalises text.
+makes short words of scripts without spaces, and then at its proven `Boundaries`, so that the cost stays linear in its
+length. The `sentencepiece` package only reads the model file and normalises text.
 """
 
 import codecs
-import heapq
 import sys
 from functools import lru_cache
 from itertools import pairwise
@@ -30,14 +30,13 @@ from erario.llm.arrays import (
     slices,
 )
 from erario.llm.documents import document_id, texts
+from erario.llm.piece_boundaries import Boundaries
 from erario.llm.tokens import TOKENIZER_SLICE_BYTES, WordMemory, broadcast_vocabulary
 from erario.workers import Batches, map_batches
 
 PIECE_BPE = "piece_bpe_32k.model"
 SPACE = "\u2581"
 
-# A word takes a round per merge, so one that is longer than this even after cutting gets its merges from a heap.
-_LONG_WORD = 128
 _NO_PAIR = np.iinfo(np.int32).max
 
 # SentencePiece shows every byte of a broken sequence as a replacement character of its own.
@@ -95,6 +94,9 @@ class PieceEncoder:
         self._ranks = np.append(ranks, _NO_PAIR).astype(np.int32)
         neighbours = {symbols[left] << 32 | symbols[right] for piece in pieces for left, right in pairwise(piece)}
         self._neighbours = pd.Index(list(neighbours))
+        # The extra last width is that of every character that is no piece.
+        self._widths = np.ones(len(model) + 1, np.int64)
+        self._widths[list(pieces.values())] = list(map(len, pieces))
         self._memory = WordMemory(self._encode_words)
 
     def encode(self, texts: pa.Array, start: bool, end: bool) -> pa.ListArray:
@@ -112,20 +114,18 @@ class PieceEncoder:
         points, word_offsets = flat_code_points(words)
         symbols = self._symbols.take(points)
         apart = self._neighbours.get_indexer(symbols[:-1].astype(np.int64) << 32 | symbols[1:]) < 0
-        offsets = np.union1d(word_offsets, np.flatnonzero(apart) + 1)
-        starts, sizes = offsets[:-1], np.diff(offsets)
-        is_long = sizes > _LONG_WORD
-        self._merge_in_rounds(symbols, starts, sizes, np.flatnonzero(~is_long))
-        for word in np.flatnonzero(is_long):
-            merged = self._merge_from_heap(symbols[starts[word] : offsets[word + 1]])
-            symbols[starts[word] : starts[word] + len(merged)], sizes[word] = merged, len(merged)
-        of_words = offsets_of(sizes)[offsets.searchsorted(word_offsets)]
-        return self._spell_unknown(symbols[ranges(starts, sizes)], of_words)
-
-    def _merge_in_rounds(self, result: np.ndarray, starts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> None:
-        """Merge these words, leaving each at its start in `result` and its new length in `sizes`."""
-        lengths = sizes[words]
-        symbols = result[ranges(starts[words], lengths)]
+        stretches = np.union1d(word_offsets, np.flatnonzero(apart) + 1)
+        offsets = Boundaries(symbols, stretches, self._widths.max(), self._piece_offsets).find()
+        merged, sizes = self._merge_in_rounds(symbols, offsets)
+        return self._spell_unknown(merged, offsets_of(sizes)[offsets.searchsorted(word_offsets)])
+
+    def _piece_offsets(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return offsets_of(self._widths.take(self._merge_in_rounds(symbols, offsets)[0], mode="clip"))
+
+    def _merge_in_rounds(self, given: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of some words after all their merges, and how many each word has left."""
+        symbols, result, starts = given.copy(), np.empty_like(given), bounds[:-1]
+        words, lengths, sizes = np.arange(len(starts)), np.diff(bounds), np.empty(len(starts), np.int64)
         pairs = self._find_pairs(symbols, np.roll(symbols, -1))
         pairs[np.cumsum(lengths) - 1] = -1
         while len(words):
@@ -145,27 +145,7 @@ class PieceEncoder:
             stays = np.ones(len(symbols), bool)
             stays[finished] = stays[at + 1] = False
             symbols, pairs, words, lengths = symbols[stays], pairs[stays], words[~done], lengths[~done] - 1
-
-    def _merge_from_heap(self, word: np.ndarray) -> list[int]:
-        symbols, size = [*word.tolist(), -1], len(word)
-        before, after, heap = list(range(-1, size)), list(range(1, size + 2)), []
-
-        def offer(place: int) -> None:
-            if place >= 0 and (key := symbols[place] << 32 | symbols[after[place]]) in self._pairs:
-                pair = self._pairs.get_loc(key)
-                heapq.heappush(heap, (int(self._ranks[pair]), place, key, int(self._merged[pair])))
-
-        for place in range(size):
-            offer(place)
-        while heap:
-            _, place, key, merged = heapq.heappop(heap)
-            right = after[place]
-            if symbols[place] << 32 | symbols[right] == key:
-                symbols[place], symbols[right] = merged, -1
-                after[place], before[after[right]] = after[right], place
-                offer(before[place])
-                offer(place)
-        return [symbol for symbol in symbols if symbol >= 0]
+        return result[ranges(starts, sizes)], sizes
 
     def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(left.astype(np.int64) << 32 | right)

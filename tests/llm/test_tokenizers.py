@@ -2,7 +2,9 @@
 
 from functools import cache
 from hashlib import sha256
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 
 from erario.llm import queries, tokens
 from erario.llm.arrays import as_lists
+from erario.llm.piece_boundaries import Boundaries
 from erario.llm.sentence_pieces import PIECE_BPE, PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from erario.llm.tokens import BYTE_BPE, ByteTokenizer
 from tests.llm.corpus import documents, huge_text, odd_documents, prose, sample_documents, tokenizer_file
@@ -19,6 +22,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 FRAGMENTS = [" ", "  ", " " * 140, "\n", " ", " ", "\x85", "▁", "the", "'s", ".", "12", "an" * 70, "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1, max_size=5)
+RUNS = st.lists(st.tuples(st.sampled_from(["a", "ab", "the", "in", "=", "-", " "]), st.integers(1, 400)), max_size=6)
 
 
 @cache
@@ -56,13 +60,45 @@ def test_word_by_word_byte_ids_are_those_of_whole_texts(texts):
     assert as_lists(*tokenizer.encode(pa.array(texts))).to_pylist() == expected
 
 
-def test_texts_without_spaces_go_through_the_merge_rounds(monkeypatch):
+def test_texts_without_spaces_go_through_the_merge_rounds():
     package, encoder, _ = piece_tools()
-    monkeypatch.delattr(PieceEncoder, "_merge_from_heap")
     texts = ["我们在这里测试没有空格的文本。" * 300, "ひらがなとカタカナのテスト" * 300, sha256().hexdigest() * 99]
     assert encoder.encode(pa.array(texts), False, False).to_pylist() == package.encode(texts)
 
 
+@settings(deadline=None, max_examples=60)
+@given(RUNS)
+def test_runs_of_few_symbols_give_the_ids_of_the_package(runs):
+    package, encoder, _ = piece_tools()
+    texts = ["".join(unit * times for unit, times in runs)]
+    assert encoder.encode(pa.array(texts), False, False).to_pylist() == package.encode(texts)
+
+
+@pytest.mark.parametrize(
+    "word", ["x" + "a" * 30_000, "x" + " " * 30_000, "internationalisation" * 1500], ids=["letter", "space", "phrase"]
+)
+def test_a_long_word_reaches_the_merge_rounds_in_short_parts(monkeypatch, word):
+    (package, encoder, _), merge, longest = piece_tools(), PieceEncoder._merge_in_rounds, []
+
+    def watched(encoder, symbols, offsets):
+        longest.append(np.diff(offsets).max())
+        return merge(encoder, symbols, offsets)
+
+    monkeypatch.setattr(PieceEncoder, "_merge_in_rounds", watched)
+    assert encoder.encode(pa.array([word]), False, False).to_pylist() == package.encode([word])
+    assert max(longest) <= 256 and len(longest) <= 40
+
+
+@pytest.mark.parametrize("length", [100, 101])
+def test_windows_grow_until_the_boundaries_are_proven(length):
+    def pairs_from_the_right(_, offsets):
+        return np.unique(np.concatenate([offsets, *(np.arange(end, start, -2) for start, end in pairwise(offsets))]))
+
+    symbols, offsets = np.arange(length, dtype=np.int32), np.array([0, length])
+    found = Boundaries(symbols, offsets, 2, pairs_from_the_right).find()
+    assert np.isin(found, pairs_from_the_right(symbols, offsets)).all() and np.diff(found).max() <= 9
+
+
 def test_ids_stay_right_once_the_memory_of_words_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     package, tokenizer = byte_tools()[0], ByteTokenizer(tokenizer_file(BYTE_BPE))
