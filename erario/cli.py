@@ -213,10 +213,10 @@ def load_verbatim(run: Run) -> None:
     loading.evolve_staging_schema(run.stored_files(), run.target, run.args.piece_bytes)
 
 
-@job(*FILES)
+@job(*FILES, "--piece-bytes")
 def apply_downloads(run: Run) -> None:
     """Stage the stored expense exports, with a sound download in place of each one that it changes."""
-    apply_fresh_downloads(run.files, run.target)
+    apply_fresh_downloads(run.files, run.target, run.args.piece_bytes)
 
 
 @job()
@@ -308,12 +308,12 @@ def discard_versions(run: Run) -> None:
         print(folder)
 
 
-@job(*FILES, "--difference-threshold", required=["--years"])
+@job(*FILES, "--piece-bytes", "--difference-threshold", required=["--years"])
 def plan_work(run: Run) -> None:
     """List what must be downloaded, loaded or rebuilt."""
     args, files = run.args, run.stored_files()
-    municipalities = run.municipalities(files, *run.facts)
-    plan_pending_work(files, run.source, municipalities, args.output, args.years, args.difference_threshold)
+    municipalities, threshold = run.municipalities(files, *run.facts), args.difference_threshold
+    plan_pending_work(files, run.source, municipalities, args.output, args.years, threshold, args.piece_bytes)
 
 
 @job(*FILES, required=["--years"])
@@ -341,20 +341,19 @@ def track_findings(run: Run) -> None:
     run.passed = compared.where("regressao").isEmpty()
 
 
-@job(*FILES, "--stages", "--include-revenue", "--difference-threshold", required=["--years"])
+@job(*FILES, "--piece-bytes", "--stages", "--include-revenue", "--difference-threshold", required=["--years"])
 def compare(run: Run) -> None:
     """Reconcile stored exports with fresh downloads."""
     args = run.args
     pages = run.source.read(model.REPORT_PAGES) if args.include_revenue else None
-    reconcile.reconcile_snapshots(
-        run.files, run.municipalities(run.files), args.output, args.years, args.stages, pages, args.difference_threshold
-    )
+    options = args.stages, pages, args.difference_threshold, args.piece_bytes
+    reconcile.reconcile_snapshots(run.files, run.municipalities(run.files), args.output, args.years, *options)
 
 
-@job(*FILES)
+@job(*FILES, "--piece-bytes")
 def history(run: Run) -> None:
     """Save every amount that each entity has reported over time."""
-    reconcile.save_restatement_history(run.files, run.target)
+    reconcile.save_restatement_history(run.files, run.target, run.args.piece_bytes)
 
 
 @job("--years", "--deductions")
@@ -375,10 +374,11 @@ def compare_releases(run: Run) -> None:
     run.target.write(CHANGES, Releases(run.spark, run.source.root).compare(*run.args.releases))
 
 
-@job(*FILES, required=["--years"])
+@job(*FILES, "--piece-bytes", required=["--years"])
 def run_all(run: Run) -> None:
     """Go from raw files to published indicators; exit with 1 if a blocking rule has findings."""
-    flow = end_to_end.raw_files_to_kpis(run.files, run.municipalities(run.files), run.target, run.args.years)
+    municipalities = run.municipalities(run.files)
+    flow = end_to_end.raw_files_to_kpis(run.files, municipalities, run.target, run.args.years, run.args.piece_bytes)
     run.passed = quality.passes(flow.quality)
 
 

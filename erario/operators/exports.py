@@ -1,4 +1,4 @@
-"""Jobs on raw exports that need one file at a time, and therefore no shuffle.
+"""Jobs on raw exports that need one file at a time, and therefore no shuffle unless a file comes in pieces.
 
 Columns named `*_at` hold the place from 0 of a header in its file, or null if the file lacks it.
 """
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from erario.functions import roles
 from erario.functions.columns import ColumnOrName, reusable
-from erario.functions.money import amount, difference, dot_decimal_text, is_brazilian_money, sum_of_texts
+from erario.functions.money import amount, difference, dot_decimal_text, is_brazilian_money, sum_of_texts, total
 from erario.functions.paths import expense_stage, file_name, is_csv
 from erario.functions.text import or_empty, or_null
 from erario.functions.total_rows import TOTAL_ROW_MODES, is_expense_total, is_revenue_total, is_total_row
 from erario.functions.years import first_year, path_year, report_year
 from erario.model import EXPENSE_STAGING, RAW, REVENUE_STAGING, TOTAL
+from erario.operators.combine import broadcast_if_few
 from erario.operators.staged import STAGE_AMOUNTS
+from erario.session import checkpoint
 from erario.sources.csv_files import data_rows, parse_csv_files
+from erario.sources.csv_pieces import PIECE, PIECE_BYTES, in_pieces, per_file
 
 _PLACES = {
     "year_at": roles.YEAR,
@@ -120,9 +123,10 @@ def role_bindings(files: DataFrame) -> DataFrame:
     return bound.withColumn("usable", F.expr(usable))
 
 
-def conform_staging(files: DataFrame) -> DataFrame:
+def conform_staging(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Stored expense rows narrowed to year, entity and net text. Files without a net column pass through whole."""
-    rows = data_rows(sound_expense_exports(files.where(F.col("side") == RAW))).where(~is_expense_total_row("cells"))
+    stored = in_pieces(expense_files(files.where(F.col("side") == RAW)), piece_bytes)
+    rows = data_rows(sound_expense_exports(stored)).where(~is_expense_total_row("cells"))
     has_net = F.col("net_at").isNotNull()
     narrowed = {"exercicio": "year_at", "entidade": "entity_at", "liquido": "net_at"}
     return rows.select(
@@ -166,7 +170,8 @@ def derive_year(files: DataFrame) -> DataFrame:
 def detect_money_columns(parsed: DataFrame, percent: int = 60) -> DataFrame:
     """Rewrite as dot-decimal text the columns in which at least `percent` of a file's cells read `1.234,56`.
 
-    Adds two arrays that run along the headers: `matching` counts such cells, and `is_money` is the verdict.
+    Adds two arrays that run along the headers: `matching` counts such cells, and `is_money` is the verdict. The pieces
+    of a file vote together, which takes one more reading of it.
     """
 
     def matching(_: Column, place: Column) -> Column:
@@ -175,14 +180,26 @@ def detect_money_columns(parsed: DataFrame, percent: int = 60) -> DataFrame:
     def rewritten(text: Column, is_money: Column) -> Column:
         return F.when(is_money, dot_decimal_text(text)).otherwise(text)
 
-    enough = F.size("rows").cast("long") * percent
+    votes = parsed.withColumns({"matching": F.transform("headers", matching), "voters": F.size("rows").cast("long")})
     return (
-        parsed.withColumn("matching", F.transform("headers", matching))
-        .withColumn("is_money", F.transform("matching", lambda count: count * 100 >= enough))
+        (_pooled(votes) if PIECE in parsed.columns else votes)
+        .withColumn("is_money", F.transform("matching", lambda count: count * 100 >= F.col("voters") * percent))
         .withColumn("rows", F.transform("rows", lambda cells: F.zip_with(cells, "is_money", rewritten)))
+        .drop("voters")
     )
 
 
+def _pooled(votes: DataFrame) -> DataFrame:
+    """Give each piece the `matching` cells and the `voters` of its whole file."""
+    ballots = votes.where(F.isnotnull(PIECE)).selectExpr("*", "posexplode_outer(matching) AS (at, ayes)")
+    counts = (F.sum(name).alias(name) for name in ("voters", "ayes"))
+    by_column = checkpoint(ballots.groupBy("file_id", "at").agg(*counts).where("at IS NOT NULL"))
+    pool = F.expr("struct(sort_array(collect_list(struct(at, ayes))).ayes AS matching, max(voters) AS voters) AS pool")
+    pools = broadcast_if_few(by_column.groupBy("file_id").agg(pool), by_column.count())
+    pooled = {name: F.coalesce(f"pool.{name}", name) for name in ("matching", "voters")}
+    return votes.join(pools, "file_id", "left").withColumns(pooled).drop("pool")
+
+
 def money_column_report(files: DataFrame, percent: int = 60) -> DataFrame:
     """Per column of every sound CSV file, whether it holds money and, if so, its rewritten cells."""
     detected = detect_money_columns(parse_csv_files(files.where(is_csv("path"))).where("sound"), percent)
@@ -203,19 +220,24 @@ def footing_status(gap: str) -> Column:
     return F.when(F.col(gap).isNull(), "SEM_TOTAL").when(F.col(gap) == 0, "OK").otherwise("DIVERGENTE")
 
 
-def check_file_footing(files: DataFrame) -> DataFrame:
+def check_file_footing(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Each expense export's net amounts against its own last total row, before a load throws that row away."""
-    exports = sound_expense_exports(files, "net_at").withColumns(
+    exports = sound_expense_exports(in_pieces(expense_files(files), piece_bytes), "net_at").withColumns(
         {"details": expense_rows(), "last_total": F.try_element_at(F.filter("rows", is_expense_total_row), F.lit(-1))}
     )
     texts = exports.selectExpr(
-        "file_id", "transform(details, cells -> cells[net_at]) AS nets", "last_total[net_at] AS declared"
+        "*", "transform(details, cells -> cells[net_at]) AS nets", "last_total[net_at] AS declared"
     )
     sums = texts.select(
-        "file_id",
+        "*",
         F.size("nets").cast("long").alias("linhas"),
         sum_of_texts("nets").alias("soma"),
         F.when(F.col("declared").isNotNull(), amount("declared")).cast(TOTAL).alias("declarado"),
     )
-    gaps = sums.withColumn("diferenca", difference("declarado", "soma"))
+
+    def last(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.zeroifnull(f"{PIECE}.rows_before")))
+
+    merged = per_file(sums, ["file_id"], linhas=F.sum, soma=total, declarado=last)
+    gaps = merged.withColumn("diferenca", difference("declarado", "soma"))
     return gaps.withColumn("status", footing_status("diferenca"))

@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from erario.functions.money import totals
 from erario.functions.text import folded
-from erario.operators.exports import net_details, sound_expense_exports
+from erario.operators.exports import expense_files, net_details, sound_expense_exports
 from erario.operators.ordered import Next, Previous, group_size, position, scan_groups
+from erario.sources.csv_pieces import PIECE_BYTES, in_pieces
 
 DOWNLOAD_ORDER = ["fetched_at", "file_id"]
 
 
-def restatement_history(files: DataFrame) -> DataFrame:
+def restatement_history(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Every net amount that an entity's year has had across all snapshots, with the period in which it stood.
 
     A version is a run of downloads that agree. A download that omits the entity says nothing about it.
     """
     series = ["municipio_id", "stage", "exercicio", "entidade"]
-    details = net_details(sound_expense_exports(files, "year_at", "entity_at", "net_at"))
+    opened = in_pieces(expense_files(files), piece_bytes)
+    details = net_details(sound_expense_exports(opened, "year_at", "entity_at", "net_at"))
     observations = (
         details.withColumn("entidade", folded("entidade")).groupBy(*series, *DOWNLOAD_ORDER).agg(*totals("liquido"))
     )

@@ -30,6 +30,7 @@ from erario.operators.staged import STAGE_AMOUNTS, Tables, expense_details, reve
 from erario.session import checkpoint, run_together
 from erario.sinks.reports import write_report_csv
 from erario.sources.csv_files import parse_csv_files
+from erario.sources.csv_pieces import PIECE_BYTES
 from erario.warehouse import Warehouse
 
 REVENUE_SOURCE = "receitas"
@@ -50,9 +51,11 @@ def plan_pending_work(
     output: str,
     years: Sequence[int],
     threshold: Decimal = DIFFERENCE_THRESHOLD,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Replace the three lists of work below `output`, even with empty ones, and return `pending_work`."""
-    plan = checkpoint(pending_work(files, data.read_all(*STAGING_TABLES, *FACTS), municipalities, years, threshold))
+    tables = data.read_all(*STAGING_TABLES, *FACTS)
+    plan = checkpoint(pending_work(files, tables, municipalities, years, threshold, piece_bytes))
 
     def save(action: str) -> None:
         write_report_csv(plan.where(F.col("acao") == action).drop("acao"), f"{output}/{WORK_LISTS[action]}")
@@ -62,7 +65,12 @@ def plan_pending_work(
 
 
 def pending_work(
-    files: DataFrame, tables: Tables, municipalities: DataFrame, years: Sequence[int], threshold: Decimal
+    files: DataFrame,
+    tables: Tables,
+    municipalities: DataFrame,
+    years: Sequence[int],
+    threshold: Decimal,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Per listed municipality, year and source, the first step that is out of date, as `acao`.
 
@@ -72,7 +80,7 @@ def pending_work(
     """
     wanted = year_spine(municipalities, years, "exercicio").withColumn("fonte", F.explode(F.lit(list(SOURCES))))
     source = F.coalesce(expense_stage("path"), F.lit(REVENUE_SOURCE)).alias("fonte")
-    current = parse_csv_files(current_stored_files(files, years)).withColumnRenamed("ano", "exercicio")
+    current = parse_csv_files(current_stored_files(files, years, piece_bytes)).withColumnRenamed("ano", "exercicio")
     steps = [
         wanted.withColumn("listed", F.lit(True)),
         current.select(*FISCAL_YEAR, source, "file_id", "fetched_at", "sound"),

@@ -11,6 +11,7 @@ from erario.operators.history import restatement_history
 from erario.operators.report_pages import PAGE_SCHEMA
 from erario.plans.reports import save_report
 from erario.session import cached, run_together
+from erario.sources.csv_pieces import PIECE_BYTES
 from erario.warehouse import Warehouse
 
 RESTATEMENTS = "historico_de_valores"
@@ -30,6 +31,7 @@ def reconcile_snapshots(
     stages: Sequence[str] = STAGES,
     pages: DataFrame | None = None,
     threshold: Decimal = DIFFERENCE_THRESHOLD,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Write the comparisons below `output` and return, per municipality, how many differences reach `threshold`.
 
@@ -48,21 +50,21 @@ def reconcile_snapshots(
             no_pages = files.sparkSession.createDataFrame([], PAGE_SCHEMA).limit(0)
             compared = reconcile.reconcile_revenue(municipalities.limit(0), files.limit(0), no_pages, years)
         else:
-            compared = reconcile.reconcile_revenue(municipalities, files, pages, years)
+            compared = reconcile.reconcile_revenue(municipalities, files, pages, years, piece_bytes)
         return save_report(compared, f"{output}/{REVENUE_REPORT}")
 
     def record_lineage() -> DataFrame:
         listed = controls.join(municipalities, "municipio_id", "left_semi")
         return save_report(reconcile.reconcile_lineage(listed), f"{output}/{LINEAGE_REPORT}")
 
-    with cached(reconcile.current_control_totals(files, years, stages)) as controls:
+    with cached(reconcile.current_control_totals(files, years, stages, piece_bytes)) as controls:
         expenses, revenue, _ = run_together(files.sparkSession, [compare_expenses, compare_revenue, record_lineage])
     summary = reconcile.reconcile_summary(municipalities, expenses, revenue, years, threshold)
     return save_report(summary, f"{output}/{SUMMARY}")
 
 
-def save_restatement_history(files: DataFrame, target: Warehouse) -> DataFrame:
+def save_restatement_history(files: DataFrame, target: Warehouse, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Rebuild the table of every amount that each entity has reported over time, and return it."""
-    history = restatement_history(files)
+    history = restatement_history(files, piece_bytes)
     target.write(RESTATEMENTS, history, year="exercicio")
     return target.read(RESTATEMENTS).select(*history.columns)

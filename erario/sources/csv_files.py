@@ -14,8 +14,8 @@ from erario.functions import payloads
 from erario.functions.columns import computed_once, reusable
 from erario.functions.paths import is_csv
 from erario.functions.text import folded
-from erario.sources.csv_pieces import BAD_QUOTING, HTML_PAGE, LONG_ROW, PIECE, PIECE_BYTES, read_in_pieces
-from erario.sources.landing import head_column, is_tree
+from erario.sources.csv_pieces import BAD_QUOTING, HTML_PAGE, LONG_ROW, PIECE, PIECE_BYTES, in_pieces
+from erario.sources.landing import head_column
 
 # The grammar of RFC 4180, with `%1$s` for the separator and `%2$s` for the most separators a row may have. Nothing in
 # it backtracks or recurses, so matching is linear in the size of the file.
@@ -79,8 +79,7 @@ def read_raw_csv(files: DataFrame, sep: str | None = None, piece_bytes: int = PI
 
     A file of a folder tree that is over `piece_bytes` is shared among tasks, with the same result.
     """
-    tables = files.where(is_csv("path"))
-    rows = data_rows(parse_csv_files(read_in_pieces(tables, piece_bytes, sep) if is_tree(files) else tables, sep))
+    rows = data_rows(parse_csv_files(in_pieces(files.where(is_csv("path")), piece_bytes, sep), sep))
     return rows.selectExpr("file_id", "row_no", "headers", "transform(cells, cell -> nullif(cell, '')) AS cells")
 
 

@@ -9,7 +9,7 @@ A piece is then read with the file's header before it, and is parsed like any sm
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from erario.functions import payloads
 from erario.functions.columns import computed_once
 from erario.session import SMALL_INPUT_BYTES, checkpoint, shuffle_partitions
-from erario.sources.landing import FILE_KEY, file_key, first_bytes, unopened, with_content
+from erario.sources.landing import FILE_KEY, file_key, first_bytes, is_tree, unopened, with_content
 from erario.sources.trees import DIGEST_BLOCK_BYTES, URI, byte_ranges, digest_of, open_file
 
 PIECE_BYTES = 8 * DIGEST_BLOCK_BYTES
@@ -68,6 +68,18 @@ def read_in_pieces(
     return whole.unionByName(pieces, allowMissingColumns=True)
 
 
+def in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES, sep: str | None = None) -> DataFrame:
+    """CSV files ready to be parsed: those of a folder tree by `read_in_pieces`, and those of a table as they are."""
+    return read_in_pieces(files, piece_bytes, sep) if is_tree(files) else files
+
+
+def per_file(parsed: DataFrame, keys: Sequence[str], **merges: Callable[[str], Column]) -> DataFrame:
+    """One row per file: its `keys`, and each named column as its aggregate merges it over the file's pieces."""
+    if PIECE not in parsed.columns:
+        return parsed.select(*keys, *merges)
+    return parsed.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+
 def _summaries(files: DataFrame, piece_bytes: int, sep: str | None, tasks: int) -> DataFrame:
     """One row per range of each file, with its `start` and `summary`."""
     summary_type = to_arrow_type(StructType.fromDDL(_SUMMARY))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from erario.operators.combine import broadcast_if_few, restrict_to
 from erario.session import checkpoint
-from erario.sources.csv_pieces import read_in_pieces
+from erario.sources.csv_pieces import PIECE_BYTES, read_in_pieces
 from erario.sources.landing import FILE_KEY, is_tree, unopened, with_file_key
 from erario.warehouse import Warehouse
 
@@ -43,14 +43,17 @@ def unhandled_files(
     return read_in_pieces(listing, piece_bytes, sep, touched).withColumn(TOUCHED, touched).drop("handled")
 
 
-def open_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
+def open_chosen(files: DataFrame, chosen: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The files whose `file_id` is in `chosen`, with its other columns, which are numbers. Pass a saved `chosen`.
 
-    No other file of a tree is opened. Of a table, only the range of the chosen ids is scanned, and if they are few no
-    content has to move.
+    No other file of a tree is opened, one that is chosen twice is opened once, and a large one comes in pieces. Of a
+    table, only the range of the chosen ids is scanned, and if they are few no content has to move.
     """
     if is_tree(files):
-        return read_in_pieces(unopened(files).join(chosen, "file_id"), None)
+        # A file is chosen at most once for each year in its name.
+        choices = chosen.groupBy("file_id").agg(F.collect_list(F.struct(*chosen.columns)).alias("choices"))
+        opened = read_in_pieces(unopened(files).join(choices, "file_id"), piece_bytes)
+        return opened.select(*opened.drop("file_id", "choices").columns, F.inline_outer("choices"))
     count, first, last = chosen.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
     return files.where(F.col("file_id").between(first, last)).join(broadcast_if_few(chosen, count), "file_id")
 
