@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from erario.llm.arrays import offsets_of, ranges
 from erario.llm.documents import terms, whole_text
-from erario.llm.signatures import Block, build_signature_index, probes_of
+from erario.llm.signatures import INDEX_OPTIONS, Block, build_signature_index, probes_of
 from erario.operators.combine import union_all
 from erario.operators.ordered import RunningSum, position, scan_groups, top_rows
 from erario.session import self_contained, stored
@@ -65,7 +65,7 @@ class Bm25:
 @self_contained
 def search_documents(docs: DataFrame, items: DataFrame, top: int = TOP, bm25: Bm25 = Bm25()) -> DataFrame:
     """Index the documents and search them once. See `search_index`."""
-    return search_index(stored(build_signature_index(docs)), items, top, bm25)
+    return search_index(stored(build_signature_index(docs), INDEX_OPTIONS), items, top, bm25)
 
 
 def search_index(

@@ -21,6 +21,14 @@ from erario.workers import Batches, map_batches
 
 TIERS = (1, 2, 4)
 
+# How to write an index as Parquet. Spark decodes thousands of rows at once, but never more than a row group, and a row
+# here can take megabytes. So the groups are small, and their size is checked after every row.
+INDEX_OPTIONS = {
+    "parquet.block.size": 1 << 22,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 _PROBES = 4
 _BITS_PER_ENTRY = 8
 _BLOCK_DOCUMENTS = 512
@@ -33,7 +41,7 @@ _INDEX_SCHEMA = """
 
 
 def build_signature_index(docs: DataFrame) -> DataFrame:
-    """Index every row that has a term, where it is read. The result can be saved as Parquet and searched many times.
+    """Index every row that has a term, where it is read. To search it many times, save it with `INDEX_OPTIONS`.
 
     A block has its `doc_ids`, their `lengths` in terms, and the `bitmaps`. For exact scores it also has its distinct
     `terms` with their numbers of `holders`, and per document `sizes` entries of `codes`, which are places in `terms`,

@@ -66,17 +66,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: dict[str, int] | None = None) -> DataFrame:
     """Like `checkpoint`, for many rows: as Parquet they are compressed, and later steps read only their columns.
 
-    The shuffle files that led to them are released at once instead of at some later garbage collection.
+    The shuffle files that led to them are released at once instead of at some later garbage collection. `options` go
+    to the Parquet writer.
     """
     spark = rows.sparkSession
     table = Location(spark, _STEP_FOLDER.get() or shared_folder(spark)).session_folder("step") / "rows"
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
-        rows.write.parquet(str(table))
+        rows.write.options(**(options or {})).parquet(str(table))
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(table.pattern())

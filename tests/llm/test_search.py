@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from erario.llm import plain_sql, queries, search, signatures
@@ -66,6 +67,22 @@ def test_a_saved_index_serves_queries_in_several_blocks(spark, tmp_path, top, k1
     assert_same_rows(found, plain_search(rows, items, top, k1, b))
 
 
+def test_a_task_decodes_a_few_megabytes_of_a_large_index_at_a_time(spark, monkeypatch):
+    groups = []
+
+    def measure_and_search(index, *args):
+        for file in (pq.read_metadata(uri.removeprefix("file://")) for uri in index.inputFiles()):
+            groups.extend(file.row_group(n).total_byte_size for n in range(file.num_row_groups))
+        return search_index(index, *args)
+
+    monkeypatch.setattr(search, "search_index", measure_and_search)
+    text = "array_join(transform(sequence(1, 200), n -> concat('w', id, 'x', n)), ' ') AS text"
+    docs = spark.range(15_000, numPartitions=1).selectExpr("id AS doc_id", text)
+    found = search_documents(docs, as_items(spark, [(1, "w0x1 w14999x200")]))
+    assert_same_rows(found.select("rank", "doc_id"), [(1, 0), (2, 14_999)])
+    assert sum(groups) > 32 << 20 and max(groups) < 16 << 20
+
+
 def test_signatures_never_miss_a_term_and_seldom_invent_one():
     texts = [prose(n, 1 + n, 400) for n in range(300)]
     vocabulary, invented = sorted(count_terms(" ".join(texts))), []
