@@ -19,7 +19,7 @@ from erario.operators import exports
 from erario.session import cached, run_together
 from erario.sinks.keyed import KeyedTable
 from erario.sources.csv_files import data_rows
-from erario.streaming.runner import mirror, start
+from erario.streaming.runner import mirror, shared_by_size, start
 from erario.warehouse import Warehouse
 
 DISTINCT_ROWS = "stg_linhas_distintas"
@@ -47,7 +47,7 @@ def stream_file_ingest(files: DataFrame, target: Warehouse, every: str | None =
         table.compact_if_due()
 
     def store(batch: DataFrame) -> None:
-        with cached(exports.parse_exports(batch)) as parsed:
+        with shared_by_size(batch) as dealt, cached(exports.parse_exports(dealt)) as parsed:
             broken = parsed.where("error IS NOT NULL").select("file_id", "municipio_id", "path", "fetched_at", "error")
             run_together(target.spark, [partial(stage, parsed), partial(target.append_new_files, QUARANTINE, broken)])
 

@@ -1,10 +1,13 @@
 """Reading tables as streams and running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario.functions.payloads import byte_count
 from erario.functions.roles import STAGING_LAYOUTS
 from erario.model import EXPENSE_LABELS, EXPENSE_STAGING, LANDED_FILES
 from erario.session import cached, is_small, shuffle_partitions
@@ -15,6 +18,9 @@ from erario.warehouse import Warehouse
 # A backlog is worked off in batches of about this size, each of which saves its progress.
 BATCH_BYTES = 16 * 1024**3
 
+# A task parses files with about this much content, which as rows takes several times the space.
+TASK_BYTES = 16 * 1024**2
+
 
 def _staging_schema(table: str) -> str:
     texts = dict.fromkeys(["exercicio", *EXPENSE_LABELS, *STAGING_LAYOUTS[table]])
@@ -41,6 +47,28 @@ def read_file_stream(source: Warehouse, files_per_batch: int | None = None) -> D
     return files.repartition(source.spark.sparkContext.defaultParallelism, "file_id") if small else files
 
 
+@contextmanager
+def shared_by_size(batch: DataFrame) -> Iterator[DataFrame]:
+    """Deal a batch of files to as many tasks as their content calls for. The block's shuffles get at least as many.
+
+    Spark would size the scan's tasks by compressed bytes and whole row groups, and give every shuffle a fixed number.
+    Adaptive execution, which a stream may lack, is on in the block, as it splits a large year among writing tasks.
+    A stream has a session of its own, so no other job sees these settings.
+    """
+    spark = batch.sparkSession
+    (size,) = batch.agg(F.zeroifnull(F.sum(byte_count("content")))).first()
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+    wanted = {"spark.sql.shuffle.partitions": max(shuffle_partitions(batch), tasks), "spark.sql.adaptive.enabled": True}
+    usual = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield batch.repartition(tasks, "file_id")
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def start(
     stream: DataFrame,
     store_batch: Callable[[DataFrame], None],

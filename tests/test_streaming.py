@@ -6,15 +6,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from erario import Warehouse
 from erario.model import EXPENSE_STAGING, LANDED_FILES
 from erario.sinks.keyed import KeyedTable
-from erario.streaming import files, totals
+from erario.streaming import files, runner, totals
 from erario.streaming.runner import read_file_stream, read_stream
 from tests.brute_force import streams as expected
 from tests.brute_force.export import exports
-from tests.support import assert_same_rows, side_by_side
+from tests.support import assert_same_rows, landed, side_by_side
 
 SNAPSHOT = "municipio_id stage exercicio"
 STREAMS = {
@@ -105,3 +106,27 @@ def test_a_running_stream_picks_up_files_that_land_later(spark, awkward_dir, war
     finally:
         running.stop()
     assert_same_rows(warehouse.read(files.DOWNLOAD_HEALTH).drop("ano"), expected.stream_download_health(awkward_dir))
+
+
+def largest_shares(spark, inbox: Path, target: Warehouse, monkeypatch, job) -> tuple[int, int]:
+    """Run a job on 400 made-up files in one row group: the most files that a task parses, and the shuffles' width."""
+    texts = {f"pagas/{n}.csv": f"Exercício;Entidade;Líquido\n2024;Fundo {n};1,00\n" for n in range(400)}
+    pq.write_table(landed(spark, texts).toArrow(), inbox / f"{LANDED_FILES}.parquet")
+    seen = []
+
+    def measure_and_parse(batch, parse=files.exports.parse_exports):
+        (most,) = batch.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+        seen.append((most, runner.shuffle_partitions(batch)))
+        return parse(batch)
+
+    monkeypatch.setattr(runner, "TASK_BYTES", 1000)
+    monkeypatch.setattr(files.exports, "parse_exports", measure_and_parse)
+    job(read_stream(Warehouse(spark, str(inbox)), LANDED_FILES), target).awaitTermination()
+    (shares,) = seen
+    return shares
+
+
+def test_ingest_shares_one_row_group_among_tasks_by_size(spark, tmp_path, warehouse, monkeypatch):
+    most_files, partitions = largest_shares(spark, tmp_path, warehouse, monkeypatch, files.stream_file_ingest)
+    assert most_files < 40 and partitions >= 19
+    assert warehouse.read(files.DISTINCT_ROWS).count() == 400
