@@ -78,7 +78,7 @@ def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | Non
     """
     table = KeyedTable(target, CURRENT_AMOUNTS, _SNAPSHOT)
 
-    def store(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame) -> None:
         details = exports.net_details(exports.sound_expense_exports(batch, "year_at", "entity_at", "net_at"))
         with cached(details.groupBy(*_SNAPSHOT, "entidade", *_VERSION).agg(*totals("liquido"))) as amounts:
             versions = amounts.select(*_SNAPSHOT, *_VERSION)
@@ -88,7 +88,11 @@ def stream_snapshot_upsert(files: DataFrame, target: Warehouse, every: str | Non
             table.merge(amounts.join(newest.select(*_SNAPSHOT, "newest.*"), [*_SNAPSHOT, *_VERSION], "left_semi"))
         table.compact_if_due()
 
-    return start(files, store, target, CURRENT_AMOUNTS, every)
+    def store(batch: DataFrame) -> None:
+        with shared_by_size(batch) as dealt:
+            upsert(dealt)
+
+    return start(exports.expense_files(files), store, target, CURRENT_AMOUNTS, every)
 
 
 def stream_reconcile_alerts(

@@ -130,3 +130,9 @@ def test_ingest_shares_one_row_group_among_tasks_by_size(spark, tmp_path, wareho
     most_files, partitions = largest_shares(spark, tmp_path, warehouse, monkeypatch, files.stream_file_ingest)
     assert most_files < 40 and partitions >= 19
     assert warehouse.read(files.DISTINCT_ROWS).count() == 400
+
+
+def test_upsert_shares_one_row_group_among_tasks_by_size(spark, tmp_path, warehouse, monkeypatch):
+    most_files, partitions = largest_shares(spark, tmp_path, warehouse, monkeypatch, files.stream_snapshot_upsert)
+    assert most_files < 40 and partitions >= 19
+    assert_same_rows(warehouse.read(files.CURRENT_AMOUNTS).select("entidade", "file_id"), [("Fundo 399", 400)])
