@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.plans import fresh_downloads
+from erario.plans.loading import ROUTED_LAYOUTS, routed_exports, with_names
 from erario.sources import trees
 from erario.sources.landing import read_folder_tree
 from tests import example
+from tests.support import landed
 
 
 @pytest.mark.parametrize(
@@ -44,3 +46,10 @@ def test_a_listed_path_is_taken_apart_once_for_all_filters(spark, tmp_path):
     files = read_folder_tree(spark, example.write_tree(tmp_path, {"1/RAW/pagas/a.csv": b""}), side="RAW")
     chosen = files.where("path LIKE '%.csv' AND path LIKE 'pagas/%'").select("file_id", "municipio_id", "side", "path")
     assert optimized_plan(chosen).count("StringSplit") == 3 and chosen.count() == 1
+
+
+def test_label_columns_are_searched_once_per_file_and_not_per_header(spark):
+    named = with_names(routed_exports(landed(spark, example.FILES).repartition(1)), ROUTED_LAYOUTS).select("names")
+    after_the_search, _, _ = optimized_plan(named).partition("logical.Generate")
+    assert "ArrayPosition" in after_the_search and "nome_funcao" not in after_the_search
+    assert "nome_funcao" in optimized_plan(named)
