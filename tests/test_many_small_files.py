@@ -44,8 +44,10 @@ def optimized_plan(rows) -> str:
 
 def test_a_listed_path_is_taken_apart_once_for_all_filters(spark, tmp_path):
     files = read_folder_tree(spark, example.write_tree(tmp_path, {"1/RAW/pagas/a.csv": b""}), side="RAW")
-    chosen = files.where("path LIKE '%.csv' AND path LIKE 'pagas/%'").select("file_id", "municipio_id", "side", "path")
-    assert optimized_plan(chosen).count("StringSplit") == 3 and chosen.count() == 1
+    listed = files.select("file_id", "municipio_id", "side", "path")
+    chosen = listed.where("path LIKE '%.csv' AND path LIKE 'pagas/%' AND municipio_id = 1")
+    assert optimized_plan(chosen).count("StringSplit") == optimized_plan(listed).count("StringSplit") > 0
+    assert chosen.count() == 1
 
 
 def test_label_columns_are_searched_once_per_file_and_not_per_header(spark):
