@@ -13,10 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from erario.functions.columns import ColumnOrName, column, constant, quoted
 from erario.llm.documents import whole_text
-from erario.operators.combine import broadcast_if_few, look_up, restrict_to
+from erario.operators.combine import BROADCAST_KEYS, broadcast_if_few, look_up, restrict_to
 from erario.session import self_contained, stored
 
 # Inverse document frequencies, ln(documents / documents with the term), of terms in one of 10 to one of 10,000 texts.
@@ -70,7 +71,7 @@ def fingerprint_documents(
 
     little_known = primary.where("signatures[0] = 0")
     their_keys = stored(little_known.select("text_key").distinct())
-    their_texts = restrict_to(keyed.select("text_key", whole_text()), their_keys)
+    their_texts = restrict_to(_narrowed_by_id(keyed, little_known).select("text_key", whole_text()), their_keys)
     all_terms = their_texts.distinct().select("text_key", _distinct_terms().alias("terms"))
     secondary = _signed(all_terms, subsets, 1, "text_key").withColumnRenamed("signatures", "secondary")
     filled = look_up(little_known, secondary, ["text_key"]).selectExpr(
@@ -93,6 +94,21 @@ def as_text(signatures: ColumnOrName) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-"))
 
 
+def _narrowed_by_id(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have the id, in the first column, of a wanted one; all rows if those ids cannot be broadcast.
+
+    Unlike a filter on the text, this one can run before any join that builds the texts, so others are not shuffled.
+    """
+    first = rows.schema[0]
+    if not isinstance(first.dataType, IntegralType | StringType):
+        return rows
+    ids = stored(wanted.select(F.xxhash64(first.name).alias("id_key")).distinct())
+    if ids.count() > BROADCAST_KEYS:
+        return rows
+    # Spark moves a filter below computed columns, which it does not do for a semi-join.
+    return rows.where(F.xxhash64(first.name).isin(F.broadcast(ids)))
+
+
 def _subset_ranges(subsets: int) -> list[tuple[int, int]]:
     """Terms are hashes, so a range of them is a random subset. Subsets that are small enough do not overlap."""
     ranges, free = [], 1.0

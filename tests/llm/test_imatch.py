@@ -7,6 +7,7 @@ from statistics import mean
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from erario.llm import imatch
 from erario.llm.imatch import SUBSETS, _subset_ranges, as_text, build_lexicon, fingerprint_documents, likeness
 from tests.llm.corpus import documents, edited, huge_text, odd_documents, prose, word
 from tests.support import assert_same_rows, frame, rows_of
@@ -87,6 +88,24 @@ def test_every_odd_row_has_a_fingerprint_that_only_equal_texts_share(spark):
     assert len(by_text) == len({text for text, _ in by_text}) == len({signatures for _, signatures in by_text})
 
 
+def test_only_little_known_texts_go_through_the_join_that_builds_them_again(spark):
+    heads, tails = (spark.range(50).selectExpr("id AS doc_id", f"concat(' w', id) AS {n}") for n in ("head", "tail"))
+    joined = heads.join(tails.hint("merge"), "doc_id")
+    docs = joined.selectExpr("doc_id", "concat(if(doc_id = 7, '', 'a b c d e'), head, tail) AS text")
+    lexicon = frame(spark, "term string", *zip("abcde")).select(F.xxhash64("term"))
+    plan = fingerprint_documents(docs, lexicon, subsets=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.partition("Join Inner")[2]
+
+
+def test_null_and_repeated_ids_get_the_same_fingerprints_when_too_many_to_broadcast(spark, monkeypatch):
+    rows = [(None, "x y"), (None, "a b c d e"), (1, "x y"), (1, "x y"), (1, "z"), (1, "a b c d e"), (2, None), (3, "")]
+    lexicon = frame(spark, "term string", *zip("abcde")).select(F.xxhash64("term"))
+    narrowed = rows_of(fingerprint_documents(documents(spark, rows), lexicon, subsets=4))
+    monkeypatch.setattr(imatch, "BROADCAST_KEYS", 0)
+    assert rows_of(fingerprint_documents(documents(spark, rows), lexicon, subsets=4)) == narrowed
+    assert len(narrowed) == len(set(rows)) and all(signatures[0] for _, signatures in narrowed)
+
+
 def test_empty_table(spark):
     empty = documents(spark, [])
     assert fingerprint_documents(empty, build_lexicon(empty)).isEmpty()
