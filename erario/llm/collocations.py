@@ -6,8 +6,9 @@ its groups, keeps the occurrences of the frequent ones by a semi-join, and merge
 piece and the adjacent place, which gives the relation of the next length. Joining with them rather than with single
 words loses nothing, as both ends of a frequent phrase are frequent.
 
-A piece's occurrences are stored in one row, so they reach a task together and in order, and the merge needs no shuffle.
-A phrase is known by the ids of its two ends, so counts are exact and no text is shuffled with the occurrences.
+A phrase is known by the ids of its two ends, so counts are exact and no text is shuffled with the occurrences. The
+suffix of one occurrence is the prefix of the next, so adjacent ones are stored in one row, as a chain of those ids.
+They reach a task together and in order, and the merge needs neither a shuffle nor a sort.
 """
 
 from collections.abc import Sequence
@@ -17,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.arrays import as_lists
+from erario.llm.arrays import as_lists, flat_values
 from erario.llm.documents import ascii_lower, whole_text
 from erario.operators.combine import union_all
-from erario.operators.ordered import top_rows
-from erario.session import self_contained, stored
+from erario.operators.ordered import number_rows, top_rows
+from erario.session import self_contained, shuffle_partitions, stored
 from erario.workers import Batches, map_batches
 
 MIN_COUNT = 100
@@ -35,6 +36,9 @@ _WORD = r"[^\x20\x09]+"
 # Fewer than this many of the commonest groups are broadcast, and only those whose key has at most so many bytes.
 _HOT_GROUPS, _HOT_KEY_BYTES = 250_000, 256
 
+# A task counts this much of its chains at a time, whatever the size of its input.
+_COUNTED_BYTES = 4 << 20
+
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """Every phrase of up to `max_words` words that a language has at least `min_count` times, overlaps included.
@@ -48,12 +52,12 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
         raise ValueError("A phrase has at least one word and occurs at least once")
     levels = [_frequent_words(docs, min_count)]
     candidates, keys = _word_occurrences(docs), ["lang", "phrase"]
-    while len(levels) < max_words and not levels[-1].isEmpty():
+    while len(levels) < max_words and (n_ids := levels[-1].count()):
         relation = _extended(candidates, levels[-1], keys)
-        candidates, keys = relation.select("piece", F.inline("occurrences")), ["prefix", "suffix"]
-        groups = candidates.groupBy(*keys).count().where(F.col("count") >= min_count)
+        candidates, keys = _phrase_occurrences(relation), ["prefix", "suffix"]
+        groups = _group_counts(relation, n_ids).where(F.col("count") >= min_count)
         levels.append(_numbered(_spelled_out(groups, levels[-1]), len(levels) + 1))
-    return union_all(levels)
+    return _with_unique_ids(union_all(levels))
 
 
 @self_contained
@@ -93,11 +97,19 @@ def _word_occurrences(docs: DataFrame) -> DataFrame:
     return numbered.select("lang", "piece", words)
 
 
+def _phrase_occurrences(relation: DataFrame) -> DataFrame:
+    """Every link of a chain as a `prefix` and a `suffix` at its `place`. No phrase spans two, so each is a `piece`."""
+    chains = relation.withColumn("piece", F.monotonically_increasing_id())
+    links = F.size("chain") - 1
+    ends = F.arrays_zip(F.slice("chain", 1, links).alias("prefix"), F.slice("chain", 2, links).alias("suffix"))
+    return chains.select("piece", F.posexplode(ends).alias("place", "ends")).select("piece", "place", "ends.*")
+
+
 @self_contained
 def _frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
     counts = stored(_word_occurrences(docs).groupBy("lang", "phrase").count())
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    no_cuts, no_end = F.array().cast("array<long>"), F.lit(None).cast("long")
+    no_cuts, no_end = F.array().cast("array<long>"), F.lit(None).cast("int")
     words = counts.where(F.col("count") >= min_count).join(totals, "lang")
     return _numbered(words.withColumns({"heads": no_cuts, "tails": no_cuts, "prefix": no_end, "suffix": no_end}), 1)
 
@@ -105,9 +117,8 @@ def _frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
 @self_contained
 def _extended(candidates: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair each occurrence of a frequent group with the one that starts a word later."""
-    in_order = _of_frequent_groups(candidates, frequent, keys).sortWithinPartitions("piece", "place")
-    schema = "piece long, occurrences array<struct<place: int, prefix: long, suffix: long>>"
-    return map_batches(in_order, lambda batches: map(_merge_join, _whole_pieces(batches)), schema)
+    in_order = _of_frequent_groups(candidates, frequent, keys)
+    return map_batches(in_order, lambda batches: map(_merge_join, _whole_pieces(batches)), "chain array<int>")
 
 
 def _whole_pieces(batches: Batches) -> Batches:
@@ -126,15 +137,15 @@ def _whole_pieces(batches: Batches) -> Batches:
 def _merge_join(relation: pa.RecordBatch) -> pa.RecordBatch:
     """Both sides are the same sorted rows, one per piece and place, so a row's only possible partner is the next."""
     pieces, places, ids = (column.to_numpy() for column in relation.columns)
-    left = np.flatnonzero((pieces[1:] == pieces[:-1]) & (places[1:] == places[:-1] + 1))
-    joined = pa.StructArray.from_arrays([places[left], ids[left], ids[left + 1]], ["place", "prefix", "suffix"])
-    firsts = np.flatnonzero(np.diff(pieces[left], prepend=-1))
-    occurrences = as_lists(joined, np.append(firsts, len(left)))
-    return pa.record_batch({"piece": pieces[left[firsts]], "occurrences": occurrences})
+    adjacent = (pieces[1:] == pieces[:-1]) & (places[1:] == places[:-1] + 1)
+    is_prefix, is_suffix = np.append(adjacent, False), np.append(False, adjacent)
+    joined = is_prefix | is_suffix
+    firsts = np.flatnonzero(~is_suffix[joined])
+    return pa.record_batch({"chain": as_lists(ids[joined], np.append(firsts, joined.sum()))})
 
 
 def _of_frequent_groups(candidates: DataFrame, frequent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The semi-join, which also gives each occurrence the `id` of its group.
+    """The semi-join, which also gives each occurrence the `id` of its group. Rows stay in order of piece and place.
 
     The commonest groups are matched where the occurrences lie. Any others are matched through a shuffle, in which
     none of them can hold more than a tiny share of the rows, and the pieces are then brought together again.
@@ -150,7 +161,55 @@ def _of_frequent_groups(candidates: DataFrame, frequent: DataFrame, keys: Sequen
     unmatched_keys = (F.when(F.isnull("id"), F.col(key)).alias(key) for key in keys)
     tried = stored(candidates.join(F.broadcast(hot), keys, "left").select("piece", "place", "id", *unmatched_keys))
     late = tried.where("id IS NULL").drop("id").join(others, keys)
-    return union_all([tried.where("id IS NOT NULL"), late]).select("piece", "place", "id").repartition("piece")
+    matched = union_all([tried.where("id IS NOT NULL"), late]).select("piece", "place", "id")
+    return matched.repartition("piece").sortWithinPartitions("piece", "place")
+
+
+def _group_counts(relation: DataFrame, n_ids: int) -> DataFrame:
+    """The `count` of each `prefix` and `suffix` in chains of ids below `n_ids`.
+
+    The larger the corpus, the more pairs have two frequent ends, yet most occur just once in a task. A row for each
+    would dominate the shuffle, so a task sends the pairs that have the same count as one list. A pair's number is
+    `prefix * stride + suffix`. Divided by the number of shares, its remainder is its share and its quotient is listed.
+    """
+    # Both phases of the sum run after the shuffle, so a task gets half the usual share.
+    shares = 2 * shuffle_partitions(relation)
+    # One more than a multiple of the shares, so that the pairs of a common phrase spread over all of them.
+    stride = n_ids + (1 - n_ids) % shares
+    width, arrow_type = ("int", pa.int32()) if n_ids * stride // shares < 2**31 else ("long", pa.int64())
+
+    def count(batches: Batches) -> Batches:
+        for chains in _gathered(batches):
+            pairs, counts = np.unique(_pair_numbers(chains["chain"], stride), return_counts=True)
+            share, quotient = pa.array(pairs % shares, pa.int32()), pa.array(pairs // shares, arrow_type)
+            counted = pa.table({"share": share, "count": counts, "quotient": quotient})
+            by_count = counted.group_by(["share", "count"], use_threads=False)
+            yield from by_count.aggregate([("quotient", "list")]).to_batches()
+
+    lists = map_batches(relation, count, f"share int, count long, quotient_list array<{width}>")
+    listed = lists.repartitionById(shares, "share").withColumn("quotient", F.explode("quotient_list"))
+    totals = listed.groupBy("share", "quotient").agg(F.sum("count").alias("count"))
+    pair = f"(bigint(quotient) * {shares} + share)"
+    return totals.selectExpr(f"int({pair} div {stride}) AS prefix", f"int({pair} % {stride}) AS suffix", "count")
+
+
+def _gathered(batches: Batches) -> Batches:
+    """The same rows in batches of about `_COUNTED_BYTES`."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _COUNTED_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _pair_numbers(chains: pa.Array, stride: int) -> np.ndarray:
+    ids, offsets = flat_values(chains)
+    prefixes, suffixes = np.delete(ids, offsets[1:] - 1), np.delete(ids, offsets[:-1])
+    return prefixes.astype(np.int64) * stride + suffixes
 
 
 def _spelled_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -163,5 +222,14 @@ def _spelled_out(groups: DataFrame, shorter: DataFrame) -> DataFrame:
 
 
 def _numbered(phrases: DataFrame, words: int) -> DataFrame:
-    """Fix an id for each phrase. Its high bits hold the length, so that no two lengths share one."""
-    return stored(phrases.withColumn("id", F.monotonically_increasing_id() + (words << 56)))
+    """Fix an `id` for each phrase of one length, from 0 without gaps and with each language's commonest first."""
+    of_length = stored(phrases.withColumn("words", F.lit(words)))
+    numbered = number_rows(of_length, ["words"], ["lang", F.desc("count"), "phrase"], "id")
+    return stored(numbered.withColumn("id", F.col("id") - 1))
+
+
+def _with_unique_ids(phrases: DataFrame) -> DataFrame:
+    """Put the length into the high bits of each id, so that no two lengths share one."""
+    lengths = {"id": "words", "prefix": "words - 1", "suffix": "words - 1"}
+    ids = {name: F.expr(f"{name} + shiftleft(bigint({length}), 56)") for name, length in lengths.items()}
+    return phrases.withColumns(ids).drop("words")

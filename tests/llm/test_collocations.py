@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from erario.llm import collocations, plain_sql, queries
@@ -71,6 +73,52 @@ def test_odd_rows_a_huge_text_and_a_frequent_long_word(spark):
     assert_same_rows(frequent_phrases(documents(spark, rows), min_count=2).select("lang", "phrase", "count"), expected)
 
 
+def test_ids_are_unique_and_name_the_two_ends_of_each_phrase(spark):
+    docs = documents(spark, [(None, "a b c. x"), (1, "a b c y a b"), (1, "a b c"), (2, None), (3, "")])
+    found = frequent_phrases(docs, min_count=2).collect()
+    by_id = {row.id: row.phrase for row in found} | {None: None}
+    assert len(by_id) == len(found) + 1
+    assert {row.phrase: (by_id[row.prefix], by_id[row.suffix], row["count"]) for row in found} == {
+        "a": (None, None, 4),
+        "b": (None, None, 4),
+        "c": (None, None, 3),
+        "a b": ("a", "b", 4),
+        "b c": ("b", "c", 3),
+        "a b c": ("a b", "b c", 3),
+    }
+
+
+def test_occurrences_that_stay_in_their_task_are_not_sorted(spark, monkeypatch):
+    plans, map_batches = [], collocations.map_batches
+
+    def noting_plan(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return map_batches(rows, *args)
+
+    monkeypatch.setattr(collocations, "map_batches", noting_plan)
+    frequent_phrases(documents(spark, [(1, "a b a b")]), min_count=2, max_words=2)
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("n_ids", [320, 185_000, 2**31 - 1])
+def test_pairs_are_counted_exactly_in_one_shuffle_of_lists(spark, monkeypatch, n_ids):
+    random, sent, map_batches = Random(2), [], collocations.map_batches
+    chains = [random.choices(range(n_ids - 300, n_ids), k=random.randint(2, 40)) for _ in range(2000)] + [[0] * 9000]
+    expected = Counter(pair for chain in chains for pair in pairwise(chain))
+    monkeypatch.setattr(collocations, "map_batches", lambda *args: sent.append(map_batches(*args)) or sent[-1])
+    counts = collocations._group_counts(frame(spark, "chain array<int>", *zip(chains)), n_ids)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sent[0].count() < len(expected) / 10
+    assert_same_rows(counts, [(*pair, count) for pair, count in expected.items()])
+
+
+def test_chains_are_counted_in_bounded_portions(monkeypatch):
+    batches = [pa.record_batch({"chain": [[n, n + 1]]}) for n in range(7)]
+    monkeypatch.setattr(collocations, "_COUNTED_BYTES", 3 * batches[0].nbytes)
+    portions = list(collocations._gathered(iter(batches)))
+    assert list(map(len, portions)) == [3, 3, 1] and pa.concat_batches(portions) == pa.concat_batches(batches)
+
+
 def test_scores_are_exact_when_products_pass_64_bits(spark, monkeypatch):
     a, left, right, n = 10**12 + 1, 3 * 10**12 + 7, 7 * 10**12 + 1, 21 * 10**12 + 31
     schema = "id long, prefix long, suffix long, lang string, phrase string, count long, total long, "
