@@ -71,10 +71,13 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the findings before and after a copy of the facts is backfilled; those resolved, kept and introduced."""
     data, target, staging = Warehouse(spark, data_dir), Warehouse.scratch(spark), all_staging(spark, data_dir)
+    condensed = quality_plans.CondensedStaging(staging, REPORTING_YEARS)
 
     def record(run: int, source: Warehouse) -> DataFrame:
         checked = staging | source.read_all(*FACTS)
-        return findings.track_quality_findings(checked, data.read(MUNICIPALITIES), target, run, REPORTING_YEARS)
+        return findings.track_quality_findings(
+            checked, data.read(MUNICIPALITIES), target, run, REPORTING_YEARS, condensed=condensed
+        )
 
     record(1, data)
     facts.import_facts(data, target)

@@ -4,12 +4,16 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from erario import Warehouse
 from erario.cli import main
+from erario.model import FACTS, MUNICIPALITIES, REPORTING_YEARS, STAGING_TABLES
 from erario.operators.quality import CondensedFact, check_stage_order
 from erario.plans import findings
 from erario.plans.pending_work import WORK_LISTS
+from erario.plans.quality import CondensedStaging, rule_findings
+from erario.queries import quality as queries
 from tests import example
 from tests.support import NEW_YEAR, frame, rows_of
 
@@ -49,6 +53,43 @@ def test_findings_are_resolved_stay_and_come_back(spark, warehouse, monkeypatch)
         record(warehouse, 5)
 
 
+def test_a_comparison_counts_changes_without_reading_the_findings(warehouse):
+    record(warehouse, 1, "gone", None)
+    assert record(warehouse, 2) == [(1, "R1", 2, 0, 0, False)]
+    assert record(warehouse, 3) == []
+    plan = findings.comparison(warehouse, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "achado#" not in plan
+
+
+def test_runs_before_and_after_a_backfill_do_not_each_read_staging(spark, data_root, monkeypatch):
+    read = {}
+
+    def note_files(found, _, run):
+        read[run] = " ".join(file for rows in found.values() for file in rows.inputFiles())
+
+    monkeypatch.setattr(findings, "record_findings", note_files)
+    queries.track_quality_findings(spark, str(data_root / "sf0.001"))
+    assert list(read) == [1, 2] and all(MUNICIPALITIES in files for files in read.values())
+    assert not any(table in files for files in read.values() for table in STAGING_TABLES)
+
+
+def test_condensed_staging_gives_the_same_findings_on_null_and_repeated_rows(spark, awkward_dir):
+    tables = Warehouse(spark, awkward_dir).read_all(MUNICIPALITIES, *FACTS, *STAGING_TABLES)
+    for name in (*FACTS, *STAGING_TABLES):
+        rows = tables[name].withColumn("copy", F.explode(F.lit([0, 1, 2])))
+        tables[name] = rows.withColumn("municipio_id", F.expr("if(copy = 0, municipio_id, NULL)")).drop("copy")
+    condensed = CondensedStaging(tables, REPORTING_YEARS)
+
+    def found(years, *shared):
+        with rule_findings(tables, tables[MUNICIPALITIES], years, Decimal(1), Decimal(1), *shared) as rules:
+            return [rows_of(rules[rule]()) for rule in ("R3", "R4", "R7")]
+
+    expected = found(REPORTING_YEARS)
+    assert all(expected) and found(list(REPORTING_YEARS), condensed) == expected
+    with pytest.raises(ValueError, match="condensed for the years"):
+        found(None, condensed)
+
+
 def test_load_times_tell_findings_apart_to_the_microsecond(spark, warehouse):
     times = ((1, NEW_YEAR + timedelta(microseconds=step), step) for step in (0, 1, 1))
     rows = frame(spark, "municipio_id long, dt_extracao timestamp, qtd long", *times)
